@@ -1,0 +1,175 @@
+"""What each micro-batch of readings or responses does to the stored monitoring tables.
+
+Rows may come any number of times and arbitrarily late, so no watermark could ever let go of
+their ids. The ids are remembered in Parquet on shared storage instead of in executor state.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postpulse.functions import counters
+from postpulse.functions.outlier_rules import Z_THRESHOLD, z_score
+from postpulse.operators.ranking import first_per_group
+from postpulse.operators.statistics import Summary, moments, per_metric, stack_metrics
+from postpulse.plans.reports import most_liked_posts
+from postpulse.schemas import POST_COLUMNS, POST_RECORD
+from postpulse.session import local_table
+from postpulse.sinks.table_store import Snapshot, Table, Transaction
+from postpulse.sources import pages
+from postpulse.sources.tables import flatten
+from postpulse.storage import materialize
+from postpulse.streaming.current import POSTS, merge_readings
+
+_POST = "post_id bigint, user_id bigint, views int, likes int, dislikes int"
+
+ALERTS = Table(
+    "alerts",
+    f"refetch_id bigint, {_POST}, fetched_at timestamp, "
+    "likes_over_views boolean, reactions_over_views boolean",
+)
+BASELINE = Table("baseline", "metric string, value_count bigint, mean double, stddev double")
+OUTLIERS = Table(
+    "outliers",
+    "refetch_id bigint, metric string, post_id bigint, user_id bigint, "
+    "metric_value double, mean double, stddev double, z_score double",
+)
+TOP_POSTS = Table("top_posts", f"{_POST}, fetched_at timestamp")
+SEEN_READINGS = Table("seen_readings", "refetch_id bigint")
+HOURS = Table(
+    "hours",
+    "hour_start timestamp, reading_count bigint, inconsistent_count bigint, "
+    "mean double, stddev double, value_count bigint, squares double",
+)
+SEEN_RESPONSES = Table("seen_responses", "response_id bigint")
+POST_RECORDS = Table("post_records", f"response_id bigint, record_no int, {_POST}")
+QUARANTINE = Table(
+    "quarantine",
+    "response_id bigint, record_no int, listing_id bigint, resource string, page_offset bigint, "
+    "reason string, field string, content string",
+)
+
+
+def raise_alerts(transaction: Transaction, readings: DataFrame) -> None:
+    """Append one alert for each inconsistent reading that has none yet."""
+    alerts = readings.where(counters.is_inconsistent()).withColumns(counters.consistency_flags())
+    distinct = alerts.select(ALERTS.columns).distinct()
+    transaction.put(ALERTS, _unseen(transaction, ALERTS, "refetch_id", distinct, readings))
+
+
+def store_baseline(transaction: Transaction, posts: DataFrame) -> None:
+    """Store the mean and standard deviation of each post metric."""
+    summaries = moments(posts, counters.post_metrics())
+    rows = [(name, each.count, each.mean, each.stddev) for name, each in summaries.items()]
+    transaction.replace(BASELINE, local_table(transaction.spark, rows, BASELINE.schema))
+
+
+def read_baseline(snapshot: Snapshot) -> dict[str, Summary]:
+    """The stored statistics, by metric."""
+    return {metric: Summary(*figures) for metric, *figures in snapshot.read(BASELINE).collect()}
+
+
+def score_readings(
+    transaction: Transaction,
+    readings: DataFrame,
+    baseline: Mapping[str, Summary],
+    threshold: float = Z_THRESHOLD,
+) -> None:
+    """Append the metrics of new readings that lie ``threshold`` deviations from the baseline."""
+    mean = per_metric({name: each.mean for name, each in baseline.items()}).cast("double")
+    stddev = per_metric({name: each.stddev for name, each in baseline.items()}).cast("double")
+    score = z_score(F.col("metric_value"), mean, stddev)
+    outliers = (
+        stack_metrics(readings, counters.post_metrics(), ["refetch_id", "post_id", "user_id"])
+        .withColumns({"mean": mean, "stddev": stddev, "z_score": score})
+        .where(F.abs("z_score") >= threshold)
+        .select(OUTLIERS.columns)
+        .distinct()
+    )
+    transaction.put(OUTLIERS, _unseen(transaction, OUTLIERS, "refetch_id", outliers, readings))
+
+
+def update_top_posts(transaction: Transaction, readings: DataFrame, k: int = 10) -> None:
+    """Merge in readings and replace the list of the ``k`` most liked posts.
+
+    While no leader loses likes, only the leaders and the changed posts can be on the new list.
+    """
+    changes = merge_readings(transaction, readings, POSTS)
+    leaders = transaction.read(TOP_POSTS)
+    fallen = changes.where(F.struct("likes") < F.struct("previous.likes"))
+    if transaction.progress.get("k") == k and fallen.join(leaders, "post_id", "left_semi").isEmpty():
+        unchanged = leaders.join(changes, "post_id", "left_anti")
+        contenders = unchanged.unionByName(changes.select(TOP_POSTS.columns))
+    else:
+        contenders = transaction.read(POSTS).select(TOP_POSTS.columns)
+    transaction.replace(TOP_POSTS, most_liked_posts(contenders, k))
+    transaction.progress["k"] = k
+
+
+def update_hours(transaction: Transaction, readings: DataFrame) -> None:
+    """Fold new readings into the statistics of their UTC hour, however long ago that was.
+
+    Each hour keeps its sum of squared deviations, which merges without loss of precision.
+    """
+    seconds = F.col("fetched_at").cast("bigint")
+    distinct = readings.select(
+        "refetch_id",
+        "likes",
+        F.timestamp_seconds(seconds - F.pmod(seconds, 3600)).alias("hour_start"),
+        counters.is_inconsistent().alias("inconsistent"),
+    ).distinct()
+    fresh = transaction.put(
+        SEEN_READINGS, _unseen(transaction, SEEN_READINGS, "refetch_id", distinct, readings)
+    )
+    additions = fresh.groupBy("hour_start").agg(
+        F.count("*").alias("reading_count"),
+        F.count_if("inconsistent").alias("inconsistent_count"),
+        F.avg("likes").alias("mean"),
+        F.count("likes").alias("value_count"),
+        (F.var_pop("likes") * F.count("likes")).alias("squares"),
+    )
+    # An hour has at most two parts here, the stored and the new one.
+    count, part = F.sum("value_count"), F.min("value_count").cast("double")
+    between_parts = F.try_divide((F.max("mean") - F.min("mean")) ** 2 * part * (count - part), count)
+    squares = F.sum("squares") + between_parts
+    hours = (
+        transaction.read(HOURS)
+        .unionByName(additions, allowMissingColumns=True)
+        .groupBy("hour_start")
+        .agg(
+            F.sum("reading_count").alias("reading_count"),
+            F.sum("inconsistent_count").alias("inconsistent_count"),
+            F.try_divide(F.sum(F.col("mean") * F.col("value_count")), count).alias("mean"),
+            F.sqrt(F.try_divide(squares, count - 1)).alias("stddev"),
+            count.alias("value_count"),
+            squares.alias("squares"),
+        )
+    )
+    transaction.replace(HOURS, hours)
+
+
+def append_post_records(transaction: Transaction, responses: DataFrame) -> None:
+    """Validate each new successful response; append its records and quarantine its rejects."""
+    answers = pages.successful(responses, "posts")
+    single = first_per_group(answers, ["fetched_at"], ["response_id"])
+    fresh = _unseen(transaction, SEEN_RESPONSES, "response_id", single, answers)
+    checked = materialize(pages.check_records(fresh, POST_RECORD))
+    records = flatten(pages.accepted(checked, "response_id", "record_no"))
+    transaction.put(POST_RECORDS, records.toDF("response_id", "record_no", *POST_COLUMNS))
+    transaction.put(QUARANTINE, pages.rejected(checked))
+    transaction.put(SEEN_RESPONSES, pages.one_per_page(checked).select("response_id"))
+
+
+def _unseen(
+    snapshot: Snapshot, table: Table, id_column: str, rows: DataFrame, batch: DataFrame
+) -> DataFrame:
+    """The ``rows``, derived from ``batch``, whose id isn't in ``table`` yet.
+
+    Ids rise as rows land, so bounding them by the batch's range skips most of the stored files.
+    """
+    if table not in snapshot:
+        return rows
+    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
+    nearby = snapshot.read(table).where(F.col(id_column).between(lowest, highest))
+    return rows.join(nearby, id_column, "left_anti")
