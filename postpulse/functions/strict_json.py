@@ -8,28 +8,31 @@ import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 _END_MARK = uuid.uuid4().hex
 
 
-def object_members(text: Column) -> Column:
-    """The members of a JSON object as a map of variants; null if ``text`` is anything else.
+def parse_document(text: Column) -> Column:
+    """Parse ``text`` for use with ``get``.
 
     Spark's parser ignores whatever follows the first JSON value. The text is therefore parsed
     as the head of an array that ends in a random mark: only if the mark comes second was the
     text exactly one value.
     """
-    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def get(document: Column, path: Column | str, ddl: str = "variant") -> Column:
+    """The value at a path like ``.posts[2]``; null if it isn't a ``ddl`` or the text is malformed."""
     well_formed = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    return F.when(well_formed, F.try_variant_get(document, "$[0]", "map<string, variant>"))
+    full_path = f"$[0]{path}" if isinstance(path, str) else F.concat(F.lit("$[0]"), path)
+    return F.when(well_formed, F.try_variant_get(document, full_path, ddl))
+
+
+def untyped(schema: StructType) -> str:
+    """The type of an object with the keys of ``schema``, whose values are still variants."""
+    return f"struct<{', '.join(f'`{name}`: variant' for name in schema.names)}>"
 
 
 def is_present(value: Column) -> Column:
@@ -44,8 +47,7 @@ def as_type(value: Column, data_type: DataType) -> Column:
     struct whose fields are still variants; its keys are case-sensitive.
     """
     if isinstance(data_type, StructType):
-        fields = [StructField(name, VariantType()) for name in data_type.names]
-        return value.try_cast(StructType(fields))
+        return value.try_cast(untyped(data_type))
     if isinstance(data_type, StringType):
         return F.when(F.schema_of_variant(value) == "STRING", value.try_cast(data_type))
     if isinstance(data_type, IntegralType):

@@ -27,7 +27,7 @@ def ingest_posts(
 
 def json_schema_scan(spark: SparkSession, data_dir: str, *, resource: str = "users") -> DataFrame:
     """Show each valid landed record with the response and the position that it came from."""
-    checked = _checked(_responses(spark, data_dir), resource)
+    checked = pages.check_answers(_responses(spark, data_dir), resource)
     return flatten(pages.accepted(checked, *pages.ORIGIN_COLUMNS))
 
 
@@ -36,7 +36,7 @@ def rejected_records(
 ) -> DataFrame:
     """Quarantine the pages and records that break the schemas, and list them with their reasons."""
     responses = _responses(spark, data_dir)
-    users, posts = (pages.rejected(_checked(responses, resource)) for resource in RECORDS)
+    users, posts = (pages.rejected(pages.check_answers(responses, resource)) for resource in RECORDS)
     path = f"{output_folder(spark, output_dir)}/rejected_records"
     return write_parquet(users.union(posts), path).drop("field", "content")
 
@@ -65,12 +65,8 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_responses")
 
 
-def _checked(responses: DataFrame, resource: str) -> DataFrame:
-    return pages.check_records(pages.page_answers(responses, resource), RECORDS[resource])
-
-
 def _page_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl_audit.page_states(crawl_audit.describe_responses(_responses(spark, data_dir)))
+    return crawl_audit.page_states(pages.describe_responses(_responses(spark, data_dir)))
 
 
 def _ingest(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.outlier_rules import IQR_FACTOR, QUARTILE_RANK_ERROR, Z_THRESHOLD
 from postpulse.operators import outliers
 from postpulse.plans import anomalies, metrics
-from postpulse.plans.merge import user_totals
+from postpulse.plans.merge import author_totals, posts_of, user_totals
 from postpulse.sinks.files import publish
 from postpulse.sources.tables import read_post_readings, read_posts, read_users_and_posts
 from postpulse.storage import materialize
@@ -26,7 +26,7 @@ def likes_per_user_iqr(
     relative_error: float = QUARTILE_RANK_ERROR,
 ) -> DataFrame:
     """Publish the users whose total likes lie outside the IQR bounds."""
-    metric = metrics.likes_per_user(user_totals(*read_users_and_posts(spark, data_dir)))
+    metric = metrics.likes_per_user(author_totals(_known_users_posts(spark, data_dir)))
     report = metric.iqr_report(factor, relative_error=relative_error)
     return publish(report, "likes_per_user_iqr", output_dir)
 
@@ -39,7 +39,7 @@ def likes_per_user_z_score(
     threshold: float = Z_THRESHOLD,
 ) -> DataFrame:
     """Publish the users whose total likes lie far from the mean."""
-    metric = metrics.likes_per_user(user_totals(*read_users_and_posts(spark, data_dir)))
+    metric = metrics.likes_per_user(author_totals(_known_users_posts(spark, data_dir)))
     return publish(metric.z_score_report(threshold), "likes_per_user_z_score", output_dir)
 
 
@@ -52,7 +52,7 @@ def likes_per_post_iqr(
     relative_error: float = QUARTILE_RANK_ERROR,
 ) -> DataFrame:
     """Publish known users' posts whose likes lie outside the IQR bounds."""
-    metric = metrics.likes_per_post(*read_users_and_posts(spark, data_dir))
+    metric = metrics.likes_per_post(_known_users_posts(spark, data_dir))
     report = metric.iqr_report(factor, relative_error=relative_error)
     return publish(report, "likes_per_post_iqr", output_dir)
 
@@ -65,7 +65,7 @@ def likes_per_post_z_score(
     threshold: float = Z_THRESHOLD,
 ) -> DataFrame:
     """Publish known users' posts whose likes lie far from the mean."""
-    metric = metrics.likes_per_post(*read_users_and_posts(spark, data_dir))
+    metric = metrics.likes_per_post(_known_users_posts(spark, data_dir))
     return publish(metric.z_score_report(threshold), "likes_per_post_z_score", output_dir)
 
 
@@ -153,7 +153,7 @@ def iterated_z_score_outliers(
     spark: SparkSession, data_dir: str, *, threshold: float = Z_THRESHOLD, max_passes: int = 10
 ) -> DataFrame:
     """Peel off z-score outliers of likes per user, to reveal those whom giant accounts mask."""
-    metric = metrics.likes_per_user(user_totals(*read_users_and_posts(spark, data_dir)))
+    metric = metrics.likes_per_user(author_totals(_known_users_posts(spark, data_dir)))
     return outliers.iterated_z_score_outliers(metric.rows, metric.column, threshold, max_passes)
 
 
@@ -181,3 +181,7 @@ def anomalous_authors(
 ) -> DataFrame:
     """Count each user's suspicious posts, to show which accounts deserve a closer look."""
     return anomalies.flag_authors(*read_users_and_posts(spark, data_dir), threshold)
+
+
+def _known_users_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts_of(*read_users_and_posts(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.plans import quality
-from postpulse.plans.merge import orphans
+from postpulse.plans.merge import orphans, posts_of
 from postpulse.sinks.files import publish
 from postpulse.sources.tables import read_post_texts, read_posts, read_users_and_posts
 
@@ -12,7 +12,7 @@ def more_likes_than_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish known users' posts that have more likes than views."""
-    posts = quality.likes_over_views(*read_users_and_posts(spark, data_dir))
+    posts = quality.likes_over_views(posts_of(*read_users_and_posts(spark, data_dir)))
     return publish(posts, "more_likes_than_views", output_dir)
 
 

@@ -53,7 +53,7 @@ def engagement_run(
 
     tables = flatten_users(pages.accepted(users)), flatten_posts(pages.accepted(posts))
     written = Publication(spark, output_dir, inputs).publish(
-        engagement_datasets(*tables, relative_error),
+        engagement_datasets(*tables, relative_error, repeated_users=True),
         parallelism=parallelism,
         single_file=single_file,
         audit=audit,

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from postpulse.functions.counters import likes_per_view
 from postpulse.functions.outlier_rules import QUARTILE_RANK_ERROR, iqr_bounds
 from postpulse.operators.group_quartiles import approximate_quartiles, trailing_quartiles
-from postpulse.operators.skew import salted_join
+from postpulse.operators.joins import salted_join
 from postpulse.operators.statistics import summarize
-from postpulse.plans.metrics import all_metric_values, statistics_table, threshold_sweep
+from postpulse.plans.metrics import (
+    METRIC_NAMES,
+    all_metric_values,
+    statistics_table,
+    threshold_sweep,
+)
 from postpulse.sources.tables import read_post_readings, read_users_and_posts
 
 _SECONDS_PER_DAY = 86_400
@@ -19,7 +24,7 @@ _SECONDS_PER_DAY = 86_400
 def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report count, mean, standard deviation and exact quartiles of all four metrics."""
     values = all_metric_values(*read_users_and_posts(spark, data_dir))
-    return statistics_table(spark, summarize(values))
+    return statistics_table(spark, summarize(values, METRIC_NAMES))
 
 
 def outlier_threshold_sweep(
@@ -39,7 +44,7 @@ def approx_metric_quartiles(
 ) -> DataFrame:
     """Report the approximate quartiles and the bounds that the four IQR reports apply."""
     values = all_metric_values(*read_users_and_posts(spark, data_dir))
-    table = statistics_table(spark, summarize(values, relative_error))
+    table = statistics_table(spark, summarize(values, METRIC_NAMES, relative_error))
     return _with_bounds(table.drop("mean", "stddev"))
 
 

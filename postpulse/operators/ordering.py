@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.skew import join_groups, split_hot_groups
+from postpulse.operators.joins import join_groups
+from postpulse.operators.skew import split_hot_groups
 from postpulse.storage import materialize
 
 type Order = Sequence[Column | str]

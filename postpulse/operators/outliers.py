@@ -19,8 +19,8 @@ from postpulse.functions.outlier_rules import (
     z_score,
 )
 from postpulse.operators.group_quartiles import exact_quartiles
-from postpulse.operators.skew import salted_join
-from postpulse.operators.statistics import Summary, moments, sample_stddev, stack_metrics, summarize
+from postpulse.operators.joins import salted_join
+from postpulse.operators.statistics import Summary, moments, sample_stddev, summarize_column
 from postpulse.storage import materialize
 
 
@@ -36,11 +36,10 @@ def iqr_outliers(
 
     ``relative_error`` 0 makes the quartiles exact. A ready ``summary`` saves computing them.
     """
-    value = F.col(column)
-    summary = summary or summarize(stack_metrics(rows, {column: value}), relative_error)[column]
+    summary = summary or summarize_column(rows, column, relative_error)
     return (
         rows.dropna(subset=column)
-        .where(is_iqr_outlier(value, summary.q1, summary.q3, factor))
+        .where(is_iqr_outlier(F.col(column), summary.q1, summary.q3, factor))
         .withColumns(iqr_bounds(summary.q1, summary.q3, factor))
     )
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.operators.joins import join_groups, salted_join
 from postpulse.operators.ordering import Order, number_rows
-from postpulse.operators.skew import join_groups, salted_join, split_hot_groups
+from postpulse.operators.skew import split_hot_groups
 
 
 def top_k(rows: DataFrame, column: str, k: int, tie_break: Sequence[str]) -> DataFrame:

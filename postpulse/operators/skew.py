@@ -1,4 +1,4 @@
-"""Find the keys that would swamp a task, and spread their rows over many.
+"""Find the keys that would swamp a task, so that their rows can be treated differently.
 
 Hot keys only decide how work is divided. Every row is processed, and the result is the same
 whichever keys are found.
@@ -17,7 +17,6 @@ MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _TYPICAL_ROW_BYTES = 40
-_SALTS_PER_PARTITION = 4
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -27,7 +26,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     a task isn't read at all.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if _estimated_bytes(rows) < hot_rows * _TYPICAL_ROW_BYTES:
+    if estimated_bytes(rows) < hot_rows * _TYPICAL_ROW_BYTES:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
@@ -60,43 +59,12 @@ def split_hot_groups(
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    nulls_match: bool = False,
-) -> DataFrame:
-    """Join skewed ``rows`` to ``lookup`` without sending a hot key to a single task.
-
-    Rows of hot keys are salted with a hash of their content, which a retried task reproduces,
-    and only those keys' lookup rows are replicated. Masses of identical rows share a salt;
-    Spark's adaptive skew join splits those.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot replicate its right side")
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is not None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1).cast("bigint")
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys = [*keys, "_salt"]
-    if nulls_match:
-        return join_groups(rows, lookup, keys, how).drop("_salt")
-    return rows.join(lookup, list(keys), how).drop("_salt")
-
-
-def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys`` the way ``groupBy`` compares them: null is a key like any other."""
-    renamed = {key: f"_group_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark itself would compare with its broadcast threshold."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast ``rows`` of its own accord, so that a join needs no shuffle."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

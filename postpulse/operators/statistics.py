@@ -7,9 +7,11 @@ to three; either way the answer doesn't depend on how the rows are partitioned.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -73,40 +75,47 @@ def moments(rows: DataFrame, metrics: Mapping[str, Column]) -> dict[str, Summary
     return {name: Summary(*row) for name, row in zip(metrics, values.agg(*figures).first())}
 
 
-def summarize(values: DataFrame, relative_error: float = 0.0) -> dict[str, Summary]:
-    """Summarize the output of ``stack_metrics`` by metric; one without values is ``Summary()``.
+def summarize(
+    values: DataFrame, names: Sequence[str], relative_error: float = 0.0
+) -> dict[str, Summary]:
+    """Summarize the metrics ``names`` in the output of ``stack_metrics``.
 
     Among n values, the quartiles are those at ascending ranks ceil(n/4) and ceil(3n/4), give or
     take ``relative_error`` times n ranks. At most two rows per metric and scan leave the cluster.
     """
     if not 0 <= relative_error < 0.25:
         raise ValueError("relative_error must be at least 0 and below 0.25")
-    buckets = _first_buckets(values)
-    overall = {bucket.metric: bucket for bucket in buckets}
-    quartiles: dict[tuple[str, int], float] = {}
+    # Numbers are much cheaper to group by than names.
+    values = values.withColumn("metric", per_metric({name: n for n, name in enumerate(names)}))
+    first_buckets = buckets = _first_buckets(values.dropna(subset="metric"))
+    quartiles: dict[tuple[int, int], float] = {}
     while buckets:
         too_wide = set()
-        for bucket in buckets:
-            for quarter in _QUARTERS:
-                rank = (bucket.total * quarter + 3) // 4
-                if (bucket.metric, quarter) in quartiles or not bucket.first <= rank <= bucket.last:
-                    continue
-                value = _value_near(bucket, rank, relative_error * bucket.total)
-                if value is None:
-                    too_wide.add(bucket)
-                else:
-                    quartiles[bucket.metric, quarter] = value
+        for bucket, quarter in product(buckets, _QUARTERS):
+            rank = (bucket.total * quarter + 3) // 4
+            if (bucket.metric, quarter) in quartiles or not bucket.first <= rank <= bucket.last:
+                continue
+            value = _value_near(bucket, rank, relative_error * bucket.total)
+            if value is None:
+                too_wide.add(bucket)
+            else:
+                quartiles[bucket.metric, quarter] = value
         buckets = _split_buckets(values, sorted(too_wide)) if too_wide else []
 
-    summaries = defaultdict(Summary)
-    for metric, row in overall.items():
+    summaries = dict.fromkeys(names, Summary())
+    for row in first_buckets:
         stddev = math.sqrt(row.squares / (row.total - 1)) if row.total > 1 else None
-        summaries[metric] = Summary(
-            row.total, row.mean, stddev, quartiles[metric, 1], quartiles[metric, 3]
-        )
+        q1, q3 = (quartiles[row.metric, quarter] for quarter in _QUARTERS)
+        summaries[names[row.metric]] = Summary(row.total, row.mean, stddev, q1, q3)
     return summaries
 
 
+def summarize_column(rows: DataFrame, column: str, relative_error: float = 0.0) -> Summary:
+    """``summarize`` for a single column."""
+    values = stack_metrics(rows, {column: F.col(column)})
+    return summarize(values, [column], relative_error)[column]
+
+
 def quartile_rank(count: Column, quarter: int) -> Column:
     """ceil(count * quarter / 4) in whole numbers."""
     return F.shiftright(count * quarter + 3, 2)
@@ -139,23 +148,18 @@ def _first_buckets(values: DataFrame) -> list[Row]:
 def _split_buckets(values: DataFrame, buckets: Sequence[Row]) -> list[Row]:
     """Cut each bucket into equal parts and return the parts that hold a quartile."""
     value = F.col("metric_value")
+    inside = [(F.col("metric") == b.metric) & value.between(b.low, b.high) for b in buckets]
     parents = [
-        F.when(
-            (F.col("metric") == bucket.metric) & value.between(bucket.low, bucket.high),
-            F.struct(
-                F.lit(bucket.first).cast("bigint").alias("start"),
-                F.lit(bucket.total).cast("bigint").alias("total"),
-                ((value - bucket.low) / (bucket.high - bucket.low)).alias("share"),
-            ),
+        F.struct(
+            F.lit(bucket.first).cast("bigint").alias("start"),
+            F.lit(bucket.total).cast("bigint").alias("total"),
+            F.try_divide(value - bucket.low, F.lit(bucket.high - bucket.low)).alias("share"),
         )
         for bucket in buckets
     ]
-    inside = F.lit(False)
-    for bucket in buckets:
-        inside |= (F.col("metric") == bucket.metric) & value.between(bucket.low, bucket.high)
     histogram = (
-        values.where(inside)
-        .withColumn("parent", F.coalesce(*parents))
+        values.where(reduce(or_, inside))
+        .withColumn("parent", F.coalesce(*map(F.when, inside, parents)))
         .select("metric", value, "parent.*")
         .groupBy("metric", "start", "total", F.floor(F.col("share") * _BUCKETS_PER_SPLIT))
         .agg(*_bucket_extent())

@@ -24,7 +24,7 @@ def flag_posts(
 ) -> DataFrame:
     """Both consistency checks and six outlier tests for every post that fails at least one."""
     metrics = counters.post_metrics()
-    summaries = summarize(stack_metrics(posts, metrics))
+    summaries = summarize(stack_metrics(posts, metrics), list(metrics))
     flags = counters.consistency_flags()
     for name, prefix in _FLAG_PREFIXES.items():
         value, summary = metrics[name], summaries[name]

@@ -9,27 +9,11 @@ from postpulse.functions.counters import is_true
 from postpulse.operators.ordering import number_rows
 from postpulse.operators.ranking import first_per_group
 from postpulse.schemas import LISTING_KEY, PAGE_KEY, PAGE_SIZE
-from postpulse.sources.pages import open_pages
 from postpulse.sources.retry import OK, SERVER_ERRORS, THROTTLED, RetryPolicy
 
 _PAGES_PER_STRETCH = 100_000
 
 
-def describe_responses(responses: DataFrame) -> DataFrame:
-    """Replace each body by its ``record_count`` and ``declared_total``, before any shuffle.
-
-    ``record_count`` is null unless the response is successful and its body usable.
-    """
-    answers = responses.withColumn("body", F.when(F.col("http_status") == OK, F.col("body")))
-    return open_pages(answers).select(
-        "response_id",
-        *PAGE_KEY,
-        "http_status",
-        F.array_size("elements").alias("record_count"),
-        "declared_total",
-    )
-
-
 def page_states(described: DataFrame) -> DataFrame:
     """Per requested page: the last status, whether it was ``answered``, and with what."""
     answer_id = F.when(F.col("http_status") == OK, F.col("response_id"))

@@ -5,40 +5,48 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.statistics import summarize
-from postpulse.plans import metrics, quality, reports
-from postpulse.plans.merge import merge_users_posts, totals_of_repeated_users
+from postpulse.operators.statistics import summarize_column
+from postpulse.plans import merge, metrics, quality, reports
 from postpulse.session import once
 from postpulse.storage import materialize
 
 type Datasets = dict[str, Callable[[], DataFrame]]
 
 
-def engagement_datasets(users: DataFrame, posts: DataFrame, relative_error: float) -> Datasets:
-    """A function that builds each dataset, by dataset name. Users may be repeated.
+def engagement_datasets(
+    users: DataFrame, posts: DataFrame, relative_error: float, *, repeated_users: bool = False
+) -> Datasets:
+    """A function that builds each dataset, by dataset name.
 
-    Work that datasets share, the per-user totals and each metric's statistics, is done once and
-    only when a dataset needs it, so a resumed run pays just for what it still has to write.
+    Work that datasets share, such as the per-user totals and each metric's statistics, is done
+    once and only when a dataset needs it, so a resumed run pays just for what it still has to
+    write. With ``repeated_users``, a user's posts count once for each record of the user.
     """
-    by_city = once(lambda: materialize(totals_of_repeated_users(users, posts)))
-    sums = [F.sum(total).alias(total) for total in ("total_posts", "total_likes")]
-    totals = once(lambda: materialize(by_city().groupBy("user_id").agg(*sums)))
+    if repeated_users:
+        by_city = once(lambda: materialize(merge.totals_of_repeated_users(users, posts)))
+        sums = [F.sum(total).alias(total) for total in ("total_posts", "total_likes")]
+        totals = once(lambda: materialize(by_city().groupBy("user_id").agg(*sums)))
+        authored = once(lambda: merge.posts_of_repeated_users(users, posts))
+    else:
+        residents = users.select("user_id", "city")
+        by_city = totals = once(lambda: materialize(merge.user_totals(residents, posts)))
+        authored = once(lambda: merge.posts_of(users, posts))
     return {
         "users": lambda: users,
         "posts": lambda: posts,
-        "users_posts_merged": lambda: merge_users_posts(users, posts),
+        "users_posts_merged": lambda: merge.merge_users_posts(users, posts),
         "top_10_posts": lambda: reports.most_liked_posts(posts),
         "top_liked_users": lambda: reports.most_liked_users(totals()),
         "created_posts": lambda: reports.post_counts(totals()),
         "avg_likes_per_post": lambda: reports.average_likes(totals()),
         "inactive_users": lambda: reports.inactive_count(totals()),
         "top_3_cities": lambda: reports.leading_city_users(by_city()),
-        "more_likes_than_views": lambda: quality.likes_over_views(users, posts),
+        "more_likes_than_views": lambda: quality.likes_over_views(authored()),
         "more_reactions_than_views": lambda: quality.reactions_over_views(posts),
         **_outlier_reports(
             relative_error,
             likes_per_user=lambda: metrics.likes_per_user(totals()),
-            likes_per_post=lambda: metrics.likes_per_post(users, posts),
+            likes_per_post=lambda: metrics.likes_per_post(authored()),
             likes_per_view=lambda: metrics.likes_per_view(posts),
             likes_per_reaction=lambda: metrics.likes_per_reaction(posts),
         ),
@@ -49,7 +57,7 @@ def _outlier_reports(relative_error: float, **builders: Callable[[], metrics.Met
     """Both outlier reports for each metric, from one set of statistics."""
 
     def both(name: str, metric: Callable[[], metrics.Metric]) -> Datasets:
-        summary = once(lambda: summarize(metric().values(), relative_error)[name])
+        summary = once(lambda: summarize_column(metric().rows, metric().column, relative_error))
         return {
             f"{name}_iqr": lambda: metric().iqr_report(summary=summary()),
             f"{name}_z_score": lambda: metric().z_score_report(summary=summary()),

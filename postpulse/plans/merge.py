@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.skew import salted_join
+from postpulse.operators.joins import filter_by_ids, salted_join
 from postpulse.schemas import MERGED_COLUMNS
 
 
@@ -20,36 +20,40 @@ def merge_users_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
 
 def users_without_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The users who are the author of no post."""
-    return users.join(posts.select("user_id").distinct(), "user_id", "left_anti")
-
-
-def authored_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """The post rows of the merge: each post once for every record of its author."""
-    return salted_join(posts, users.select("user_id"), ["user_id"])
+    return filter_by_ids(users, posts, "user_id", keep=False)
 
 
 def posts_of(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The posts written by any of ``users``, as often as ``posts`` has them."""
-    ids = users.select("user_id")
-    return salted_join(posts, ids, ["user_id"], "left_semi").select(posts.columns)
+    return filter_by_ids(posts, users, "user_id")
+
+
+def posts_of_repeated_users(users: DataFrame, posts: DataFrame) -> DataFrame:
+    """The post rows of the merge: each post once for every record of its author."""
+    return salted_join(posts, users.select("user_id"), ["user_id"])
 
 
 def orphans(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The posts whose author isn't among ``users``."""
-    ids = users.select("user_id")
-    return salted_join(posts, ids, ["user_id"], "left_anti").select(posts.columns)
+    return filter_by_ids(posts, users, "user_id", keep=False)
 
 
-def user_totals(users: DataFrame, posts: DataFrame, *extra: Column) -> DataFrame:
-    """``users`` with ``total_posts``, ``total_likes`` and any ``extra`` aggregates of their posts.
+def author_totals(posts: DataFrame, *extra: Column) -> DataFrame:
+    """Per ``user_id``: ``total_posts``, ``total_likes`` and any ``extra`` aggregates.
 
-    Posts are summed before the join, so it moves one row per author however much anyone wrote.
     ``total_likes`` is null when there is nothing to sum.
     """
-    by_author = posts.groupBy("user_id").agg(
+    return posts.groupBy("user_id").agg(
         F.count("*").alias("total_posts"), F.sum("likes").alias("total_likes"), *extra
     )
-    return users.join(by_author, "user_id", "left").fillna({"total_posts": 0})
+
+
+def user_totals(users: DataFrame, posts: DataFrame, *extra: Column) -> DataFrame:
+    """All ``users`` with their ``author_totals``; ``total_posts`` is 0 without posts.
+
+    Posts are summed before the join, so it moves one row per author however much anyone wrote.
+    """
+    return users.join(author_totals(posts, *extra), "user_id", "left").fillna({"total_posts": 0})
 
 
 def totals_of_repeated_users(users: DataFrame, posts: DataFrame) -> DataFrame:

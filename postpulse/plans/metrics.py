@@ -19,7 +19,7 @@ from postpulse.functions.outlier_rules import (
 from postpulse.operators.ordering import spread_sort
 from postpulse.operators.outliers import iqr_outliers, z_score_outliers
 from postpulse.operators.statistics import Summary, per_metric, stack_metrics, summarize
-from postpulse.plans.merge import authored_posts, user_totals
+from postpulse.plans.merge import author_totals, posts_of
 from postpulse.session import local_table
 from postpulse.storage import materialize
 
@@ -70,10 +70,9 @@ def likes_per_user(totals: DataFrame) -> Metric:
     return Metric("likes_per_user", rows, "total_likes")
 
 
-def likes_per_post(users: DataFrame, posts: DataFrame) -> Metric:
-    """The likes of each post with a known author."""
-    rows = authored_posts(users, posts.select("user_id", "post_id", "likes"))
-    return Metric("likes_per_post", rows, "likes")
+def likes_per_post(posts: DataFrame) -> Metric:
+    """Each post's likes. The standard reports pass only the posts of known users."""
+    return Metric("likes_per_post", posts.select("user_id", "post_id", "likes"), "likes")
 
 
 def likes_per_view(posts: DataFrame) -> Metric:
@@ -92,10 +91,11 @@ def likes_per_reaction(posts: DataFrame) -> Metric:
 
 def all_metric_values(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The values of all four metrics in one table. ``post_id`` is null for likes per user."""
+    authored = posts_of(users, posts)
     parts = [
         stack_metrics(posts, counters.like_ratios(), ["user_id", "post_id"]),
-        likes_per_post(users, posts).values(),
-        likes_per_user(user_totals(users, posts)).values(),
+        likes_per_post(authored).values(),
+        likes_per_user(author_totals(authored)).values(),
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
@@ -112,7 +112,7 @@ def statistics_table(spark: SparkSession, summaries: Mapping[str, Summary]) -> D
 
 def exact_iqr_outliers(values: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     """The rows of ``all_metric_values`` outside the bounds given by exact quartiles."""
-    q1, q3 = _figures(summarize(values), "q1", "q3")
+    q1, q3 = _figures(summarize(values, METRIC_NAMES), "q1", "q3")
     return (
         values.where(is_iqr_outlier(F.col("metric_value"), q1, q3, factor))
         .select("metric", "user_id", "post_id", "metric_value")
@@ -127,7 +127,7 @@ def threshold_sweep(
 
     All settings are counted in one scan, of just the values that the loosest of them flags.
     """
-    summaries = summarize(values)
+    summaries = summarize(values, METRIC_NAMES)
     q1, q3, mean, stddev = _figures(summaries, "q1", "q3", "mean", "stddev")
     value = F.col("metric_value")
     tests = {("iqr", float(f)): is_iqr_outlier(value, q1, q3, f) for f in factors}

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.counters import consistency_flags, is_inconsistent
+from postpulse.operators.joins import filter_by_ids, pack_ids, salted_join
 from postpulse.operators.ordering import spread_sort
-from postpulse.operators.skew import salted_join, split_hot_groups
-from postpulse.plans.merge import authored_posts
+from postpulse.operators.skew import split_hot_groups
 from postpulse.schemas import POST_COLUMNS
 from postpulse.storage import materialize
 
 
-def likes_over_views(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """Known users' posts with more likes than views, by ``user_id``."""
+def likes_over_views(posts: DataFrame) -> DataFrame:
+    """Posts with more likes than views, by ``user_id``."""
     suspects = posts.where(consistency_flags()["likes_over_views"])
-    known = authored_posts(users, suspects.select("user_id", "post_id", "likes", "views"))
-    return spread_sort(known, ["user_id", "post_id"])
+    report = suspects.select("user_id", "post_id", "likes", "views")
+    return spread_sort(report, ["user_id", "post_id"])
 
 
 def reactions_over_views(posts: DataFrame) -> DataFrame:
@@ -31,12 +31,7 @@ def posts_for_review(users: DataFrame, posts: DataFrame, texts: DataFrame) -> Da
     Texts are narrowed to these few posts first, so the other bodies are never compared.
     """
     suspects = materialize(posts.where(is_inconsistent()))
-    wanted = salted_join(
-        texts.select("post_id", "title", "body"),
-        suspects.select("post_id").distinct(),
-        ["post_id"],
-        "left_semi",
-    )
+    wanted = filter_by_ids(texts.select("post_id", "title", "body"), suspects, "post_id")
     names = users.select("user_id", "first_name", "last_name")
     named = materialize(salted_join(suspects, names, ["user_id"], "left"))
     return salted_join(named, wanted.distinct(), ["post_id"], "left").select(
@@ -64,12 +59,10 @@ def repeats(posts: DataFrame) -> DataFrame:
 
 def reconciliation(users: DataFrame, posts: DataFrame) -> DataFrame:
     """One row of control totals that tie the merged table to its inputs, without building it."""
-    authors = posts.groupBy("user_id").agg(F.count("*").alias("posts"), F.sum("likes").alias("likes"))
+    sums = F.count("*").alias("posts"), F.sum("likes").alias("likes")
+    authors = posts.groupBy("user_id").agg(*sums)
     people = users.select("user_id", F.lit(True).alias("known")).join(authors, "user_id", "full")
-
-    # Distinct ids are counted as bits of 64-bit words, which shrinks the shuffle for dense ids.
-    word = F.bit_or(F.expr("shiftleft(1L, int(post_id & 63))"))
-    id_blocks = posts.groupBy(F.shiftright("post_id", 6)).agg(F.bit_count(word).alias("ids"))
+    id_counts = pack_ids(posts, "post_id").select(F.bit_count("id_bits").alias("ids"))
 
     known, active = F.col("known").isNotNull(), F.col("posts").isNotNull()
     inactive = F.count_if(known & ~active)
@@ -86,5 +79,5 @@ def reconciliation(users: DataFrame, posts: DataFrame) -> DataFrame:
         "matched_likes": F.sum(F.when(known, F.col("likes"))),
         "orphan_likes": F.sum(F.when(~known, F.col("likes"))),
     }
-    ledger = people.unionByName(id_blocks.select("ids"), allowMissingColumns=True)
+    ledger = people.unionByName(id_counts, allowMissingColumns=True)
     return ledger.agg(*[F.zeroifnull(figure).alias(name) for name, figure in figures.items()])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postpulse.operators.joins import filter_by_ids
 from postpulse.operators.ranking import latest_per_key
 from postpulse.session import local_table
 from postpulse.storage import Journal, discard_own_folder, footprint, new_folder, output_folder
@@ -30,7 +31,7 @@ type Folders = list[dict[str, Any]]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Without a ``key`` column, rows can only be appended or all replaced."""
+    """A stored table. Without an integer ``key``, rows can only be appended or all replaced."""
 
     name: str
     schema: str
@@ -63,13 +64,13 @@ class Snapshot:
         if table.key is None or len(folders) < 2:
             return _live(self._scan(table, folders))
         later = self._scan(table, folders[1:])
-        untouched = self._scan(table, folders[:1]).join(later, table.key, "left_anti")
-        return _live(untouched.unionByName(_newest(table, later))).select(table.columns)
+        untouched = filter_by_ids(self._scan(table, folders[:1]), later, table.key, keep=False)
+        return _live(untouched.unionByName(_newest(table, later)))
 
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``, which should hold each key once."""
+        """The current rows whose key occurs in ``keys``."""
         folders = self.folders.get(table.name, [])
-        versions = self._scan(table, folders).join(keys.select(table.key), table.key, "left_semi")
+        versions = filter_by_ids(self._scan(table, folders), keys, table.key)
         return _live(_newest(table, versions) if len(folders) > 1 else versions)
 
     def _scan(self, table: Table, folders: Folders) -> DataFrame:

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.plans.crawl_audit import describe_responses, missing_pages, page_states
+from postpulse.plans.crawl_audit import missing_pages, page_states
 from postpulse.schemas import LISTING_KEY, PAGE_KEY, TABLES
 from postpulse.session import local_table
 from postpulse.sources.client import PageClient
+from postpulse.sources.pages import describe_responses
 from postpulse.storage import exists, materialize
 
 log = logging.getLogger(__name__)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.sources.client import PageClient
-from postpulse.sources.pages import accepted, check_records, open_pages, require_valid
+from postpulse.sources.pages import accepted, check_records, describe_responses, require_valid
 from postpulse.sources.retry import OK
 from postpulse.storage import materialize
 
@@ -18,7 +18,7 @@ def resource_total(
 ) -> int:
     """The number of records that the resource's first page declares."""
     first_page = _read_pages(spark.range(1, numPartitions=1), client, resource, listing_id)
-    total = open_pages(first_page).select("declared_total").first()[0]
+    total = describe_responses(first_page).select("declared_total").first()[0]
     if total is None or total < 0:
         raise IncompleteReadError(f"the first page of {resource} declares no usable total")
     return total
@@ -35,7 +35,7 @@ def scan_resource(
     total = resource_total(spark, client, resource, listing_id)
     offsets = spark.range(0, total, client.page_size, client.task_count(spark))
     pages = _read_pages(offsets, client, resource, listing_id)
-    checked = materialize(check_records(pages, client.records[resource]))
+    checked = materialize(check_records(pages, resource, client.records[resource]))
     require_valid(checked)
     records = accepted(checked, "page_offset")
     if (found := records.count()) != total:

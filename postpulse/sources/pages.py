@@ -28,49 +28,42 @@ class InvalidRecordError(ValueError):
     """A strict read met a page or record that breaks the schema."""
 
 
-def page_answers(responses: DataFrame, resource: str) -> DataFrame:
-    """The last successful response for each page of ``resource``."""
-    return latest_per_key(successful(responses, resource), PAGE_KEY, ["response_id"])
-
-
 def successful(responses: DataFrame, resource: str) -> DataFrame:
     """The responses for ``resource`` that the service marked as successful."""
     return responses.where((F.col("resource") == resource) & (F.col("http_status") == OK))
 
 
-def open_pages(responses: DataFrame) -> DataFrame:
-    """Add ``elements``, null for an unusable body, and the ``declared_total`` of a usable one."""
-    # JSON allows a key to be repeated, the last value counting; Spark would refuse the page.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    members = F.col("_members")
-    total = strict_json.as_type(members["total"], LongType())
+def describe_responses(responses: DataFrame) -> DataFrame:
+    """Replace each body by its ``record_count`` and ``declared_total``, without a shuffle.
+
+    Both are null unless the response is successful and its body usable.
+    """
+    members = strict_json.get(F.col("document"), "", "map<string, array<binary>>")
     return (
-        responses.withColumn("_members", strict_json.object_members(F.col("body")))
-        .withColumn("elements", members[F.col("resource")].try_cast("array<variant>"))
-        .withColumn("declared_total", F.when(F.col("elements").isNotNull(), total))
-        .drop("_members")
+        _parse_bodies(responses)
+        .withColumn("record_count", F.array_size(members[F.col("resource")]))
+        .select("response_id", *PAGE_KEY, "http_status", "record_count", _declared_total())
     )
 
 
-def check_records(responses: DataFrame, schema: StructType) -> DataFrame:
-    """Judge every element of every response against ``schema``.
+def check_records(responses: DataFrame, resource: str, schema: StructType) -> DataFrame:
+    """Judge every element of the successful ``responses`` for ``resource`` against ``schema``.
 
     One row per element, with ``record_no`` from 1, and one row with ``record_no`` 0 for a page
     that is bad or empty. Valid elements have a typed ``record``. Rejects have a ``reason``, the
     offending ``field`` and their ``content``. Every row repeats its page's ``record_count`` and
     ``declared_total``, so that completeness can be judged without parsing again.
     """
-    elements = open_pages(responses).select(
-        "response_id",
-        *PAGE_KEY,
-        "declared_total",
-        F.array_size("elements").alias("record_count"),
-        F.when(F.col("elements").isNull(), F.col("body")).alias("bad_body"),
-        F.posexplode_outer("elements").alias("index", "element"),
+    document, index, element = F.col("document"), F.col("index"), F.col("element")
+    path = f'["{resource}"]'
+    elements = (
+        _parse_bodies(responses)
+        .withColumn("array", strict_json.get(document, path, f"array<{strict_json.untyped(schema)}>"))
+        .withColumn("record_count", F.array_size("array"))
+        .select("*", _declared_total())
+        .select("*", F.posexplode_outer("array").alias("index", "element"))
     )
-    root = F.col("_root")
-    elements = elements.withColumn("_root", strict_json.as_type(F.col("element"), schema))
-    typed, record, missing, mistyped = _type_fields(elements, root, schema)
+    typed, record, missing, mistyped = _type_fields(elements, element, schema)
 
     def fault(reason: str, condition: Column, field: str | None = None) -> Column:
         found = F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field"))
@@ -78,23 +71,33 @@ def check_records(responses: DataFrame, schema: StructType) -> DataFrame:
 
     first_fault = F.coalesce(
         fault("bad_page", F.col("record_count").isNull()),
-        fault("missing_key", F.col("index").isNotNull() & root.isNull()),
+        fault("missing_key", index.isNotNull() & element.isNull()),
         *[fault("missing_key", condition, field) for field, condition in missing.items()],
         *[fault("wrong_type", condition, field) for field, condition in mistyped.items()],
     )
-    is_reject = F.col("fault").isNotNull()
-    return typed.withColumns({"fault": first_fault, "record": record}).select(
+    # A filter can't be pushed through a generator. Pushed into the conversions above, it would
+    # repeat them once for every check.
+    judged = typed.withColumn("fault", F.explode(F.array(first_fault)))
+    as_found = strict_json.get(document, F.concat(F.lit(f"{path}["), index, F.lit("]")))
+    content = F.when(index.isNull(), F.col("body")).otherwise(F.to_json(as_found))
+    return judged.select(
         "response_id",
-        F.coalesce(F.col("index") + 1, F.lit(0)).alias("record_no"),
+        F.coalesce(index + 1, F.lit(0)).alias("record_no"),
         *PAGE_KEY,
         "declared_total",
         "record_count",
-        F.when(~is_reject & root.isNotNull(), F.col("record")).alias("record"),
+        F.when(F.col("fault").isNull() & element.isNotNull(), record).alias("record"),
         "fault.*",
-        F.when(is_reject, F.coalesce("bad_body", F.to_json("element"))).alias("content"),
+        F.when(F.col("fault").isNotNull(), content).alias("content"),
     )
 
 
+def check_answers(responses: DataFrame, resource: str) -> DataFrame:
+    """``check_records`` for the last successful response to each page of users or posts."""
+    answers = latest_per_key(successful(responses, resource), PAGE_KEY, ["response_id"])
+    return check_records(answers, resource, RECORDS[resource])
+
+
 def accepted(checked: DataFrame, *keep: str) -> DataFrame:
     """The valid records of ``check_records``, after the columns in ``keep``."""
     return checked.where(F.col("record").isNotNull()).select(*keep, "record.*")
@@ -128,13 +131,26 @@ def ingest(
 
     Rejects are written to ``quarantine_dir/<resource>``. With ``strict``, any reject raises.
     """
-    checked = materialize(check_records(page_answers(responses, resource), RECORDS[resource]))
+    checked = materialize(check_answers(responses, resource))
     if strict:
         require_valid(checked)
     write_parquet(rejected(checked), f"{quarantine_dir}/{resource}")
     return checked
 
 
+def _parse_bodies(responses: DataFrame) -> DataFrame:
+    """Add the parsed ``document`` of each successful response."""
+    # JSON allows a key to be repeated, the last value counting; Spark would refuse the page.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = F.when(F.col("http_status") == OK, F.col("body"))
+    return responses.withColumn("document", strict_json.parse_document(body))
+
+
+def _declared_total() -> Column:
+    total = strict_json.as_type(strict_json.get(F.col("document"), ".total"), LongType())
+    return F.when(F.col("record_count").isNotNull(), total).alias("declared_total")
+
+
 def _type_fields(
     rows: DataFrame, parent: Column, schema: StructType, prefix: str = ""
 ) -> tuple[DataFrame, Column, dict[str, Column], dict[str, Column]]:

@@ -9,10 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.counters import is_true
-from postpulse.operators.skew import salted_join
+from postpulse.operators.joins import filter_by_ids, salted_join
 from postpulse.plans.merge import users_without_posts
-from postpulse.schemas import MERGED_COLUMNS, POST_COLUMNS, USER_COLUMNS
+from postpulse.schemas import POST_COLUMNS, USER_COLUMNS
 from postpulse.session import run_concurrently
 from postpulse.sinks.table_store import DELETED, Snapshot, Table, Transaction
 from postpulse.storage import materialize
@@ -37,22 +36,34 @@ WITHOUT_POST = Table("merged_without_post", _USER_SCHEMA, key="user_id")
 
 def read_merged(snapshot: Snapshot) -> DataFrame:
     """Every current user with each of their current posts, or once if they have none."""
-    parts = snapshot.read(WITH_POST), snapshot.read(WITHOUT_POST)
-    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+    idle = snapshot.read(WITHOUT_POST)
+    return snapshot.read(WITH_POST).unionByName(idle, allowMissingColumns=True)
 
 
 def start_merged(transaction: Transaction, accounts: DataFrame, posts: DataFrame) -> None:
     """Store both sides and their first merge."""
-    users = start_users(transaction, accounts).select(*USER_COLUMNS)
-    posts = start_posts(transaction, posts).select(*POST_COLUMNS)
-    transaction.replace(WITH_POST, salted_join(posts, users, ["user_id"]))
-    transaction.replace(WITHOUT_POST, users_without_posts(users, posts))
+    spark = transaction.spark
+    users, posts = run_concurrently(
+        spark, [partial(start_users, transaction, accounts), partial(start_posts, transaction, posts)]
+    )
+    users, posts = users.select(*USER_COLUMNS), posts.select(*POST_COLUMNS)
+    run_concurrently(
+        spark,
+        [
+            lambda: transaction.replace(WITH_POST, salted_join(posts, users, ["user_id"])),
+            lambda: transaction.replace(WITHOUT_POST, users_without_posts(users, posts)),
+        ],
+    )
 
 
 def update_merged(
     transaction: Transaction, user_readings: DataFrame, post_readings: DataFrame
 ) -> None:
-    """Merge in both kinds of readings and restate the merged rows that depend on them."""
+    """Merge in both kinds of readings and restate the merged rows that depend on them.
+
+    All rows are restated for users who are new, have changed, or have lost a post and so may have
+    none left. For everyone else only the changed posts are.
+    """
     user_changes, post_changes = run_concurrently(
         transaction.spark,
         [
@@ -60,39 +71,21 @@ def update_merged(
             partial(merge_readings, transaction, post_readings, POSTS),
         ],
     )
-    post_changes = post_changes.where(differs(*POST_COLUMNS))
-    authors = _affected_users(transaction, user_changes, post_changes)
-    restated = authors.where("restate_all").select(*USER_COLUMNS)
-
-    all_their_posts = salted_join(transaction.read(POSTS).select(*POST_COLUMNS), restated, ["user_id"])
-    single_posts = (
-        salted_join(post_changes.select(*POST_COLUMNS), authors, ["user_id"], "left")
-        .where(~is_true(F.col("restate_all")))
-        .select(*MERGED_COLUMNS, F.col("restate_all").isNull().alias(DELETED))
-    )
-    written = transaction.put(
-        WITH_POST, single_posts.unionByName(all_their_posts, allowMissingColumns=True)
+    changed_posts = post_changes.where(differs(*POST_COLUMNS)).select(*POST_COLUMNS)
+    arrivals = post_changes.where(differs("user_id"))
+    restated = (
+        user_changes.where(differs(*USER_COLUMNS))
+        .select("user_id")
+        .union(arrivals.select("previous.user_id").dropna())
     )
+    authors = transaction.look_up(USERS, restated.union(changed_posts.select("user_id")))
+    authors = materialize(authors.select(*USER_COLUMNS))
 
-    idle = users_without_posts(restated, written)
-    active = post_changes.where(differs("user_id")).select("user_id", F.lit(True).alias(DELETED))
-    transaction.put(WITHOUT_POST, idle.unionByName(active.distinct(), allowMissingColumns=True))
-
+    posts = filter_by_ids(transaction.read(POSTS).select(*POST_COLUMNS), restated, "user_id")
+    posts = posts.union(filter_by_ids(changed_posts, restated, "user_id", keep=False))
+    paired = salted_join(posts, authors.withColumn(DELETED, F.lit(False)), ["user_id"], "left")
+    written = transaction.put(WITH_POST, paired.fillna({DELETED: True}))
 
-def _affected_users(
-    transaction: Transaction, user_changes: DataFrame, post_changes: DataFrame
-) -> DataFrame:
-    """The current records of the known users whose merged rows may change.
-
-    ``restate_all`` marks users who are new, have changed, or have lost a post and so may have none
-    left. For the others only their changed posts matter.
-    """
-    lost_posts = post_changes.where(F.col("previous.user_id") != F.col("user_id"))
-    mentions = (
-        post_changes.select("user_id", F.lit(False).alias("restate_all"))
-        .union(lost_posts.select("previous.user_id", F.lit(True)))
-        .union(user_changes.where(differs(*USER_COLUMNS)).select("user_id", F.lit(True)))
-    )
-    ids = materialize(mentions.groupBy("user_id").agg(F.max("restate_all").alias("restate_all")))
-    users = transaction.look_up(USERS, ids).select(*USER_COLUMNS)
-    return materialize(users.join(ids, "user_id"))
+    idle = users_without_posts(authors.join(restated, "user_id", "left_semi"), written)
+    active = arrivals.select("user_id", F.lit(True).alias(DELETED)).distinct()
+    transaction.put(WITHOUT_POST, idle.unionByName(active, allowMissingColumns=True))

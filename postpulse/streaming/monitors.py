@@ -154,7 +154,7 @@ def append_post_records(transaction: Transaction, responses: DataFrame) -> None:
     answers = pages.successful(responses, "posts")
     single = first_per_group(answers, ["fetched_at"], ["response_id"])
     fresh = _unseen(transaction, SEEN_RESPONSES, "response_id", single, answers)
-    checked = materialize(pages.check_records(fresh, POST_RECORD))
+    checked = materialize(pages.check_records(fresh, "posts", POST_RECORD))
     records = flatten(pages.accepted(checked, "response_id", "record_no"))
     transaction.put(POST_RECORDS, records.toDF("response_id", "record_no", *POST_COLUMNS))
     transaction.put(QUARANTINE, pages.rejected(checked))

@@ -1,6 +1,7 @@
 """Helpers that compare Spark results with expected rows or with DuckDB's."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +38,27 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_near_quartiles(q1: float, q3: float, values: Iterable[float]) -> None:
+    """``q1`` and ``q3`` are among ``values``, within 0.01 in rank of the true quartiles."""
+    ordered = sorted(values)
+    for estimate, percent in ((q1, 25), (q3, 75)):
+        lowest = max(len(ordered) * (percent - 1) // 100, 1)
+        highest = -(-len(ordered) * (percent + 1) // 100)
+        assert estimate in ordered[lowest - 1 : highest], f"{estimate} isn't near {percent}%"
+    assert q1 <= q3
+
+
+def exact_quartiles_of(values: Iterable[float]) -> tuple[float, float]:
+    """The values at ranks ceil(n/4) and ceil(3n/4)."""
+    ordered = sorted(map(float, values))
+    return tuple(ordered[math.ceil(len(ordered) * share) - 1] for share in (0.25, 0.75))
+
+
+def largest_partition(result: DataFrame) -> int:
+    """The most rows that any one task of the last stage produces."""
+    return max(Counter(rows_of(result.select(F.spark_partition_id()))).values())
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``data_dir``."""
     connection = duckdb.connect()
