@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.outlier_rules import QUARTILE_RANK_ERROR
-from postpulse.plans.crawl_audit import completeness
+from postpulse.plans.crawl_audit import completeness, page_states
 from postpulse.plans.datasets import engagement_datasets
-from postpulse.schemas import LISTING_KEY
+from postpulse.schemas import LISTING_KEY, RECORDS
 from postpulse.session import run_concurrently
 from postpulse.sinks.files import write_parquet
 from postpulse.sinks.publication import Audit, Publication
@@ -96,10 +96,11 @@ def _describe_inputs(
 
 
 def _report_incomplete_listings(responses: DataFrame, checked: list[DataFrame], path: str) -> None:
-    """Store the listings that lack records, judged from pages that are already parsed."""
+    """Store the listings that lack records. Pages of users and posts aren't parsed again."""
+    others = pages.describe_responses(responses.where(~F.col("resource").isin(*RECORDS)))
     states = responses.select(*LISTING_KEY)
-    for verdicts in checked:
-        states = states.unionByName(pages.one_per_page(verdicts), allowMissingColumns=True)
+    for answers in (*map(pages.one_per_page, checked), page_states(others)):
+        states = states.unionByName(answers, allowMissingColumns=True)
     incomplete = write_parquet(completeness(states).where(~F.col("is_complete")), path)
     if count := incomplete.count():
         log.warning("%d listings are incomplete; see %s", count, path)

@@ -4,7 +4,7 @@ Either way each batch is one transaction, and a restart continues after the last
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -78,26 +78,46 @@ def work_off_backlog(
 ) -> None:
     """Cut what landed since the last commit into equal spans of ``landed_at`` and apply each.
 
-    ``apply`` gets the transaction and one DataFrame per backlog. Rows from the very instant of the
-    last commit are offered again, since more may have landed in that instant.
+    ``apply`` gets the transaction and one DataFrame per backlog. Each backlog has its own mark,
+    as one may lag behind another. Rows from the very instant of a mark are offered again, since
+    more may have landed in that instant.
     """
     if batches < 1:
         raise ValueError("a backlog needs at least one batch")
-    landed = F.col("landed_at")
-    times = reduce(DataFrame.union, [backlog.select(landed) for backlog in backlogs])
-    if (mark := store.snapshot().progress.get("landed_through")) is not None:
-        times = times.where(landed >= _instant(mark))
-    first, last = times.agg(F.unix_micros(F.min(landed)), F.unix_micros(F.max(landed))).first()
-    if first is None:
+    marks = store.snapshot().progress.get("landed_through", {})
+    pending = _pending_spans(backlogs, marks)
+    if not pending:
         return
-    borders = sorted({first + (last + 1 - first) * n // batches for n in range(batches + 1)})
+    firsts, lasts = zip(*pending.values())
+    length = max(lasts) + 1 - min(firsts)
+    borders = sorted({min(firsts) + length * n // batches for n in range(batches + 1)})
     for start, end in pairwise(borders):
-        in_span = (landed >= _instant(start)) & (landed < _instant(end))
+        parts = [backlog.limit(0) for backlog in backlogs]
+        for number, (first, last) in pending.items():
+            since, through = max(start, first), min(end - 1, last)
+            if since <= through:
+                in_span = F.col("landed_at").between(_instant(since), _instant(through))
+                parts[number] = backlogs[number].where(in_span)
+                marks = marks | {str(number): through}
         with store.transaction() as transaction:
-            apply(transaction, *[backlog.where(in_span) for backlog in backlogs])
-            transaction.progress["landed_through"] = end - 1
+            apply(transaction, *parts)
+            transaction.progress["landed_through"] = marks
         log.info("committed rows landed before microsecond %d to %s", end, store.root)
 
 
+def _pending_spans(
+    backlogs: Sequence[DataFrame], marks: Mapping[str, int]
+) -> dict[int, tuple[int, int]]:
+    """By backlog number, the first and last microsecond at which rows landed since its mark."""
+    times = []
+    for number, backlog in enumerate(backlogs):
+        if str(number) in marks:
+            backlog = backlog.where(F.col("landed_at") >= _instant(marks[str(number)]))
+        times.append(backlog.select(F.lit(number).alias("backlog"), "landed_at"))
+    landed = F.unix_micros("landed_at")
+    spans = reduce(DataFrame.union, times).groupBy("backlog").agg(F.min(landed), F.max(landed))
+    return {number: (first, last) for number, first, last in spans.collect()}
+
+
 def _instant(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))

@@ -52,8 +52,10 @@ def test_exact_summaries(samples):
         summary = summaries[name]
         assert (summary.count, summary.q1, summary.q3) == (len(values), *exact_quartiles_of(values))
         assert summary.mean == pytest.approx(statistics.fmean(values), rel=1e-9, abs=0)
-        expected = statistics.stdev(values) if len(values) > 1 else None
-        assert summary.stddev == pytest.approx(expected, rel=1e-6, abs=0)
+        if len(values) > 1:
+            assert summary.stddev == pytest.approx(statistics.stdev(values), rel=1e-6, abs=0)
+        else:
+            assert summary.stddev is None
 
 
 def test_approximate_summaries_ignore_partitioning(samples):
