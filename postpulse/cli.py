@@ -5,11 +5,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.jobs import (
+    fetch,
     incremental,
     ingest,
     models,
@@ -22,16 +24,33 @@ from postpulse.jobs import (
     tables,
 )
 from postpulse.sinks.files import publish
+from postpulse.sources.http_service import HttpService
+from postpulse.sources.retry import RetryPolicy
 from postpulse.storage import discard_scratch
 from postpulse.streaming.feeds import Pace
 
-_MODULES = (runs, ingest, tables, reports, quality, outliers, statistics, models, incremental, streams)
+type Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+
+def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+TABLE_JOBS = _jobs_in(
+    runs, ingest, tables, reports, quality, outliers, statistics, models, incremental, streams
+)
+JOBS = _jobs_in(fetch) | TABLE_JOBS
+
+# Settings that a job takes as an object, and how each is built from the command line's value.
+_SETTING_BUILDERS: dict[str, Callable[[Any], Any]] = {
+    "service": HttpService.from_environment,
+    "retry": lambda fields: RetryPolicy(**fields),
+    "pace": lambda fields: Pace(**fields),
 }
 
 
@@ -39,19 +58,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store its result under the output folder, and show its first rows."""
     parser = _parser()
     args = parser.parse_args(argv)
-    job, settings = JOBS[args.job], dict(args.settings)
-    parameters = inspect.signature(job).parameters
-    offered = [name for name, each in parameters.items() if each.kind is each.KEYWORD_ONLY]
-    if unknown := sorted(settings.keys() - offered):
-        parser.error(f"{args.job} has no setting {unknown[0]}; it has {', '.join(offered) or 'none'}")
-    if "pace" in settings:
-        settings["pace"] = Pace(**settings["pace"])
+    job = JOBS[args.job]
+    try:
+        settings = _settings_for(job, dict(args.settings))
+    except (TypeError, ValueError) as mistake:
+        parser.error(str(mistake))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postpulse").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"postpulse {args.job}").getOrCreate()
     try:
-        if "output_dir" in parameters:
+        if "output_dir" in inspect.signature(job).parameters:
             result = job(spark, args.input, args.output, **settings)
         else:
             result = publish(job(spark, args.input, **settings), args.job, args.output)
@@ -61,6 +78,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         discard_scratch(spark)
 
 
+def _settings_for(job: Job, given: dict[str, Any]) -> dict[str, Any]:
+    """Check ``given`` against the job's keyword arguments and build those that are objects."""
+    parameters = inspect.signature(job).parameters.values()
+    offered = {each.name: each for each in parameters if each.kind is each.KEYWORD_ONLY}
+    for name in given.keys() - offered.keys():
+        known = ", ".join(offered) or "none"
+        raise ValueError(f"{job.__name__} has no setting {name}; it has {known}")
+    for name, parameter in offered.items():
+        if parameter.default is parameter.empty and name not in given:
+            raise ValueError(f"{job.__name__} needs --set {name}=...")
+    objects = given.keys() & _SETTING_BUILDERS.keys()
+    return given | {name: _SETTING_BUILDERS[name](given[name]) for name in objects}
+
+
 def _parser() -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(

@@ -31,8 +31,8 @@ def upsert_posts(
     """Merge refetched and new posts into the stored posts table, and return that table."""
     store = open_store(spark, output_dir, "current_posts")
     store.start(partial(current.start_posts, posts=read_posts(spark, data_dir)))
-    merge = partial(current.merge_readings, table=current.POSTS)
-    work_off_backlog([read_post_readings(spark, data_dir)], store, merge, batches)
+    upsert = partial(current.upsert, table=current.POSTS)
+    work_off_backlog([read_post_readings(spark, data_dir)], store, upsert, batches)
     return store.snapshot().read(current.POSTS).drop("refetch_id")
 
 
@@ -46,8 +46,8 @@ def upsert_users(
     """Merge refetched and new accounts into the stored users table, and return that table."""
     store = open_store(spark, output_dir, "current_users")
     store.start(partial(current.start_users, accounts=read_accounts(spark, data_dir)))
-    merge = partial(current.merge_readings, table=current.USERS)
-    work_off_backlog([read_user_readings(spark, data_dir)], store, merge, batches)
+    upsert = partial(current.upsert, table=current.USERS)
+    work_off_backlog([read_user_readings(spark, data_dir)], store, upsert, batches)
     return store.snapshot().read(current.USERS).drop("refetch_id")
 
 

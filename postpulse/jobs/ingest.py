@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.plans import crawl_audit
 from postpulse.schemas import PAGE_SIZE, RECORDS
-from postpulse.sinks.files import publish, write_parquet
+from postpulse.session import side_by_side
+from postpulse.sinks.files import write_delimited, write_parquet
 from postpulse.sources import pages
 from postpulse.sources.retry import RetryPolicy
 from postpulse.sources.tables import flatten, flatten_posts, flatten_users, read_table
@@ -72,10 +73,14 @@ def _page_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None, resource: str, strict: bool
 ) -> DataFrame:
-    output_dir = output_folder(spark, output_dir)
-    responses = _responses(spark, data_dir)
-    checked = pages.ingest(responses, resource, f"{output_dir}/quarantine", strict=strict)
+    checked = materialize(pages.check_answers(_responses(spark, data_dir), resource))
+    if strict:
+        pages.require_valid(checked)
     as_table = flatten_users if resource == "users" else flatten_posts
-    table = as_table(pages.accepted(checked))
-    publish(table, resource, output_dir)
+    table, folder = as_table(pages.accepted(checked)), output_folder(spark, output_dir)
+    side_by_side(
+        spark,
+        lambda: write_delimited(table, f"{folder}/{resource}"),
+        lambda: write_parquet(pages.rejected(checked), f"{folder}/quarantine/{resource}"),
+    )
     return table

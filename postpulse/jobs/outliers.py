@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.outlier_rules import IQR_FACTOR, QUARTILE_RANK_ERROR, Z_THRESHOLD
 from postpulse.operators import outliers
 from postpulse.plans import anomalies, metrics
-from postpulse.plans.merge import author_totals, posts_of, user_totals
+from postpulse.plans.merge import posts_of, user_totals
 from postpulse.sinks.files import publish
 from postpulse.sources.tables import read_post_readings, read_posts, read_users_and_posts
 from postpulse.storage import materialize
@@ -26,7 +26,7 @@ def likes_per_user_iqr(
     relative_error: float = QUARTILE_RANK_ERROR,
 ) -> DataFrame:
     """Publish the users whose total likes lie outside the IQR bounds."""
-    metric = metrics.likes_per_user(author_totals(_known_users_posts(spark, data_dir)))
+    metric = metrics.likes_per_author(_known_users_posts(spark, data_dir))
     report = metric.iqr_report(factor, relative_error=relative_error)
     return publish(report, "likes_per_user_iqr", output_dir)
 
@@ -39,7 +39,7 @@ def likes_per_user_z_score(
     threshold: float = Z_THRESHOLD,
 ) -> DataFrame:
     """Publish the users whose total likes lie far from the mean."""
-    metric = metrics.likes_per_user(author_totals(_known_users_posts(spark, data_dir)))
+    metric = metrics.likes_per_author(_known_users_posts(spark, data_dir))
     return publish(metric.z_score_report(threshold), "likes_per_user_z_score", output_dir)
 
 
@@ -125,8 +125,8 @@ def iqr_outliers_exact(
     spark: SparkSession, data_dir: str, *, factor: float = IQR_FACTOR
 ) -> DataFrame:
     """List the IQR outliers of all four metrics by exact quartiles."""
-    values = metrics.all_metric_values(*read_users_and_posts(spark, data_dir))
-    return metrics.exact_iqr_outliers(values, factor)
+    all_metrics = metrics.AllMetrics.of(*read_users_and_posts(spark, data_dir))
+    return metrics.exact_iqr_outliers(all_metrics, factor)
 
 
 def likes_per_user_iqr_by_city(
@@ -153,7 +153,7 @@ def iterated_z_score_outliers(
     spark: SparkSession, data_dir: str, *, threshold: float = Z_THRESHOLD, max_passes: int = 10
 ) -> DataFrame:
     """Peel off z-score outliers of likes per user, to reveal those whom giant accounts mask."""
-    metric = metrics.likes_per_user(author_totals(_known_users_posts(spark, data_dir)))
+    metric = metrics.likes_per_author(_known_users_posts(spark, data_dir))
     return outliers.iterated_z_score_outliers(metric.rows, metric.column, threshold, max_passes)
 
 

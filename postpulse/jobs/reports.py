@@ -104,8 +104,8 @@ def place_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report users, inactive users, posts and likes for every saved user filter."""
-    totals = user_totals(read_accounts(spark, data_dir), read_posts(spark, data_dir))
-    return activity_by_filter(totals, read_table(spark, data_dir, "user_filters"))
+    accounts, posts = read_accounts(spark, data_dir), read_posts(spark, data_dir)
+    return activity_by_filter(accounts, posts, read_table(spark, data_dir, "user_filters"))
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.outlier_rules import QUARTILE_RANK_ERROR
 from postpulse.plans.crawl_audit import completeness, page_states
 from postpulse.plans.datasets import engagement_datasets
-from postpulse.schemas import LISTING_KEY, RECORDS
-from postpulse.session import run_concurrently
+from postpulse.schemas import LISTING_KEY
+from postpulse.session import side_by_side
 from postpulse.sinks.files import write_parquet
 from postpulse.sinks.publication import Audit, Publication
 from postpulse.sources import pages
@@ -33,30 +33,38 @@ def engagement_run(
     *,
     strict: bool = False,
     relative_error: float = QUARTILE_RANK_ERROR,
-    parallelism: int = 8,
+    parallelism: int | None = None,
     single_file: bool = False,
     audit: Audit | None = None,
 ) -> DataFrame:
     """Go from landed pages to all 19 datasets, and return each one's row count and sum of likes.
 
-    Rejected pages and records, and the listings that lack records, are stored under
+    Pages are parsed once, into ``output_dir/checked_pages``, which a resumed run reuses. Rejected
+    pages and records, and the listings that lack records, are stored under
     ``output_dir/quarantine``. The IQR datasets get no sum: it is a control total, and their rows
     depend on the approximation of the quartiles.
     """
     output_dir = output_folder(spark, output_dir)
-    quarantine = f"{output_dir}/quarantine"
     inputs = _describe_inputs(spark, data_dir, ["page_responses"], relative_error, single_file)
+    publication = Publication(spark, output_dir, inputs)
     responses = read_table(spark, data_dir, "page_responses")
-    ingest = partial(pages.ingest, responses, quarantine_dir=quarantine, strict=strict)
-    users, posts = run_concurrently(spark, [partial(ingest, "users"), partial(ingest, "posts")])
-    _report_incomplete_listings(responses, [users, posts], f"{quarantine}/incomplete_listings")
 
+    def check(resource: str) -> DataFrame:
+        verdicts = pages.check_answers(responses, resource)
+        checked = publication.keep(f"checked_pages/{resource}", verdicts)
+        if strict:
+            pages.require_valid(checked)
+        return checked
+
+    users, posts = side_by_side(spark, partial(check, "users"), partial(check, "posts"))
     tables = flatten_users(pages.accepted(users)), flatten_posts(pages.accepted(posts))
-    written = Publication(spark, output_dir, inputs).publish(
-        engagement_datasets(*tables, relative_error, repeated_users=True),
-        parallelism=parallelism,
-        single_file=single_file,
-        audit=audit,
+    datasets = engagement_datasets(*tables, relative_error, repeated_users=True)
+    written, _ = side_by_side(
+        spark,
+        lambda: publication.publish(
+            datasets, parallelism=parallelism, single_file=single_file, audit=audit
+        ),
+        lambda: _quarantine(responses, f"{output_dir}/quarantine", users=users, posts=posts),
     )
     control_total = F.when(~F.col("dataset").endswith("_iqr"), F.col("likes_sum"))
     return written.select("dataset", "row_count", control_total.alias("likes_sum"))
@@ -68,7 +76,7 @@ def engagement_run_from_tables(
     output_dir: str | None = None,
     *,
     relative_error: float = 0.0,
-    parallelism: int = 8,
+    parallelism: int | None = None,
     single_file: bool = False,
     audit: Audit | None = None,
 ) -> DataFrame:
@@ -95,12 +103,15 @@ def _describe_inputs(
     }
 
 
-def _report_incomplete_listings(responses: DataFrame, checked: list[DataFrame], path: str) -> None:
-    """Store the listings that lack records. Pages of users and posts aren't parsed again."""
-    others = pages.describe_responses(responses.where(~F.col("resource").isin(*RECORDS)))
+def _quarantine(responses: DataFrame, folder: str, **checked: DataFrame) -> None:
+    """Store each resource's rejects, and the listings that lack records, without parsing again."""
+    for resource, verdicts in checked.items():
+        write_parquet(pages.rejected(verdicts), f"{folder}/{resource}")
+
+    others = pages.describe_responses(responses.where(~F.col("resource").isin(*checked)))
     states = responses.select(*LISTING_KEY)
-    for answers in (*map(pages.one_per_page, checked), page_states(others)):
+    for answers in (*map(pages.one_per_page, checked.values()), page_states(others)):
         states = states.unionByName(answers, allowMissingColumns=True)
-    incomplete = write_parquet(completeness(states).where(~F.col("is_complete")), path)
-    if count := incomplete.count():
+    path = f"{folder}/incomplete_listings"
+    if count := write_parquet(completeness(states).where(~F.col("is_complete")), path).count():
         log.warning("%d listings are incomplete; see %s", count, path)

@@ -9,13 +9,7 @@ from postpulse.functions.counters import likes_per_view
 from postpulse.functions.outlier_rules import QUARTILE_RANK_ERROR, iqr_bounds
 from postpulse.operators.group_quartiles import approximate_quartiles, trailing_quartiles
 from postpulse.operators.joins import salted_join
-from postpulse.operators.statistics import summarize
-from postpulse.plans.metrics import (
-    METRIC_NAMES,
-    all_metric_values,
-    statistics_table,
-    threshold_sweep,
-)
+from postpulse.plans.metrics import AllMetrics, statistics_table, threshold_sweep
 from postpulse.sources.tables import read_post_readings, read_users_and_posts
 
 _SECONDS_PER_DAY = 86_400
@@ -23,8 +17,7 @@ _SECONDS_PER_DAY = 86_400
 
 def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report count, mean, standard deviation and exact quartiles of all four metrics."""
-    values = all_metric_values(*read_users_and_posts(spark, data_dir))
-    return statistics_table(spark, summarize(values, METRIC_NAMES))
+    return statistics_table(spark, _metrics(spark, data_dir).summarize())
 
 
 def outlier_threshold_sweep(
@@ -35,17 +28,15 @@ def outlier_threshold_sweep(
     thresholds: Sequence[float] = (2, 2.5, 3, 4),
 ) -> DataFrame:
     """Count what each IQR factor and z-score threshold would flag, to help choose one per metric."""
-    values = all_metric_values(*read_users_and_posts(spark, data_dir))
-    return threshold_sweep(values, factors, thresholds)
+    return threshold_sweep(_metrics(spark, data_dir), factors, thresholds)
 
 
 def approx_metric_quartiles(
     spark: SparkSession, data_dir: str, *, relative_error: float = QUARTILE_RANK_ERROR
 ) -> DataFrame:
     """Report the approximate quartiles and the bounds that the four IQR reports apply."""
-    values = all_metric_values(*read_users_and_posts(spark, data_dir))
-    table = statistics_table(spark, summarize(values, METRIC_NAMES, relative_error))
-    return _with_bounds(table.drop("mean", "stddev"))
+    summaries = _metrics(spark, data_dir).summarize(relative_error)
+    return _with_bounds(statistics_table(spark, summaries).drop("mean", "stddev"))
 
 
 def approx_city_bounds(
@@ -67,5 +58,9 @@ def approx_rolling_bounds(spark: SparkSession, data_dir: str, *, days: int = 7)
     return _with_bounds(trailing_quartiles(readings.distinct(), "ratio", "fetch_date", days))
 
 
+def _metrics(spark: SparkSession, data_dir: str) -> AllMetrics:
+    return AllMetrics.of(*read_users_and_posts(spark, data_dir))
+
+
 def _with_bounds(quartiles: DataFrame) -> DataFrame:
     return quartiles.withColumns(iqr_bounds(F.col("q1"), F.col("q3")))

@@ -73,8 +73,7 @@ def stream_outlier_scoring(
     """Flag readings that are z-score outliers against the posts table as it was at the first start."""
     store = open_store(spark, output_dir, "scored_readings")
     store.start(partial(monitors.store_baseline, posts=read_posts(spark, data_dir)))
-    baseline = monitors.read_baseline(store.snapshot())
-    score = partial(monitors.score_readings, baseline=baseline, threshold=threshold)
+    score = partial(monitors.score_readings, threshold=threshold)
     follow_stream(_post_readings(spark, data_dir, pace), store, score, pace)
     return store.snapshot().read(monitors.OUTLIERS)
 

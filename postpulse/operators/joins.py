@@ -26,9 +26,9 @@ def salted_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to ``lookup`` without sending a hot key to a single task.
 
-    Rows of hot keys are salted with a hash of their content, which a retried task reproduces,
-    and only those keys' lookup rows are replicated. Masses of identical rows share a salt;
-    Spark's adaptive skew join splits those.
+    Rows of hot keys are salted, and only those keys' lookup rows are replicated. The salt is a
+    hash of the row and its partition, so it spreads masses of identical rows too, and a retried
+    task reproduces it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot replicate its right side")
@@ -36,7 +36,8 @@ def salted_join(
     if is_hot is not None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1).cast("bigint")
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        digest = F.xxhash64(*rows.columns, F.spark_partition_id())
+        rows = rows.withColumn("_salt", F.pmod(digest, salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "_salt"]
     if nulls_match:

@@ -6,15 +6,19 @@ The best centres found there need only a few of Lloyd's passes over all rows to
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.storage import materialize
+
 _MAX_CELLS = 4096
 _CELL_WIDTHS = (2**-16, 2**-8, 2**-5, 2**-3, 0.25, 0.5, 1, 4)
 _RESTARTS = 30
-_PASSES_PER_RESTART = 25
+_PASSES_PER_RESTART = 100
 
 type Centres = list[list[float]]
 
@@ -31,30 +35,34 @@ def cluster(
     """Group the standardized ``point`` of ``rows``; returns its cluster number, from 0.
 
     At most the share ``tolerance`` of rows lie nearer to another cluster's mean than to their own,
-    and no cluster is empty unless there are fewer than ``k`` distinct points. ``rows`` is scanned
-    several times, so it should be a stored table.
+    and no cluster is empty unless there are fewer than ``k`` distinct points.
     """
-    points = rows.select(*[value.alias(f"x{axis}") for axis, value in enumerate(point)])
+    points = materialize(rows.select([value.alias(f"x{n}") for n, value in enumerate(point)]))
     axes = [F.col(name) for name in points.columns]
     cells = _grid_cells(points)
     if not len(cells):
         return F.lit(0)
 
     centres = _best_start(cells[:, 1:], cells[:, 0], k, np.random.default_rng(seed))
-    candidate = None
+    previous_centres, previous = None, F.lit(None)
     for _ in range(max_passes):
         nearest = _nearest(axes, centres)
-        moved = nearest["cluster"] != _nearest(axes, candidate or centres)["cluster"]
         clusters = sorted(
-            points.groupBy(nearest["cluster"])
-            .agg(F.count("*"), F.count_if(moved), F.array([F.avg(axis) for axis in axes]))
+            points.select("*", nearest["cluster"].alias("cluster"), previous.alias("previous"))
+            .groupBy("cluster")
+            .agg(
+                F.count("*"),
+                F.count_if(F.col("cluster") != F.col("previous")),
+                F.array([F.avg(axis) for axis in axes]),
+            )
             .collect()
         )
         _, sizes, moves, means = zip(*clusters)
-        if candidate and sum(moves) <= tolerance * sum(sizes):
-            return _nearest(point, candidate)["cluster"]
+        if previous_centres and sum(moves) <= tolerance * sum(sizes):
+            return _nearest(point, previous_centres)["cluster"]
         stray = _farthest_point(points, nearest, len(means)) if len(means) < k else None
-        candidate, centres = (None, [*means, stray]) if stray else (centres, list(means))
+        previous_centres, centres = (None, [*means, stray]) if stray else (centres, list(means))
+        previous = nearest["cluster"]
     raise RuntimeError(f"k-means did not settle within {max_passes} passes")
 
 
@@ -62,7 +70,8 @@ def _nearest(point: Sequence[Column], centres: Centres) -> Column:
     """The squared ``distance`` and the number of the nearest centre."""
     choices = []
     for number, centre in enumerate(centres):
-        distance = sum((value - coordinate) ** 2 for value, coordinate in zip(point, centre))
+        offsets = [value - coordinate for value, coordinate in zip(point, centre)]
+        distance = reduce(add, [offset * offset for offset in offsets])
         choices.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster")))
     return F.least(*choices) if len(choices) > 1 else choices[0]
 
@@ -95,8 +104,11 @@ def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.G
         while len(centres) < k and odds.any():
             centres = np.vstack([centres, rng.choice(cells, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
+        labels = None
         for _ in range(_PASSES_PER_RESTART):
-            labels = distances(centres).argmin(axis=1)
+            before, labels = labels, distances(centres).argmin(axis=1)
+            if np.array_equal(before, labels):
+                break
             shares = (labels == np.unique(labels)[:, None]) * weights
             centres = shares @ cells / shares.sum(axis=1, keepdims=True)
         return centres

@@ -17,6 +17,15 @@ def spread_sort(rows: DataFrame, order: Order) -> DataFrame:
     return rows.orderBy(*order, F.spark_partition_id())
 
 
+def sort_selection(rows: DataFrame, order: Order) -> DataFrame:
+    """``spread_sort`` for the few rows that a filter picks from a large table.
+
+    A sort reads its input twice, first to sample range boundaries. With a shuffle in between,
+    both reads are of the selection, and the table is scanned once.
+    """
+    return spread_sort(rows.hint("rebalance"), order)
+
+
 def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``row_number``, from 1, and ``group_size``, over the table or per group of ``by``.
 

@@ -47,11 +47,6 @@ def stack_metrics(
     return stacked.dropna(subset="metric_value")
 
 
-def per_metric(choices: Mapping[str, Column | float | None]) -> Column:
-    """The choice that belongs to the row's ``metric``."""
-    return F.coalesce(*[F.when(F.col("metric") == name, each) for name, each in choices.items()])
-
-
 def sample_stddev(value: Column, data_type: DataType) -> Column:
     """The sample standard deviation as an aggregate, cleared of noise that would flip a test.
 
@@ -86,7 +81,8 @@ def summarize(
     if not 0 <= relative_error < 0.25:
         raise ValueError("relative_error must be at least 0 and below 0.25")
     # Numbers are much cheaper to group by than names.
-    values = values.withColumn("metric", per_metric({name: n for n, name in enumerate(names)}))
+    numbers = [F.when(F.col("metric") == name, number) for number, name in enumerate(names)]
+    values = values.withColumn("metric", F.coalesce(*numbers))
     first_buckets = buckets = _first_buckets(values.dropna(subset="metric"))
     quartiles: dict[tuple[int, int], float] = {}
     while buckets:

@@ -1,12 +1,13 @@
 """The 19 datasets of a full engagement run."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.statistics import summarize_column
-from postpulse.plans import merge, metrics, quality, reports
+from postpulse.operators.statistics import Summary
+from postpulse.plans import anomalies, merge, metrics, quality, reports
 from postpulse.session import once
 from postpulse.storage import materialize
 
@@ -18,19 +19,35 @@ def engagement_datasets(
 ) -> Datasets:
     """A function that builds each dataset, by dataset name.
 
-    Work that datasets share, such as the per-user totals and each metric's statistics, is done
-    once and only when a dataset needs it, so a resumed run pays just for what it still has to
-    write. With ``repeated_users``, a user's posts count once for each record of the user.
+    The reports share three intermediate results instead of each scanning the posts: the totals
+    per user, the statistics of all four metrics, and the posts that fail any test. Each is
+    computed once and only when a dataset needs it, so a resumed run pays just for what it still
+    has to write. With ``repeated_users``, a user's posts count once for each record of the user.
     """
     if repeated_users:
         by_city = once(lambda: materialize(merge.totals_of_repeated_users(users, posts)))
         sums = [F.sum(total).alias(total) for total in ("total_posts", "total_likes")]
         totals = once(lambda: materialize(by_city().groupBy("user_id").agg(*sums)))
-        authored = once(lambda: merge.posts_of_repeated_users(users, posts))
+        authored = partial(merge.posts_of_repeated_users, users)
     else:
         residents = users.select("user_id", "city")
         by_city = totals = once(lambda: materialize(merge.user_totals(residents, posts)))
-        authored = once(lambda: merge.posts_of(users, posts))
+        authored = partial(merge.posts_of, users)
+
+    @once
+    def summaries() -> dict[str, Summary]:
+        per_user = metrics.likes_per_user(totals())
+        return metrics.AllMetrics(per_user, authored(posts), posts).summarize(relative_error)
+
+    suspects = once(lambda: materialize(posts.where(anomalies.is_suspicious(summaries()))))
+    authored_suspects = once(lambda: authored(suspects()))
+
+    def outlier_reports(name: str, metric: Callable[[], metrics.Metric]) -> Datasets:
+        return {
+            f"{name}_iqr": lambda: metric().iqr_report(summary=summaries()[name]),
+            f"{name}_z_score": lambda: metric().z_score_report(summary=summaries()[name]),
+        }
+
     return {
         "users": lambda: users,
         "posts": lambda: posts,
@@ -41,29 +58,10 @@ def engagement_datasets(
         "avg_likes_per_post": lambda: reports.average_likes(totals()),
         "inactive_users": lambda: reports.inactive_count(totals()),
         "top_3_cities": lambda: reports.leading_city_users(by_city()),
-        "more_likes_than_views": lambda: quality.likes_over_views(authored()),
-        "more_reactions_than_views": lambda: quality.reactions_over_views(posts),
-        **_outlier_reports(
-            relative_error,
-            likes_per_user=lambda: metrics.likes_per_user(totals()),
-            likes_per_post=lambda: metrics.likes_per_post(authored()),
-            likes_per_view=lambda: metrics.likes_per_view(posts),
-            likes_per_reaction=lambda: metrics.likes_per_reaction(posts),
-        ),
+        "more_likes_than_views": lambda: quality.likes_over_views(authored_suspects()),
+        "more_reactions_than_views": lambda: quality.reactions_over_views(suspects()),
+        **outlier_reports("likes_per_user", lambda: metrics.likes_per_user(totals())),
+        **outlier_reports("likes_per_post", lambda: metrics.likes_per_post(authored_suspects())),
+        **outlier_reports("likes_per_view", lambda: metrics.likes_per_view(suspects())),
+        **outlier_reports("likes_per_reaction", lambda: metrics.likes_per_reaction(suspects())),
     }
-
-
-def _outlier_reports(relative_error: float, **builders: Callable[[], metrics.Metric]) -> Datasets:
-    """Both outlier reports for each metric, from one set of statistics."""
-
-    def both(name: str, metric: Callable[[], metrics.Metric]) -> Datasets:
-        summary = once(lambda: summarize_column(metric().rows, metric().column, relative_error))
-        return {
-            f"{name}_iqr": lambda: metric().iqr_report(summary=summary()),
-            f"{name}_z_score": lambda: metric().z_score_report(summary=summary()),
-        }
-
-    datasets: Datasets = {}
-    for name, build in builders.items():
-        datasets |= both(name, once(build))
-    return datasets

@@ -1,10 +1,10 @@
 """The four engagement metrics, and the outlier reports and statistics built on them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import astuple, dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import counters
@@ -16,9 +16,10 @@ from postpulse.functions.outlier_rules import (
     is_iqr_outlier,
     is_z_outlier,
 )
-from postpulse.operators.ordering import spread_sort
+from postpulse.operators.ordering import sort_selection
 from postpulse.operators.outliers import iqr_outliers, z_score_outliers
-from postpulse.operators.statistics import Summary, per_metric, stack_metrics, summarize
+from postpulse.operators.statistics import Summary, stack_metrics, summarize
+from postpulse.plans.anomalies import is_suspicious
 from postpulse.plans.merge import author_totals, posts_of
 from postpulse.session import local_table
 from postpulse.storage import materialize
@@ -50,14 +51,14 @@ class Metric:
         outliers = iqr_outliers(
             self.rows, self.column, factor, relative_error=relative_error, summary=summary
         )
-        return spread_sort(outliers, self._ids).drop(*self.hidden)
+        return sort_selection(outliers, self._ids).drop(*self.hidden)
 
     def z_score_report(
         self, threshold: float = Z_THRESHOLD, *, summary: Summary | None = None
     ) -> DataFrame:
         """The z-score outliers, by ``user_id``."""
         outliers = z_score_outliers(self.rows, self.column, threshold, summary=summary)
-        return spread_sort(outliers, self._ids).drop(*self.hidden)
+        return sort_selection(outliers, self._ids).drop(*self.hidden)
 
     @property
     def _ids(self) -> list[str]:
@@ -65,9 +66,13 @@ class Metric:
 
 
 def likes_per_user(totals: DataFrame) -> Metric:
-    """Each user's total likes. They are stored, since every use reads them at least twice."""
-    rows = materialize(totals.select("user_id", "total_likes").dropna())
-    return Metric("likes_per_user", rows, "total_likes")
+    """Each user's total likes. Every use reads ``totals`` at least twice, so store them first."""
+    return Metric("likes_per_user", totals.select("user_id", "total_likes"), "total_likes")
+
+
+def likes_per_author(posts: DataFrame) -> Metric:
+    """``likes_per_user`` for the authors of ``posts``. Users without posts would have no value."""
+    return likes_per_user(materialize(author_totals(posts).drop("total_posts").dropna()))
 
 
 def likes_per_post(posts: DataFrame) -> Metric:
@@ -89,51 +94,73 @@ def likes_per_reaction(posts: DataFrame) -> Metric:
     return Metric(name, rows.withColumn(name, counters.likes_per_reaction()), name, ("user_id",))
 
 
-def all_metric_values(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """The values of all four metrics in one table. ``post_id`` is null for likes per user."""
-    authored = posts_of(users, posts)
-    parts = [
-        stack_metrics(posts, counters.like_ratios(), ["user_id", "post_id"]),
-        likes_per_post(authored).values(),
-        likes_per_user(author_totals(authored)).values(),
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+@dataclass(frozen=True)
+class AllMetrics:
+    """The four metrics together. Likes per post count only for the ``authored`` posts."""
+
+    per_user: Metric
+    authored: DataFrame
+    posts: DataFrame
+
+    @classmethod
+    def of(cls, users: DataFrame, posts: DataFrame) -> Self:
+        """The metrics of the users and posts tables."""
+        authored = posts_of(users, posts)
+        return cls(likes_per_author(authored), authored, posts)
+
+    def values(self) -> DataFrame:
+        """All values in one table, both ratios from one scan. Users have no ``post_id``."""
+        ratios = stack_metrics(self.posts, counters.like_ratios(), ["user_id", "post_id"])
+        per_post = ratios.unionByName(likes_per_post(self.authored).values())
+        return per_post.unionByName(self.per_user.values(), allowMissingColumns=True)
+
+    def summarize(self, relative_error: float = 0.0) -> dict[str, Summary]:
+        """Each metric's statistics, also for those without values."""
+        return summarize(self.values(), METRIC_NAMES, relative_error)
+
+    def candidates(
+        self, summaries: Mapping[str, Summary], factor: float, threshold: float = Z_THRESHOLD
+    ) -> DataFrame:
+        """The ``values`` with their metric's statistics, less those of posts that no test flags."""
+        suspicious = is_suspicious(summaries, factor, threshold)
+        authored, posts = self.authored.where(suspicious), self.posts.where(suspicious)
+        values = AllMetrics(self.per_user, authored, posts).values()
+        return values.join(F.broadcast(statistics_table(values.sparkSession, summaries)), "metric")
 
 
 def statistics_table(spark: SparkSession, summaries: Mapping[str, Summary]) -> DataFrame:
-    """One row for each of the four metrics, also for those without values."""
-    figures = [summaries[name] for name in METRIC_NAMES]
+    """``summaries`` as one row per metric."""
     return local_table(
         spark,
-        [(name, s.count, s.mean, s.stddev, s.q1, s.q3) for name, s in zip(METRIC_NAMES, figures)],
+        [(name, *astuple(summary)) for name, summary in summaries.items()],
         "metric string, value_count bigint, mean double, stddev double, q1 double, q3 double",
     )
 
 
-def exact_iqr_outliers(values: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
-    """The rows of ``all_metric_values`` outside the bounds given by exact quartiles."""
-    q1, q3 = _figures(summarize(values, METRIC_NAMES), "q1", "q3")
+def exact_iqr_outliers(metrics: AllMetrics, factor: float = IQR_FACTOR) -> DataFrame:
+    """The values of all metrics that lie outside the bounds given by exact quartiles."""
+    q1, q3 = F.col("q1"), F.col("q3")
     return (
-        values.where(is_iqr_outlier(F.col("metric_value"), q1, q3, factor))
-        .select("metric", "user_id", "post_id", "metric_value")
+        metrics.candidates(metrics.summarize(), factor)
+        .where(is_iqr_outlier(F.col("metric_value"), q1, q3, factor))
         .withColumns(iqr_bounds(q1, q3, factor))
+        .select("metric", "user_id", "post_id", "metric_value", "upper_bound", "lower_bound")
     )
 
 
 def threshold_sweep(
-    values: DataFrame, factors: Sequence[float], thresholds: Sequence[float]
+    metrics: AllMetrics, factors: Sequence[float], thresholds: Sequence[float]
 ) -> DataFrame:
-    """How many of ``all_metric_values`` each IQR factor and z-score threshold flags.
+    """How many values of each metric each IQR factor and z-score threshold flags.
 
-    All settings are counted in one scan, of just the values that the loosest of them flags.
+    All settings are counted in one scan, of just the posts that the loosest of them flags.
     """
-    summaries = summarize(values, METRIC_NAMES)
-    q1, q3, mean, stddev = _figures(summaries, "q1", "q3", "mean", "stddev")
-    value = F.col("metric_value")
+    value, q1, q3, mean, stddev = map(F.col, ("metric_value", "q1", "q3", "mean", "stddev"))
     tests = {("iqr", float(f)): is_iqr_outlier(value, q1, q3, f) for f in factors}
     tests |= {("z_score", float(t)): is_z_outlier(value, mean, stddev, t) for t in thresholds}
+    summaries = metrics.summarize()
     counts = (
-        values.where(tests["iqr", min(factors)] | tests["z_score", min(thresholds)])
+        metrics.candidates(summaries, min(factors), min(thresholds))
         .groupBy("metric")
         .agg(F.array(*map(F.count_if, tests.values())).alias("counts"))
     )
@@ -146,13 +173,5 @@ def threshold_sweep(
         )
         for index, (method, setting) in enumerate(tests)
     ]
-    metrics = statistics_table(values.sparkSession, summaries)
-    return metrics.join(counts, "metric", "left").select("metric", F.inline(F.array(settings)))
-
-
-def _figures(summaries: Mapping[str, Summary], *names: str) -> list[Column]:
-    """The named statistics of the row's metric."""
-    return [
-        per_metric({m: getattr(summaries[m], name) for m in METRIC_NAMES}).cast("double")
-        for name in names
-    ]
+    counted = statistics_table(counts.sparkSession, summaries).join(counts, "metric", "left")
+    return counted.select("metric", F.inline(F.array(settings)))

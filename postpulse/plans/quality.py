@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.counters import consistency_flags, is_inconsistent
 from postpulse.operators.joins import filter_by_ids, pack_ids, salted_join
-from postpulse.operators.ordering import spread_sort
+from postpulse.operators.ordering import sort_selection
 from postpulse.operators.skew import split_hot_groups
 from postpulse.schemas import POST_COLUMNS
 from postpulse.storage import materialize
@@ -15,14 +15,14 @@ def likes_over_views(posts: DataFrame) -> DataFrame:
     """Posts with more likes than views, by ``user_id``."""
     suspects = posts.where(consistency_flags()["likes_over_views"])
     report = suspects.select("user_id", "post_id", "likes", "views")
-    return spread_sort(report, ["user_id", "post_id"])
+    return sort_selection(report, ["user_id", "post_id"])
 
 
 def reactions_over_views(posts: DataFrame) -> DataFrame:
     """Posts whose likes and dislikes together exceed their views, by ``user_id``."""
     suspects = posts.where(consistency_flags()["reactions_over_views"])
     report = suspects.select("user_id", "post_id", "likes", "dislikes", "views")
-    return spread_sort(report, ["user_id", "post_id"])
+    return sort_selection(report, ["user_id", "post_id"])
 
 
 def posts_for_review(users: DataFrame, posts: DataFrame, texts: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from postpulse.plans.merge import user_totals
 from postpulse.session import local_table
 from postpulse.storage import materialize
 
+ACTIVITY_COLUMNS = ("user_count", "inactive_users", "total_posts", "total_likes")
+
 _CITY_TOTAL = ("user_id", "city", "total_likes")
 
 
@@ -94,7 +96,7 @@ def engagement_profiles(users: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def activity() -> list[Column]:
-    """Aggregates that describe a group of ``totals`` rows. Each can be summed further."""
+    """The ``ACTIVITY_COLUMNS`` of a group of ``totals`` rows. Each can be summed further."""
     return [
         F.count("*").alias("user_count"),
         F.count_if(F.col("total_posts") == 0).alias("inactive_users"),
@@ -120,6 +122,6 @@ def activity_by_place(totals: DataFrame) -> DataFrame:
             F.when(level != "all", F.col("state")).alias("state"),
             F.when(level == "city", F.col("city")).alias("city"),
         )
-        .agg(*[F.sum(figure).alias(figure) for figure in cities.columns[2:]])
+        .agg(*[F.sum(figure).alias(figure) for figure in ACTIVITY_COLUMNS])
         .withColumn("likes_per_post", F.try_divide("total_likes", "total_posts"))
     )

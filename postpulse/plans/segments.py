@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.plans.reports import activity
+from postpulse.plans.merge import user_totals
+from postpulse.plans.reports import ACTIVITY_COLUMNS, activity
 
 # The fields a filter may name, and the columns that hold them.
 FILTER_FIELDS = {
@@ -15,8 +16,10 @@ FILTER_FIELDS = {
     "address.state": "state",
 }
 
+_MAX_LITERAL_VALUES = 1000
 
-def activity_by_filter(totals: DataFrame, conditions: DataFrame) -> DataFrame:
+
+def activity_by_filter(accounts: DataFrame, posts: DataFrame, conditions: DataFrame) -> DataFrame:
     """Users, posts and likes of the segment that each filter in ``conditions`` selects.
 
     A filter is a pattern: a wanted value for some fields, and null for the rest. Users are summed
@@ -26,19 +29,37 @@ def activity_by_filter(totals: DataFrame, conditions: DataFrame) -> DataFrame:
     patterns = _patterns(conditions)
     used = F.transform("pattern", lambda value: value.isNotNull())
     combinations = patterns.dropna(subset="pattern").select(used).distinct().collect()
-    user_patterns = F.array(*[_masked(combination) for (combination,) in combinations])
+    user_patterns = F.array(*[_pattern_of_user(combination) for (combination,) in combinations])
     segments = (
-        totals.withColumn("pattern", F.explode(user_patterns.cast("array<array<string>>")))
+        user_totals(_without_unwanted_values(accounts, conditions), posts)
+        .groupBy(*FILTER_FIELDS.values())
+        .agg(*activity())
+        .withColumn("pattern", F.explode(user_patterns.cast("array<array<string>>")))
         .where(F.col("pattern").isNotNull())
         .groupBy("pattern")
-        .agg(*activity())
+        .agg(*[F.sum(figure).alias(figure) for figure in ACTIVITY_COLUMNS])
     )
     nobody = {"user_count": 0, "inactive_users": 0, "total_posts": 0}
     return patterns.join(segments, "pattern", "left").drop("pattern").fillna(nobody)
 
 
+def _without_unwanted_values(accounts: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Blank the values that no filter asks for, so that most users fall into a few groups.
+
+    This only saves work. With too many values to list in the plan, the accounts stay as they are.
+    """
+    wanted = conditions.select("field_name", "field_value").dropna().distinct()
+    pairs = wanted.take(_MAX_LITERAL_VALUES + 1)
+    if len(pairs) > _MAX_LITERAL_VALUES:
+        return accounts
+    for field, column in FILTER_FIELDS.items():
+        is_wanted = F.col(column).isin([value for name, value in pairs if name == field])
+        accounts = accounts.withColumn(column, F.when(is_wanted, F.col(column)))
+    return accounts
+
+
 def _patterns(conditions: DataFrame) -> DataFrame:
-    """Each filter's ``pattern``; null if it names an unknown field, a null, or two values for one."""
+    """Each filter's ``pattern``; null if it has an unknown field, a null or a contradiction."""
     name, value = F.col("field_name"), F.col("field_value")
     wanted = [F.when(name == field, value) for field in FILTER_FIELDS]
     lowest, highest = F.array(*map(F.min, wanted)), F.array(*map(F.max, wanted))
@@ -46,7 +67,7 @@ def _patterns(conditions: DataFrame) -> DataFrame:
     return conditions.groupBy("filter_id").agg(F.when(satisfiable, lowest).alias("pattern"))
 
 
-def _masked(combination: list[bool]) -> Column:
+def _pattern_of_user(combination: list[bool]) -> Column:
     """The user's pattern for one combination of fields; null if one of those fields is null."""
     columns = [F.col(c) if on else None for c, on in zip(FILTER_FIELDS.values(), combination)]
     complete = F.least(F.lit(True), *[c.isNotNull() for c in columns if c is not None])

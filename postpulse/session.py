@@ -20,9 +20,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 
 def run_concurrently[T](
-    spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int = 8
+    spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int
 ) -> list[T]:
-    """Submit independent Spark actions side by side, so one's tail doesn't idle the cluster.
+    """Submit ``parallelism`` Spark actions at a time, so one's tail doesn't idle the cluster.
 
     Actions start in the order given. After a failure no further action starts, and the
     error is raised once the running ones have ended.
@@ -43,6 +43,11 @@ def run_concurrently[T](
     return [future.result() for future in futures]
 
 
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run a few independent Spark actions at the same time and return their results."""
+    return run_concurrently(spark, actions, len(actions))
+
+
 def once[T](compute: Callable[[], T]) -> Callable[[], T]:
     """Defer ``compute`` until it is first needed, and share its result between threads."""
     lock = threading.Lock()

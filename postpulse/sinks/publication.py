@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.session import local_table, run_concurrently
-from postpulse.sinks.files import write_delimited
+from postpulse.sinks.files import write_delimited, write_parquet
 from postpulse.storage import Journal, footprint
 
 log = logging.getLogger(__name__)
@@ -46,15 +46,24 @@ class Publication:
         }
         self._journal.append(self._state)
 
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a costly intermediate result as a Parquet table that a resumed run reuses."""
+        path = f"{self._output_dir}/{name}"
+        if name in self._state["complete"]:
+            return self._spark.read.schema(rows.schema).parquet(path)
+        stored = write_parquet(rows, path)
+        self._mark_complete(name, {})
+        return stored
+
     def publish(
         self,
         datasets: Mapping[str, Callable[[], DataFrame]],
         *,
-        parallelism: int = 8,
+        parallelism: int | None = None,
         single_file: bool = False,
         audit: Audit | None = None,
     ) -> DataFrame:
-        """Build and write the datasets that aren't complete yet, ``parallelism`` at a time.
+        """Build and write the incomplete datasets: all at once, or ``parallelism`` at a time.
 
         ``audit(name, path)`` sees each dataset after it is written and before it counts as
         complete, and can stop the job by raising. Returns one row per dataset: ``row_count``,
@@ -66,7 +75,7 @@ class Publication:
             for name, build in datasets.items()
             if name not in complete
         ]
-        run_concurrently(self._spark, pending, parallelism)
+        run_concurrently(self._spark, pending, parallelism or len(datasets))
         self._journal.append(self._state | {"finished": True})
         return local_table(
             self._spark,
@@ -85,11 +94,14 @@ class Publication:
         write_delimited(counted, path, single_file=single_file)
         if audit:
             audit(name, path)
-        entry = totals.get | {"run": self._state["run"], "size": self._size(name)}
+        self._mark_complete(name, totals.get)
+        log.info("published %s with %d rows", path, totals.get["rows"])
+
+    def _mark_complete(self, name: str, figures: dict[str, Any]) -> None:
+        entry = figures | {"run": self._state["run"], "size": self._size(name)}
         with self._lock:
             self._state["complete"][name] = entry
             self._journal.append(self._state)
-        log.info("published %s with %d rows", path, entry["rows"])
 
     def _size(self, name: str) -> dict[str, int] | None:
         return footprint(self._spark, f"{self._output_dir}/{name}")

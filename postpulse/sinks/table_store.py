@@ -9,7 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from postpulse.storage import Journal, discard_own_folder, footprint, new_folder
 
 DELETED = "deleted"
 
+_GENERATION = "generation"
 _MAX_FOLDERS = 8
 _COMMITS_KEPT_READABLE = 10
 
@@ -37,7 +38,7 @@ class Table:
     schema: str
     key: str | None = None
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
@@ -73,13 +74,16 @@ class Snapshot:
         versions = filter_by_ids(self._scan(table, folders), keys, table.key)
         return _live(_newest(table, versions) if len(folders) > 1 else versions)
 
+    def history(self, table: Table) -> DataFrame:
+        """The current rows and the replaced ones that are still stored, without a shuffle."""
+        return _live(self._scan(table, self.folders.get(table.name, [])))
+
     def _scan(self, table: Table, folders: Folders) -> DataFrame:
-        schema = f"{table.schema}, {DELETED} boolean"
+        schema = f"{table.schema}, {DELETED} boolean, {_GENERATION} int"
+        if not folders:
+            return local_table(self.spark, [], schema)
         paths = [f"{self.root}/{folder['path']}" for folder in folders]
-        scans = [self.spark.read.schema(schema).parquet(path) for path in paths]
-        scans = scans or [local_table(self.spark, [], schema)]
-        aged = (scan.withColumn("_generation", F.lit(n)) for n, scan in enumerate(scans))
-        return reduce(DataFrame.unionByName, aged)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -95,14 +99,15 @@ class Transaction(Snapshot):
         A row replaces the stored one with its key, or removes it if its ``deleted`` column is
         true. Columns beyond the table's appear only in the returned scan.
         """
+        earlier = self.folders.get(table.name, [])
         path = new_folder(f"{self.root}/{table.name}")
-        rows.write.parquet(path)
+        rows.withColumn(_GENERATION, F.lit(len(earlier))).write.parquet(path)
         folder = {
             "path": path.removeprefix(f"{self.root}/"),
             "bytes": footprint(self.spark, path)["bytes"],
         }
         self.written[folder["path"]] = table
-        self.folders[table.name] = [*self.folders.get(table.name, []), folder]
+        self.folders[table.name] = [*earlier, folder]
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ class Transaction(Snapshot):
         rows = self._scan(table, folders[start:])
         rows = _newest(table, rows) if table.key else rows
         self.folders[table.name] = folders[:start]
-        self.put(table, rows.drop("_generation") if start else _live(rows))
+        self.put(table, rows.drop(_GENERATION) if start else _live(rows))
 
 
 class TableStore:
@@ -174,8 +179,8 @@ def open_store(spark: SparkSession, output_dir: str | None, name: str) -> TableS
 
 
 def _newest(table: Table, versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, [table.key], ["_generation"])
+    return latest_per_key(versions, [table.key], [_GENERATION])
 
 
 def _live(versions: DataFrame) -> DataFrame:
-    return versions.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, "_generation")
+    return versions.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _GENERATION)

@@ -1,5 +1,6 @@
 """Request pages from a source inside Spark tasks, recording every attempt."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -16,12 +17,13 @@ from pyspark.sql.types import StructType
 
 import postpulse
 from postpulse.schemas import PAGE_KEY, PAGE_SIZE, RECORDS
-from postpulse.sources.retry import OK, Answer, RetryPolicy
+from postpulse.sources.retry import OK, STANDARD_RETRY, Answer, RetryPolicy
 
 # Fetching is the only Python that runs in tasks. Sending that code along with them spares
 # installing the package on executors.
 cloudpickle.register_pickle_by_value(postpulse)
 
+_PAGES_PER_TASK = 20_000
 _RESPONSES_PER_BATCH = 256
 _RESPONSE = pa.schema(
     {
@@ -58,12 +60,17 @@ class PageClient:
     records: Mapping[str, StructType] = field(default_factory=lambda: RECORDS)
     filters: Mapping[str, str] = field(default_factory=dict)
     page_size: int = PAGE_SIZE
-    retry: RetryPolicy = field(default_factory=RetryPolicy)
+    retry: RetryPolicy = STANDARD_RETRY
     workers: int | None = None
 
-    def task_count(self, spark: SparkSession) -> int:
-        """The number of partitions to spread requests over."""
-        return self.workers or spark.sparkContext.defaultParallelism
+    def task_count(self, spark: SparkSession, pages: int) -> int:
+        """The number of tasks to spread the requests for so many ``pages`` over.
+
+        Unless ``workers`` bounds them, tasks are kept short, so a lost one repeats few requests.
+        """
+        short_tasks = math.ceil(pages / _PAGES_PER_TASK)
+        wanted = self.workers or max(spark.sparkContext.defaultParallelism, short_tasks)
+        return max(min(wanted, pages), 1)
 
     def fetch(
         self, pages: DataFrame, first_id: int = 0, *, stop_at_failure: bool = False

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.plans.crawl_audit import missing_pages, page_states
@@ -28,37 +28,50 @@ def crawl(listings: DataFrame, client: PageClient, landing: str, max_sweeps: int
     Returns the ``page_states`` of all pages ever requested for these listings.
     """
     spark = listings.sparkSession
-    listings = materialize(listings.select(*LISTING_KEY).distinct())
-
-    def landed_since(first_id: int) -> DataFrame:
-        landed = spark.read.schema(_SCHEMA).parquet(landing)
-        return landed.where(F.col("response_id") >= first_id)
-
-    def id_after(responses: DataFrame) -> int:
-        return responses.agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).first()[0]
-
-    known, next_id = describe_responses(local_table(spark, [], _SCHEMA)), 0
+    listings = listings.select(*LISTING_KEY).distinct()
     if exists(spark, landing):
-        earlier = materialize(describe_responses(spark.read.schema(_SCHEMA).parquet(landing)))
-        known, next_id = earlier.join(listings, list(LISTING_KEY), "left_semi"), id_after(earlier)
-
-    sized = known.where(F.col("declared_total").isNotNull()).select(*LISTING_KEY).distinct()
-    unsized = listings.join(sized, list(LISTING_KEY), "left_anti")
-    wanted = unsized.withColumn("page_offset", F.lit(0).cast("bigint"))
-    if next_id:
-        gaps = missing_pages(page_states(known), client.page_size)
-        wanted = wanted.unionByName(gaps.select(*PAGE_KEY)).distinct()
+        earlier, next_id = _describe_landed(spark, landing)
+        known = earlier.join(listings, list(LISTING_KEY), "left_semi")
+        wanted = _still_lacking(listings, known, client.page_size)
+    else:
+        nothing = local_table(spark, [], _SCHEMA)
+        nothing.write.parquet(landing)
+        known, next_id, wanted = describe_responses(nothing), 0, _first_pages(listings)
 
     for sweep in range(1, max_sweeps + 1):
         wanted = materialize(wanted.select(*PAGE_KEY))
-        if wanted.isEmpty():
+        if not (page_count := wanted.count()):
             break
-        log.info("sweep %d of the crawl into %s", sweep, landing)
-        stretches = wanted.repartitionByRange(client.task_count(spark), *PAGE_KEY)
+        log.info("sweep %d requests %d pages for %s", sweep, page_count, landing)
+        stretches = wanted.repartitionByRange(client.task_count(spark, page_count), *PAGE_KEY)
         responses = client.fetch(stretches.sortWithinPartitions(*PAGE_KEY), next_id)
         responses.write.mode("append").parquet(landing)
-        fresh = materialize(describe_responses(landed_since(next_id)))
-        known, next_id = known.unionByName(fresh), id_after(fresh)
+
+        fresh, next_id = _describe_landed(spark, landing, next_id)
+        known = known.unionByName(fresh)
         gaps = missing_pages(page_states(known), client.page_size)
         wanted = gaps.where(F.col("reason") == "not_requested")
     return page_states(known)
+
+
+def _describe_landed(
+    spark: SparkSession, landing: str, first_id: int | None = None
+) -> tuple[DataFrame, int]:
+    """Parse the responses from ``first_id`` on, once; also returns the next free response id."""
+    landed = spark.read.schema(_SCHEMA).parquet(landing)
+    if first_id is not None:
+        landed = landed.where(F.col("response_id") >= first_id)
+    described = materialize(describe_responses(landed))
+    return described, described.agg(F.zeroifnull(F.max("response_id") + 1)).first()[0]
+
+
+def _still_lacking(listings: DataFrame, known: DataFrame, page_size: int) -> DataFrame:
+    """The missing pages, and the first page of each listing that has declared no total yet."""
+    sized = known.where(F.col("declared_total").isNotNull()).select(*LISTING_KEY).distinct()
+    unsized = listings.join(sized, list(LISTING_KEY), "left_anti")
+    gaps = missing_pages(page_states(known), page_size).select(*PAGE_KEY)
+    return _first_pages(unsized).unionByName(gaps).distinct()
+
+
+def _first_pages(listings: DataFrame) -> DataFrame:
+    return listings.withColumn("page_offset", F.lit(0).cast("bigint"))

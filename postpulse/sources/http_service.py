@@ -1,6 +1,7 @@
 """A page source that talks to a paged JSON service over HTTP."""
 
 import json
+import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from http.client import HTTPException
@@ -10,7 +11,7 @@ from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 from postpulse.sources.client import PageRequest
-from postpulse.sources.retry import Answer, RetryPolicy
+from postpulse.sources.retry import STANDARD_RETRY, Answer, RetryPolicy
 
 
 class ServiceError(RuntimeError):
@@ -31,6 +32,15 @@ class HttpService:
     timeout: float = 30.0
     opener: Callable[..., Any] = field(default=urlopen, repr=False)
 
+    @classmethod
+    def from_environment(cls, base_url: str) -> Self:
+        """Use ``POSTPULSE_TOKEN``, or log in as ``POSTPULSE_USERNAME``, or stay anonymous."""
+        service = cls(base_url, token=os.environ.get("POSTPULSE_TOKEN"))
+        username = os.environ.get("POSTPULSE_USERNAME")
+        if service.token or not username:
+            return service
+        return service.log_in(username, os.environ.get("POSTPULSE_PASSWORD", ""))
+
     def __call__(self, request: PageRequest) -> Answer:
         return self._send(Request(self.url(request)))
 
@@ -43,19 +53,19 @@ class HttpService:
         return f"{self._address(path)}{suffix}?{'&'.join([*filters, urlencode(query, safe=',')])}"
 
     def log_in(self, username: str, password: str, path: str = "auth/login") -> Self:
-        """The same service with a bearer token. Only the token, never the password, reaches tasks."""
+        """The same service with a bearer token. The password never reaches a task."""
         token = self.post(path, {"username": username, "password": password}).get("accessToken")
         if not token:
             raise ServiceError("the service's answer to the login holds no access token")
         return replace(self, token=token)
 
     def post(
-        self, path: str, payload: Mapping[str, Any], retry: RetryPolicy | None = None
+        self, path: str, payload: Mapping[str, Any], retry: RetryPolicy = STANDARD_RETRY
     ) -> dict[str, Any]:
         """Send one JSON document, such as a login or a new account, and return the reply."""
         headers = {"Content-Type": "application/json"}
         request = Request(self._address(path), json.dumps(payload).encode(), headers)
-        *_, answer = (retry or RetryPolicy()).attempts(lambda: self._send(request))
+        *_, answer = retry.attempts(lambda: self._send(request))
         if answer.status not in range(200, 300):
             raise ServiceError(f"{path} ended with status {answer.status}")
         return json.loads(answer.body)

@@ -33,7 +33,8 @@ def scan_resource(
     stored as they are read, so that later actions never go back to the source.
     """
     total = resource_total(spark, client, resource, listing_id)
-    offsets = spark.range(0, total, client.page_size, client.task_count(spark))
+    tasks = client.task_count(spark, pages=len(range(0, total, client.page_size)))
+    offsets = spark.range(0, total, client.page_size, tasks)
     pages = _read_pages(offsets, client, resource, listing_id)
     checked = materialize(check_records(pages, resource, client.records[resource]))
     require_valid(checked)

@@ -17,9 +17,7 @@ from pyspark.sql.types import LongType, StructType
 from postpulse.functions import strict_json
 from postpulse.operators.ranking import latest_per_key
 from postpulse.schemas import PAGE_KEY, RECORDS
-from postpulse.sinks.files import write_parquet
 from postpulse.sources.retry import OK
-from postpulse.storage import materialize
 
 ORIGIN_COLUMNS = ("response_id", "record_no", *PAGE_KEY)
 
@@ -92,10 +90,12 @@ def check_records(responses: DataFrame, resource: str, schema: StructType) -> Da
     )
 
 
-def check_answers(responses: DataFrame, resource: str) -> DataFrame:
-    """``check_records`` for the last successful response to each page of users or posts."""
+def check_answers(
+    responses: DataFrame, resource: str, schema: StructType | None = None
+) -> DataFrame:
+    """``check_records`` for each page's last successful response, by default as users or posts."""
     answers = latest_per_key(successful(responses, resource), PAGE_KEY, ["response_id"])
-    return check_records(answers, resource, RECORDS[resource])
+    return check_records(answers, resource, schema or RECORDS[resource])
 
 
 def accepted(checked: DataFrame, *keep: str) -> DataFrame:
@@ -124,20 +124,6 @@ def require_valid(checked: DataFrame) -> None:
         raise InvalidRecordError(f"{reject.reason}{field} ({where})")
 
 
-def ingest(
-    responses: DataFrame, resource: str, quarantine_dir: str, *, strict: bool = False
-) -> DataFrame:
-    """Check the answered pages of users or posts once, and return the stored verdicts.
-
-    Rejects are written to ``quarantine_dir/<resource>``. With ``strict``, any reject raises.
-    """
-    checked = materialize(check_answers(responses, resource))
-    if strict:
-        require_valid(checked)
-    write_parquet(rejected(checked), f"{quarantine_dir}/{resource}")
-    return checked
-
-
 def _parse_bodies(responses: DataFrame) -> DataFrame:
     """Add the parsed ``document`` of each successful response."""
     # JSON allows a key to be repeated, the last value counting; Spark would refuse the page.

@@ -52,3 +52,6 @@ class RetryPolicy:
             yield answer
             if not answer.is_transient:
                 return
+
+
+STANDARD_RETRY = RetryPolicy()

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.joins import filter_by_ids
 from postpulse.operators.ranking import latest_per_key
 from postpulse.schemas import COUNTER_COLUMNS, READING_ORDER
 from postpulse.sinks.table_store import Table, Transaction
-from postpulse.storage import materialize
 
 _READING = "fetched_at timestamp, refetch_id bigint"
 
@@ -24,7 +24,7 @@ USERS = Table(
 
 
 def start_posts(transaction: Transaction, posts: DataFrame) -> DataFrame:
-    """Store each post once. Of rows read without a time, the one with the highest counters wins."""
+    """Store each post once. Its rows carry no time, so the one with the highest counters wins."""
     single = latest_per_key(posts, ["post_id"], [*COUNTER_COLUMNS, "user_id"])
     return transaction.replace(POSTS, _never_refetched(single))
 
@@ -34,26 +34,45 @@ def start_users(transaction: Transaction, accounts: DataFrame) -> DataFrame:
     return transaction.replace(USERS, _never_refetched(accounts))
 
 
+def upsert(transaction: Transaction, readings: DataFrame, table: Table) -> DataFrame:
+    """Update known records and insert new ones, and return the records written.
+
+    Readings that are late or already seen change nothing. Only an earlier reading can stand in
+    a new one's way, so Parquet's statistics skip the bulk of the table, which was never refetched.
+    """
+    refetched = transaction.history(table).where(F.col("refetch_id").isNotNull())
+    return transaction.put(table, _changes(readings, refetched, table).drop("previous"))
+
+
 def merge_readings(transaction: Transaction, readings: DataFrame, table: Table) -> DataFrame:
-    """Update known records and insert new ones; readings that are late or seen change nothing.
+    """``upsert``, with the record that each one replaces as ``previous``; null for a new record.
 
-    Returns the records written, each with the one it replaces as ``previous``, null for a new
-    record. Tables that derive from this one are maintained from these changes alone.
+    Tables that derive from this one are maintained from these changes alone.
     """
-    newest = materialize(latest_per_key(readings.select(table.columns), [table.key], READING_ORDER))
-    stored = transaction.look_up(table, newest).select(table.key, F.struct("*").alias("previous"))
-    is_newer = F.struct(*READING_ORDER) > _previous(*READING_ORDER)
-    return transaction.put(table, newest.join(stored, table.key, "left").where(is_newer))
+    return transaction.put(table, _changes(readings, transaction.history(table), table))
 
 
 def differs(*columns: str) -> Column:
     """Whether a change of ``merge_readings`` is a new record or alters any of ``columns``."""
-    return F.col("previous").isNull() | (F.struct(*columns) != _previous(*columns))
+    before = F.struct(*[f"previous.{column}" for column in columns])
+    return F.col("previous").isNull() | (F.struct(*columns) != before)
 
 
-def _previous(*columns: str) -> Column:
-    """A struct, since structs compare null fields as equal to each other and below any value."""
-    return F.struct(*[f"previous.{column}" for column in columns])
+def _changes(readings: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Each key's newest reading, if it is newer than the newest ``stored`` version, ``previous``.
+
+    One aggregation finds both. Structs compare field by field, with null below any value.
+    """
+    record = F.struct(*READING_ORDER, *[c for c in table.columns if c not in READING_ORDER])
+    offered = readings.select(table.key, record.alias("latest"))
+    rivals = filter_by_ids(stored, readings, table.key).select(table.key, record.alias("previous"))
+    return (
+        offered.unionByName(rivals, allowMissingColumns=True)
+        .groupBy(table.key)
+        .agg(F.max("latest").alias("latest"), F.max("previous").alias("previous"))
+        .where(F.col("previous").isNull() | (F.col("latest") > F.col("previous")))
+        .select(*[f"latest.{column}" for column in table.columns], "previous")
+    )
 
 
 def _never_refetched(records: DataFrame) -> DataFrame:

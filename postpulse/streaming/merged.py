@@ -4,15 +4,13 @@ The merge is stored in two parts, because a row with a post is identified by the
 without one by the user. Posts of unknown authors wait in the posts table until the author arrives.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.joins import filter_by_ids, salted_join
 from postpulse.plans.merge import users_without_posts
 from postpulse.schemas import POST_COLUMNS, USER_COLUMNS
-from postpulse.session import run_concurrently
+from postpulse.session import side_by_side
 from postpulse.sinks.table_store import DELETED, Snapshot, Table, Transaction
 from postpulse.storage import materialize
 from postpulse.streaming.current import (
@@ -42,17 +40,15 @@ def read_merged(snapshot: Snapshot) -> DataFrame:
 
 def start_merged(transaction: Transaction, accounts: DataFrame, posts: DataFrame) -> None:
     """Store both sides and their first merge."""
-    spark = transaction.spark
-    users, posts = run_concurrently(
-        spark, [partial(start_users, transaction, accounts), partial(start_posts, transaction, posts)]
+    users, posts = side_by_side(
+        transaction.spark,
+        lambda: start_users(transaction, accounts).select(*USER_COLUMNS),
+        lambda: start_posts(transaction, posts).select(*POST_COLUMNS),
     )
-    users, posts = users.select(*USER_COLUMNS), posts.select(*POST_COLUMNS)
-    run_concurrently(
-        spark,
-        [
-            lambda: transaction.replace(WITH_POST, salted_join(posts, users, ["user_id"])),
-            lambda: transaction.replace(WITHOUT_POST, users_without_posts(users, posts)),
-        ],
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.replace(WITH_POST, salted_join(posts, users, ["user_id"])),
+        lambda: transaction.replace(WITHOUT_POST, users_without_posts(users, posts)),
     )
 
 
@@ -64,28 +60,35 @@ def update_merged(
     All rows are restated for users who are new, have changed, or have lost a post and so may have
     none left. For everyone else only the changed posts are.
     """
-    user_changes, post_changes = run_concurrently(
+    user_changes, post_changes = side_by_side(
         transaction.spark,
-        [
-            partial(merge_readings, transaction, user_readings, USERS),
-            partial(merge_readings, transaction, post_readings, POSTS),
-        ],
+        lambda: merge_readings(transaction, user_readings, USERS).where(differs(*USER_COLUMNS)),
+        lambda: merge_readings(transaction, post_readings, POSTS).where(differs(*POST_COLUMNS)),
     )
-    changed_posts = post_changes.where(differs(*POST_COLUMNS)).select(*POST_COLUMNS)
     arrivals = post_changes.where(differs("user_id"))
-    restated = (
-        user_changes.where(differs(*USER_COLUMNS))
-        .select("user_id")
-        .union(arrivals.select("previous.user_id").dropna())
+    restated = user_changes.select("user_id").union(arrivals.select("previous.user_id").dropna())
+    involved = restated.union(post_changes.select("user_id"))
+    authors, posts = side_by_side(
+        transaction.spark,
+        lambda: materialize(transaction.look_up(USERS, involved).select(*USER_COLUMNS)),
+        lambda: materialize(_affected_posts(transaction, restated, post_changes)),
     )
-    authors = transaction.look_up(USERS, restated.union(changed_posts.select("user_id")))
-    authors = materialize(authors.select(*USER_COLUMNS))
 
-    posts = filter_by_ids(transaction.read(POSTS).select(*POST_COLUMNS), restated, "user_id")
-    posts = posts.union(filter_by_ids(changed_posts, restated, "user_id", keep=False))
-    paired = salted_join(posts, authors.withColumn(DELETED, F.lit(False)), ["user_id"], "left")
-    written = transaction.put(WITH_POST, paired.fillna({DELETED: True}))
+    def restate_rows_with_post() -> None:
+        known = authors.withColumn(DELETED, F.lit(False))
+        paired = salted_join(posts, known, ["user_id"], "left")
+        transaction.put(WITH_POST, paired.fillna({DELETED: True}))
+
+    def restate_rows_without_post() -> None:
+        idle = users_without_posts(authors, posts)
+        active = arrivals.select("user_id", F.lit(True).alias(DELETED)).distinct()
+        transaction.put(WITHOUT_POST, idle.unionByName(active, allowMissingColumns=True))
+
+    side_by_side(transaction.spark, restate_rows_with_post, restate_rows_without_post)
+
 
-    idle = users_without_posts(authors.join(restated, "user_id", "left_semi"), written)
-    active = arrivals.select("user_id", F.lit(True).alias(DELETED)).distinct()
-    transaction.put(WITHOUT_POST, idle.unionByName(active, allowMissingColumns=True))
+def _affected_posts(snapshot: Snapshot, restated: DataFrame, changes: DataFrame) -> DataFrame:
+    """All current posts of the ``restated`` users, and the changed posts of all others."""
+    whole = filter_by_ids(snapshot.read(POSTS).select(*POST_COLUMNS), restated, "user_id")
+    single = filter_by_ids(changes.select(*POST_COLUMNS), restated, "user_id", keep=False)
+    return whole.union(single)

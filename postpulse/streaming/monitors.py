@@ -4,18 +4,16 @@ Rows may come any number of times and arbitrarily late, so no watermark could ev
 their ids. The ids are remembered in Parquet on shared storage instead of in executor state.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import counters
 from postpulse.functions.outlier_rules import Z_THRESHOLD, z_score
 from postpulse.operators.ranking import first_per_group
-from postpulse.operators.statistics import Summary, moments, per_metric, stack_metrics
+from postpulse.operators.statistics import moments, stack_metrics
 from postpulse.plans.reports import most_liked_posts
 from postpulse.schemas import POST_COLUMNS, POST_RECORD
-from postpulse.session import local_table
+from postpulse.session import local_table, side_by_side
 from postpulse.sinks.table_store import Snapshot, Table, Transaction
 from postpulse.sources import pages
 from postpulse.sources.tables import flatten
@@ -65,24 +63,15 @@ def store_baseline(transaction: Transaction, posts: DataFrame) -> None:
     transaction.replace(BASELINE, local_table(transaction.spark, rows, BASELINE.schema))
 
 
-def read_baseline(snapshot: Snapshot) -> dict[str, Summary]:
-    """The stored statistics, by metric."""
-    return {metric: Summary(*figures) for metric, *figures in snapshot.read(BASELINE).collect()}
-
-
 def score_readings(
-    transaction: Transaction,
-    readings: DataFrame,
-    baseline: Mapping[str, Summary],
-    threshold: float = Z_THRESHOLD,
+    transaction: Transaction, readings: DataFrame, threshold: float = Z_THRESHOLD
 ) -> None:
     """Append the metrics of new readings that lie ``threshold`` deviations from the baseline."""
-    mean = per_metric({name: each.mean for name, each in baseline.items()}).cast("double")
-    stddev = per_metric({name: each.stddev for name, each in baseline.items()}).cast("double")
-    score = z_score(F.col("metric_value"), mean, stddev)
+    one_per_metric = transaction.read(BASELINE)
     outliers = (
         stack_metrics(readings, counters.post_metrics(), ["refetch_id", "post_id", "user_id"])
-        .withColumns({"mean": mean, "stddev": stddev, "z_score": score})
+        .join(F.broadcast(one_per_metric), "metric")
+        .withColumn("z_score", z_score(F.col("metric_value"), F.col("mean"), F.col("stddev")))
         .where(F.abs("z_score") >= threshold)
         .select(OUTLIERS.columns)
         .distinct()
@@ -156,9 +145,12 @@ def append_post_records(transaction: Transaction, responses: DataFrame) -> None:
     fresh = _unseen(transaction, SEEN_RESPONSES, "response_id", single, answers)
     checked = materialize(pages.check_records(fresh, "posts", POST_RECORD))
     records = flatten(pages.accepted(checked, "response_id", "record_no"))
-    transaction.put(POST_RECORDS, records.toDF("response_id", "record_no", *POST_COLUMNS))
-    transaction.put(QUARANTINE, pages.rejected(checked))
-    transaction.put(SEEN_RESPONSES, pages.one_per_page(checked).select("response_id"))
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.put(POST_RECORDS, records.toDF(*POST_RECORDS.columns)),
+        lambda: transaction.put(QUARANTINE, pages.rejected(checked)),
+        lambda: transaction.put(SEEN_RESPONSES, pages.one_per_page(checked).select("response_id")),
+    )
 
 
 def _unseen(

@@ -4,14 +4,13 @@
 from one that has nothing left to sum.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.session import run_concurrently
+from postpulse.session import side_by_side
 from postpulse.sinks.table_store import Table, Transaction
-from postpulse.storage import materialize
 from postpulse.streaming.current import POSTS, USERS, differs, merge_readings, start_posts
 
 _SUMS = ("total_posts", "liked_posts", "total_likes")
@@ -42,12 +41,10 @@ def update_city_totals(
     A user who moves or becomes known takes their earlier totals along, and changed posts count
     where the author lives now. Neither step reads an author's other posts.
     """
-    user_changes, deltas = run_concurrently(
+    user_changes, deltas = side_by_side(
         transaction.spark,
-        [
-            partial(merge_readings, transaction, user_readings, USERS),
-            partial(_author_deltas, transaction, post_readings),
-        ],
+        lambda: merge_readings(transaction, user_readings, USERS),
+        lambda: _author_deltas(transaction, post_readings),
     )
     moves = user_changes.where(differs("city"))
     carried = moves.join(transaction.look_up(AUTHOR_TOTALS, moves), "user_id")
@@ -59,12 +56,10 @@ def update_city_totals(
         deltas.join(transaction.look_up(USERS, deltas), "user_id").select("city", *_SUMS),
     ]
     cities = _totals(reduce(DataFrame.unionByName, shares), "city").where(F.col("total_posts") > 0)
-    run_concurrently(
+    side_by_side(
         transaction.spark,
-        [
-            partial(transaction.replace, CITY_TOTALS, cities),
-            partial(_add_to_authors, transaction, deltas),
-        ],
+        lambda: transaction.replace(CITY_TOTALS, cities),
+        lambda: _add_to_authors(transaction, deltas),
     )
 
 
@@ -72,7 +67,7 @@ def _author_deltas(transaction: Transaction, readings: DataFrame) -> DataFrame:
     """Merge in post readings and return by how much each author's sums change."""
     changes = merge_readings(transaction, readings, POSTS).where(differs("user_id", "likes"))
     shares = F.array(_share(F.struct("user_id", "likes"), 1), _share(F.col("previous"), -1))
-    return materialize(_sums(changes.select(F.inline(shares)).dropna(subset="user_id"), "user_id"))
+    return _sums(changes.select(F.inline(shares)).dropna(subset="user_id"), "user_id")
 
 
 def _add_to_authors(transaction: Transaction, deltas: DataFrame) -> None:

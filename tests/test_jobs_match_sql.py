@@ -4,12 +4,12 @@ from importlib import import_module
 
 import pytest
 
-from postpulse.cli import JOBS
+from postpulse.cli import TABLE_JOBS
 from tests.support import assert_matches_sql
 
 
 def _cases():
-    for name, job in JOBS.items():
+    for name, job in TABLE_JOBS.items():
         statements = vars(import_module(f"{job.__module__}_sql"))
         if statement := statements.get(name.upper()):
             yield pytest.param(job, {}, statement, id=name)
@@ -36,7 +36,7 @@ def test_on_empty_tables(spark, empty_dir, job, arguments, statement):
 
 
 def test_only_estimates_and_learned_results_lack_a_statement():
-    assert JOBS.keys() - {case.id for case in _cases()} == {
+    assert TABLE_JOBS.keys() - {case.id for case in _cases()} == {
         "approx_metric_quartiles",
         "approx_city_bounds",
         "approx_rolling_bounds",

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from postpulse.session import local_table, once, run_concurrently
+from postpulse.session import local_table, once, run_concurrently, side_by_side
 from postpulse.sinks.table_store import Table, TableStore
 from postpulse.storage import (
     CHECKPOINT_SETTING,
@@ -53,7 +53,7 @@ def test_a_journal_ignores_drafts_and_notices_a_second_writer(spark, tmp_path):
 def test_shared_work_is_done_once_and_a_failure_stops_what_is_waiting(spark):
     calls = []
     shared = once(lambda: calls.append("shared") or 7)
-    assert run_concurrently(spark, [shared] * 8) == [7] * 8
+    assert side_by_side(spark, *[shared] * 8) == [7] * 8
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, [lambda: 1 / 0, lambda: calls.append("late")], parallelism=1)
     assert calls == ["shared"]
