@@ -26,7 +26,7 @@ from postpulse.jobs import (
 from postpulse.sinks.files import publish
 from postpulse.sources.http_service import HttpService
 from postpulse.sources.retry import RetryPolicy
-from postpulse.storage import discard_scratch
+from postpulse.storage import scratch_scope
 from postpulse.streaming.feeds import Pace
 
 type Job = Callable[..., DataFrame]
@@ -67,24 +67,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postpulse").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"postpulse {args.job}").getOrCreate()
-    try:
+    with scratch_scope(spark):
         if "output_dir" in inspect.signature(job).parameters:
             result = job(spark, args.input, args.output, **settings)
         else:
             result = publish(job(spark, args.input, **settings), args.job, args.output)
         if args.show:
             result.show(args.show)
-    finally:
-        discard_scratch(spark)
 
 
 def _settings_for(job: Job, given: dict[str, Any]) -> dict[str, Any]:
     """Check ``given`` against the job's keyword arguments and build those that are objects."""
     parameters = inspect.signature(job).parameters.values()
     offered = {each.name: each for each in parameters if each.kind is each.KEYWORD_ONLY}
-    for name in given.keys() - offered.keys():
+    if unknown := given.keys() - offered.keys():
         known = ", ".join(offered) or "none"
-        raise ValueError(f"{job.__name__} has no setting {name}; it has {known}")
+        raise ValueError(f"{job.__name__} has no setting {min(unknown)}; it has {known}")
     for name, parameter in offered.items():
         if parameter.default is parameter.empty and name not in given:
             raise ValueError(f"{job.__name__} needs --set {name}=...")

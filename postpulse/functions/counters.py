@@ -10,6 +10,9 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A counter that has overflowed at the source stays at the 32-bit limit.
+STUCK_COUNTER = 2**31 - 1
+
 
 def reactions() -> Column:
     """Likes plus dislikes, in 64 bits because either may sit at the 32-bit limit."""
@@ -54,6 +57,11 @@ def are_counts(*columns: str) -> Column:
     return reduce(and_, [F.col(column) >= 0 for column in columns])
 
 
+def are_sound(*columns: str) -> Column:
+    """Whether every one of the counters is present, not negative and not stuck."""
+    return reduce(and_, [F.col(column).between(0, STUCK_COUNTER - 1) for column in columns])
+
+
 def is_true(condition: Column) -> Column:
     """``condition`` with null read as false."""
     return F.coalesce(condition, F.lit(False))

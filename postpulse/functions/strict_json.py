@@ -24,7 +24,7 @@ def parse_document(text: Column) -> Column:
 
 
 def get(document: Column, path: Column | str, ddl: str = "variant") -> Column:
-    """The value at a path like ``.posts[2]``; null if it isn't a ``ddl`` or the text is malformed."""
+    """The ``ddl`` at a path like ``.posts[2]``; null if there is none or the text is malformed."""
     well_formed = F.try_variant_get(document, "$[1]", "string") == _END_MARK
     full_path = f"$[0]{path}" if isinstance(path, str) else F.concat(F.lit("$[0]"), path)
     return F.when(well_formed, F.try_variant_get(document, full_path, ddl))

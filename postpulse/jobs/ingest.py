@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.plans import crawl_audit
-from postpulse.schemas import PAGE_SIZE, RECORDS
+from postpulse.schemas import PAGE_KEY, PAGE_SIZE, RECORDS
 from postpulse.session import side_by_side
 from postpulse.sinks.files import write_delimited, write_parquet
 from postpulse.sources import pages
@@ -15,14 +15,14 @@ from postpulse.storage import materialize, output_folder
 def ingest_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Publish the valid user records of the landed pages; quarantine the rest, or fail if strict."""
+    """Publish the valid user records of landed pages; quarantine the rest, or fail if strict."""
     return _ingest(spark, data_dir, output_dir, "users", strict)
 
 
 def ingest_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Publish the valid post records of the landed pages; quarantine the rest, or fail if strict."""
+    """Publish the valid post records of landed pages; quarantine the rest, or fail if strict."""
     return _ingest(spark, data_dir, output_dir, "posts", strict)
 
 
@@ -37,7 +37,7 @@ def rejected_records(
 ) -> DataFrame:
     """Quarantine the pages and records that break the schemas, and list them with their reasons."""
     responses = _responses(spark, data_dir)
-    users, posts = (pages.rejected(pages.check_answers(responses, resource)) for resource in RECORDS)
+    users, posts = (pages.rejected(pages.check_answers(responses, each)) for each in RECORDS)
     path = f"{output_folder(spark, output_dir)}/rejected_records"
     return write_parquet(users.union(posts), path).drop("field", "content")
 
@@ -55,6 +55,13 @@ def missing_pages(
     return write_parquet(gaps, f"{output_folder(spark, output_dir)}/missing_pages")
 
 
+def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each record that a listing delivered more than once to the pages that overlapped."""
+    checked = (pages.check_answers(_responses(spark, data_dir), resource) for resource in RECORDS)
+    users, posts = (pages.accepted(each, *PAGE_KEY).select(*PAGE_KEY, "id") for each in checked)
+    return crawl_audit.overlaps(users.union(posts))
+
+
 def page_retry_outcomes(
     spark: SparkSession, data_dir: str, *, max_attempts: int = RetryPolicy.max_attempts
 ) -> DataFrame:

@@ -124,6 +124,13 @@ LEFT JOIN answers USING (listing_id, resource, page_offset)
 WHERE found IS NULL
 """
 
+PAGE_OVERLAPS = f"""
+WITH {PAGES}
+SELECT listing_id, resource, id, count(*) AS copies, min(page_offset) AS first_offset,
+    max(page_offset) AS last_offset
+FROM records WHERE reason IS NULL GROUP BY ALL HAVING copies > 1
+"""
+
 PAGE_RETRY_OUTCOMES = """
 WITH numbered AS (
     SELECT *, coalesce(http_status = 429 OR http_status BETWEEN 500 AND 599, false) AS transient,

@@ -17,7 +17,7 @@ def expected_likes_outliers(
 def multivariate_post_outliers(
     spark: SparkSession, data_dir: str, *, cutoff: float = models.DISTANCE_CUTOFF
 ) -> DataFrame:
-    """Flag the posts whose mix of views, likes and dislikes is unusual, even if each looks normal."""
+    """Flag posts whose mix of views, likes and dislikes is unusual, even if each looks normal."""
     return models.unusual_combinations(read_posts(spark, data_dir), cutoff)
 
 

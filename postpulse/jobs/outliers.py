@@ -26,7 +26,7 @@ def likes_per_user_iqr(
     relative_error: float = QUARTILE_RANK_ERROR,
 ) -> DataFrame:
     """Publish the users whose total likes lie outside the IQR bounds."""
-    metric = metrics.likes_per_author(_known_users_posts(spark, data_dir))
+    metric = metrics.likes_per_known_author(*read_users_and_posts(spark, data_dir))
     report = metric.iqr_report(factor, relative_error=relative_error)
     return publish(report, "likes_per_user_iqr", output_dir)
 
@@ -39,7 +39,7 @@ def likes_per_user_z_score(
     threshold: float = Z_THRESHOLD,
 ) -> DataFrame:
     """Publish the users whose total likes lie far from the mean."""
-    metric = metrics.likes_per_author(_known_users_posts(spark, data_dir))
+    metric = metrics.likes_per_known_author(*read_users_and_posts(spark, data_dir))
     return publish(metric.z_score_report(threshold), "likes_per_user_z_score", output_dir)
 
 
@@ -153,7 +153,7 @@ def iterated_z_score_outliers(
     spark: SparkSession, data_dir: str, *, threshold: float = Z_THRESHOLD, max_passes: int = 10
 ) -> DataFrame:
     """Peel off z-score outliers of likes per user, to reveal those whom giant accounts mask."""
-    metric = metrics.likes_per_author(_known_users_posts(spark, data_dir))
+    metric = metrics.likes_per_known_author(*read_users_and_posts(spark, data_dir))
     return outliers.iterated_z_score_outliers(metric.rows, metric.column, threshold, max_passes)
 
 

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.plans import quality
 from postpulse.plans.merge import orphans, posts_of
 from postpulse.sinks.files import publish
-from postpulse.sources.tables import read_post_texts, read_posts, read_users_and_posts
+from postpulse.sources.tables import (
+    read_post_texts,
+    read_posts,
+    read_user_readings,
+    read_users,
+    read_users_and_posts,
+)
 
 
 def more_likes_than_views(
@@ -35,6 +41,22 @@ def orphan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(*read_users_and_posts(spark, data_dir))
 
 
+def unknown_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accounts to look up so that the merge loses no post, with what each has at stake."""
+    users, posts = read_users_and_posts(spark, data_dir)
+    return quality.unknown_authors(users, posts, read_user_readings(spark, data_dir))
+
+
+def counter_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count missing, negative and stuck counters, and show how far they distort the means."""
+    return quality.counter_faults(read_posts(spark, data_dir))
+
+
+def stray_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings that split one city into several in the city reports."""
+    return quality.stray_city_spellings(read_users(spark, data_dir))
+
+
 def repeated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the posts that paging delivered more than once, and the likes that this adds."""
     return quality.repeats(read_posts(spark, data_dir))

@@ -21,6 +21,33 @@ WHERE likes_over_views OR reactions_over_views
 
 ORPHAN_POSTS = f"WITH {TABLES} FROM posts WHERE user_id NOT IN (SELECT user_id FROM users)"
 
+UNKNOWN_AUTHORS = f"""
+WITH {TABLES}
+SELECT user_id, count(*) AS total_posts, sum(likes)::BIGINT AS total_likes,
+    (SELECT timezone('UTC', min(fetched_at)) FROM user_refetches WHERE user_id = posts.user_id)
+        AS found_at
+FROM posts ANTI JOIN users USING (user_id) GROUP BY user_id
+"""
+
+COUNTER_FAULTS = f"WITH {TABLES} " + " UNION ALL ".join(
+    f"""SELECT '{counter}' AS counter, count(*) AS row_count,
+        count(*) - count({counter}) AS missing_rows,
+        count(*) FILTER ({counter} < 0) AS negative_rows,
+        count(*) FILTER ({counter} = 2147483647) AS stuck_rows, avg({counter}) AS mean,
+        avg({counter}) FILTER ({counter} BETWEEN 0 AND 2147483646) AS sound_mean
+    FROM posts"""
+    for counter in ("views", "likes", "dislikes")
+)
+
+STRAY_CITY_SPELLINGS = f"""
+WITH {TABLES}
+SELECT city, user_count, first(city) OVER (name ORDER BY user_count DESC, city) AS usual_spelling,
+    (sum(user_count) OVER name)::BIGINT AS users_of_all_spellings
+FROM (SELECT city, count(*) AS user_count FROM users GROUP BY city)
+WINDOW name AS (PARTITION BY lower(nfc_normalize(trim(city, ' '))))
+QUALIFY city <> usual_spelling
+"""
+
 REPEATED_POSTS = f"""
 WITH {TABLES}
 SELECT post_id, count(*) AS row_count,

@@ -21,7 +21,7 @@ from postpulse.sources.tables import (
     read_users_and_posts,
     table_path,
 )
-from postpulse.storage import footprint, output_folder
+from postpulse.storage import fingerprint, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -95,9 +95,9 @@ def _describe_inputs(
     spark: SparkSession, data_dir: str, tables: list[str], relative_error: float, single_file: bool
 ) -> dict:
     """Everything that must be unchanged for a stopped run's datasets to be worth keeping."""
-    paths = [table_path(data_dir, table) for table in tables]
     return {
-        "tables": {path: footprint(spark, path) for path in paths},
+        "tables": tables,
+        "fingerprint": fingerprint(spark, *[table_path(data_dir, table) for table in tables]),
         "relative_error": relative_error,
         "single_file": single_file,
     }

@@ -27,7 +27,7 @@ def outlier_threshold_sweep(
     factors: Sequence[float] = (1, 1.5, 2, 3),
     thresholds: Sequence[float] = (2, 2.5, 3, 4),
 ) -> DataFrame:
-    """Count what each IQR factor and z-score threshold would flag, to help choose one per metric."""
+    """Count what each IQR factor and z-score threshold would flag, to choose one per metric."""
     return threshold_sweep(_metrics(spark, data_dir), factors, thresholds)
 
 
@@ -53,7 +53,9 @@ def approx_rolling_bounds(spark: SparkSession, data_dir: str, *, days: int = 7)
     """Track the outlier bounds for likes per view over the trailing days, for each UTC date."""
     day = F.floor(F.unix_seconds("fetched_at") / _SECONDS_PER_DAY).cast("int")
     readings = read_post_readings(spark, data_dir).select(
-        "refetch_id", F.date_from_unix_date(day).alias("fetch_date"), likes_per_view().alias("ratio")
+        "refetch_id",
+        F.date_from_unix_date(day).alias("fetch_date"),
+        likes_per_view().alias("ratio"),
     )
     return _with_bounds(trailing_quartiles(readings.distinct(), "ratio", "fetch_date", days))
 

@@ -39,7 +39,7 @@ def stream_top_posts(
 def stream_city_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each city's refetched posts and their likes current, as counters change and users move."""
+    """Keep each city's refetched posts and likes current, as counters change and users move."""
 
     def apply(transaction: Transaction, readings: DataFrame) -> None:
         is_post = F.col("post_id").isNotNull()
@@ -70,7 +70,7 @@ def stream_outlier_scoring(
     threshold: float = Z_THRESHOLD,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Flag readings that are z-score outliers against the posts table as it was at the first start."""
+    """Flag readings that are z-score outliers against the posts table of the first start."""
     store = open_store(spark, output_dir, "scored_readings")
     store.start(partial(monitors.store_baseline, posts=read_posts(spark, data_dir)))
     score = partial(monitors.score_readings, threshold=threshold)

@@ -27,8 +27,8 @@ def salted_join(
     """Join skewed ``rows`` to ``lookup`` without sending a hot key to a single task.
 
     Rows of hot keys are salted, and only those keys' lookup rows are replicated. The salt is a
-    hash of the row and its partition, so it spreads masses of identical rows too, and a retried
-    task reproduces it.
+    hash of the row's first other column, usually its id, and of its partition, which spreads even
+    masses of identical rows. A retried task reproduces both.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot replicate its right side")
@@ -36,7 +36,8 @@ def salted_join(
     if is_hot is not None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1).cast("bigint")
-        digest = F.xxhash64(*rows.columns, F.spark_partition_id())
+        others = [column for column in rows.columns if column not in keys]
+        digest = F.xxhash64(*others[:1], F.spark_partition_id())
         rows = rows.withColumn("_salt", F.pmod(digest, salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "_salt"]

@@ -93,7 +93,9 @@ def _grid_cells(points: DataFrame) -> np.ndarray:
     return np.array(cells.orderBy(F.desc("weight"), "cell").drop("cell").take(_MAX_CELLS))
 
 
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> Centres:
+def _best_start(
+    cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> Centres:
     """The centres with the least weighted error among several k-means++ runs on the cells."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

@@ -52,12 +52,28 @@ def missing_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def overlaps(records: DataFrame) -> DataFrame:
+    """The ids that occur several times in a listing: how often, and on which pages first and last.
+
+    A record that is inserted while a listing is paged through pushes others onto the next page.
+    """
+    return (
+        records.groupBy(*LISTING_KEY, "id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("page_offset").alias("first_offset"),
+            F.max("page_offset").alias("last_offset"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
 def retry_outcomes(responses: DataFrame, policy: RetryPolicy) -> DataFrame:
     """Replay ``policy`` over each page's responses: attempts, last status, outcome and wait."""
     distinct = responses.select(*PAGE_KEY, "response_id", "http_status").distinct()
     counted = first_per_group(distinct, ["response_id"], PAGE_KEY, policy.max_attempts)
     in_order = F.sort_array(F.collect_list(F.struct("response_id", "http_status")))
-    first_final = F.array_position(F.transform("statuses", _is_transient), False)
+    first_final = F.nullifzero(F.array_position(F.transform("statuses", _is_transient), False))
     attempts, last_status = F.col("attempts"), F.col("last_status")
     outcome = (
         F.when(last_status == OK, "ok")
@@ -69,7 +85,7 @@ def retry_outcomes(responses: DataFrame, policy: RetryPolicy) -> DataFrame:
     return (
         counted.groupBy(*PAGE_KEY)
         .agg(in_order["http_status"].alias("statuses"))
-        .withColumn("attempts", F.coalesce(F.nullifzero(first_final), F.size("statuses")).cast("int"))
+        .withColumn("attempts", F.coalesce(first_final.cast("int"), F.size("statuses")))
         .withColumn("last_status", F.element_at("statuses", attempts))
         .withColumns({"outcome": outcome, "wait_seconds": waited})
         .drop("statuses")

@@ -29,7 +29,7 @@ METRIC_NAMES = ("likes_per_user", "likes_per_post", "likes_per_view", "likes_per
 
 @dataclass(frozen=True)
 class Metric:
-    """Candidate ``rows`` with the metric in ``column``. Reports leave out the ``hidden`` columns."""
+    """Candidate ``rows`` with the metric in ``column``. Reports omit the ``hidden`` columns."""
 
     name: str
     rows: DataFrame
@@ -70,9 +70,10 @@ def likes_per_user(totals: DataFrame) -> Metric:
     return Metric("likes_per_user", totals.select("user_id", "total_likes"), "total_likes")
 
 
-def likes_per_author(posts: DataFrame) -> Metric:
-    """``likes_per_user`` for the authors of ``posts``. Users without posts would have no value."""
-    return likes_per_user(materialize(author_totals(posts).drop("total_posts").dropna()))
+def likes_per_known_author(users: DataFrame, posts: DataFrame) -> Metric:
+    """``likes_per_user`` straight from the tables. Users without posts would have no value."""
+    totals = author_totals(posts).join(users, "user_id", "left_semi")
+    return likes_per_user(materialize(totals.select("user_id", "total_likes").dropna()))
 
 
 def likes_per_post(posts: DataFrame) -> Metric:
@@ -105,8 +106,7 @@ class AllMetrics:
     @classmethod
     def of(cls, users: DataFrame, posts: DataFrame) -> Self:
         """The metrics of the users and posts tables."""
-        authored = posts_of(users, posts)
-        return cls(likes_per_author(authored), authored, posts)
+        return cls(likes_per_known_author(users, posts), posts_of(users, posts), posts)
 
     def values(self) -> DataFrame:
         """All values in one table, both ratios from one scan. Users have no ``post_id``."""

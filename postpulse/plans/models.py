@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.counters import are_counts
+from postpulse.functions.counters import are_counts, are_sound
 from postpulse.functions.outlier_rules import Z_THRESHOLD, z_score
 from postpulse.operators.fitting import Gaussian, fit_gaussian, fit_line
 from postpulse.operators.kmeans import cluster
@@ -23,7 +23,6 @@ DISTANCE_CUTOFF = 14.16
 
 SIGNALS = ("posting_volume", "like_rate", "approval", "largest_burst", "largest_purge")
 
-_STUCK_COUNTER = 2**31 - 1
 _REFITS = 2
 # The 99th percentile of the chi-squared distribution, with one degree of freedom per signal.
 _ORDINARY_DISTANCE = 15.09
@@ -33,7 +32,7 @@ _LEAST_SPREAD = 0.1
 
 def unexpected_likes(posts: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     """Posts whose likes lie far from the line that predicts likes from views."""
-    usable = posts.where(are_counts("views", "likes")).select("post_id", "user_id", "views", "likes")
+    usable = posts.where(are_counts("views", "likes")).drop("dislikes")
     x, y = _log_count("views"), _log_count("likes")
     line = fit_line(usable, x, y)
     figures = (line.slope, line.intercept, line.residual_z_score(x, y)) if line else (None,) * 3
@@ -51,7 +50,7 @@ def unusual_combinations(posts: DataFrame, cutoff: float = DISTANCE_CUTOFF) -> D
         distance = F.lit(None).cast("double")
     else:
         distance = cloud.squared_distance(cloud.offsets(point))
-    return usable.withColumn("squared_distance", distance).where(F.col("squared_distance") >= cutoff)
+    return usable.where(distance >= cutoff).withColumn("squared_distance", distance)
 
 
 def engagement_segments(users: DataFrame, posts: DataFrame, k: int = 5) -> DataFrame:
@@ -77,11 +76,11 @@ def author_signals(users: DataFrame, posts: DataFrame, readings: DataFrame) -> D
     """The ``SIGNALS`` of every known user who has a post with sound counters.
 
     ``like_rate`` and ``approval`` are a typical post's log ratios of likes to views and to
-    dislikes. ``largest_burst`` and ``largest_purge`` are the steepest rise and fall of a post's like
-    rate between two readings: bought likes come without views, and go when they are found out.
+    dislikes. ``largest_burst`` and ``largest_purge`` are the steepest rise and fall of a post's
+    like rate between two readings: bought likes come without views, and go when they are found out.
     Null, negative and stuck counters are faults of the source, not of the author, and are left out.
     """
-    sound = are_counts(*COUNTER_COLUMNS) & (F.greatest(*COUNTER_COLUMNS) < _STUCK_COUNTER)
+    sound = are_sound(*COUNTER_COLUMNS)
     like_rate = _log_count("likes") - _log_count("views")
     standing = (
         posts.where(sound)
@@ -92,7 +91,9 @@ def author_signals(users: DataFrame, posts: DataFrame, readings: DataFrame) -> D
             F.avg(_log_count("likes") - _log_count("dislikes")).alias("approval"),
         )
     )
-    rates = readings.where(sound).select("post_id", "user_id", *READING_ORDER, like_rate.alias("rate"))
+    rates = readings.where(sound).select(
+        "post_id", "user_id", *READING_ORDER, like_rate.alias("rate")
+    )
     step = F.col("rate") - F.col("previous")
     growth = (
         with_previous(rates, "rate", READING_ORDER, ["post_id"])

@@ -1,13 +1,19 @@
-"""Checks on the data itself: impossible counters, repeated posts and control totals."""
+"""Checks on the data itself: faulty counters, repeats, unknown authors and control totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.counters import consistency_flags, is_inconsistent
+from postpulse.functions.counters import (
+    STUCK_COUNTER,
+    are_sound,
+    consistency_flags,
+    is_inconsistent,
+)
 from postpulse.operators.joins import filter_by_ids, pack_ids, salted_join
 from postpulse.operators.ordering import sort_selection
 from postpulse.operators.skew import split_hot_groups
-from postpulse.schemas import POST_COLUMNS
+from postpulse.plans.merge import author_totals, orphans
+from postpulse.schemas import COUNTER_COLUMNS, POST_COLUMNS
 from postpulse.storage import materialize
 
 
@@ -57,6 +63,49 @@ def repeats(posts: DataFrame) -> DataFrame:
     return tallies.where(F.col("row_count") > 1)
 
 
+def counter_faults(posts: DataFrame) -> DataFrame:
+    """Per counter: the rows where it is missing, negative or stuck, and how they shift its mean."""
+
+    def profile(counter: str) -> Column:
+        value = F.col(counter)
+        return F.struct(
+            F.lit(counter).alias("counter"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("missing_rows"),
+            F.count_if(value < 0).alias("negative_rows"),
+            F.count_if(value == STUCK_COUNTER).alias("stuck_rows"),
+            F.avg(value).alias("mean"),
+            F.avg(F.when(are_sound(counter), value)).alias("sound_mean"),
+        )
+
+    profiles = posts.agg(F.array(*map(profile, COUNTER_COLUMNS)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))
+
+
+def unknown_authors(users: DataFrame, posts: DataFrame, user_readings: DataFrame) -> DataFrame:
+    """The totals of authors missing from ``users``, and when a refetch first found each, if any."""
+    found = user_readings.groupBy("user_id").agg(F.min("fetched_at").alias("found_at"))
+    return author_totals(orphans(users, posts)).join(found, "user_id", "left")
+
+
+def stray_city_spellings(users: DataFrame) -> DataFrame:
+    """City names that differ from a commoner one only in case, outer blanks or Unicode form.
+
+    Among equally common spellings, the first in code point order counts as the usual one.
+    """
+    spellings = (
+        users.groupBy("city")
+        .agg(F.count("*").alias("user_count"))
+        .withColumn("name", F.collate(F.trim("city"), "UNICODE_CI"))
+    )
+    names = spellings.groupBy("name").agg(
+        F.min(F.struct(-F.col("user_count"), "city"))["city"].alias("usual_spelling"),
+        F.sum("user_count").alias("users_of_all_spellings"),
+    )
+    is_stray = F.col("city") != F.col("usual_spelling")
+    return spellings.join(names, "name").where(is_stray).drop("name")
+
+
 def reconciliation(users: DataFrame, posts: DataFrame) -> DataFrame:
     """One row of control totals that tie the merged table to its inputs, without building it."""
     sums = F.count("*").alias("posts"), F.sum("likes").alias("likes")

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 
 import pyarrow as pa
@@ -39,7 +40,10 @@ def run_concurrently[T](
             raise
 
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), each) for each in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action)
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 

@@ -40,7 +40,7 @@ def write_delimited(rows: DataFrame, path: str, *, single_file: bool = False) ->
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_delimited`` wrote. A header that doesn't fit ``schema`` fails."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    # Spark reads an empty field as the null token. By default that is "", which swallows empty text.
+    # Spark reads an empty field as the null token. The default one, "", would swallow empty text.
     unused_token = uuid.uuid4().hex
     reader = spark.read.options(**_TEXT_FORMAT, multiLine=has_text, nullValue=unused_token)
     return reader.csv(path, schema, enforceSchema=False)

@@ -53,10 +53,10 @@ def check_records(responses: DataFrame, resource: str, schema: StructType) -> Da
     ``declared_total``, so that completeness can be judged without parsing again.
     """
     document, index, element = F.col("document"), F.col("index"), F.col("element")
-    path = f'["{resource}"]'
+    path, array_type = f'["{resource}"]', f"array<{strict_json.untyped(schema)}>"
     elements = (
         _parse_bodies(responses)
-        .withColumn("array", strict_json.get(document, path, f"array<{strict_json.untyped(schema)}>"))
+        .withColumn("array", strict_json.get(document, path, array_type))
         .withColumn("record_count", F.array_size("array"))
         .select("*", _declared_total())
         .select("*", F.posexplode_outer("array").alias("index", "element"))

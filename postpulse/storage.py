@@ -8,14 +8,18 @@ so losing an executor never loses them. The only folders ever deleted here are t
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: set[str] = set()
-_scratch_tables: list[str] = []
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,19 +49,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of that table.
 
-    This cuts the lineage, and gives Spark a measured size to choose join strategies by.
+    This cuts the lineage, and gives Spark a measured size to choose join strategies by. The table
+    lasts until the end of the enclosing ``scratch_scope``; outside of one it is never deleted.
     """
     spark = rows.sparkSession
     path = new_folder(f"{shared_folder(spark)}/scratch")
-    _scratch_tables.append(path)
+    _scratch_in_scope.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Delete this process's scratch tables. DataFrames built on them stop working."""
-    while _scratch_tables:
-        discard_own_folder(spark, _scratch_tables.pop())
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables made in the block when it ends. DataFrames on them stop working."""
+    tables: list[str] = []
+    token = _scratch_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for table in tables:
+            discard_own_folder(spark, table)
 
 
 def discard_own_folder(spark: SparkSession, folder: str) -> None:
@@ -88,16 +100,18 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 
 
 def footprint(spark: SparkSession, location: str) -> dict[str, int] | None:
-    """Size, file count and modification time of a file or folder; None if it doesn't exist."""
+    """The ``bytes`` and the number of ``files`` at ``location``; None if nothing is there."""
     filesystem, path = _resolve(spark, location)
     if not filesystem.exists(path):
         return None
     content = filesystem.getContentSummary(path)
-    return {
-        "bytes": content.getLength(),
-        "files": content.getFileCount(),
-        "modified": filesystem.getFileStatus(path).getModificationTime(),
-    }
+    return {"bytes": content.getLength(), "files": content.getFileCount()}
+
+
+def fingerprint(spark: SparkSession, *locations: str) -> int | None:
+    """A number that changes when a data file is added, removed or rewritten. No file is opened."""
+    files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 class Journal:

@@ -1,6 +1,7 @@
 """Two ways to feed a ``TableStore``: from a stream of landing files, or from a backlog table.
 
-Either way each batch is one transaction, and a restart continues after the last commit.
+Either way each batch is one transaction, a restart continues after the last commit, and a batch's
+scratch tables are deleted when it ends, so a job can run indefinitely.
 """
 
 import logging
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from postpulse.schemas import TABLES
 from postpulse.sinks.table_store import TableStore, Transaction
 from postpulse.sources.tables import table_path
-from postpulse.storage import is_file
+from postpulse.storage import is_file, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +40,15 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     if is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(TABLES[name])
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
 def follow_stream(
-    stream: DataFrame, store: TableStore, apply: Callable[[Transaction, DataFrame], None], pace: Pace
+    stream: DataFrame,
+    store: TableStore,
+    apply: Callable[[Transaction, DataFrame], None],
+    pace: Pace,
 ) -> None:
     """Apply each micro-batch in a transaction, until the stream ends or is stopped.
 
@@ -53,7 +57,7 @@ def follow_stream(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction() as transaction:
+        with scratch_scope(store.spark), store.transaction() as transaction:
             apply(transaction, batch)
         log.info("committed batch %d to %s", batch_id, store.root)
 
@@ -99,7 +103,7 @@ def work_off_backlog(
                 in_span = F.col("landed_at").between(_instant(since), _instant(through))
                 parts[number] = backlogs[number].where(in_span)
                 marks = marks | {str(number): through}
-        with store.transaction() as transaction:
+        with scratch_scope(store.spark), store.transaction() as transaction:
             apply(transaction, *parts)
             transaction.progress["landed_through"] = marks
         log.info("committed rows landed before microsecond %d to %s", end, store.root)

@@ -12,7 +12,7 @@ from postpulse.functions.outlier_rules import Z_THRESHOLD, z_score
 from postpulse.operators.ranking import first_per_group
 from postpulse.operators.statistics import moments, stack_metrics
 from postpulse.plans.reports import most_liked_posts
-from postpulse.schemas import POST_COLUMNS, POST_RECORD
+from postpulse.schemas import POST_RECORD
 from postpulse.session import local_table, side_by_side
 from postpulse.sinks.table_store import Snapshot, Table, Transaction
 from postpulse.sources import pages
@@ -87,7 +87,8 @@ def update_top_posts(transaction: Transaction, readings: DataFrame, k: int = 10)
     changes = merge_readings(transaction, readings, POSTS)
     leaders = transaction.read(TOP_POSTS)
     fallen = changes.where(F.struct("likes") < F.struct("previous.likes"))
-    if transaction.progress.get("k") == k and fallen.join(leaders, "post_id", "left_semi").isEmpty():
+    fallen_leaders = fallen.join(leaders, "post_id", "left_semi")
+    if transaction.progress.get("k") == k and fallen_leaders.isEmpty():
         unchanged = leaders.join(changes, "post_id", "left_anti")
         contenders = unchanged.unionByName(changes.select(TOP_POSTS.columns))
     else:
@@ -120,8 +121,8 @@ def update_hours(transaction: Transaction, readings: DataFrame) -> None:
     )
     # An hour has at most two parts here, the stored and the new one.
     count, part = F.sum("value_count"), F.min("value_count").cast("double")
-    between_parts = F.try_divide((F.max("mean") - F.min("mean")) ** 2 * part * (count - part), count)
-    squares = F.sum("squares") + between_parts
+    gap = F.max("mean") - F.min("mean")
+    squares = F.sum("squares") + F.try_divide(gap * gap * part * (count - part), count)
     hours = (
         transaction.read(HOURS)
         .unionByName(additions, allowMissingColumns=True)

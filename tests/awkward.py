@@ -46,7 +46,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         return rng.choice(TEXTS), rng.choice(TEXTS), sometimes_null(address), gender, status
 
     def times():
-        fetched = START + timedelta(days=rng.choice([0, 1, 6, 7, 20]), minutes=30 * rng.randint(-2, 3))
+        day = START + timedelta(days=rng.choice([0, 1, 6, 7, 20]))
+        fetched = day + timedelta(minutes=30 * rng.randint(-2, 3))
         return fetched, fetched + timedelta(days=rng.choice([0, 0, 9, 25]))
 
     def with_copies(rows):
@@ -68,7 +69,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         return {"id": rng.choice(USER_IDS), **dict(zip(names, account()))}
 
     def post_record():
-        return {"id": post_id(), "userId": author(), **dict(zip(("views", "reactions"), counters()))}
+        return dict(zip(("id", "userId", "views", "reactions"), (post_id(), author(), *counters())))
 
     records = {"users": user_record, "posts": post_record, "comments": dict}
     return {

@@ -1,9 +1,10 @@
 """Helpers that compare Spark results with expected rows or with DuckDB's."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -59,6 +60,13 @@ def largest_partition(result: DataFrame) -> int:
     return max(Counter(rows_of(result.select(F.spark_partition_id()))).values())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of every operator."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``data_dir``."""
     connection = duckdb.connect()
@@ -85,7 +93,8 @@ def land(data_dir: Path | str, name: str, rows: Iterable[Sequence]) -> None:
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     pq.write_table(table, folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 

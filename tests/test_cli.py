@@ -26,3 +26,14 @@ def test_an_unknown_setting_is_answered_with_the_known_ones(run, capsys):
     with pytest.raises(SystemExit):
         run("page_scan", "--set", "offset=3")
     assert "it has skip, limit" in capsys.readouterr().err
+
+
+def test_a_fetch_needs_the_address_of_the_service(run, capsys):
+    with pytest.raises(SystemExit):
+        run("fetch_resources")
+    assert "needs --set service=" in capsys.readouterr().err
+
+
+def test_settings_that_are_objects_are_given_as_json(run, tmp_path):
+    run("stream_consistency_alerts", "--set", 'pace={"files_per_batch": 1}', "--show", "0")
+    assert (tmp_path / "consistency_alerts/alerts").is_dir()

@@ -5,10 +5,10 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
-from postpulse.jobs import ingest
+from postpulse.jobs import fetch, ingest
 from postpulse.plans.crawl_audit import completeness
-from postpulse.schemas import POST_TEXT_RECORD, USER_ID_RECORD
 from postpulse.session import local_table
 from postpulse.sinks.json_pages import write_pages
 from postpulse.sources import page_files
@@ -17,7 +17,7 @@ from postpulse.sources.crawl import crawl
 from postpulse.sources.http_service import HttpService, ServiceError
 from postpulse.sources.page_files import PageFiles
 from postpulse.sources.paged_scan import IncompleteReadError, resource_total, scan_resource
-from postpulse.sources.pages import InvalidRecordError, accepted, check_records
+from postpulse.sources.pages import InvalidRecordError
 from postpulse.sources.retry import Answer, RetryPolicy
 from postpulse.sources.tables import read_table, table_path
 from tests.awkward import TEXTS
@@ -28,15 +28,17 @@ USERS = [
     {"id": n, "firstName": f"N{n}", "gender": "female" if n % 2 else "male", "phone": "000"}
     for n in range(251)
 ]
+NO_WAITS = RetryPolicy(first_wait=0)
 FIRST_PAGE = PageRequest(0, "users", 0, 30, ("id", "firstName"), {})
 
 
 def service(users=USERS, **behaviour):
-    return HttpService("https://service.invalid/", opener=FakeService({"/users": users}, **behaviour))
+    opener = FakeService({"/users": users}, **behaviour)
+    return HttpService("https://service.invalid/", opener=opener)
 
 
 def client(source, **options):
-    return PageClient(source, retry=RetryPolicy(first_wait=0), workers=3, **options)
+    return PageClient(source, retry=NO_WAITS, workers=3, **options)
 
 
 def listings(spark, *rows):
@@ -75,6 +77,18 @@ def test_logging_in_adds_a_token_that_is_never_printed():
     assert "made-up" not in repr(signed_in)
 
 
+def test_credentials_come_from_the_environment(monkeypatch):
+    monkeypatch.setattr(HttpService, "log_in", lambda self, *login: replace(self, token=login))
+    variables = {"USERNAME": "someone", "PASSWORD": "made-up", "TOKEN": "made-up-token"}
+    for name in variables:
+        monkeypatch.delenv(f"POSTPULSE_{name}", raising=False)
+    tokens = [HttpService.from_environment("https://service.invalid").token]
+    for name, value in variables.items():
+        monkeypatch.setenv(f"POSTPULSE_{name}", value)
+        tokens.append(HttpService.from_environment("https://service.invalid").token)
+    assert tokens == [None, ("someone", ""), ("someone", "made-up"), "made-up-token"]
+
+
 def test_posting_a_document():
     assert service().post("users/add", {"firstName": "N"}) == {"id": 1, "firstName": "N"}
 
@@ -113,22 +127,56 @@ def test_a_crawl_lands_every_attempt_and_the_next_one_fills_the_gaps(spark, tmp_
     for _ in range(2):
         later = crawl(wanted, client(service()), landing)
         assert_rows(completeness(later), [(0, "users", 251, 9, 251, True)])
-    landed = rows_of(read_table(spark, str(tmp_path), "page_responses").select("response_id", "body"))
+    responses = read_table(spark, str(tmp_path), "page_responses")
+    landed = rows_of(responses.select("response_id", "body"))
     assert len(dict(landed)) == len(landed) == 15 + 2
     assert not any("phone" in body for _, body in landed)
     assert_rows(ingest.ingest_users(spark, str(tmp_path)).select("user_id"), zip(range(251)))
 
 
-def test_fetching_the_posts_of_filtered_users(spark, tmp_path):
-    posts = {f"/users/{n}/posts": [{"id": p, "userId": n} for p in range(n * 9)] for n in range(6)}
-    source = HttpService("https://service.invalid", opener=FakeService({"/users": USERS[:6], **posts}))
-    women = client(source, records={"users": USER_ID_RECORD}, filters={"gender": "female"})
-    ids = scan_resource(spark, women, "users").selectExpr("id AS listing_id", "'posts' AS resource")
+def test_fetched_resources_are_ready_for_ingest(spark, tmp_path):
+    source = service(failures={30: [429]})
+    found = fetch.fetch_resources(
+        spark,
+        str(tmp_path),
+        service=source,
+        resources=["users"],
+        conditions={"gender": "female"},
+        page_size=10,
+        retry=NO_WAITS,
+    )
+    assert_rows(found, [(0, "users", 125, 13, 125, True)])
+    assert_rows(ingest.ingest_users(spark, str(tmp_path)).select("user_id"), zip(range(1, 251, 2)))
+
+
+def test_the_posts_of_filtered_users_come_whole_or_not_at_all(spark, tmp_path):
+    def fetch_from(**behaviour):
+        posts = {n: [{"id": p, "userId": n} for p in range((n - 1) * 9)] for n in range(6)}
+        paths = {"/users": USERS[:6]} | {f"/users/{n}/posts": each for n, each in posts.items()}
+        source = HttpService("https://service.invalid", opener=FakeService(paths, **behaviour))
+        return fetch.fetch_posts_of_users(spark, str(tmp_path), service=source)
+
+    with pytest.raises(IncompleteReadError, match="1 users' posts are incomplete"):
+        fetch_from(failures={30: [404]})
+    assert_rows(fetch_from(), [(p, None, None, n) for n in (3, 5) for p in range((n - 1) * 9)])
+
+
+def test_a_task_that_dies_midway_lands_its_pages_once(spark, tmp_path):
+    healthy = service([{"id": n} for n in range(700)])
+
+    def dying(request):
+        if request.offset == 600 and TaskContext.get().attemptNumber() == 0:
+            raise SystemError("stands for a lost executor")
+        return healthy(request)
+
+    landing = str(tmp_path / "landed")
+    crawl(listings(spark, (0, "users")), PageClient(dying, page_size=1, workers=1), landing)
+    assert_rows(spark.read.parquet(landing).select("page_offset"), zip(range(700)))
+
 
-    per_user = replace(source, path="users/{listing_id}/{resource}")
-    crawl(ids, client(per_user, records={"posts": POST_TEXT_RECORD}), str(tmp_path / "landed"))
-    checked = check_records(spark.read.parquet(str(tmp_path / "landed")), "posts", POST_TEXT_RECORD)
-    assert_rows(accepted(checked), [(p, None, None, n) for n in (1, 3, 5) for p in range(n * 9)])
+def test_tasks_stay_short_unless_the_workers_are_limited(spark):
+    assert PageClient(service()).task_count(spark, pages=10**9) == 50_000
+    assert [client(service()).task_count(spark, pages) for pages in (0, 2, 10**9)] == [1, 2, 3]
 
 
 @pytest.mark.parametrize("count", [0, 60, 251])

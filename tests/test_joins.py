@@ -44,6 +44,12 @@ def test_no_task_gets_the_whole_hot_key(spark, as_if_huge, skewed):
         assert largest_partition(salted_join(skewed, lookup, ["key"])) < 6_000
 
 
+def test_masses_of_identical_rows_are_spread_as_well(spark, as_if_huge):
+    copies = spark.range(32_000, numPartitions=32).select((F.col("id") * 0).alias("key"))
+    with settings(spark, UNCOALESCED):
+        assert largest_partition(salted_join(copies, spark.range(9).toDF("key"), ["key"])) < 12_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, as_if_huge, how):
     keys = [1] * 20 + [2] * 20 + [None] * 20 + [3, 4]

@@ -132,6 +132,7 @@ def test_a_replay_writes_no_rows(spark, awkward_dir, tmp_path):
     incremental.upsert_posts(spark, awkward_dir, str(tmp_path))
     readings = read_post_readings(spark, awkward_dir)
     with TableStore(spark, str(tmp_path / "current_posts")).transaction() as transaction:
+        assert current.upsert(transaction, readings, current.POSTS).isEmpty()
         assert current.merge_readings(transaction, readings, current.POSTS).isEmpty()
 
 

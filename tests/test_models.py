@@ -127,8 +127,8 @@ def test_planted_manipulators_lead_the_ranking(spark, tmp_path):
         jump = {"largest_burst": 9, "largest_purge": 0.1}.get(planted.get(user_id), 1)
         for hour, growth in enumerate([1, rng.uniform(1, 5)]):
             later = reactions | {"likes": int(likes * growth * jump**hour)}
-            at = START + timedelta(hours=hour)
-            readings.append((len(readings), len(posts), user_id, int(views * growth), later, at, at))
+            at, seen = START + timedelta(hours=hour), int(views * growth)
+            readings.append((len(readings), len(posts), user_id, seen, later, at, at))
     faults = [(-1, 5, 10, {"likes": INT_MAX, "dislikes": 0}), (-2, 6, -1, None)]
     land(tmp_path, "raw_users", [(user_id, *[None] * 5) for user_id in range(401)])
     land(tmp_path, "raw_posts", posts + faults)
@@ -136,7 +136,8 @@ def test_planted_manipulators_lead_the_ranking(spark, tmp_path):
 
     scores = learned_author_anomaly_scores(spark, str(tmp_path))
     assert_rows(scores.select("suspicion_rank"), zip(range(1, 401)))
-    assert_rows(scores.where("suspicion_rank <= 4").select("user_id", "main_signal"), planted.items())
+    leaders = scores.where("suspicion_rank <= 4")
+    assert_rows(leaders.select("user_id", "main_signal"), planted.items())
 
 
 def test_learning_copes_with_awkward_rows_and_with_none(spark, as_if_huge, awkward_dir, empty_dir):

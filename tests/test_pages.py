@@ -99,7 +99,8 @@ def test_ingest_publishes_and_quarantines_or_fails_if_strict(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
     ingest.ingest_posts(spark, str(tmp_path), str(tmp_path / "out"))
-    assert text_lines(tmp_path / "out/posts") == [["post_id|user_id|views|likes|dislikes", "1|2|3||"]]
+    written = text_lines(tmp_path / "out/posts")
+    assert written == [["post_id|user_id|views|likes|dislikes", "1|2|3||"]]
     assert_rows(
         spark.read.parquet(str(tmp_path / "out/quarantine/posts")),
         [(9, 2, 1, "posts", 0, "wrong_type", "id", '{"id":"4","userId":2}')],

@@ -13,7 +13,7 @@ from tests.support import assert_rows, land, rows_of, text_lines
 
 @pytest.fixture
 def example(tmp_path):
-    """Two users at 60 likes in one city, one at 100 in another, one idle user and an orphan post."""
+    """Two users at 60 likes in one city, one at 100 in another, an idle user, an orphan post."""
     people = [(1, "Arles", "female"), (2, "Arles", "male"), (3, "Bergen", "male"), (4, None, None)]
     users = [(n, "N", "N", {"city": city, "state": "S"}, sex, "active") for n, city, sex in people]
     posts = [(10, 1, 15), (20, 1, 45), (30, 2, 60), (LONG_MAX, 3, 100), (5, 3, None), (6, 9, 999)]
@@ -48,7 +48,8 @@ def test_the_two_city_rankings_go_by_leader_and_by_total(spark, example):
 
 def test_filters_and_fields_are_parameters(spark, example):
     conditions = {"address.city": "Arles", "gender": "male"}
-    found = tables.filtered_source_scan(spark, example, conditions=conditions, fields=["id", "status"])
+    fields = ["id", "status"]
+    found = tables.filtered_source_scan(spark, example, conditions=conditions, fields=fields)
     assert_rows(found, [(2, "active")])
     posts = tables.posts_of_filtered_users(spark, example, conditions=conditions)
     assert_rows(posts, [(30, "title", "body", 2)])
@@ -61,6 +62,13 @@ def test_a_filter_that_finds_nobody_keeps_the_columns(spark, example):
     assert_rows(posts, [])
 
 
+def test_thousands_of_saved_filters_are_all_applied(spark, example):
+    land(example, "user_filters", [(n, "address.city", f"Town {n}") for n in range(3000)])
+    land(example, "user_filters", [(-1, "address.city", "Arles")])
+    expected = [(-1, 2, 0, 3, 120), *[(n, 0, 0, 0, None) for n in range(3000)]]
+    assert_rows(reports.segment_engagement(spark, example), expected)
+
+
 def test_a_ranking_is_written_in_order_and_replaces_the_last(spark, example, tmp_path):
     for _ in range(2):
         reports.top_liked_users(spark, example, str(tmp_path / "out"))

@@ -1,6 +1,7 @@
 """The full job writes the right datasets, resumes after a stop, and starts over when it must."""
 
 import csv
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from postpulse.jobs.runs import engagement_run, engagement_run_from_tables
 from postpulse.plans.datasets import engagement_datasets
 from postpulse.sinks.files import read_delimited
 from postpulse.sinks.publication import Publication
+from postpulse.sources.pages import InvalidRecordError
 from postpulse.sources.tables import read_users_and_posts
 from tests.support import assert_matches_sql, rows_of, text_lines
 
@@ -63,14 +65,35 @@ def test_a_run_from_pages_reports_what_it_wrote_and_what_it_left_out(spark, awkw
     )
 
 
+def test_a_resumed_run_from_pages_does_not_parse_them_again(spark, awkward_dir, tmp_path):
+    start = partial(engagement_run, spark, awkward_dir, str(tmp_path), relative_error=0)
+    with pytest.raises(InterruptedError):
+        start(parallelism=1, audit=stop_at("posts"))
+    parsed = files_of(tmp_path / "checked_pages/posts")
+    assert_matches_sql(start(), runs_sql.EXACT_ENGAGEMENT_RUN, awkward_dir)
+    assert parsed and files_of(tmp_path / "checked_pages/posts") == parsed
+
+    for name in ("created_posts", "more_reactions_than_views", "likes_per_view_iqr"):
+        files = text_lines(tmp_path / name)
+        authors = [int(line.split("|")[0]) for lines in files for line in lines[1:]]
+        assert authors and authors == sorted(authors)
+
+
+def test_a_strict_run_publishes_nothing_from_bad_pages(spark, awkward_dir, tmp_path):
+    with pytest.raises(InvalidRecordError):
+        engagement_run(spark, awkward_dir, str(tmp_path), strict=True)
+    assert not any((tmp_path / name).exists() for name in runs_sql.DATASETS)
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Publish datasets a, b and c, each holding ``likes``; gives the run that finished each."""
 
     def publish(likes, stop=None):
         datasets = dict.fromkeys("abc", lambda: spark.range(1).select(F.lit(likes).alias("likes")))
-        publication = Publication(spark, str(tmp_path), {"likes": likes})
-        summary = publication.publish(datasets, parallelism=1, single_file=True, audit=stop_at(stop))
+        summary = Publication(spark, str(tmp_path), {"likes": likes}).publish(
+            datasets, parallelism=1, single_file=True, audit=stop_at(stop)
+        )
         assert all(text_lines(tmp_path / name) == [["likes", str(likes)]] for name in datasets)
         return [finished_in_run for *_, finished_in_run in rows_of(summary)]
 

@@ -1,8 +1,10 @@
 """Shared folders, the journal, and tables that are updated by key."""
 
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -12,7 +14,9 @@ from postpulse.storage import (
     CHECKPOINT_SETTING,
     Journal,
     discard_own_folder,
+    fingerprint,
     materialize,
+    scratch_scope,
     shared_folder,
 )
 from tests.support import assert_rows
@@ -26,6 +30,32 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
+    def stored():
+        (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+        return Path(urlsplit(file).path)
+
+    outside = stored()
+    with scratch_scope(spark):
+        outer = stored()
+        with pytest.raises(InterruptedError), scratch_scope(spark):
+            inner = side_by_side(spark, stored, stored)
+            raise InterruptedError
+        assert outer.exists() and not any(file.exists() for file in inner)
+    assert outside.exists() and not outer.exists()
+
+
+def test_a_fingerprint_notices_a_rewrite_of_the_same_size(spark, tmp_path):
+    file = tmp_path / "day=1" / "rows"
+    file.parent.mkdir()
+    file.write_text("before")
+    os.utime(file, (1000, 1000))
+    first = fingerprint(spark, str(tmp_path))
+    assert fingerprint(spark, str(tmp_path)) == first
+    file.write_text("behind")
+    assert fingerprint(spark, str(tmp_path)) != first
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
