@@ -1,6 +1,7 @@
 """Crawl paged listings into a landing table, picking up where earlier crawls stopped."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,24 @@ from postpulse.storage import exists, materialize
 log = logging.getLogger(__name__)
 
 _SCHEMA = TABLES["page_responses"]
+_MAX_INSTALMENTS = 50
 
 
-def crawl(listings: DataFrame, client: PageClient, landing: str, max_sweeps: int = 5) -> DataFrame:
+def crawl(
+    listings: DataFrame,
+    client: PageClient,
+    landing: str,
+    *,
+    max_sweeps: int = 5,
+    pages_per_commit: int = 1_000_000,
+) -> DataFrame:
     """Fetch the pages that ``listings`` (``listing_id``, ``resource``) still lack.
 
     Every attempt is appended to the Parquet folder ``landing``, failures included. The first sweep
     requests all pages known to be missing, and the first page of each listing whose total is
     unknown. Later sweeps request the pages that newly declared totals reveal. What has failed, or
-    keeps growing past ``max_sweeps``, is left for the next crawl.
+    keeps growing past ``max_sweeps``, is left for the next crawl. A sweep of more than
+    ``pages_per_commit`` lands in instalments, so a stop loses only the current one.
 
     Returns the ``page_states`` of all pages ever requested for these listings.
     """
@@ -43,12 +53,14 @@ def crawl(listings: DataFrame, client: PageClient, landing: str, max_sweeps: int
         if not (page_count := wanted.count()):
             break
         log.info("sweep %d requests %d pages for %s", sweep, page_count, landing)
-        stretches = wanted.repartitionByRange(client.task_count(spark, page_count), *PAGE_KEY)
-        responses = client.fetch(stretches.sortWithinPartitions(*PAGE_KEY), next_id)
-        responses.write.mode("append").parquet(landing)
-
-        fresh, next_id = _describe_landed(spark, landing, next_id)
-        known = known.unionByName(fresh)
+        instalments = min(math.ceil(page_count / pages_per_commit), _MAX_INSTALMENTS)
+        tasks = client.task_count(spark, page_count // instalments)
+        for instalment in range(instalments):
+            pages = wanted.where(F.pmod(F.xxhash64(*PAGE_KEY), instalments) == instalment)
+            stretches = pages.repartitionByRange(tasks, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
+            client.fetch(stretches, next_id).write.mode("append").parquet(landing)
+            fresh, next_id = _describe_landed(spark, landing, next_id)
+            known = known.unionByName(fresh)
         gaps = missing_pages(page_states(known), client.page_size)
         wanted = gaps.where(F.col("reason") == "not_requested")
     return page_states(known)
@@ -62,7 +74,8 @@ def _describe_landed(
     if first_id is not None:
         landed = landed.where(F.col("response_id") >= first_id)
     described = materialize(describe_responses(landed))
-    return described, described.agg(F.zeroifnull(F.max("response_id") + 1)).first()[0]
+    last_id = described.agg(F.max("response_id")).first()[0]
+    return described, (first_id or 0) if last_id is None else last_id + 1
 
 
 def _still_lacking(listings: DataFrame, known: DataFrame, page_size: int) -> DataFrame:

@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from postpulse.operators.skew import HOT_ROWS_SETTING
 from postpulse.schemas import TABLES
 from postpulse.storage import CHECKPOINT_SETTING
 from tests import awkward
-from tests.support import land, settings
+from tests.support import AS_IF_HUGE, land, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,8 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast and keys are hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_ROWS_SETTING: 5}):
+    """Run a test under the ``AS_IF_HUGE`` settings."""
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

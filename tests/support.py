@@ -3,7 +3,8 @@
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -11,14 +12,19 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from postpulse.operators.skew import HOT_ROWS_SETTING
 from postpulse.schemas import TABLES
 from postpulse.sources.tables import table_path
 
+# Make small tables take the paths of large ones: nothing is broadcast and most keys are hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_ROWS_SETTING: 5}
+
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string"}
 
 
@@ -119,6 +125,19 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def check_together(
+    request: pytest.FixtureRequest, check: Callable[[str], None]
+) -> dict[str, Future]:
+    """Run ``check`` for the ``name`` of each selected test that uses the requesting fixture.
+
+    A job on a small table keeps only one core busy, so several run at a time.
+    """
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get(request.fixturename) == request.param]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _order(row: Sequence) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [exact, [float(f"{value:.9e}") for value in row if isinstance(value, float)]]

@@ -3,6 +3,7 @@
 import errno
 import json
 from dataclasses import replace
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark import TaskContext
@@ -174,6 +175,17 @@ def test_a_task_that_dies_midway_lands_its_pages_once(spark, tmp_path):
     assert_rows(spark.read.parquet(landing).select("page_offset"), zip(range(700)))
 
 
+def test_a_stopped_crawl_keeps_its_finished_instalments(spark, tmp_path):
+    wanted, landing = listings(spark, (0, "users")), str(tmp_path / "landed")
+    stopping = Mock(wraps=client(service()), page_size=30)
+    stopping.fetch.side_effect = [DEFAULT, DEFAULT, InterruptedError]
+    with pytest.raises(InterruptedError):
+        crawl(wanted, stopping, landing, pages_per_commit=4)
+    assert 1 < spark.read.parquet(landing).count() < 9
+    crawl(wanted, client(service()), landing)
+    assert_rows(spark.read.parquet(landing).select("page_offset"), zip(range(0, 251, 30)))
+
+
 def test_tasks_stay_short_unless_the_workers_are_limited(spark):
     assert PageClient(service()).task_count(spark, pages=10**9) == 50_000
     assert [client(service()).task_count(spark, pages) for pages in (0, 2, 10**9)] == [1, 2, 3]

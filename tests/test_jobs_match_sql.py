@@ -1,42 +1,46 @@
 """Every job with a SQL statement beside it returns that statement's columns, types and rows."""
 
+from functools import partial
 from importlib import import_module
 
 import pytest
 
 from postpulse.cli import TABLE_JOBS
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, check_together, settings
 
 
 def _cases():
     for name, job in TABLE_JOBS.items():
         statements = vars(import_module(f"{job.__module__}_sql"))
         if statement := statements.get(name.upper()):
-            yield pytest.param(job, {}, statement, id=name)
-        if statement := statements.get(f"EXACT_{name.upper()}"):
-            yield pytest.param(job, {"relative_error": 0}, statement, id=name)
+            yield name, (job, statement)
+        elif statement := statements.get(f"EXACT_{name.upper()}"):
+            yield name, (partial(job, relative_error=0), statement)
 
 
-every_job = pytest.mark.parametrize(("job", "arguments", "statement"), list(_cases()))
+CASES = dict(_cases())
 
 
-@every_job
-def test_on_sample_tables(spark, sample_dir, job, arguments, statement):
-    assert_matches_sql(job(spark, sample_dir, **arguments), statement, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def outcomes(request, spark):
+    """Each job's comparison on one folder. Awkward rows take the paths of huge, skewed tables."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(name):
+        job, statement = CASES[name]
+        assert_matches_sql(job(spark, data_dir), statement, data_dir)
 
-@every_job
-def test_on_awkward_rows_with_hot_keys(spark, as_if_huge, awkward_dir, job, arguments, statement):
-    assert_matches_sql(job(spark, awkward_dir, **arguments), statement, awkward_dir)
+    with settings(spark, AS_IF_HUGE if request.param == "awkward_dir" else {}):
+        return check_together(request, compare)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job, arguments, statement):
-    assert_matches_sql(job(spark, empty_dir, **arguments), statement, empty_dir)
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_its_statement(outcomes, name):
+    outcomes[name].result()
 
 
 def test_only_estimates_and_learned_results_lack_a_statement():
-    assert TABLE_JOBS.keys() - {case.id for case in _cases()} == {
+    assert TABLE_JOBS.keys() - CASES.keys() == {
         "approx_metric_quartiles",
         "approx_city_bounds",
         "approx_rolling_bounds",
