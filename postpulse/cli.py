@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.jobs import (
+    archive,
     fetch,
     incremental,
     ingest,
@@ -44,7 +45,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 TABLE_JOBS = _jobs_in(
     runs, ingest, tables, reports, quality, outliers, statistics, models, incremental, streams
 )
-JOBS = _jobs_in(fetch) | TABLE_JOBS
+JOBS = _jobs_in(fetch, archive) | TABLE_JOBS
 
 # Settings that a job takes as an object, and how each is built from the command line's value.
 _SETTING_BUILDERS: dict[str, Callable[[Any], Any]] = {

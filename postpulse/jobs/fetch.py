@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from postpulse.jobs.tables import FEMALE_USERS
 from postpulse.plans.crawl_audit import completeness
-from postpulse.schemas import PAGE_SIZE, POST_TEXT_RECORD, USER_ID_RECORD
+from postpulse.schemas import (
+    ACCOUNT_RECORD,
+    PAGE_SIZE,
+    POST_RECORD,
+    POST_TEXT_RECORD,
+    USER_ID_RECORD,
+)
 from postpulse.session import local_table
 from postpulse.sources import pages
 from postpulse.sources.client import PageClient
@@ -43,9 +49,8 @@ def fetch_resources(
     The service applies ``conditions``. A crawl with other conditions is another listing, and needs
     its own ``listing_id``.
     """
-    client = PageClient(
-        service, filters=dict(conditions or {}), page_size=page_size, retry=retry, workers=workers
-    )
+    records = {"users": ACCOUNT_RECORD, "posts": POST_RECORD}
+    client = PageClient(service, records, dict(conditions or {}), page_size, retry, workers)
     wanted = [(listing_id, resource) for resource in resources]
     listings = local_table(spark, wanted, "listing_id bigint, resource string")
     return completeness(crawl(listings, client, table_path(data_dir, "page_responses")))

@@ -1,14 +1,23 @@
 """Load landed pages, and audit the crawl that landed them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postpulse.operators.ranking import latest_per_key
 from postpulse.plans import crawl_audit
-from postpulse.schemas import PAGE_KEY, PAGE_SIZE, RECORDS
+from postpulse.schemas import ACCOUNT_RECORD, PAGE_KEY, PAGE_SIZE, RECORDS
 from postpulse.session import side_by_side
 from postpulse.sinks.files import write_delimited, write_parquet
 from postpulse.sources import pages
 from postpulse.sources.retry import RetryPolicy
-from postpulse.sources.tables import flatten, flatten_posts, flatten_users, read_table
+from postpulse.sources.tables import (
+    flatten,
+    flatten_posts,
+    flatten_users,
+    read_table,
+    table_path,
+    with_table_names,
+)
 from postpulse.storage import materialize, output_folder
 
 
@@ -26,6 +35,28 @@ def ingest_posts(
     return _ingest(spark, data_dir, output_dir, "posts", strict)
 
 
+def load_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build ``raw_users`` and ``raw_posts``, which most other jobs read, from the landed pages.
+
+    An account that was delivered more than once keeps its last record. Invalid records are left
+    out; ``rejected_records`` lists them. Returns each table's row count.
+    """
+    responses, folder = _responses(spark, data_dir), output_folder(spark, output_dir)
+    arrival = ("response_id", "record_no")
+    accounts = pages.accepted(pages.check_answers(responses, "users", ACCOUNT_RECORD), *arrival)
+    users = latest_per_key(accounts, ["id"], arrival).drop(*arrival)
+    posts = pages.accepted(pages.check_answers(responses, "posts"))
+
+    def store(name: str, records: DataFrame) -> DataFrame:
+        stored = write_parquet(with_table_names(records), table_path(folder, name))
+        return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+
+    user_count, post_count = side_by_side(
+        spark, lambda: store("raw_users", users), lambda: store("raw_posts", posts)
+    )
+    return user_count.union(post_count)
+
+
 def json_schema_scan(spark: SparkSession, data_dir: str, *, resource: str = "users") -> DataFrame:
     """Show each valid landed record with the response and the position that it came from."""
     checked = pages.check_answers(_responses(spark, data_dir), resource)

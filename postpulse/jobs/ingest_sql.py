@@ -87,6 +87,18 @@ SELECT id AS post_id, author AS user_id, views, likes, dislikes
 FROM records WHERE resource = 'posts' AND reason IS NULL
 """
 
+LOAD_TABLES = f"""
+WITH {PAGES},
+well_typed AS (
+    SELECT response_id, record_no FROM elements
+    WHERE {_kind("gender")} IN ('VARCHAR', 'NULL') AND {_kind("status")} IN ('VARCHAR', 'NULL')
+)
+SELECT 'raw_users' AS table_name, count(DISTINCT id) AS row_count
+FROM records SEMI JOIN well_typed USING (response_id, record_no)
+WHERE resource = 'users' AND reason IS NULL
+UNION ALL SELECT 'raw_posts', count(*) FROM records WHERE resource = 'posts' AND reason IS NULL
+"""
+
 JSON_SCHEMA_SCAN = f"""
 WITH {PAGES}
 SELECT response_id, record_no, listing_id, resource, page_offset, id, first_name, last_name,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.counters import likes_per_view
 from postpulse.functions.outlier_rules import QUARTILE_RANK_ERROR, iqr_bounds
 from postpulse.operators.group_quartiles import approximate_quartiles, trailing_quartiles
-from postpulse.operators.joins import salted_join
+from postpulse.operators.joins import skew_join
 from postpulse.plans.metrics import AllMetrics, statistics_table, threshold_sweep
 from postpulse.sources.tables import read_post_readings, read_users_and_posts
 
@@ -44,8 +44,7 @@ def approx_city_bounds(
 ) -> DataFrame:
     """Estimate each city's quartiles and outlier bounds for likes per post."""
     users, posts = read_users_and_posts(spark, data_dir)
-    likes = posts.select("user_id", "post_id", "likes")
-    located = salted_join(likes, users.select("user_id", "city"), ["user_id"])
+    located = skew_join(posts, users.select("user_id", "city"), ["user_id"])
     return _with_bounds(approximate_quartiles(located, "likes", ["city"], relative_error))
 
 

@@ -1,7 +1,7 @@
 """Joins of a large, skewed table with a smaller one.
 
-Nothing here forces a broadcast. Spark chooses one where the measured size allows it, and
-otherwise shuffles with the hot keys spread out.
+Spark broadcasts the smaller side where its size allows that. Otherwise the join is shuffled, but
+without the rows of hot keys.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from postpulse.operators.skew import estimated_bytes, fits_broadcast, hot_key_test
 from postpulse.storage import materialize
 
+_MAX_BROADCAST_PARTNERS = 10_000
 _SALTS_PER_PARTITION = 4
 _WORTH_PACKING_BYTES = 2**20
 
 
-def salted_join(
+def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
@@ -26,24 +27,25 @@ def salted_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to ``lookup`` without sending a hot key to a single task.
 
-    Rows of hot keys are salted, and only those keys' lookup rows are replicated. The salt is a
-    hash of the row's first other column, usually its id, and of its partition, which spreads even
-    masses of identical rows. A retried task reproduces both.
+    Rows of hot keys stay where they are, and their partners in ``lookup``, usually one per key,
+    are counted and broadcast. If there are too many partners, those rows are salted instead.
+    Both sides are read more than once, so they should be stored tables.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot replicate its right side")
+        raise ValueError(f"a {how} join cannot be split by its left side")
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str] = keys) -> DataFrame:
+        return join_groups(left, right, on, how) if nulls_match else left.join(right, list(on), how)
+
     is_hot = None if fits_broadcast(lookup) else hot_key_test(rows, keys)
-    if is_hot is not None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1).cast("bigint")
-        others = [column for column in rows.columns if column not in keys]
-        digest = F.xxhash64(*others[:1], F.spark_partition_id())
-        rows = rows.withColumn("_salt", F.pmod(digest, salts))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys = [*keys, "_salt"]
-    if nulls_match:
-        return join_groups(rows, lookup, keys, how).drop("_salt")
-    return rows.join(lookup, list(keys), how).drop("_salt")
+    if is_hot is None:
+        return join(rows, lookup)
+    hot_rows, partners = rows.where(is_hot), lookup.where(is_hot)
+    if partners.count() <= _MAX_BROADCAST_PARTNERS:
+        hot_pairs = join(hot_rows, F.broadcast(partners))
+    else:
+        hot_pairs = join(*_salted(hot_rows, partners), [*keys, "_salt"]).drop("_salt")
+    return join(rows.where(~is_hot), lookup.where(~is_hot)).unionByName(hot_pairs)
 
 
 def join_groups(
@@ -65,7 +67,7 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, *, keep: bool = Tru
     if fits_broadcast(ids) and estimated_bytes(ids) < _WORTH_PACKING_BYTES:
         return rows.join(ids, key, "left_semi" if keep else "left_anti").select(rows.columns)
     blocks = materialize(pack_ids(ids, key))
-    joined = salted_join(rows.withColumn("id_block", _block(key)), blocks, ["id_block"], "left")
+    joined = skew_join(rows.withColumn("id_block", _block(key)), blocks, ["id_block"], "left")
     found = F.bit_get("id_bits", _bit(key)).eqNullSafe(1)
     return joined.where(found if keep else ~found).select(rows.columns)
 
@@ -76,6 +78,16 @@ def pack_ids(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(_block(key).alias("id_block")).agg(F.bit_or(word).alias("id_bits"))
 
 
+def _salted(rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each row one ``_salt``, which a retried task reproduces, and each partner all."""
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
+    digest = F.xxhash64(*rows.columns, F.spark_partition_id())
+    return (
+        rows.withColumn("_salt", F.pmod(digest, salts).cast("int")),
+        partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
+    )
+
+
 def _block(key: str) -> Column:
     return F.shiftright(F.col(key).cast("bigint"), 6)
 

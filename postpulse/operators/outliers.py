@@ -19,7 +19,7 @@ from postpulse.functions.outlier_rules import (
     z_score,
 )
 from postpulse.operators.group_quartiles import exact_quartiles
-from postpulse.operators.joins import salted_join
+from postpulse.operators.joins import skew_join
 from postpulse.operators.statistics import Summary, moments, sample_stddev, summarize_column
 from postpulse.storage import materialize
 
@@ -65,8 +65,9 @@ def iqr_outliers_by_group(
     """Like ``iqr_outliers`` with each group's own exact quartiles; also adds ``value_count``."""
     rows = rows.dropna(subset=column)
     q1, q3 = F.col("q1"), F.col("q3")
+    quartiles = materialize(exact_quartiles(rows, column, by))
     return (
-        salted_join(rows, exact_quartiles(rows, column, by), by, nulls_match=True)
+        skew_join(rows, quartiles, by, nulls_match=True)
         .where(is_iqr_outlier(F.col(column), q1, q3, factor))
         .withColumns(iqr_bounds(q1, q3, factor))
         .drop("q1", "q3")
@@ -92,7 +93,7 @@ def z_score_outliers_by_group(
         for extreme in ("_least", "_greatest")
     )
     affected = materialize(groups.where(low | high).select(*by, "mean", "stddev"))
-    return _keep_far_rows(salted_join(rows, affected, by, nulls_match=True), column, threshold)
+    return _keep_far_rows(skew_join(rows, affected, by, nulls_match=True), column, threshold)
 
 
 def iterated_z_score_outliers(

@@ -1,13 +1,15 @@
 """Top-k lists, dense ranks and latest rows. Greater values come first and nulls last."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import join_groups, salted_join
+from postpulse.operators.joins import join_groups, skew_join
 from postpulse.operators.ordering import Order, number_rows
 from postpulse.operators.skew import split_hot_groups
+from postpulse.storage import materialize
 
 
 def top_k(rows: DataFrame, column: str, k: int, tie_break: Sequence[str]) -> DataFrame:
@@ -54,12 +56,20 @@ def with_dense_ranks(rows: DataFrame, column: str, **scopes: Sequence[str]) -> D
     """Add a dense rank by ``column`` for each ``rank_column=group columns`` given.
 
     No group columns rank the whole table. Only distinct values are sorted; the rows then look
-    their ranks up.
+    all their ranks up in one join.
     """
-    ranked = rows
+    keys = list(dict.fromkeys([*chain(*scopes.values()), column]))
+    values = ranks = materialize(rows.select(keys).distinct())
     for rank_column, by in scopes.items():
-        keys = [*by, column]
-        values = number_rows(rows.select(*keys).distinct(), [F.desc_nulls_last(column)], by)
-        ranks = values.select(*keys, F.col("row_number").cast("int").alias(rank_column))
-        ranked = salted_join(ranked, ranks, keys, nulls_match=True)
-    return ranked
+        peers = [*by, column]
+        if set(peers) == set(keys):
+            ranks = _rank_distinct(ranks, column, by, rank_column)
+        else:
+            coarser = _rank_distinct(values.select(peers).distinct(), column, by, rank_column)
+            ranks = skew_join(ranks, coarser, peers, nulls_match=True)
+    return skew_join(rows, materialize(ranks), keys, nulls_match=True)
+
+
+def _rank_distinct(values: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
+    numbered = number_rows(values, [F.desc_nulls_last(column)], by)
+    return numbered.select(*values.columns, F.col("row_number").cast("int").alias(name))

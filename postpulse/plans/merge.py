@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import filter_by_ids, salted_join
+from postpulse.operators.joins import filter_by_ids, skew_join
 from postpulse.schemas import MERGED_COLUMNS
 
 
@@ -13,7 +13,7 @@ def merge_users_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
     A left join could neither broadcast the users nor split a prolific author's posts, as Spark
     does both only on the other side. An inner join can, so the users without posts are added to it.
     """
-    authored = salted_join(posts, users, ["user_id"])
+    authored = skew_join(posts, users, ["user_id"])
     idle = users_without_posts(users, posts)
     return authored.unionByName(idle, allowMissingColumns=True).select(*MERGED_COLUMNS)
 
@@ -30,7 +30,7 @@ def posts_of(users: DataFrame, posts: DataFrame) -> DataFrame:
 
 def posts_of_repeated_users(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The post rows of the merge: each post once for every record of its author."""
-    return salted_join(posts, users.select("user_id"), ["user_id"])
+    return skew_join(posts, users.select("user_id"), ["user_id"])
 
 
 def orphans(users: DataFrame, posts: DataFrame) -> DataFrame:

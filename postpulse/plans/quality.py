@@ -9,11 +9,12 @@ from postpulse.functions.counters import (
     consistency_flags,
     is_inconsistent,
 )
-from postpulse.operators.joins import filter_by_ids, pack_ids, salted_join
+from postpulse.operators.joins import filter_by_ids, pack_ids, skew_join
 from postpulse.operators.ordering import sort_selection
 from postpulse.operators.skew import split_hot_groups
-from postpulse.plans.merge import author_totals, orphans
+from postpulse.plans.merge import author_totals
 from postpulse.schemas import COUNTER_COLUMNS, POST_COLUMNS
+from postpulse.session import side_by_side
 from postpulse.storage import materialize
 
 
@@ -37,10 +38,13 @@ def posts_for_review(users: DataFrame, posts: DataFrame, texts: DataFrame) -> Da
     Texts are narrowed to these few posts first, so the other bodies are never compared.
     """
     suspects = materialize(posts.where(is_inconsistent()))
-    wanted = filter_by_ids(texts.select("post_id", "title", "body"), suspects, "post_id")
-    names = users.select("user_id", "first_name", "last_name")
-    named = materialize(salted_join(suspects, names, ["user_id"], "left"))
-    return salted_join(named, wanted.distinct(), ["post_id"], "left").select(
+    names, texts = users.select("user_id", "first_name", "last_name"), texts.drop("user_id")
+    named, wanted = side_by_side(
+        posts.sparkSession,
+        lambda: materialize(skew_join(suspects, names, ["user_id"], "left")),
+        lambda: materialize(filter_by_ids(texts, suspects, "post_id").distinct()),
+    )
+    return skew_join(named, wanted, ["post_id"], "left").select(
         *POST_COLUMNS, "first_name", "last_name", "title", "body"
     )
 
@@ -85,7 +89,7 @@ def counter_faults(posts: DataFrame) -> DataFrame:
 def unknown_authors(users: DataFrame, posts: DataFrame, user_readings: DataFrame) -> DataFrame:
     """The totals of authors missing from ``users``, and when a refetch first found each, if any."""
     found = user_readings.groupBy("user_id").agg(F.min("fetched_at").alias("found_at"))
-    return author_totals(orphans(users, posts)).join(found, "user_id", "left")
+    return author_totals(posts).join(users, "user_id", "left_anti").join(found, "user_id", "left")
 
 
 def stray_city_spellings(users: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ USER_RECORD = (
     .add("lastName", StringType())
     .add("address", _ADDRESS)
 )
+ACCOUNT_RECORD = (
+    StructType(list(USER_RECORD)).add("gender", StringType()).add("status", StringType())
+)
 POST_RECORD = (
     StructType()
     .add("id", LongType(), nullable=False)
@@ -34,6 +37,9 @@ POST_TEXT_RECORD = (
 )
 RECORDS = {"users": USER_RECORD, "posts": POST_RECORD}
 
+# The columns that the service spells differently.
+SERVICE_NAMES = {"first_name": "firstName", "last_name": "lastName", "user_id": "userId"}
+
 _ACCOUNT = (
     f"first_name string, last_name string, address {_ADDRESS.simpleString()}, "
     "gender string, status string"

@@ -1,0 +1,42 @@
+"""Parquet folders that are bucketed by a key, so that joins on that key don't shuffle them.
+
+Spark knows of bucketing only through its catalog. A folder is entered there as an external table
+just long enough to write it or to plan a read. Dropping that entry leaves the files alone.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postpulse.storage import absolute
+
+MAX_BUCKETS = 100_000
+
+
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``rows`` to the new folder ``path``, one file per bucket."""
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    with _catalog_entry(rows.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", path=absolute(rows.sparkSession, path))
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """Read what ``write_bucketed`` wrote with the same ``key`` and ``buckets``."""
+    location = absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet "
+            f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    name = f"postpulse_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,41 +1,68 @@
-"""Export a table as a paged JSON resource."""
+"""Export a table as a paged JSON resource, in the layout that ``PageFiles`` reads."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.ordering import number_rows
+from postpulse.schemas import PAGE_SIZE
 from postpulse.session import local_table
-from postpulse.sources.page_files import PageFiles
+from postpulse.sources.page_files import FILE_NUMBER, LAYOUT
+
+_FEWEST_PAGES_PER_FILE = 100
+_MOST_PAGES_PER_FILE = 20_000
 
 
-def write_pages(records: DataFrame, files: PageFiles, resource: str, key: str = "id") -> None:
-    """Store ``records`` in ascending ``key`` order as a resource that doesn't exist yet.
+def write_pages(
+    records: DataFrame,
+    folder: str,
+    resource: str,
+    *,
+    key: str = "id",
+    page_size: int = PAGE_SIZE,
+    pages_per_file: int | None = None,
+) -> int:
+    """Store ``records`` in ``key`` order as a resource that doesn't exist yet; returns its total.
 
-    No group is larger than one file's worth of records. An empty table still gets a first page,
-    which declares a total of 0.
+    Each task writes one file, by default small enough to give every core one. An empty table
+    still gets a first page, which declares a total of 0. The layout is written last, so an
+    unfinished export can't be read.
     """
-    place = F.col("row_number") - 1
-    as_json = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
-    in_order = F.sort_array(F.collect_list(F.struct("row_number", "json")))
+    spark, path = records.sparkSession, f"{folder}/{resource}"
     numbered = number_rows(records, [key])
-    pages = (
+    total = numbered.count()
+    if pages_per_file is None:
+        per_core = math.ceil(total / page_size / spark.sparkContext.defaultParallelism)
+        pages_per_file = min(max(per_core, _FEWEST_PAGES_PER_FILE), _MOST_PAGES_PER_FILE)
+
+    if total:
+        pages = _cut_into_pages(numbered, records.columns, total, page_size, pages_per_file)
+    else:
+        pages = local_table(spark, [(0, "")], f"{FILE_NUMBER} int, records string")
+    body = F.format_string('{"%s":[%s],"total":%d}', F.lit(resource), "records", F.lit(total))
+    pages.select(FILE_NUMBER, body).write.partitionBy(FILE_NUMBER).text(path, compression="none")
+
+    layout = local_table(spark, [(page_size, pages_per_file)], "page_size int, pages_per_file int")
+    layout.write.json(f"{path}/{LAYOUT}", compression="none")
+    return total
+
+
+def _cut_into_pages(
+    numbered: DataFrame, fields: list[str], total: int, page_size: int, pages_per_file: int
+) -> DataFrame:
+    """Each page's ``records`` as JSON text, with one file's pages in order in each partition."""
+    per_file = page_size * pages_per_file
+    in_order = F.sort_array(F.collect_list(F.struct("row_number", "json")))
+    return (
         numbered.select(
-            (place - place % files.records_per_file).alias("first_offset"),
-            (place - place % files.page_size).alias("page_offset"),
-            F.col("group_size").alias("total"),
+            F.expr(f"(row_number - 1) div {per_file}").cast("int").alias(FILE_NUMBER),
+            F.expr(f"(row_number - 1) div {page_size}").alias("page"),
             "row_number",
-            as_json.alias("json"),
+            F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"),
         )
-        .repartition("first_offset")
-        .groupBy("page_offset", "first_offset", "total")
+        .repartitionById(math.ceil(total / per_file), FILE_NUMBER)
+        .groupBy(FILE_NUMBER, "page")
         .agg(F.array_join(in_order["json"], ",").alias("records"))
-    )
-    if numbered.isEmpty():
-        pages = local_table(records.sparkSession, [(0, 0, 0, "")], pages.schema.toDDL())
-    body = F.format_string('{"%s":[%s],"total":%d}', F.lit(resource), "records", "total")
-    (
-        pages.sortWithinPartitions("first_offset", "page_offset")
-        .select("first_offset", body.alias("body"))
-        .write.partitionBy("first_offset")
-        .text(f"{files.folder}/{resource}", compression="none")
+        .sortWithinPartitions(FILE_NUMBER, "page")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.session import local_table, run_concurrently
 from postpulse.sinks.files import write_delimited, write_parquet
-from postpulse.storage import Journal, footprint
+from postpulse.storage import Journal, footprint, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,8 @@ class Publication:
             for name, build in datasets.items()
             if name not in complete
         ]
-        run_concurrently(self._spark, pending, parallelism or len(datasets))
+        with scratch_scope(self._spark):
+            run_concurrently(self._spark, pending, parallelism or len(datasets))
         self._journal.append(self._state | {"finished": True})
         return local_table(
             self._spark,

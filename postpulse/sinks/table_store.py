@@ -3,6 +3,9 @@
 A table is a list of Parquet folders, oldest first, in which a later row replaces an earlier one
 with the same key. An update therefore writes only the rows that change. Folders become part of a
 table when a journal entry names them, so a stop at any moment leaves the last commit readable.
+
+The first folder holds the bulk of a table. Once that is large it is bucketed by key, and from then
+on neither updates nor reads shuffle it.
 """
 
 from collections import deque
@@ -10,7 +13,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +22,23 @@ from pyspark.sql.types import StructType
 from postpulse.operators.joins import filter_by_ids
 from postpulse.operators.ranking import latest_per_key
 from postpulse.session import local_table
-from postpulse.storage import Journal, discard_own_folder, footprint, new_folder, output_folder
+from postpulse.sinks.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
+from postpulse.storage import (
+    Journal,
+    discard_own_folder,
+    footprint,
+    new_folder,
+    output_folder,
+    scratch_scope,
+)
 
 DELETED = "deleted"
 
 _GENERATION = "generation"
+_BUCKET_BYTES = 128 * 2**20
 _MAX_FOLDERS = 8
 _COMMITS_KEPT_READABLE = 10
 
-type Folders = list[dict[str, Any]]
-
 
 @dataclass(frozen=True)
 class Table:
@@ -43,6 +53,19 @@ class Table:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def file_schema(self) -> str:
+        """``schema`` with the columns that tell a key's stored versions apart."""
+        return f"{self.schema}, {DELETED} boolean, {_GENERATION} int"
+
+
+class Folder(NamedTuple):
+    """One part of a table. ``path`` is relative to the store, which can therefore be moved."""
+
+    path: str
+    size: int
+    buckets: int | None = None
+
 
 class Snapshot:
     """The tables as of one commit, with the ``progress`` that the writer noted in it."""
@@ -50,40 +73,53 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str, commit: Mapping[str, Any]) -> None:
         self.spark = spark
         self.root = root
-        self.folders: dict[str, Folders] = dict(commit.get("tables", {}))
         self.progress: dict[str, Any] = dict(commit.get("progress", {}))
+        self.folders: dict[str, list[Folder]] = {
+            name: [Folder(*each) for each in folders]
+            for name, folders in commit.get("tables", {}).items()
+        }
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self.folders
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it was never written.
-
-        The oldest folder, which holds the bulk, is only filtered by the keys of the later ones.
-        """
+        """The table's current rows; none if it was never written."""
         folders = self.folders.get(table.name, [])
         if table.key is None or len(folders) < 2:
             return _live(self._scan(table, folders))
-        later = self._scan(table, folders[1:])
-        untouched = filter_by_ids(self._scan(table, folders[:1]), later, table.key, keep=False)
-        return _live(untouched.unionByName(_newest(table, later)))
+        updates = self._scan(table, folders[1:])
+        untouched = self._filter(table, folders[:1], updates, keep=False)
+        return _live(untouched.unionByName(_newest(table, updates)))
 
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``."""
         folders = self.folders.get(table.name, [])
-        versions = filter_by_ids(self._scan(table, folders), keys, table.key)
+        versions = self._filter(table, folders, keys)
         return _live(_newest(table, versions) if len(folders) > 1 else versions)
 
-    def history(self, table: Table) -> DataFrame:
-        """The current rows and the replaced ones that are still stored, without a shuffle."""
-        return _live(self._scan(table, self.folders.get(table.name, [])))
+    def history(self, table: Table, keys: DataFrame) -> DataFrame:
+        """``look_up`` together with the replaced rows that are still stored, which is cheaper."""
+        return _live(self._filter(table, self.folders.get(table.name, []), keys))
 
-    def _scan(self, table: Table, folders: Folders) -> DataFrame:
-        schema = f"{table.schema}, {DELETED} boolean, {_GENERATION} int"
+    def _filter(
+        self, table: Table, folders: list[Folder], keys: DataFrame, *, keep: bool = True
+    ) -> DataFrame:
+        """The rows of ``folders`` whose key occurs in ``keys``, or those whose key doesn't."""
         if not folders:
-            return local_table(self.spark, [], schema)
-        paths = [f"{self.root}/{folder['path']}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self._scan(table, [])
+        if not folders[0].buckets:
+            return filter_by_ids(self._scan(table, folders), keys, table.key, keep=keep)
+        (path, _, buckets), key = folders[0], table.key
+        bulk = read_bucketed(self.spark, f"{self.root}/{path}", table.file_schema, key, buckets)
+        by_bucket = keys.select(key).distinct().repartition(buckets, key).hint("shuffle_hash")
+        rows = bulk.join(by_bucket, key, "left_semi" if keep else "left_anti")
+        return self._filter(table, folders[1:], keys, keep=keep).unionByName(rows)
+
+    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], table.file_schema)
+        paths = [f"{self.root}/{folder.path}" for folder in folders]
+        return self.spark.read.schema(table.file_schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -100,15 +136,9 @@ class Transaction(Snapshot):
         true. Columns beyond the table's appear only in the returned scan.
         """
         earlier = self.folders.get(table.name, [])
-        path = new_folder(f"{self.root}/{table.name}")
-        rows.withColumn(_GENERATION, F.lit(len(earlier))).write.parquet(path)
-        folder = {
-            "path": path.removeprefix(f"{self.root}/"),
-            "bytes": footprint(self.spark, path)["bytes"],
-        }
-        self.written[folder["path"]] = table
+        folder = self._write(table, rows, generation=len(earlier))
         self.folders[table.name] = [*earlier, folder]
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder.path}")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return a scan of them."""
@@ -121,16 +151,37 @@ class Transaction(Snapshot):
         A folder joins only if it is at most twice the size of all newer ones together, so each
         row is rewritten a logarithmic number of times.
         """
-        folders = self.folders.get(table.name, [])
+        folders = self.folders[table.name]
         if len(folders) <= _MAX_FOLDERS:
             return
-        sizes = [folder["bytes"] for folder in folders]
+        sizes = [folder.size for folder in folders]
         small = (n for n, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[n + 1 :]))
         start = next(small, len(folders) - 2)
         rows = self._scan(table, folders[start:])
         rows = _newest(table, rows) if table.key else rows
         self.folders[table.name] = folders[:start]
-        self.put(table, rows.drop(_GENERATION) if start else _live(rows))
+        self.put(table, rows if start else _live(rows))
+
+    def bucket(self, table: Table) -> None:
+        """Bucket the bulk of a keyed table as soon as it fills one bucket for every core."""
+        bulk, *updates = self.folders[table.name]
+        buckets = min(bulk.size // _BUCKET_BYTES, MAX_BUCKETS)
+        if table.key and not bulk.buckets and buckets >= self.spark.sparkContext.defaultParallelism:
+            bucketed = self._write(table, self._scan(table, [bulk]), generation=0, buckets=buckets)
+            self.folders[table.name] = [bucketed, *updates]
+
+    def _write(
+        self, table: Table, rows: DataFrame, generation: int, buckets: int | None = None
+    ) -> Folder:
+        location = new_folder(f"{self.root}/{table.name}")
+        rows = rows.withColumn(_GENERATION, F.lit(generation))
+        if buckets:
+            write_bucketed(rows, location, table.key, buckets)
+        else:
+            rows.write.parquet(location)
+        path = location.removeprefix(f"{self.root}/")
+        self.written[path] = table
+        return Folder(path, footprint(self.spark, location)["bytes"], buckets)
 
 
 class TableStore:
@@ -155,18 +206,23 @@ class TableStore:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit everything written in the block at once, or nothing if it raises."""
+        """Commit everything written in the block at once, or nothing if it raises.
+
+        Scratch tables made in the block are deleted when it ends.
+        """
         transaction = Transaction(self.spark, self.root, self._journal.latest)
-        yield transaction
+        with scratch_scope(self.spark):
+            yield transaction
         for table in set(transaction.written.values()):
             transaction.compact(table)
+            transaction.bucket(table)
         self._journal.append({"tables": transaction.folders, "progress": transaction.progress})
         self._discard_superseded(transaction)
 
     def _discard_superseded(self, committed: Transaction) -> None:
         """Delete folders that this object wrote and that no recent commit names any more."""
         self._own_folders.update(committed.written)
-        named = {folder["path"] for folders in committed.folders.values() for folder in folders}
+        named = {folder.path for folders in committed.folders.values() for folder in folders}
         self._recent_commits.append(named)
         for path in self._own_folders.difference(*self._recent_commits):
             discard_own_folder(self.spark, f"{self.root}/{path}")

@@ -1,10 +1,11 @@
 """A paged resource kept as JSON files, for archives and for work without the service.
 
-Each line is one page. A file holds a fixed run of pages and lies in a folder named for its first
-offset, so any page is found without listing or scanning the others.
+Each line is one page. A file holds a fixed run of pages and lies in a numbered folder, so any page
+is found without listing or scanning the others.
 """
 
 import errno
+import json
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from pathlib import Path
@@ -12,10 +13,12 @@ from urllib.parse import urlsplit
 
 from pyarrow import fs
 
-from postpulse.schemas import PAGE_SIZE
 from postpulse.sources.client import PageRequest
 from postpulse.sources.retry import OK, Answer
 
+FILE_NUMBER = "file"
+LAYOUT = "_layout"
+
 _TRANSIENT_ERRNOS = (errno.EAGAIN, errno.EBUSY, errno.EINTR, errno.EIO, errno.ESTALE)
 
 
@@ -24,18 +27,13 @@ class PageFiles:
     """The page source for what ``write_pages`` has stored under ``folder``."""
 
     folder: str
-    page_size: int = PAGE_SIZE
-    pages_per_file: int = 5000
+    _layouts: dict[str, dict[str, int]] = field(default_factory=dict, init=False, repr=False)
     _open_file: dict[str, list[bytes]] = field(default_factory=dict, init=False, repr=False)
 
     def __call__(self, request: PageRequest) -> Answer:
         """Read one page. Storage faults become the status that a service would answer with."""
-        if request.filters or request.limit != self.page_size or request.offset % self.page_size:
-            return Answer(HTTPStatus.BAD_REQUEST, "stored pages can't be filtered or cut anew")
-        within = request.offset % self.records_per_file
         try:
-            pages = self._pages(f"{request.resource}/first_offset={request.offset - within}")
-            return Answer(OK, pages[within // self.page_size].decode())
+            return self._read(request)
         except (FileNotFoundError, IndexError):
             return Answer(HTTPStatus.NOT_FOUND)
         except OSError as error:
@@ -43,16 +41,21 @@ class PageFiles:
                 return Answer(HTTPStatus.SERVICE_UNAVAILABLE, str(error))
             return Answer(HTTPStatus.FORBIDDEN, str(error))
 
-    @property
-    def records_per_file(self) -> int:
-        """The number of records in every file but the last."""
-        return self.page_size * self.pages_per_file
+    def _read(self, request: PageRequest) -> Answer:
+        root = f"{self.folder}/{request.resource}"
+        if root not in self._layouts:
+            self._layouts[root] = json.loads(_read_folder(f"{root}/{LAYOUT}"))
+        layout = self._layouts[root]
+        page, remainder = divmod(request.offset, layout["page_size"])
+        if request.filters or remainder or request.limit != layout["page_size"]:
+            return Answer(HTTPStatus.BAD_REQUEST, "stored pages can't be filtered or cut anew")
 
-    def _pages(self, subfolder: str) -> list[bytes]:
-        """The lines of one file. Tasks read pages in order, so only the last file is kept."""
-        if subfolder not in self._open_file:
-            self._open_file = {subfolder: _read_folder(f"{self.folder}/{subfolder}").splitlines()}
-        return self._open_file[subfolder]
+        number, line = divmod(page, layout["pages_per_file"])
+        file = f"{root}/{FILE_NUMBER}={number}"
+        if file not in self._open_file:
+            # Tasks read pages in order, so only the last file is worth keeping.
+            self._open_file = {file: _read_folder(file).splitlines()}
+        return Answer(OK, self._open_file[file][line].decode())
 
 
 def _is_transient(error: OSError) -> bool:

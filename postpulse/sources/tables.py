@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postpulse.schemas import POST_COLUMNS, TABLES, USER_COLUMNS
-
-_SNAKE_CASE = {"firstName": "first_name", "lastName": "last_name", "userId": "user_id"}
+from postpulse.schemas import POST_COLUMNS, SERVICE_NAMES, TABLES, USER_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,13 +16,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def with_table_names(records: DataFrame) -> DataFrame:
+    """Replace the service's field names by the tables' column names."""
+    return records.withColumnsRenamed({field: name for name, field in SERVICE_NAMES.items()})
+
+
 def flatten(records: DataFrame) -> DataFrame:
-    """Replace each struct by its fields, and the service's field names by the library's."""
+    """Replace each struct by its fields, and the service's field names by the tables'."""
     columns = [
         f"{field.name}.*" if isinstance(field.dataType, StructType) else field.name
         for field in records.schema
     ]
-    return records.select(columns).withColumnsRenamed(_SNAKE_CASE)
+    return with_table_names(records.select(columns))
 
 
 def flatten_users(records: DataFrame) -> DataFrame:

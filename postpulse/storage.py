@@ -81,6 +81,12 @@ def discard_own_folder(spark: SparkSession, folder: str) -> None:
     _own_folders.remove(folder)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system's scheme, and from the root."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     filesystem, path = _resolve(spark, location)

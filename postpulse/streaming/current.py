@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import filter_by_ids
 from postpulse.operators.ranking import latest_per_key
 from postpulse.schemas import COUNTER_COLUMNS, READING_ORDER
 from postpulse.sinks.table_store import Table, Transaction
@@ -40,7 +39,7 @@ def upsert(transaction: Transaction, readings: DataFrame, table: Table) -> DataF
     Readings that are late or already seen change nothing. Only an earlier reading can stand in
     a new one's way, so Parquet's statistics skip the bulk of the table, which was never refetched.
     """
-    refetched = transaction.history(table).where(F.col("refetch_id").isNotNull())
+    refetched = transaction.history(table, readings).where(F.col("refetch_id").isNotNull())
     return transaction.put(table, _changes(readings, refetched, table).drop("previous"))
 
 
@@ -49,7 +48,7 @@ def merge_readings(transaction: Transaction, readings: DataFrame, table: Table)
 
     Tables that derive from this one are maintained from these changes alone.
     """
-    return transaction.put(table, _changes(readings, transaction.history(table), table))
+    return transaction.put(table, _changes(readings, transaction.history(table, readings), table))
 
 
 def differs(*columns: str) -> Column:
@@ -65,7 +64,7 @@ def _changes(readings: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """
     record = F.struct(*READING_ORDER, *[c for c in table.columns if c not in READING_ORDER])
     offered = readings.select(table.key, record.alias("latest"))
-    rivals = filter_by_ids(stored, readings, table.key).select(table.key, record.alias("previous"))
+    rivals = stored.select(table.key, record.alias("previous"))
     return (
         offered.unionByName(rivals, allowMissingColumns=True)
         .groupBy(table.key)

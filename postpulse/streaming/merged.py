@@ -7,7 +7,7 @@ without one by the user. Posts of unknown authors wait in the posts table until
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import filter_by_ids, salted_join
+from postpulse.operators.joins import filter_by_ids, skew_join
 from postpulse.plans.merge import users_without_posts
 from postpulse.schemas import POST_COLUMNS, USER_COLUMNS
 from postpulse.session import side_by_side
@@ -47,7 +47,7 @@ def start_merged(transaction: Transaction, accounts: DataFrame, posts: DataFrame
     )
     side_by_side(
         transaction.spark,
-        lambda: transaction.replace(WITH_POST, salted_join(posts, users, ["user_id"])),
+        lambda: transaction.replace(WITH_POST, skew_join(posts, users, ["user_id"])),
         lambda: transaction.replace(WITHOUT_POST, users_without_posts(users, posts)),
     )
 
@@ -76,7 +76,7 @@ def update_merged(
 
     def restate_rows_with_post() -> None:
         known = authors.withColumn(DELETED, F.lit(False))
-        paired = salted_join(posts, known, ["user_id"], "left")
+        paired = skew_join(posts, known, ["user_id"], "left")
         transaction.put(WITH_POST, paired.fillna({DELETED: True}))
 
     def restate_rows_without_post() -> None:

@@ -8,7 +8,7 @@ from unittest.mock import DEFAULT, Mock
 import pytest
 from pyspark import TaskContext
 
-from postpulse.jobs import fetch, ingest
+from postpulse.jobs import archive, fetch, ingest, tables, tables_sql
 from postpulse.plans.crawl_audit import completeness
 from postpulse.session import local_table
 from postpulse.sinks.json_pages import write_pages
@@ -23,7 +23,7 @@ from postpulse.sources.retry import Answer, RetryPolicy
 from postpulse.sources.tables import read_table, table_path
 from tests.awkward import TEXTS
 from tests.fake_service import FakeService
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 USERS = [
     {"id": n, "firstName": f"N{n}", "gender": "female" if n % 2 else "male", "phone": "000"}
@@ -135,7 +135,7 @@ def test_a_crawl_lands_every_attempt_and_the_next_one_fills_the_gaps(spark, tmp_
     assert_rows(ingest.ingest_users(spark, str(tmp_path)).select("user_id"), zip(range(251)))
 
 
-def test_fetched_resources_are_ready_for_ingest(spark, tmp_path):
+def test_fetched_resources_feed_the_other_jobs(spark, tmp_path):
     source = service(failures={30: [429]})
     found = fetch.fetch_resources(
         spark,
@@ -147,7 +147,9 @@ def test_fetched_resources_are_ready_for_ingest(spark, tmp_path):
         retry=NO_WAITS,
     )
     assert_rows(found, [(0, "users", 125, 13, 125, True)])
-    assert_rows(ingest.ingest_users(spark, str(tmp_path)).select("user_id"), zip(range(1, 251, 2)))
+    ingest.load_tables(spark, str(tmp_path), str(tmp_path))
+    women = tables.filtered_source_scan(spark, str(tmp_path), conditions={"gender": "female"})
+    assert_rows(women, zip(range(1, 251, 2)))
 
 
 def test_the_posts_of_filtered_users_come_whole_or_not_at_all(spark, tmp_path):
@@ -195,14 +197,26 @@ def test_tasks_stay_short_unless_the_workers_are_limited(spark):
 def test_records_survive_a_trip_through_page_files(spark, tmp_path, count):
     names = [*TEXTS, " ", "\x85", "\x00", "%s"]
     rows = [(n * 3, names[n % len(names)]) for n in range(count)]
-    files = PageFiles(f"file:{tmp_path}/with space", pages_per_file=2)
-    write_pages(local_table(spark, rows[::-1], "id long, firstName string"), files, "users")
+    files = PageFiles(f"file:{tmp_path}/with space")
+    records = local_table(spark, rows[::-1], "id long, firstName string")
+    write_pages(records, files.folder, "users", pages_per_file=2)
 
     assert json.loads(files(FIRST_PAGE).body)["total"] == count
     expected = [(n // 30 * 30, *row, None, None) for n, row in enumerate(rows)]
     assert_rows(scan_resource(spark, client(files), "users"), expected)
 
 
+@pytest.mark.parametrize(
+    ("resource", "statement"),
+    [("users", tables_sql.SCAN_USERS), ("posts", tables_sql.SCAN_POSTS)],
+    ids=["users", "posts"],
+)
+def test_an_archive_gives_the_table_back(spark, awkward_dir, tmp_path, resource, statement):
+    archive.write_archive(spark, awkward_dir, str(tmp_path), resource=resource)
+    restored = archive.read_archive(spark, str(tmp_path), resource=resource)
+    assert_matches_sql(restored.drop("page_offset"), statement, awkward_dir)
+
+
 @pytest.mark.parametrize(
     ("fault", "transient"),
     [

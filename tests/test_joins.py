@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import filter_by_ids, pack_ids, salted_join
+from postpulse.operators import joins
+from postpulse.operators.joins import filter_by_ids, pack_ids, skew_join
 from postpulse.operators.skew import HOT_ROWS_SETTING, MAX_HOT_KEYS, hot_key_test
 from postpulse.session import local_table
 from tests.awkward import LONG_MAX
-from tests.support import assert_rows, largest_partition, rows_of, settings
+from tests.support import assert_rows, largest_partition, plan_of, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -34,40 +35,52 @@ def test_keys_beyond_the_hot_list_are_joined_all_the_same(spark, as_if_huge):
     keys = MAX_HOT_KEYS + 200
     rows = spark.range(keys * 6).withColumn("key", F.col("id") % keys)
     assert rows.where(hot_key_test(rows, ["key"])).count() == MAX_HOT_KEYS * 6
-    assert salted_join(rows, spark.range(keys).toDF("key"), ["key"]).count() == keys * 6
+    assert skew_join(rows, spark.range(keys).toDF("key"), ["key"]).count() == keys * 6
 
 
 def test_no_task_gets_the_whole_hot_key(spark, as_if_huge, skewed):
     lookup = spark.range(30_000).toDF("key")
     with settings(spark, UNCOALESCED):
         assert largest_partition(skewed.join(lookup, "key")) > 10_000
-        assert largest_partition(salted_join(skewed, lookup, ["key"])) < 6_000
+        assert largest_partition(skew_join(skewed, lookup, ["key"])) < 6_000
 
 
 def test_masses_of_identical_rows_are_spread_as_well(spark, as_if_huge):
     copies = spark.range(32_000, numPartitions=32).select((F.col("id") * 0).alias("key"))
     with settings(spark, UNCOALESCED):
-        assert largest_partition(salted_join(copies, spark.range(9).toDF("key"), ["key"])) < 12_000
+        assert largest_partition(skew_join(copies, spark.range(9).toDF("key"), ["key"])) == 1_000
 
 
+def test_a_hot_key_with_many_partners_is_salted_instead(spark, as_if_huge):
+    rows = spark.range(200).selectExpr("id * 0 AS key", "id")
+    lookup = spark.range(10_001).selectExpr("id * 0 AS key", "id AS partner")
+    with settings(spark, UNCOALESCED):
+        joined = skew_join(rows, lookup, ["key"])
+        assert "Broadcast" not in plan_of(joined)
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 200 * 10_001 and max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize("broadcast_partners", [0, 10])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(spark, as_if_huge, how):
+def test_hot_keys_do_not_change_a_join(spark, as_if_huge, monkeypatch, how, broadcast_partners):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_PARTNERS", broadcast_partners)
     keys = [1] * 20 + [2] * 20 + [None] * 20 + [3, 4]
     rows = local_table(spark, [(key, n % 9) for n, key in enumerate(keys)], "key long, n int")
     lookup = local_table(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key int, tag string")
-    assert_rows(salted_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+    assert_rows(skew_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
 def test_null_keys_match_on_request(spark, at_any_size):
     rows = local_table(spark, [(None, n) for n in range(20)], "key string, n int")
     lookup = local_table(spark, [(None, 1), ("", 2)], "key string, tag int")
-    joined = salted_join(rows, lookup, ["key"], nulls_match=True)
+    joined = skew_join(rows, lookup, ["key"], nulls_match=True)
     assert_rows(joined, [(None, n, 1) for n in range(20)])
 
 
 def test_joins_that_keep_the_lookup_side_are_refused(skewed):
     with pytest.raises(ValueError, match="full"):
-        salted_join(skewed, skewed, ["key"], "full")
+        skew_join(skewed, skewed, ["key"], "full")
 
 
 @pytest.mark.parametrize("keep", [True, False])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postpulse.jobs import incremental, streams
+from postpulse.sinks import table_store
 from postpulse.sinks.table_store import TableStore
 from postpulse.sources.tables import read_post_readings
 from postpulse.storage import Journal
@@ -128,6 +129,14 @@ def test_the_number_of_batches_does_not_matter(spark, tmp_path, batches):
     assert_up_to_date(incremental.upsert_posts, spark, tmp_path, batches=batches)
 
 
+def test_bucketed_tables_reach_the_same_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "_BUCKET_BYTES", 1)
+    monkeypatch.setattr(table_store, "MAX_BUCKETS", spark.sparkContext.defaultParallelism)
+    for name, rows in awkward.tables().items():
+        land(tmp_path, name, rows)
+    assert_up_to_date(incremental.refresh_merged, spark, tmp_path, batches=2)
+
+
 def test_a_replay_writes_no_rows(spark, awkward_dir, tmp_path):
     incremental.upsert_posts(spark, awkward_dir, str(tmp_path))
     readings = read_post_readings(spark, awkward_dir)

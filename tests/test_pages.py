@@ -8,7 +8,7 @@ from postpulse.schemas import TABLES
 from postpulse.session import local_table
 from postpulse.sources import pages
 from postpulse.sources.retry import RetryPolicy
-from postpulse.sources.tables import flatten
+from postpulse.sources.tables import flatten, read_accounts, read_posts
 from tests.awkward import INT_MAX, LONG_MAX, START
 from tests.support import assert_rows, land, rows_of, text_lines
 
@@ -107,6 +107,22 @@ def test_ingest_publishes_and_quarantines_or_fails_if_strict(spark, tmp_path):
     )
 
 
+def test_loaded_tables_hold_each_accounts_last_record_and_every_post(spark, tmp_path):
+    bodies = [
+        ("users", '{"users":[{"id":1,"firstName":"old"},{"id":2,"gender":"male"}]}'),
+        ("users", '{"users":[{"id":1,"address":{"city":"Arles"}},{"id":"3"}]}'),
+        ("posts", '{"posts":[{"id":5,"userId":1,"reactions":{"likes":2}},{"id":5,"userId":1}]}'),
+    ]
+    rows = [(n, 1, resource, n * 30, 200, START, body) for n, (resource, body) in enumerate(bodies)]
+    land(tmp_path, "page_responses", rows)
+    ingest.load_tables(spark, str(tmp_path), str(tmp_path))
+    assert_rows(
+        read_accounts(spark, str(tmp_path)).select("user_id", "first_name", "city", "gender"),
+        [(1, None, "Arles", None), (2, None, None, "male")],
+    )
+    assert_rows(read_posts(spark, str(tmp_path)), [(5, 1, None, 2, None), (5, 1, None, None, None)])
+
+
 def test_missing_pages_and_their_reasons(spark):
     rows = [
         (0, 200, '{"posts":[],"total":31}'),

@@ -47,11 +47,12 @@ def test_cities_are_cut_to_their_contenders_before_the_shuffle(users_and_posts,
     assert "WindowGroupLimit Exchange" in " ".join(operators(leaders))
 
 
-def test_the_merge_broadcasts_users_only_while_they_are_few(users_and_posts, request):
+def test_the_merge_broadcasts_all_users_if_few_and_else_only_hot_ones(users_and_posts, request):
     assert "Exchange" not in operators(merge.merge_users_posts(*users_and_posts))
     request.getfixturevalue("as_if_huge")
-    plan = plan_of(merge.merge_users_posts(*users_and_posts))
-    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(user_id#\w+, _salt", plan)
+    # Finding the authors and finding the idle users each split into an ordinary and a hot join.
+    found = operators(merge.merge_users_posts(*users_and_posts))
+    assert found.count("SortMergeJoin") == found.count("BroadcastHashJoin") == 2
 
 
 def test_millions_of_ids_filter_a_table_without_shuffling_it(spark, users_and_posts):

@@ -9,6 +9,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from postpulse.session import local_table, once, run_concurrently, side_by_side
+from postpulse.sinks import table_store
 from postpulse.sinks.table_store import Table, TableStore
 from postpulse.storage import (
     CHECKPOINT_SETTING,
@@ -19,7 +20,7 @@ from postpulse.storage import (
     scratch_scope,
     shared_folder,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 SCORES = Table("scores", "id bigint, score int", key="id")
 EVENTS = Table("events", "id bigint")
@@ -125,6 +126,25 @@ def test_many_updates_behave_like_a_dict_and_leave_few_folders(spark, tmp_path):
     assert len(list(Path(tmp_path, SCORES.name).iterdir())) < 24
 
 
+def test_a_large_table_is_bucketed_and_then_never_shuffled(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(table_store, "_BUCKET_BYTES", 200_000 // cores)
+    root = str(tmp_path / "it's here")
+    scores = spark.range(100_000).selectExpr("id", "0 AS score")
+    TableStore(spark, root).start(lambda first: first.put(SCORES, scores))
+    with TableStore(spark, root).transaction() as transaction:
+        rows = [(1, 5, False), (2, None, True), (-1, 6, False)]
+        transaction.put(SCORES, local_table(spark, rows, f"{SCORES.schema}, deleted boolean"))
+
+    snapshot = TableStore(spark, root).snapshot()
+    whole, some = snapshot.read(SCORES), snapshot.look_up(SCORES, spark.range(-2, 50_000))
+    for result, end in ((whole, 100_000), (some, 50_000)):
+        # Spark reads by bucket only where that spares it a shuffle.
+        assert "Bucketed: true" in plan_of(result)
+        assert_rows(result, [(-1, 6), (0, 0), (1, 5), *((n, 0) for n in range(3, end))])
+    assert not spark.catalog.listTables()
+
+
 def test_folders_of_earlier_runs_are_never_deleted(spark, tmp_path):
     TableStore(spark, str(tmp_path)).start(lambda first: first.put(EVENTS, spark.range(1)))
     store = TableStore(spark, str(tmp_path))
