@@ -6,6 +6,7 @@ from postpulse.plans import quality
 from postpulse.plans.merge import orphans, posts_of
 from postpulse.sinks.files import publish
 from postpulse.sources.tables import (
+    read_post_readings,
     read_post_texts,
     read_posts,
     read_user_readings,
@@ -36,6 +37,11 @@ def inconsistent_posts_with_text(spark: SparkSession, data_dir: str) -> DataFram
     return quality.posts_for_review(users, posts, read_post_texts(spark, data_dir))
 
 
+def inconsistency_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell passing glitches from lasting faults, by each inconsistent post's newest reading."""
+    return quality.follow_ups(read_posts(spark, data_dir), read_post_readings(spark, data_dir))
+
+
 def orphan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the posts that the merge leaves out because their author is unknown."""
     return orphans(*read_users_and_posts(spark, data_dir))

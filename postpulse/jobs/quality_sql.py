@@ -1,6 +1,6 @@
 """What the jobs in ``quality`` return."""
 
-from postpulse.jobs.common_sql import TABLES
+from postpulse.jobs.common_sql import CURRENT_RECORDS, TABLES
 
 MORE_LIKES_THAN_VIEWS = f"""
 WITH {TABLES} SELECT user_id, post_id, likes, views FROM merged WHERE likes > views
@@ -19,6 +19,17 @@ LEFT JOIN (SELECT DISTINCT id AS post_id, title, body FROM post_texts) USING (po
 WHERE likes_over_views OR reactions_over_views
 """
 
+INCONSISTENCY_FOLLOW_UP = f"""
+WITH {CURRENT_RECORDS}
+SELECT post_id,
+    CASE WHEN fetched_at IS NULL THEN 'not_refetched'
+        WHEN likes > views OR likes::BIGINT + dislikes > views THEN 'persists'
+        ELSE 'resolved' END AS outcome,
+    views, likes, dislikes, fetched_at
+FROM (SELECT DISTINCT post_id FROM rated WHERE likes_over_views OR reactions_over_views)
+LEFT JOIN (FROM current_posts WHERE fetched_at IS NOT NULL) USING (post_id)
+"""
+
 ORPHAN_POSTS = f"WITH {TABLES} FROM posts WHERE user_id NOT IN (SELECT user_id FROM users)"
 
 UNKNOWN_AUTHORS = f"""

@@ -8,18 +8,20 @@ to three; either way the answer doesn't depend on how the rows are partitioned.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import product
 from operator import or_
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
+# These bound the histograms, however many rows there are. Values that span the whole 64-bit range
+# fill 358,000 buckets; real counters fill about a tenth of that.
 _BUCKETS_PER_LOG_UNIT = 4096
-_BUCKETS_PER_SPLIT = 65536
-_QUARTERS = (1, 3)
+_BUCKETS_PER_SPLIT = 16384
 
 
 @dataclass(frozen=True)
@@ -76,33 +78,26 @@ def summarize(
     """Summarize the metrics ``names`` in the output of ``stack_metrics``.
 
     Among n values, the quartiles are those at ascending ranks ceil(n/4) and ceil(3n/4), give or
-    take ``relative_error`` times n ranks. At most two rows per metric and scan leave the cluster.
+    take ``relative_error`` times n ranks. Only histograms of bounded size leave the cluster.
     """
     if not 0 <= relative_error < 0.25:
         raise ValueError("relative_error must be at least 0 and below 0.25")
-    # Numbers are much cheaper to group by than names.
-    numbers = [F.when(F.col("metric") == name, number) for number, name in enumerate(names)]
-    values = values.withColumn("metric", F.coalesce(*numbers))
-    first_buckets = buckets = _first_buckets(values.dropna(subset="metric"))
-    quartiles: dict[tuple[int, int], float] = {}
-    while buckets:
-        too_wide = set()
-        for bucket, quarter in product(buckets, _QUARTERS):
-            rank = (bucket.total * quarter + 3) // 4
-            if (bucket.metric, quarter) in quartiles or not bucket.first <= rank <= bucket.last:
-                continue
-            value = _value_near(bucket, rank, relative_error * bucket.total)
-            if value is None:
-                too_wide.add(bucket)
-            else:
-                quartiles[bucket.metric, quarter] = value
-        buckets = _split_buckets(values, sorted(too_wide)) if too_wide else []
-
-    summaries = dict.fromkeys(names, Summary())
-    for row in first_buckets:
-        stddev = math.sqrt(row.squares / (row.total - 1)) if row.total > 1 else None
-        q1, q3 = (quartiles[row.metric, quarter] for quarter in _QUARTERS)
-        summaries[names[row.metric]] = Summary(row.total, row.mean, stddev, q1, q3)
+    summaries, searches = dict.fromkeys(names, Summary()), {}
+    for name, buckets in _log_histograms(values, names).items():
+        summaries[name] = _moments_of(buckets)
+        count, everything = summaries[name].count, _Range(name, -math.inf, math.inf)
+        for quarter in (1, 3):
+            search = _Search(everything, (count * quarter + 3) // 4, relative_error * count)
+            searches[name, f"q{quarter}"] = search.narrowed(buckets)
+
+    while too_wide := {s.within for s in searches.values() if s.within.low < s.within.high}:
+        parts = _split_histograms(values, sorted(too_wide))
+        for quartile, search in searches.items():
+            if search.within in too_wide:
+                searches[quartile] = search.narrowed(parts[search.within])
+
+    for (name, quartile), search in searches.items():
+        summaries[name] = replace(summaries[name], **{quartile: search.within.low})
     return summaries
 
 
@@ -117,71 +112,75 @@ def quartile_rank(count: Column, quarter: int) -> Column:
     return F.shiftright(count * quarter + 3, 2)
 
 
-def _value_near(bucket: Row, rank: int, slack: float) -> float | None:
-    """An end of the bucket that is known to lie within ``slack`` ranks of ``rank``."""
-    distance, value = min((rank - bucket.first, bucket.low), (bucket.last - rank, bucket.high))
-    return value if distance <= slack or bucket.low == bucket.high else None
+class _Range(NamedTuple):
+    """The values of ``metric`` from ``low`` to ``high``."""
 
+    metric: str
+    low: float
+    high: float
 
-def _first_buckets(values: DataFrame) -> list[Row]:
-    """The quartiles' buckets on a log scale, with their metric's mean and squared deviations."""
-    value = F.col("metric_value")
-    scaled = F.signum(value) * F.log(F.abs(value) + 1) * _BUCKETS_PER_LOG_UNIT
-    metric = Window.partitionBy("metric")
-    size, offset = F.col("size"), F.col("sum") / F.col("size") - F.col("mean")
-    varies = F.min("low").over(metric) < F.max("high").over(metric)
-    squares = F.sum(size * (F.col("variance") + offset * offset)).over(metric)
-    histogram = (
-        values.groupBy("metric", F.floor(scaled))
-        .agg(*_bucket_extent(), F.sum(value).alias("sum"), F.var_pop(value).alias("variance"))
-        .withColumns({"start": F.lit(1), "total": F.sum(size).over(metric)})
-        .withColumn("mean", F.sum("sum").over(metric) / F.col("total"))
-        .withColumn("squares", F.when(varies, squares).otherwise(0.0))
-    )
-    return _quartile_buckets(histogram, "mean", "squares")
 
+class _Search(NamedTuple):
+    """The search for the value at ``rank``, give or take ``slack``, ``within`` a range."""
 
-def _split_buckets(values: DataFrame, buckets: Sequence[Row]) -> list[Row]:
-    """Cut each bucket into equal parts and return the parts that hold a quartile."""
+    within: _Range
+    rank: int
+    slack: float
+
+    def narrowed(self, buckets: pd.DataFrame) -> Self:
+        """Move into the bucket that holds the rank, or onto an end of it that is near enough."""
+        last_ranks = buckets["size"].cumsum().to_numpy()
+        index = last_ranks.searchsorted(self.rank)
+        size, low, high = (buckets[name].iloc[index].item() for name in ("size", "low", "high"))
+        rank = self.rank - last_ranks[index].item() + size
+        distance, end = min((rank - 1, low), (size - rank, high))
+        if distance <= self.slack:
+            low = high = end
+        return self._replace(within=_Range(self.within.metric, low, high), rank=rank)
+
+
+def _log_histograms(values: DataFrame, names: Sequence[str]) -> dict[str, pd.DataFrame]:
+    """Each metric's values in buckets on a log scale, with each bucket's sum and variance."""
     value = F.col("metric_value")
-    inside = [(F.col("metric") == b.metric) & value.between(b.low, b.high) for b in buckets]
-    parents = [
-        F.struct(
-            F.lit(bucket.first).cast("bigint").alias("start"),
-            F.lit(bucket.total).cast("bigint").alias("total"),
-            F.try_divide(value - bucket.low, F.lit(bucket.high - bucket.low)).alias("share"),
-        )
-        for bucket in buckets
-    ]
-    histogram = (
-        values.where(reduce(or_, inside))
-        .withColumn("parent", F.coalesce(*map(F.when, inside, parents)))
-        .select("metric", value, "parent.*")
-        .groupBy("metric", "start", "total", F.floor(F.col("share") * _BUCKETS_PER_SPLIT))
-        .agg(*_bucket_extent())
-    )
-    return _quartile_buckets(histogram)
+    scaled = F.signum(value) * F.log(F.abs(value) + 1) * _BUCKETS_PER_LOG_UNIT
+    parts = {name: F.col("metric") == name for name in names}
+    figures = F.sum(value).alias("sum"), F.var_pop(value).alias("variance")
+    return _histograms(values, parts, scaled, *figures)
 
 
-def _bucket_extent() -> list[Column]:
-    return [
-        F.count("*").alias("size"),
-        F.min("metric_value").alias("low"),
-        F.max("metric_value").alias("high"),
-    ]
+def _split_histograms(values: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
+    """Each range's values in buckets of equal width."""
+    value = F.col("metric_value")
+    parts = {r: (F.col("metric") == r.metric) & value.between(r.low, r.high) for r in ranges}
+    shares = [F.when(inside, (value - r.low) / (r.high - r.low)) for r, inside in parts.items()]
+    return _histograms(values, parts, F.coalesce(*shares) * _BUCKETS_PER_SPLIT)
 
 
-def _quartile_buckets(histogram: DataFrame, *extra: str) -> list[Row]:
-    """Give each bucket its ``first`` and ``last`` rank and fetch those that span a quartile's."""
-    so_far = F.sum("size").over(Window.partitionBy("metric", "start").orderBy("low"))
-    lower, upper = (
-        quartile_rank(F.col("total"), quarter).between(F.col("first"), F.col("last"))
-        for quarter in _QUARTERS
-    )
-    return (
-        histogram.withColumn("last", F.col("start") + so_far - 1)
-        .withColumn("first", F.col("last") - F.col("size") + 1)
-        .where(lower | upper)
-        .select("metric", "total", "first", "last", "low", "high", *extra)
-        .collect()
+def _histograms[K](
+    values: DataFrame, parts: Mapping[K, Column], position: Column, *figures: Column
+) -> dict[K, pd.DataFrame]:
+    """For each of the disjoint ``parts`` that has values: its buckets, in ascending order."""
+    # Numbers are much cheaper to group by than names.
+    numbers = [F.when(inside, number) for number, inside in enumerate(parts.values())]
+    buckets = (
+        values.where(reduce(or_, parts.values()))
+        .groupBy(F.coalesce(*numbers).alias("part"), F.floor(position).alias("bucket"))
+        .agg(
+            F.count("*").alias("size"),
+            F.min("metric_value").alias("low"),
+            F.max("metric_value").alias("high"),
+            *figures,
+        )
     )
+    keys, table = list(parts), buckets.drop("bucket").toArrow().to_pandas().sort_values("low")
+    return {keys[number]: part for number, part in table.groupby("part")}
+
+
+def _moments_of(buckets: pd.DataFrame) -> Summary:
+    """Combine the sizes, sums and variances of one metric's buckets."""
+    sizes = buckets["size"]
+    count = sizes.sum().item()
+    mean = buckets["sum"].sum().item() / count
+    squares = (sizes * (buckets["variance"] + (buckets["sum"] / sizes - mean) ** 2)).sum()
+    varies = buckets["low"].min() < buckets["high"].max()
+    return Summary(count, mean, math.sqrt(squares * varies / (count - 1)) if count > 1 else None)

@@ -11,9 +11,10 @@ from postpulse.functions.counters import (
 )
 from postpulse.operators.joins import filter_by_ids, pack_ids, skew_join
 from postpulse.operators.ordering import sort_selection
+from postpulse.operators.ranking import latest_per_key
 from postpulse.operators.skew import split_hot_groups
 from postpulse.plans.merge import author_totals
-from postpulse.schemas import COUNTER_COLUMNS, POST_COLUMNS
+from postpulse.schemas import COUNTER_COLUMNS, POST_COLUMNS, READING_ORDER
 from postpulse.session import side_by_side
 from postpulse.storage import materialize
 
@@ -49,6 +50,20 @@ def posts_for_review(users: DataFrame, posts: DataFrame, texts: DataFrame) -> Da
     )
 
 
+def follow_ups(posts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each inconsistent post, and whether its newest reading, if any, is still inconsistent."""
+    suspects = posts.where(is_inconsistent()).select("post_id").distinct()
+    newest = latest_per_key(readings, ["post_id"], READING_ORDER)
+    outcome = (
+        F.when(F.col("fetched_at").isNull(), "not_refetched")
+        .when(is_inconsistent(), "persists")
+        .otherwise("resolved")
+    )
+    return suspects.join(newest, "post_id", "left").select(
+        "post_id", outcome.alias("outcome"), *COUNTER_COLUMNS, "fetched_at"
+    )
+
+
 def repeats(posts: DataFrame) -> DataFrame:
     """Posts with several rows: how many, in how many versions, and the likes counted too often."""
 

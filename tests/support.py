@@ -95,13 +95,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 
 def land(data_dir: Path | str, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one Parquet file with ``rows`` to table ``name``."""
+    """Add one Parquet file with ``rows`` to table ``name``. It appears whole or not at all."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, schema)
-    pq.write_table(table, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    file, hidden = folder / f"{len(list(folder.iterdir())):04d}.parquet", folder / ".landing"
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(file)
 
 
 def text_lines(folder: Path) -> list[list[str]]:

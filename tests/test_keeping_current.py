@@ -1,5 +1,7 @@
 """Stored tables reach the same state however rows arrive and wherever a run is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import timedelta
 from importlib import import_module
@@ -145,6 +147,23 @@ def test_a_replay_writes_no_rows(spark, awkward_dir, tmp_path):
         assert current.merge_readings(transaction, readings, current.POSTS).isEmpty()
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    land(tmp_path, "post_refetches", [])
+    pace = Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_consistency_alerts, spark, str(tmp_path), pace=pace)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in (1, 2, 1):
+                land(tmp_path, "post_refetches", [post_reading(number, 10, 1, likes=500)])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result().select("refetch_id"), [(1,), (2,)])
+
+
 def test_the_baseline_survives_changes_to_the_posts_table(spark, tmp_path):
     def posts(*likes):
         return [(n, 1, None, {"likes": each, "dislikes": None}) for n, each in enumerate(likes)]
