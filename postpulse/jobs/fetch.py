@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.jobs.tables import FEMALE_USERS
+from postpulse.operators.joins import filter_by_ids
 from postpulse.plans.crawl_audit import completeness
 from postpulse.schemas import (
     ACCOUNT_RECORD,
@@ -81,7 +82,7 @@ def fetch_posts_of_users(
     if lacking := completeness(states).where(~F.col("is_complete")).count():
         raise IncompleteReadError(f"{lacking} users' posts are incomplete; run the job again")
 
-    landed = read_table(spark, folder, "page_responses").join(listings, "listing_id", "left_semi")
+    landed = filter_by_ids(read_table(spark, folder, "page_responses"), listings, "listing_id")
     checked = materialize(pages.check_answers(landed, "posts", POST_TEXT_RECORD))
     pages.require_valid(checked)
     return flatten(pages.accepted(checked)).withColumnRenamed("id", "post_id")

@@ -130,7 +130,7 @@ FROM flags WHERE flag_count > 0
 
 ANOMALOUS_AUTHORS = f"""
 WITH {TABLES},
-judged AS (
+tested AS (
     SELECT user_id, likes_over_views OR reactions_over_views AS inconsistent,
         {_is_far("likes_per_view")} OR {_is_far("likes_per_reaction")} AS outlier
     FROM rated
@@ -140,6 +140,6 @@ SELECT user_id, first_name, last_name, count(*) AS total_posts,
     count(*) FILTER (outlier) AS outlier_posts,
     count(*) FILTER (inconsistent OR outlier) AS flagged_posts,
     flagged_posts / total_posts AS flagged_share
-FROM users JOIN judged USING (user_id)
+FROM users JOIN tested USING (user_id)
 GROUP BY user_id, first_name, last_name HAVING flagged_posts > 0
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.outlier_rules import Z_THRESHOLD
 from postpulse.sinks.table_store import Transaction, open_store
 from postpulse.sources.tables import flatten, read_accounts, read_posts
-from postpulse.streaming import current, monitors, totals
+from postpulse.streaming import alerts, current, hourly, records, top_posts, totals
 from postpulse.streaming.feeds import CATCH_UP, Pace, follow_stream, read_stream
 
 
@@ -23,8 +23,8 @@ def stream_ingest_posts(
     """Append the valid post records of each landing response, and quarantine the others."""
     store = open_store(spark, output_dir, "landed_posts")
     responses = read_stream(spark, data_dir, "page_responses", pace)
-    follow_stream(responses, store, monitors.append_post_records, pace)
-    return store.snapshot().read(monitors.POST_RECORDS)
+    follow_stream(responses, store, records.append_post_records, pace)
+    return store.snapshot().read(records.POST_RECORDS)
 
 
 def stream_top_posts(
@@ -32,8 +32,8 @@ def stream_top_posts(
 ) -> DataFrame:
     """Keep the ten most liked posts by their newest readings; a post that falls gives way."""
     store = open_store(spark, output_dir, "live_top_posts")
-    follow_stream(_post_readings(spark, data_dir, pace), store, monitors.update_top_posts, pace)
-    return store.snapshot().read(monitors.TOP_POSTS)
+    follow_stream(_post_readings(spark, data_dir, pace), store, top_posts.update_top_posts, pace)
+    return store.snapshot().read(top_posts.TOP_POSTS)
 
 
 def stream_city_likes(
@@ -58,8 +58,8 @@ def stream_consistency_alerts(
 ) -> DataFrame:
     """Raise one alert for each reading whose likes or reactions exceed its views."""
     store = open_store(spark, output_dir, "consistency_alerts")
-    follow_stream(_post_readings(spark, data_dir, pace), store, monitors.raise_alerts, pace)
-    return store.snapshot().read(monitors.ALERTS)
+    follow_stream(_post_readings(spark, data_dir, pace), store, alerts.raise_alerts, pace)
+    return store.snapshot().read(alerts.ALERTS)
 
 
 def stream_outlier_scoring(
@@ -72,10 +72,10 @@ def stream_outlier_scoring(
 ) -> DataFrame:
     """Flag readings that are z-score outliers against the posts table of the first start."""
     store = open_store(spark, output_dir, "scored_readings")
-    store.start(partial(monitors.store_baseline, posts=read_posts(spark, data_dir)))
-    score = partial(monitors.score_readings, threshold=threshold)
+    store.start(partial(alerts.store_baseline, posts=read_posts(spark, data_dir)))
+    score = partial(alerts.score_readings, threshold=threshold)
     follow_stream(_post_readings(spark, data_dir, pace), store, score, pace)
-    return store.snapshot().read(monitors.OUTLIERS)
+    return store.snapshot().read(alerts.OUTLIERS)
 
 
 def stream_hourly_statistics(
@@ -83,8 +83,8 @@ def stream_hourly_statistics(
 ) -> DataFrame:
     """Keep like statistics and failed checks per hour of fetch time, corrected by late readings."""
     store = open_store(spark, output_dir, "hourly_statistics")
-    follow_stream(_post_readings(spark, data_dir, pace), store, monitors.update_hours, pace)
-    return store.snapshot().read(monitors.HOURS).drop("value_count", "squares")
+    follow_stream(_post_readings(spark, data_dir, pace), store, hourly.update_hours, pace)
+    return store.snapshot().read(hourly.HOURS).drop("value_count", "squares")
 
 
 def _post_readings(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postpulse.storage import materialize
 
 _MAX_CELLS = 4096
-_CELL_WIDTHS = (2**-16, 2**-8, 2**-5, 2**-3, 0.25, 0.5, 1, 4)
+_CELL_WIDTHS = (2**-16, 2**-8, 2**-5, 2**-3, 0.25, 0.5, 1, 2, 4)
 _RESTARTS = 30
 _PASSES_PER_RESTART = 100
 

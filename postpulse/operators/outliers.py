@@ -6,7 +6,7 @@ can move below joins and into the scan.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.outlier_rules import (
@@ -59,6 +59,21 @@ def z_score_outliers(
     return _keep_far_rows(rows.withColumns(constants), column, threshold)
 
 
+def may_be_outlier(
+    value: Column, summary: Summary, factor: float = IQR_FACTOR, threshold: float = Z_THRESHOLD
+) -> Column:
+    """One cheap range test that holds for every outlier by either rule, and for little else."""
+    if not summary.count:
+        return F.lit(False)
+    reach = (summary.q3 - summary.q1) * factor
+    low, high = summary.q1 - reach, summary.q3 + reach
+    if summary.stddev:
+        # A hair short of the threshold, so that rounding can't exclude an outlier.
+        reach = summary.stddev * threshold * 0.999
+        low, high = max(low, summary.mean - reach), min(high, summary.mean + reach)
+    return (value <= low) | (value >= high)
+
+
 def iqr_outliers_by_group(
     rows: DataFrame, column: str, by: Sequence[str], factor: float = IQR_FACTOR
 ) -> DataFrame:

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import counters
 from postpulse.functions.outlier_rules import IQR_FACTOR, Z_THRESHOLD, is_iqr_outlier, is_z_outlier
 from postpulse.operators.ordering import with_previous
+from postpulse.operators.outliers import may_be_outlier
 from postpulse.operators.statistics import Summary, moments, stack_metrics, summarize
 from postpulse.schemas import READING_ORDER
 
@@ -20,33 +21,26 @@ _FLAG_PREFIXES = {
 }
 
 
-def post_flags(
-    summaries: Mapping[str, Summary], factor: float = IQR_FACTOR, threshold: float = Z_THRESHOLD
-) -> dict[str, Column]:
-    """Both consistency checks and both outlier tests of each post metric, by flag name."""
-    flags = counters.consistency_flags()
-    for name, value in counters.post_metrics().items():
-        prefix, summary = _FLAG_PREFIXES[name], summaries[name]
-        by_range = is_iqr_outlier(value, summary.q1, summary.q3, factor)
-        by_score = is_z_outlier(value, summary.mean, summary.stddev, threshold)
-        flags[f"{prefix}_iqr"] = counters.is_true(by_range)
-        flags[f"{prefix}_z"] = counters.is_true(by_score)
-    return flags
-
-
-def is_suspicious(
-    summaries: Mapping[str, Summary], factor: float = IQR_FACTOR, threshold: float = Z_THRESHOLD
-) -> Column:
-    """Whether the post raises any of the ``post_flags``."""
-    return reduce(or_, post_flags(summaries, factor, threshold).values())
+def suspects(posts: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
+    """The posts that are inconsistent or may be outliers: all that the standard reports need."""
+    metrics = counters.post_metrics()
+    tests = [may_be_outlier(value, summaries[name]) for name, value in metrics.items()]
+    return posts.where(reduce(or_, tests, counters.is_inconsistent()))
 
 
 def flag_posts(
     posts: DataFrame, factor: float = IQR_FACTOR, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
-    """The ``post_flags`` of every post that raises at least one, judged among all ``posts``."""
+    """Both consistency checks and six outlier tests for every post that fails at least one."""
     metrics = counters.post_metrics()
-    flags = post_flags(summarize(stack_metrics(posts, metrics), list(metrics)), factor, threshold)
+    summaries = summarize(stack_metrics(posts, metrics), list(metrics))
+    flags = counters.consistency_flags()
+    for name, prefix in _FLAG_PREFIXES.items():
+        value, summary = metrics[name], summaries[name]
+        by_range = is_iqr_outlier(value, summary.q1, summary.q3, factor)
+        by_score = is_z_outlier(value, summary.mean, summary.stddev, threshold)
+        flags[f"{prefix}_iqr"] = counters.is_true(by_range)
+        flags[f"{prefix}_z"] = counters.is_true(by_score)
     return (
         posts.where(reduce(or_, flags.values()))
         .select("post_id", "user_id", *[flag.alias(name) for name, flag in flags.items()])

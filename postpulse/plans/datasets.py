@@ -39,7 +39,7 @@ def engagement_datasets(
         per_user = metrics.likes_per_user(totals())
         return metrics.AllMetrics(per_user, authored(posts), posts).summarize(relative_error)
 
-    suspects = once(lambda: materialize(posts.where(anomalies.is_suspicious(summaries()))))
+    suspects = once(lambda: materialize(anomalies.suspects(posts, summaries())))
     authored_suspects = once(lambda: authored(suspects()))
 
     def outlier_reports(name: str, metric: Callable[[], metrics.Metric]) -> Datasets:

@@ -17,9 +17,8 @@ from postpulse.functions.outlier_rules import (
     is_z_outlier,
 )
 from postpulse.operators.ordering import sort_selection
-from postpulse.operators.outliers import iqr_outliers, z_score_outliers
+from postpulse.operators.outliers import iqr_outliers, may_be_outlier, z_score_outliers
 from postpulse.operators.statistics import Summary, stack_metrics, summarize
-from postpulse.plans.anomalies import is_suspicious
 from postpulse.plans.merge import author_totals, posts_of
 from postpulse.session import local_table
 from postpulse.storage import materialize
@@ -121,9 +120,12 @@ class AllMetrics:
     def candidates(
         self, summaries: Mapping[str, Summary], factor: float, threshold: float = Z_THRESHOLD
     ) -> DataFrame:
-        """The ``values`` with their metric's statistics, less those of posts that no test flags."""
-        suspicious = is_suspicious(summaries, factor, threshold)
-        authored, posts = self.authored.where(suspicious), self.posts.where(suspicious)
+        """The ``values`` that may be outliers, each with its metric's statistics."""
+        per_post, per_view, per_reaction = (
+            may_be_outlier(value, summaries[name], factor, threshold)
+            for name, value in counters.post_metrics().items()
+        )
+        authored, posts = self.authored.where(per_post), self.posts.where(per_view | per_reaction)
         values = AllMetrics(self.per_user, authored, posts).values()
         return values.join(F.broadcast(statistics_table(values.sparkSession, summaries)), "metric")
 

@@ -61,6 +61,9 @@ TABLES = {
     "user_filters": "filter_id bigint, field_name string, field_value string",
 }
 
+# The flat users and posts tables.
+USER_SCHEMA = "user_id bigint, first_name string, last_name string, city string, state string"
+POST_SCHEMA = "post_id bigint, user_id bigint, views int, likes int, dislikes int"
 USER_COLUMNS = ("user_id", "first_name", "last_name", "city", "state")
 COUNTER_COLUMNS = ("views", "likes", "dislikes")
 POST_COLUMNS = ("post_id", "user_id", *COUNTER_COLUMNS)

@@ -6,6 +6,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.operators.joins import skew_join
 from postpulse.plans.crawl_audit import missing_pages, page_states
 from postpulse.schemas import LISTING_KEY, PAGE_KEY, TABLES
 from postpulse.session import local_table
@@ -41,7 +42,7 @@ def crawl(
     listings = listings.select(*LISTING_KEY).distinct()
     if exists(spark, landing):
         earlier, next_id = _describe_landed(spark, landing)
-        known = earlier.join(listings, list(LISTING_KEY), "left_semi")
+        known = skew_join(earlier, listings, LISTING_KEY, "left_semi")
         wanted = _still_lacking(listings, known, client.page_size)
     else:
         nothing = local_table(spark, [], _SCHEMA)
@@ -74,8 +75,8 @@ def _describe_landed(
     if first_id is not None:
         landed = landed.where(F.col("response_id") >= first_id)
     described = materialize(describe_responses(landed))
-    last_id = described.agg(F.max("response_id")).first()[0]
-    return described, (first_id or 0) if last_id is None else last_id + 1
+    next_id = F.coalesce(F.max("response_id") + 1, F.lit(first_id or 0))
+    return described, described.agg(next_id).first()[0]
 
 
 def _still_lacking(listings: DataFrame, known: DataFrame, page_size: int) -> DataFrame:

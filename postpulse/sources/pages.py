@@ -45,12 +45,12 @@ def describe_responses(responses: DataFrame) -> DataFrame:
 
 
 def check_records(responses: DataFrame, resource: str, schema: StructType) -> DataFrame:
-    """Judge every element of the successful ``responses`` for ``resource`` against ``schema``.
+    """Check every element of the successful ``responses`` for ``resource`` against ``schema``.
 
     One row per element, with ``record_no`` from 1, and one row with ``record_no`` 0 for a page
     that is bad or empty. Valid elements have a typed ``record``. Rejects have a ``reason``, the
     offending ``field`` and their ``content``. Every row repeats its page's ``record_count`` and
-    ``declared_total``, so that completeness can be judged without parsing again.
+    ``declared_total``, so that completeness can be told without parsing again.
     """
     document, index, element = F.col("document"), F.col("index"), F.col("element")
     path, array_type = f'["{resource}"]', f"array<{strict_json.untyped(schema)}>"
@@ -75,10 +75,10 @@ def check_records(responses: DataFrame, resource: str, schema: StructType) -> Da
     )
     # A filter can't be pushed through a generator. Pushed into the conversions above, it would
     # repeat them once for every check.
-    judged = typed.withColumn("fault", F.explode(F.array(first_fault)))
+    checked = typed.withColumn("fault", F.explode(F.array(first_fault)))
     as_found = strict_json.get(document, F.concat(F.lit(f"{path}["), index, F.lit("]")))
     content = F.when(index.isNull(), F.col("body")).otherwise(F.to_json(as_found))
-    return judged.select(
+    return checked.select(
         "response_id",
         F.coalesce(index + 1, F.lit(0)).alias("record_no"),
         *PAGE_KEY,

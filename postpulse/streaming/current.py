@@ -4,22 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.ranking import latest_per_key
-from postpulse.schemas import COUNTER_COLUMNS, READING_ORDER
+from postpulse.schemas import COUNTER_COLUMNS, POST_SCHEMA, READING_ORDER, USER_SCHEMA
 from postpulse.sinks.table_store import Table, Transaction
 
 _READING = "fetched_at timestamp, refetch_id bigint"
 
-POSTS = Table(
-    "posts",
-    f"post_id bigint, user_id bigint, views int, likes int, dislikes int, {_READING}",
-    key="post_id",
-)
-USERS = Table(
-    "users",
-    "user_id bigint, first_name string, last_name string, city string, state string, "
-    f"gender string, status string, {_READING}",
-    key="user_id",
-)
+POSTS = Table("posts", f"{POST_SCHEMA}, {_READING}", key="post_id")
+USERS = Table("users", f"{USER_SCHEMA}, gender string, status string, {_READING}", key="user_id")
 
 
 def start_posts(transaction: Transaction, posts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.joins import filter_by_ids, skew_join
 from postpulse.plans.merge import users_without_posts
-from postpulse.schemas import POST_COLUMNS, USER_COLUMNS
+from postpulse.schemas import POST_COLUMNS, USER_COLUMNS, USER_SCHEMA
 from postpulse.session import side_by_side
 from postpulse.sinks.table_store import DELETED, Snapshot, Table, Transaction
 from postpulse.storage import materialize
@@ -22,14 +22,12 @@ from postpulse.streaming.current import (
     start_users,
 )
 
-_USER_SCHEMA = "user_id bigint, first_name string, last_name string, city string, state string"
-
 WITH_POST = Table(
     "merged_with_post",
-    f"{_USER_SCHEMA}, post_id bigint, views int, likes int, dislikes int",
+    f"{USER_SCHEMA}, post_id bigint, views int, likes int, dislikes int",
     key="post_id",
 )
-WITHOUT_POST = Table("merged_without_post", _USER_SCHEMA, key="user_id")
+WITHOUT_POST = Table("merged_without_post", USER_SCHEMA, key="user_id")
 
 
 def read_merged(snapshot: Snapshot) -> DataFrame:

@@ -14,7 +14,7 @@ from postpulse.sinks import table_store
 from postpulse.sinks.table_store import TableStore
 from postpulse.sources.tables import read_post_readings
 from postpulse.storage import Journal
-from postpulse.streaming import current, monitors
+from postpulse.streaming import current, records
 from postpulse.streaming.feeds import Pace
 from tests import awkward
 from tests.awkward import START
@@ -182,6 +182,6 @@ def test_streamed_rejects_are_quarantined_once(spark, tmp_path):
         rows = [(n, 1, "posts", 0, 200, START, body) for n, body in enumerate(bodies)]
         land(tmp_path, "page_responses", rows)
     streams.stream_ingest_posts(spark, str(tmp_path), str(tmp_path), pace=Pace(files_per_batch=1))
-    stored = TableStore(spark, str(tmp_path / "landed_posts")).snapshot().read(monitors.QUARANTINE)
+    stored = TableStore(spark, str(tmp_path / "landed_posts")).snapshot().read(records.QUARANTINE)
     expected = [("bad_page", "<html>"), ("missing_key", '{"id":1}')]
     assert_rows(stored.select("reason", "content"), expected)

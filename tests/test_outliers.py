@@ -9,9 +9,11 @@ from postpulse.jobs.common_sql import METRICS
 from postpulse.operators.outliers import (
     iqr_outliers,
     iterated_z_score_outliers,
+    may_be_outlier,
     z_score_outliers,
     z_score_outliers_by_group,
 )
+from postpulse.operators.statistics import summarize_column
 from postpulse.plans.metrics import METRIC_NAMES
 from postpulse.session import local_table
 from tests.support import assert_near_quartiles, assert_rows, database, rows_of
@@ -42,6 +44,16 @@ def test_a_score_of_exactly_three_is_an_outlier(column):
     assert rows_of(outliers) == [(10, 1.0, 3.0, 3.0, 3.0)]
 
 
+@pytest.mark.parametrize(("factor", "threshold"), [(1.5, 3), (0, 9), (9, 0.5)])
+def test_the_range_test_keeps_the_outliers_of_both_rules(column, factor, threshold):
+    values = column([n**3 / 7 for n in range(-20, 60)])
+    summary = summarize_column(values, "x")
+    by_range = iqr_outliers(values, "x", factor, summary=summary).select("x")
+    by_score = z_score_outliers(values, "x", threshold, summary=summary).select("x")
+    kept = values.where(may_be_outlier(values.x, summary, factor, threshold))
+    assert_rows(kept, set(rows_of(by_range.union(by_score))))
+
+
 def test_a_score_of_exactly_three_is_found_in_any_row_order(spark):
     values = [0] * 9 + [-1, -10]
     rows = [(n, n + value) for n in range(11) for value in values[n:] + values[:n]]
