@@ -29,6 +29,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if estimated_bytes(rows) < hot_rows * _TYPICAL_ROW_BYTES:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    # The cast lets the same condition pick a join's other side, whose key type may be narrower.
     digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     heaviest = (
         rows.select(*keys)

@@ -54,10 +54,9 @@ def crawl(
         if not (page_count := wanted.count()):
             break
         log.info("sweep %d requests %d pages for %s", sweep, page_count, landing)
-        instalments = min(math.ceil(page_count / pages_per_commit), _MAX_INSTALMENTS)
-        tasks = client.task_count(spark, page_count // instalments)
-        for instalment in range(instalments):
-            pages = wanted.where(F.pmod(F.xxhash64(*PAGE_KEY), instalments) == instalment)
+        instalments = _instalments(wanted, math.ceil(page_count / pages_per_commit))
+        tasks = client.task_count(spark, page_count // len(instalments))
+        for pages in instalments:
             stretches = pages.repartitionByRange(tasks, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
             client.fetch(stretches, next_id).write.mode("append").parquet(landing)
             fresh, next_id = _describe_landed(spark, landing, next_id)
@@ -67,6 +66,13 @@ def crawl(
     return page_states(known)
 
 
+def _instalments(pages: DataFrame, wanted_count: int) -> list[DataFrame]:
+    """Deal all ``pages`` into about equal parts; not too many, as each reads the whole list."""
+    count = min(wanted_count, _MAX_INSTALMENTS)
+    part = F.pmod(F.xxhash64(*PAGE_KEY), count)
+    return [pages.where(part == number) for number in range(count)] if count > 1 else [pages]
+
+
 def _describe_landed(
     spark: SparkSession, landing: str, first_id: int | None = None
 ) -> tuple[DataFrame, int]:

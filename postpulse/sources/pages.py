@@ -36,6 +36,7 @@ def describe_responses(responses: DataFrame) -> DataFrame:
 
     Both are null unless the response is successful and its body usable.
     """
+    # Only array sizes matter. JSON has no binary values, so this cast copies no element.
     members = strict_json.get(F.col("document"), "", "map<string, array<binary>>")
     return (
         _parse_bodies(responses)
