@@ -74,8 +74,7 @@ def top_3_cities_by_total(
 
 def top_user_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most liked user of every city, and everyone who ties with them."""
-    totals = _totals(spark, data_dir).select("user_id", "city", "total_likes")
-    return top_ranks_per_group(totals, "total_likes", ["city"], 1, "city_rank")
+    return reports.city_leaders(_totals(spark, data_dir))
 
 
 def top_posts_per_user(spark: SparkSession, data_dir: str, *, ranks: int = 3) -> DataFrame:

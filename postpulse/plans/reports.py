@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.ordering import spread_sort
-from postpulse.operators.ranking import first_per_group, top_k, with_dense_ranks
+from postpulse.operators.ranking import (
+    first_per_group,
+    top_k,
+    top_ranks_per_group,
+    with_dense_ranks,
+)
 from postpulse.plans.merge import user_totals
 from postpulse.session import local_table
 from postpulse.storage import materialize
@@ -62,6 +67,12 @@ def leading_city_users(totals: DataFrame, k: int = 3) -> DataFrame:
     return top_k(leaders, "total_likes", k, ["user_id"])
 
 
+def city_leaders(totals: DataFrame) -> DataFrame:
+    """The most liked users of every city; all of its users where none has a total."""
+    users = materialize(totals.select(*_CITY_TOTAL))
+    return top_ranks_per_group(users, "total_likes", ["city"], 1, "city_rank")
+
+
 def most_liked_cities(totals: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` cities whose residents have the most likes together, in ranking order."""
     cities = totals.groupBy("city").agg(F.sum("total_likes").alias("total_likes"))

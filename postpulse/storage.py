@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A dictionary would shrink any number of identical rows to almost nothing, and Spark would then
+# broadcast them. Snappy alone shrinks nothing much more than twentyfold.
+_SCRATCH_FORMAT = {"parquet.enable.dictionary": "false", "compression": "snappy"}
+
 _own_folders: set[str] = set()
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
@@ -55,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(f"{shared_folder(spark)}/scratch")
     _scratch_in_scope.get([]).append(path)
-    rows.write.parquet(path)
+    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from postpulse.operators.skew import fits_broadcast
 from postpulse.session import local_table, once, run_concurrently, side_by_side
 from postpulse.sinks import table_store
 from postpulse.sinks.table_store import Table, TableStore
@@ -31,6 +32,11 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_masses_of_identical_rows_do_not_pass_for_a_small_table(spark):
+    copies = spark.range(15_000_000).selectExpr("id * 0 AS user_id", "id * 0 AS post_id")
+    assert not fits_broadcast(materialize(copies))
+
+
 def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
     def stored():
         (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
