@@ -1,20 +1,19 @@
 """Joins of a large, skewed table with a smaller one.
 
-Spark broadcasts the smaller side where its size allows that. Otherwise the join is shuffled, but
-without the rows of hot keys.
+Spark broadcasts the smaller side where its size allows that. Otherwise the join is shuffled, with
+the rows of each hot key salted over as many tasks as they fill.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.skew import estimated_bytes, fits_broadcast, hot_key_test
+from postpulse.operators.skew import HotKeys, find_hot_keys
 from postpulse.storage import materialize
 
-_MAX_BROADCAST_PARTNERS = 10_000
-_SALTS_PER_PARTITION = 4
-_WORTH_PACKING_BYTES = 2**20
+_SALTS_PER_TASK = 4
 
 
 def skew_join(
@@ -24,28 +23,24 @@ def skew_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    hot_keys: Callable[[DataFrame, Sequence[str]], HotKeys | None] = find_hot_keys,
 ) -> DataFrame:
     """Join skewed ``rows`` to ``lookup`` without sending a hot key to a single task.
 
-    Rows of hot keys stay where they are, and their partners in ``lookup``, usually one per key,
-    are counted and broadcast. If there are too many partners, those rows are salted instead.
-    Both sides are read more than once, so they should be stored tables.
+    Unless Spark broadcasts ``lookup``, the ``hot_keys`` are looked for first. By default that
+    reads the key columns of ``rows``, which should therefore be a stored table.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be split by its left side")
 
-    def join(left: DataFrame, right: DataFrame, on: Sequence[str] = keys) -> DataFrame:
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
         return join_groups(left, right, on, how) if nulls_match else left.join(right, list(on), how)
 
-    is_hot = None if fits_broadcast(lookup) else hot_key_test(rows, keys)
-    if is_hot is None:
-        return join(rows, lookup)
-    hot_rows, partners = rows.where(is_hot), lookup.where(is_hot)
-    if partners.count() <= _MAX_BROADCAST_PARTNERS:
-        hot_pairs = join(hot_rows, F.broadcast(partners))
-    else:
-        hot_pairs = join(*_salted(hot_rows, partners), [*keys, "_salt"]).drop("_salt")
-    return join(rows.where(~is_hot), lookup.where(~is_hot)).unionByName(hot_pairs)
+    plain = join(rows, lookup, keys)
+    hot = None if _broadcasts_right_side(plain) else hot_keys(rows, keys)
+    if hot is None:
+        return plain
+    return join(*_salted(hot.mark(rows), hot.mark(lookup)), [*keys, "_salt"]).drop("_salt")
 
 
 def join_groups(
@@ -64,8 +59,9 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, *, keep: bool = Tru
     Spark can broadcast some hundred million of them and ``rows`` isn't shuffled at all.
     """
     ids = ids.select(key)
-    if fits_broadcast(ids) and estimated_bytes(ids) < _WORTH_PACKING_BYTES:
-        return rows.join(ids, key, "left_semi" if keep else "left_anti").select(rows.columns)
+    plain = rows.join(ids, key, "left_semi" if keep else "left_anti").select(rows.columns)
+    if _broadcasts_right_side(plain):
+        return plain
     blocks = materialize(pack_ids(ids, key))
     joined = skew_join(rows.withColumn("id_block", _block(key)), blocks, ["id_block"], "left")
     found = F.bit_get("id_bits", _bit(key)).eqNullSafe(1)
@@ -78,13 +74,23 @@ def pack_ids(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(_block(key).alias("id_block")).agg(F.bit_or(word).alias("id_bits"))
 
 
+def _broadcasts_right_side(joined: DataFrame) -> bool:
+    """Whether Spark plans the last join of ``joined`` without shuffling its left side."""
+    (plan,) = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first()
+    last_join = re.search(r"\w+Join .*", plan)
+    return bool(last_join and re.match("BroadcastHashJoin .*BuildRight", last_join[0]))
+
+
 def _salted(rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each row one ``_salt``, which a retried task reproduces, and each partner all."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
-    digest = F.xxhash64(*rows.columns, F.spark_partition_id())
+    """Give each marked row one ``_salt``, which a retried task reproduces, and each partner all."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.coalesce(F.col("_tasks") * _SALTS_PER_TASK, F.lit(1))
+    salts = F.least(wanted, F.lit(partitions * _SALTS_PER_TASK))
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    digest = F.xxhash64(*hashable, F.spark_partition_id())
     return (
-        rows.withColumn("_salt", F.pmod(digest, salts).cast("int")),
-        partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
+        rows.withColumn("_salt", F.pmod(digest, salts)).drop("_tasks"),
+        partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_tasks"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import join_groups
+from postpulse.operators.joins import join_groups, skew_join
 from postpulse.operators.skew import split_hot_groups
 from postpulse.storage import materialize
 
@@ -50,7 +50,7 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFr
             F.min("row_number").alias("_first"), F.count("*").alias("group_size")
         )
         return (
-            join_groups(numbered, F.broadcast(one_per_hot_group), by)
+            skew_join(numbered, materialize(one_per_hot_group), by, nulls_match=True)
             .withColumn("row_number", F.col("row_number") - F.col("_first") + 1)
             .drop("_first")
         )

@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import join_groups, skew_join
+from postpulse.operators.joins import skew_join
 from postpulse.operators.ordering import Order, number_rows
 from postpulse.operators.skew import split_hot_groups
 from postpulse.storage import materialize
@@ -38,7 +38,7 @@ def top_ranks_per_group(
     """The rows holding each group's ``ranks`` greatest values, all ties included.
 
     Ties can be as many as the group has rows, so hot groups rank only their distinct values and
-    broadcast the winners: at most ``ranks`` for each of a bounded number of groups.
+    join the winners back.
     """
     rank = F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc_nulls_last(column)))
 
@@ -47,7 +47,7 @@ def top_ranks_per_group(
 
     def by_winning_values(groups: DataFrame) -> DataFrame:
         winners = by_window(groups.select(*by, column).distinct())
-        return join_groups(groups, F.broadcast(winners), [*by, column])
+        return skew_join(groups, materialize(winners), [*by, column], nulls_match=True)
 
     return split_hot_groups(rows, by, by_window, by_winning_values)
 

@@ -5,42 +5,56 @@ whichever keys are found.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.storage import materialize
+
 HOT_ROWS_SETTING = "spark.postpulse.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
 
-# Any key outside the heaviest thousand holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_TYPICAL_ROW_BYTES = 40
+# A hot key takes 16 bytes whatever its type, so this many take 32 MB.
+_BROADCAST_KEYS = 2_000_000
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of ``rows``, or None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """Any number of hot keys, as a stored ``table`` of their ``digest``."""
 
-    Key frequencies are estimated from a sample of the key columns. An input too small to swamp
-    a task isn't read at all.
-    """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if estimated_bytes(rows) < hot_rows * _TYPICAL_ROW_BYTES:
-        return None
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    # The cast lets the same condition pick a join's other side, whose key type may be narrower.
-    digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(digest.alias("digest"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"), "digest")
-        .take(MAX_HOT_KEYS)
+    table: DataFrame
+    digest: Column
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_tasks``: how many tasks the row's key fills, or null if the key isn't hot."""
+        return rows.join(self.table, self.digest == F.col("_digest"), "left").drop("_digest")
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys of ``rows``, estimated from a sample of the key columns; None without any."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_rows(rows))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+    return hot_keys_among(sizes, keys, "_rows")
+
+
+def hot_keys_among(sizes: DataFrame, keys: Sequence[str], count: str) -> HotKeys | None:
+    """The hot keys among ``sizes``, which has each key once with its ``count`` of rows."""
+    hot_rows = _hot_rows(sizes)
+    # The cast lets the same digest mark a join's other side, whose key type may be narrower.
+    digest = F.xxhash64(*[F.col(key).try_cast(sizes.schema[key].dataType) for key in keys])
+    table = materialize(
+        sizes.where(F.col(count) >= hot_rows)
+        .groupBy(digest.alias("_digest"))
+        .agg(F.ceil(F.sum(count) / hot_rows).alias("_tasks"))
     )
-    return digest.isin([row.digest for row in heaviest]) if heaviest else None
+    found = table.count()
+    if not found:
+        return None
+    # Beyond the bound, marking is a shuffled join, whose large partitions Spark splits itself.
+    return HotKeys(F.broadcast(table) if found <= _BROADCAST_KEYS else table, digest)
 
 
 def split_hot_groups(
@@ -51,21 +65,16 @@ def split_hot_groups(
 ) -> DataFrame:
     """Compute one result in two ways: ``hot`` for hot groups, ``ordinary`` for all others.
 
-    ``ordinary`` may bring a group into one task. ``hot`` must not, but can count on seeing at
-    most ``MAX_HOT_KEYS`` groups.
+    ``ordinary`` may bring a group into one task. ``hot`` must not.
     """
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None:
         return ordinary(rows)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself would compare with its broadcast threshold."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    marked, is_hot = hot_keys.mark(rows), F.col("_tasks").isNotNull()
+    return ordinary(marked.where(~is_hot).drop("_tasks")).unionByName(
+        hot(marked.where(is_hot).drop("_tasks"))
+    )
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast ``rows`` of its own accord, so that a join needs no shuffle."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))

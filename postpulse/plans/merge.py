@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.joins import filter_by_ids, skew_join
+from postpulse.operators.skew import hot_keys_among
 from postpulse.schemas import MERGED_COLUMNS
+from postpulse.storage import materialize
 
 
 def merge_users_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
@@ -12,9 +14,13 @@ def merge_users_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
 
     A left join could neither broadcast the users nor split a prolific author's posts, as Spark
     does both only on the other side. An inner join can, so the users without posts are added to it.
+    One count of posts per author tells both who is prolific and who has none.
     """
-    authored = skew_join(posts, users, ["user_id"])
-    idle = users_without_posts(users, posts)
+    authors = materialize(posts.groupBy("user_id").count())
+    authored = skew_join(
+        posts, users, ["user_id"], hot_keys=lambda _, keys: hot_keys_among(authors, keys, "count")
+    )
+    idle = users_without_posts(users, authors)
     return authored.unionByName(idle, allowMissingColumns=True).select(*MERGED_COLUMNS)
 
 

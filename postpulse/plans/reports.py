@@ -3,13 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.operators.joins import skew_join
 from postpulse.operators.ordering import spread_sort
-from postpulse.operators.ranking import (
-    first_per_group,
-    top_k,
-    top_ranks_per_group,
-    with_dense_ranks,
-)
+from postpulse.operators.ranking import first_per_group, top_k, with_dense_ranks
 from postpulse.plans.merge import user_totals
 from postpulse.session import local_table
 from postpulse.storage import materialize
@@ -70,7 +66,9 @@ def leading_city_users(totals: DataFrame, k: int = 3) -> DataFrame:
 def city_leaders(totals: DataFrame) -> DataFrame:
     """The most liked users of every city; all of its users where none has a total."""
     users = materialize(totals.select(*_CITY_TOTAL))
-    return top_ranks_per_group(users, "total_likes", ["city"], 1, "city_rank")
+    best = materialize(users.groupBy("city").agg(F.max("total_likes").alias("total_likes")))
+    leaders = skew_join(users, best, ["city", "total_likes"], "left_semi", nulls_match=True)
+    return leaders.withColumn("city_rank", F.lit(1))
 
 
 def most_liked_cities(totals: DataFrame, k: int = 3) -> DataFrame:
