@@ -1,8 +1,10 @@
 """Small helpers around the caller's Spark session."""
 
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cache
 
@@ -12,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_cleanup_blocks: Counter[SparkSession] = Counter()
+_cleanup_lock = threading.Lock()
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn a handful of rows, or none, into a typed DataFrame whose size Spark knows."""
@@ -52,6 +59,27 @@ def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return run_concurrently(spark, actions, len(actions))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each action in the block as soon as it has ended.
+
+    Otherwise they stay until the next garbage collection, and the disk must hold all steps of a
+    job at once. The session's setting is restored when the last such block ends.
+    """
+    with _cleanup_lock:
+        switched = _cleanup_blocks[spark] or spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        if switched:
+            _cleanup_blocks[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if switched:
+                _cleanup_blocks[spark] -= 1
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_blocks[spark] > 0)
+
+
 def once[T](compute: Callable[[], T]) -> Callable[[], T]:
     """Defer ``compute`` until it is first needed, and share its result between threads."""
     lock = threading.Lock()

@@ -8,7 +8,7 @@ so losing an executor never loses them. The only folders ever deleted here are t
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -56,11 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and gives Spark a measured size to choose join strategies by. The table
     lasts until the end of the enclosing ``scratch_scope``; outside of one it is never deleted.
     """
-    spark = rows.sparkSession
-    path = new_folder(f"{shared_folder(spark)}/scratch")
-    _scratch_in_scope.get([]).append(path)
-    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _new_scratch_table(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and delete the scratch tables made on the way."""
+    path = _new_scratch_table(spark)
+    with scratch_scope(spark):
+        return _store(compute(), path)
 
 
 @contextmanager
@@ -124,6 +127,16 @@ def fingerprint(spark: SparkSession, *locations: str) -> int | None:
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. Fails if there is one at ``location`` already."""
+    filesystem, path = _resolve(spark, location)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class Journal:
     """Numbered JSON entries in a folder, for one writer at a time.
 
@@ -152,17 +165,24 @@ class Journal:
         filesystem, draft = _resolve(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
         _, target = _resolve(self._spark, f"{self._folder}/{self._number + 1:012d}.json")
         text = json.dumps(entry, indent=1)
-        stream = filesystem.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        write_file(self._spark, draft.toString(), text.encode())
         if filesystem.exists(target) or not filesystem.rename(draft, target):
             raise RuntimeError(f"another writer is using {self._folder}")
         self._number += 1
         self.latest = json.loads(text)
 
 
+def _new_scratch_table(spark: SparkSession) -> str:
+    path = new_folder(f"{shared_folder(spark)}/scratch")
+    _scratch_in_scope.get([]).append(path)
+    return path
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path for ``location``."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
