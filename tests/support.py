@@ -76,11 +76,9 @@ def plan_of(result: DataFrame) -> str:
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
