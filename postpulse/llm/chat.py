@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.llm.arrays import slices
-from postpulse.llm.documents import SLICE_BYTES, Batches, map_batches, whole_text
+from postpulse.llm.documents import Batches, map_batches, rows_of, whole_text
 from postpulse.llm.vocabulary import SPLIT_PATTERN, read_vocabulary
 from postpulse.operators.ordering import number_rows
 
@@ -75,7 +74,7 @@ def format_chats(
     template = turns.sparkSession.sparkContext.broadcast(_Template(read_vocabulary(vocabulary_path)))
 
     def windows(batches: Batches) -> Iterator[tuple]:
-        rows = (row for batch in slices(batches, "text", SLICE_BYTES) for row in batch.to_pylist())
+        rows = rows_of(batches, "text")
         for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
             members = list(members)
             formatted = [template.value.format(row["role"], row["text"]) for row in members]

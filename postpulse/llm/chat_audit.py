@@ -8,9 +8,8 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from postpulse.llm.arrays import slices
 from postpulse.llm.chat import read_turns, unescape
-from postpulse.llm.documents import SLICE_BYTES, Batches, map_batches
+from postpulse.llm.documents import Batches, map_batches, rows_of
 
 _ROWS_PER_BATCH = 4096
 _DIGEST_COLUMNS = (
@@ -29,7 +28,7 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     """
 
     def audit(batches: Batches) -> Iterator[zip]:
-        rows = (row for batch in slices(batches, "text", SLICE_BYTES) for row in batch.to_pylist())
+        rows = rows_of(batches, "text")
         audits = ((key, *_digests(own)) for key, own in groupby(rows, itemgetter("conv_id")))
         return (zip(*some) for some in batched(audits, _ROWS_PER_BATCH))
 

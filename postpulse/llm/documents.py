@@ -80,10 +80,18 @@ def map_batches(
                 held, size = [], 0
         if held:
             yield pa.concat_batches(held)
+        # The worker process lives on, and what Arrow's pool keeps is lost to numpy.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
+def rows_of(batches: Batches, widest_column: str) -> Iterator[dict]:
+    """A task's rows one by one, of which only a slice at a time is held as Python objects."""
+    for batch in slices(batches, widest_column, SLICE_BYTES):
+        yield from batch.to_pylist()
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
     """Replace ``text`` by the ``columns`` that ``compute`` derives from it, row for row.
 
