@@ -11,13 +11,12 @@ and what the alarms in a text's worst passage say about its label.
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import GOLDEN_RATIO, as_bytes, list_array, offsets_of, sigmoid
@@ -27,14 +26,15 @@ from postpulse.llm.words import Words, bare, split_words
 from postpulse.storage import materialize, scratch_scope
 
 _THRESHOLD_CHOICES = np.linspace(0.1, 1, 10)
-_FALSE_ALARM_RATES = (1e-2, 1e-3, 1e-4)
+_FALSE_ALARM_RATE = 0.01
 _PASSAGE_WINDOWS = 200
 _SHORT_PASSAGE_ALLOWANCE = 50
 
-# A window is typical of toxic text if it is so many times as frequent there, and so unlikely to be
-# that by chance, as a log-likelihood ratio.
+# A window is typical of toxic text if it is so many times as frequent there. At most this share of
+# the chosen ones may owe that to chance, which only rare windows can.
 _MIN_LIFT = 10
-_MIN_EVIDENCE = 6
+_CHANCE_SHARE = 0.05
+_RARE_COUNT = 100
 
 # Zstandard stores a tiny input as it is, and seeks no match in an input's last bytes.
 _PADDING = bytes(24)
@@ -68,8 +68,8 @@ class Dictionaries:
         frames = [b" %b %b" % (each, _PADDING) for each in as_bytes(windows)]
         frames.append(b" %b %b" % (self.toxic[0].encode(), _PADDING))
         toxic, ordinary = (
-            np.fromiter(map(len, map(compressor.compress, frames)), np.int64, len(frames))
-            for compressor in self._compressors
+            np.fromiter(map(len, map(_compressor(content).compress, frames)), np.int64, len(frames))
+            for content in (self.toxic, self.ordinary)
         )
         return ((ordinary - toxic) / np.maximum(ordinary - toxic[-1], 3))[:-1]
 
@@ -87,19 +87,6 @@ class Dictionaries:
         passage = np.minimum(windows.counts + _SHORT_PASSAGE_ALLOWANCE, _PASSAGE_WINDOWS)
         return windows.counts, totals.T, np.log1p(peaks * _PASSAGE_WINDOWS / passage).T
 
-    @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
-        compressors = []
-        for windows in (self.toxic, self.ordinary):
-            content = f" {' '.join(windows)} ".encode() + b" " * 8
-            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            compressors.append(
-                zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-            )
-        return compressors
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -121,7 +108,7 @@ def train_toxicity_model(
     *,
     max_examples: int = 6000,
     window_words: int = 1,
-    dictionary_windows: int = 2000,
+    dictionary_windows: int = 10_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
@@ -155,6 +142,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(rows, lambda texts: [shared.value.probabilities(texts)], "score double")
 
 
+def _compressor(windows: tuple[str, ...]) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    content = f" {' '.join(windows)} ".encode() + b" " * 8
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+
 def _windows(texts: pa.Array, width: int) -> Words:
     """One window from each word on. Those near the end of a text are shorter."""
     words = split_words(texts, bare)
@@ -201,29 +196,46 @@ def _choose_windows(counts: DataFrame, limit: int) -> tuple[tuple[str, ...], tup
     totals = dict(counts.groupBy("label").sum("count").collect())
     if len(totals) < 2:
         return (), ()
-    by_window = counts.groupBy("window").agg(
-        F.sum(F.col("count") * F.col("label")).alias("toxic"),
-        F.sum(F.col("count") * (1 - F.col("label"))).alias("ordinary"),
+    share = totals[1] / sum(totals.values())
+    by_window = materialize(
+        counts.groupBy("window").agg(
+            F.sum(F.col("count") * F.col("label")).alias("toxic"),
+            F.sum(F.col("count") * (1 - F.col("label"))).alias("ordinary"),
+        )
     )
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
-
-    def surprise(count: Column, label: int) -> Column:
-        expected_share = totals[label] / sum(totals.values())
-        return F.zeroifnull(count * (F.log(count / (toxic + ordinary)) - math.log(expected_share)))
-
-    def best(wanted: Column, merit: Column) -> tuple[str, ...]:
-        rows = by_window.where(wanted).orderBy(merit.desc(), "window").take(limit)
-        return tuple(row["window"] for row in reversed(rows))
-
-    evidence = surprise(toxic, 1) + surprise(ordinary, 0)
-    typical = (toxic / totals[1] >= _MIN_LIFT * ordinary / totals[0]) & (evidence >= _MIN_EVIDENCE)
-    return best(typical & (toxic > 1), evidence), best(~typical & (ordinary > 1), ordinary)
+    evidence = _evidence(toxic, ordinary, share).alias("evidence")
+    typical = toxic * (1 - share) >= _MIN_LIFT * ordinary * share
+    suspects = by_window.where(typical).select("window", evidence)
+    suspects = suspects.orderBy(F.desc("evidence"), "window").take(limit)
+    rare = by_window.where(toxic + ordinary < _RARE_COUNT).groupBy(toxic + ordinary).count()
+    levels, expected = _chance_outcomes(dict(rare.collect()), share)
+    while suspects and expected[levels >= suspects[-1].evidence].sum() > _CHANCE_SHARE * len(suspects):
+        suspects.pop()
+    common = by_window.where(~typical & (ordinary > 1)).orderBy(ordinary.desc(), "window").take(limit)
+    return tuple(row.window for row in suspects[::-1]), tuple(row.window for row in common[::-1])
+
+
+def _evidence[Count](toxic: Count, ordinary: Count, share: float) -> Count:
+    """The log-odds that a window with these counts has the least lift rather than none."""
+    return toxic * math.log(_MIN_LIFT) - (toxic + ordinary) * math.log1p((_MIN_LIFT - 1) * share)
+
+
+def _chance_outcomes(windows_by_count: dict[int, int], share: float) -> np.ndarray:
+    """Two rows: levels of evidence, and how many windows would have each if labels were random."""
+    outcomes = [
+        (_evidence(k, n - k, share), windows * math.comb(n, k) * share**k * (1 - share) ** (n - k))
+        for n, windows in windows_by_count.items()
+        for k in range(n + 1)
+        if k * (1 - share) >= _MIN_LIFT * (n - k) * share
+    ]
+    return np.array(outcomes).reshape(-1, 2).T
 
 
 def _calibrate(
     examples: DataFrame, dictionaries: Dictionaries, label_weights: dict
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest threshold that keeps to each false-alarm rate, and the weights for their alarms."""
+    """The thresholds that ordinary windows rarely reach, and the weights for their alarms."""
 
     def measure(texts: pa.Array) -> list:
         windows, totals, densities = dictionaries.alarms(texts, _THRESHOLD_CHOICES)
@@ -237,9 +249,9 @@ def _calibrate(
         for name in ("totals", "densities")
     )
     false_alarms = totals[labels == 0].sum(axis=0) / max(windows[labels == 0].sum(), 1)
-    chosen = np.unique([np.count_nonzero(false_alarms[:-1] > rate) for rate in _FALSE_ALARM_RATES])
+    lowest = np.count_nonzero(false_alarms[:-1] > _FALSE_ALARM_RATE)
     weights = np.array([label_weights[label] for label in labels])
-    return _THRESHOLD_CHOICES[chosen], _fit_logistic(densities[:, chosen], labels, weights)
+    return _THRESHOLD_CHOICES[lowest:], _fit_logistic(densities[:, lowest:], labels, weights)
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
