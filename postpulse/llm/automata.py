@@ -98,10 +98,10 @@ def _compatible(kept: _State, state: _State, tolerance: float) -> bool:
 
 
 def _fit(kept: _State, state: _State) -> float:
-    """How well ``kept`` predicts the symbols seen at ``state``, which matters when those are few."""
+    """The log-chance of being at ``kept`` and seeing what ``state`` saw, if that was but little."""
     total = kept.counts.total() + 1
     chances = {each: (kept.counts[each] + 1 / _SYMBOLS) / total for each in state.counts}
-    return sum(count * math.log(chances[each]) for each, count in state.counts.items())
+    return math.log(total) + sum(n * math.log(chances[each]) for each, n in state.counts.items())
 
 
 def _fold(kept: _State, state: _State) -> None:
@@ -124,6 +124,7 @@ def _smoothed(states: list[_State], alphabet: bytes) -> Automaton:
         successors[number, list(state.children)] = list(map(states.index, state.children.values()))
     overall = counts.sum(axis=0)
     overall[[_END, *alphabet]] += 1 / len(alphabet)
-    counts += overall / overall.sum()
+    # As in Witten-Bell smoothing, a state that has seen many symbols expects more new ones.
+    counts += np.count_nonzero(counts, axis=1, keepdims=True).clip(1) * overall / overall.sum()
     with np.errstate(divide="ignore"):
         return Automaton(np.log(counts / counts.sum(axis=1, keepdims=True)), successors)
