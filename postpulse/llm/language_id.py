@@ -30,6 +30,10 @@ _PART_BYTES = 32
 _LATTICE_BYTES = 2**17
 # The shares that a language's own counts, those of all languages and an even spread have in it.
 _OWN_SHARE, _POOLED_SHARE, _EVEN_SHARE = 0.98, 0.019, 0.001
+# Any word may be a quotation or a loan, so a foreign passage can't outweigh a longer text.
+_FOREIGN_SHARE = 0.1
+# A longer run of letters, as in scripts without blanks, counts as several words.
+_LONG_WORD_BYTES = 12
 
 
 class PieceTrie:
@@ -116,21 +120,28 @@ class LanguageModel:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         words = split_words(texts, _letters)
-        # A model that has learned nothing stands for all the languages that weren't learned.
-        models = [*self.chances, np.full(self.trie.size, 1 / self.trie.size)]
-        by_word = [np.empty((len(models), 0))]
-        for batch in slices([pa.record_batch({"word": words.distinct})], "word", _LATTICE_BYTES):
-            lattice = Lattice(batch["word"], self.trie)
-            by_word.append([lattice.log_likelihoods(chances) for chances in models])
-        by_text = np.array(
-            [np.bincount(words.rows, row[words.codes], len(texts)) for row in np.hstack(by_word)]
-        )
+        votes = self._votes(words.distinct)
+        by_text = np.array([np.bincount(words.rows, row[words.codes], len(texts)) for row in votes])
         odds = np.exp(by_text - by_text.max(axis=0))
         best = np.array(self.languages, object)[by_text[:-1].argmax(axis=0)]
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         scores = odds[:-1].max(axis=0) / odds.sum(axis=0)
         return np.where(has_letter, best, UNDETERMINED), scores * has_letter
 
+    def _votes(self, words: pa.Array) -> np.ndarray:
+        """The words' log-likelihoods, up to a constant: a row per language, and one for none."""
+        # A model that has learned nothing stands for all the languages that weren't learned.
+        models = [*self.chances, np.full(self.trie.size, 1 / self.trie.size)]
+        parts = [np.empty((len(models), 0))]
+        for batch in slices([pa.record_batch({"word": words})], "word", _LATTICE_BYTES):
+            lattice = Lattice(batch["word"], self.trie)
+            own = np.array([lattice.log_likelihoods(chances) for chances in models])
+            own = np.exp(own - own.max(axis=0))
+            mixed = (1 - _FOREIGN_SHARE) * own + _FOREIGN_SHARE * own.mean(axis=0)
+            lengths = pc.binary_length(batch["word"]).to_numpy()
+            parts.append(np.log(mixed) * np.maximum(lengths / _LONG_WORD_BYTES, 1))
+        return np.hstack(parts)
+
 
 def train_language_model(
     docs: DataFrame,
