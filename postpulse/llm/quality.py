@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.arrays import hash_strings, offsets_of, sigmoid, slices
+from postpulse.llm.arrays import changes, hash_strings, offsets_of, sigmoid, slices
 from postpulse.llm.documents import SLICE_BYTES, Batches, map_batches, map_texts
 from postpulse.llm.training import Sample, binary_labels, labelled_sample
-from postpulse.llm.words import bare, split_words
+from postpulse.llm.words import Words, bare, split_words
 from postpulse.storage import scratch_scope
 
 _SHARD_EXAMPLES = 1250
@@ -30,8 +30,9 @@ _BIAS = 0
 class Features:
     """Counts of the n-grams of up to ``max_n`` words, hashed to ``2 ** bits`` slots.
 
-    Every word is read twice: as its bare spelling, and as its shape, which is its capitalization
-    and punctuation. Shapes carry over to words and languages that the examples lack.
+    Every word is read in three ways: as its bare spelling, as its capitalization and punctuation,
+    and as whether it repeats the word before. The last two carry over to words and languages that
+    the examples lack.
     """
 
     max_n: int = 2
@@ -41,9 +42,9 @@ class Features:
         """The text and the slot of every n-gram, and the value that one has in each text."""
         words = split_words(texts)
         rows, slots = [], []
-        for reading in (hash_strings(bare(words.distinct)), _shape_hashes(words.distinct)):
+        for reading in _readings(words):
             for n in range(1, self.max_n + 1):
-                starts, hashes = words.ngrams(reading[words.codes], n)
+                starts, hashes = words.ngrams(reading, n)
                 rows.append(words.rows[starts])
                 slots.append(np.maximum(hashes >> 64 - self.bits, _BIAS + 1).view(np.int64))
         return np.concatenate(rows), np.concatenate(slots), np.maximum(words.counts, 1) ** -0.5
@@ -119,12 +120,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return map_texts(rows, lambda texts: [shared.value.probabilities(texts)], "score double")
 
 
-def _shape_hashes(words: pa.Array) -> np.ndarray:
-    marks = pc.replace_substring_regex(words, r"[\pL\pM\pN]+", "").dictionary_encode()
+def _readings(words: Words) -> Iterator[np.ndarray]:
+    yield hash_strings(bare(words.distinct))[words.codes]
+    marks = pc.replace_substring_regex(words.distinct, r"[\pL\pM\pN]+", "").dictionary_encode()
     shapes = hash_strings(marks.dictionary)[marks.indices.to_numpy()]
     for test in (pc.utf8_is_upper, pc.utf8_is_lower):
-        shapes = shapes * 2 + test(words).to_numpy(zero_copy_only=False)
-    return shapes
+        shapes = shapes * 2 + test(words.distinct).to_numpy(zero_copy_only=False)
+    yield shapes[words.codes]
+    yield changes(words.rows, words.codes) + np.uint64(1)
 
 
 def _mean_change(
