@@ -1,32 +1,33 @@
 """Make this package importable in tasks, so that executors need not have it installed."""
 
-import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from postpulse.storage import new_folder, shared_folder, write_file
-
 _served: WeakSet[SparkContext] = WeakSet()
 _lock = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add the package's sources to the application's Python files, once per application."""
+    """Add the package's sources to the application's Python files, once per application.
+
+    The archive lies among the files that Spark itself hands to every executor, also to one that
+    starts later, and that it removes when the application ends.
+    """
+    package = Path(__file__).parent
     with _lock:
-        if spark.sparkContext in _served:
-            return
-        package, archive = Path(__file__).parent, io.BytesIO()
         # Imported from an archive, the package came by ``--py-files`` and is there already.
-        if package.is_dir():
-            with zipfile.ZipFile(archive, "w") as sources:
-                for file in package.rglob("*.py"):
-                    sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-            location = f"{new_folder(shared_folder(spark))}/postpulse-sources.zip"
-            write_file(spark, location, archive.getvalue())
-            spark.sparkContext.addPyFile(location)
+        if spark.sparkContext in _served or not package.is_dir():
+            return
+        archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, "postpulse-sources.zip")
+        archive.parent.mkdir()
+        with zipfile.ZipFile(archive, "w") as sources:
+            for file in package.rglob("*.py"):
+                sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
         _served.add(spark.sparkContext)

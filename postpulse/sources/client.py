@@ -9,20 +9,15 @@ from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-import postpulse
 from postpulse.schemas import PAGE_KEY, PAGE_SIZE, RECORDS
+from postpulse.shipping import ship_package
 from postpulse.sources.retry import OK, STANDARD_RETRY, Answer, RetryPolicy
 
-# Fetching is the only Python that runs in tasks. Sending that code along with them spares
-# installing the package on executors.
-cloudpickle.register_pickle_by_value(postpulse)
-
 _PAGES_PER_TASK = 20_000
 _RESPONSES_PER_BATCH = 256
 _RESPONSE = pa.schema(
@@ -87,6 +82,7 @@ class PageClient:
             for rows in batched(self._responses(wanted, stop_at_failure), _RESPONSES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(rows, _RESPONSE)
 
+        ship_package(pages.sparkSession)
         return (
             pages.select(*PAGE_KEY)
             .mapInArrow(fetch_partition, from_arrow_schema(_RESPONSE))

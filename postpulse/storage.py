@@ -127,16 +127,6 @@ def fingerprint(spark: SparkSession, *locations: str) -> int | None:
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def write_file(spark: SparkSession, location: str, content: bytes) -> None:
-    """Create a small file. Fails if there is one at ``location`` already."""
-    filesystem, path = _resolve(spark, location)
-    stream = filesystem.create(path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-
-
 class Journal:
     """Numbered JSON entries in a folder, for one writer at a time.
 
@@ -165,7 +155,11 @@ class Journal:
         filesystem, draft = _resolve(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
         _, target = _resolve(self._spark, f"{self._folder}/{self._number + 1:012d}.json")
         text = json.dumps(entry, indent=1)
-        write_file(self._spark, draft.toString(), text.encode())
+        stream = filesystem.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
         if filesystem.exists(target) or not filesystem.rename(draft, target):
             raise RuntimeError(f"another writer is using {self._folder}")
         self._number += 1
