@@ -6,6 +6,8 @@ the rows of each hot key salted over as many tasks as they fill.
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from postpulse.operators.skew import HotKeys, find_hot_keys
 from postpulse.storage import materialize
 
 _SALTS_PER_TASK = 4
+_ID_RANGES = 64
+# As a bitmap, this many slots take at most 32 MB.
+_FILTER_SLOTS = 2**27
 
 
 def skew_join(
@@ -68,6 +73,40 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, *, keep: bool = Tru
     return joined.where(found if keep else ~found).select(rows.columns)
 
 
+def near_ids(ids: DataFrame, key: str) -> Column:
+    """A few ranges of integer ``key`` that hold all ``ids``, as a condition that reaches a scan.
+
+    A stray id gets a range of its own, instead of widening that of the others.
+    """
+    extremes = F.min(key), F.max(key)
+    lowest, highest = ids.agg(*extremes).first()
+    if lowest is None:
+        return F.lit(False)
+    shift = ((highest - lowest) // _ID_RANGES).bit_length()
+    cells = ids.dropna(subset=key).groupBy(F.shiftright(key, shift)).agg(*extremes)
+    ranges = []
+    for _, first, last in sorted(cells.collect()):
+        if ranges and first - ranges[-1][1] <= 2**shift // 4 + 1:
+            first, _ = ranges.pop()
+        ranges.append((first, last))
+    return reduce(or_, [F.col(key).between(first, last) for first, last in ranges])
+
+
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` are certainly unique, and the others. Only keys are shuffled.
+
+    The repeated keys are hashed into a bitmap of fixed size. The more there are, the more unique
+    ones share a bit with them and end up among the others.
+    """
+    slot = F.pmod(F.xxhash64(*keys), _FILTER_SLOTS)
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(slot.alias("_slot"))
+    slotted = rows.withColumn("_slot", slot).withColumn("id_block", _block("_slot"))
+    marked = slotted.join(F.broadcast(pack_ids(repeated, "_slot")), "id_block", "left")
+    may_repeat = F.bit_get("id_bits", _bit("_slot")).eqNullSafe(1)
+    unique, others = (marked.where(side).select(rows.columns) for side in (~may_repeat, may_repeat))
+    return unique, others
+
+
 def pack_ids(rows: DataFrame, key: str) -> DataFrame:
     """The distinct values of integer ``key``, as one word of ``id_bits`` per ``id_block`` of 64."""
     word = F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit(key))

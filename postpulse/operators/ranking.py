@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import skew_join
+from postpulse.operators.joins import skew_join, split_off_repeats
 from postpulse.operators.ordering import Order, number_rows
 from postpulse.operators.skew import split_hot_groups
 from postpulse.storage import materialize
@@ -32,6 +32,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return first_per_group(rows, [F.desc_nulls_last(column) for column in version], keys)
 
 
+def latest_per_rare_repeat(
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """``latest_per_key`` for wide rows with mostly unique keys, which then aren't shuffled."""
+    unique, others = split_off_repeats(rows, keys)
+    return unique.union(latest_per_key(others, keys, version))
+
+
 def top_ranks_per_group(
     rows: DataFrame, column: str, by: Sequence[str], ranks: int, rank_column: str
 ) -> DataFrame:

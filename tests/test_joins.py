@@ -1,11 +1,19 @@
 """Hot keys are found and spread, and joins give the same rows on every path."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators import joins
-from postpulse.operators.joins import filter_by_ids, pack_ids, skew_join
-from postpulse.operators.skew import HOT_ROWS_SETTING, MAX_HOT_KEYS, hot_key_test
+from postpulse.operators import joins, skew
+from postpulse.operators.joins import (
+    filter_by_ids,
+    near_ids,
+    pack_ids,
+    skew_join,
+    split_off_repeats,
+)
+from postpulse.operators.skew import HOT_ROWS_SETTING, find_hot_keys, split_hot_groups
 from postpulse.session import local_table
 from tests.awkward import LONG_MAX
 from tests.support import assert_rows, largest_partition, plan_of, rows_of, settings
@@ -21,21 +29,34 @@ def skewed(spark):
 
 def test_only_the_heavy_key_is_hot(spark, skewed):
     with settings(spark, {HOT_ROWS_SETTING: 2000}):
-        is_hot = hot_key_test(skewed, ["key"])
-    assert_rows(skewed.where(is_hot).select("key").distinct(), [(7,)])
+        hot_keys = find_hot_keys(skewed, ["key"])
+    assert_rows(hot_keys.mark(skewed).dropna().select("key").distinct(), [(7,)])
 
 
 def test_small_and_even_tables_have_no_hot_keys(spark, skewed):
-    assert hot_key_test(skewed, ["key"]) is None
+    assert find_hot_keys(skewed, ["key"]) is None
     with settings(spark, {HOT_ROWS_SETTING: 2000}):
-        assert hot_key_test(skewed, ["id"]) is None
+        assert find_hot_keys(skewed, ["id"]) is None
+
+
+def rows_by_path(rows):
+    def tagged(path):
+        return lambda groups: groups.select(F.lit(path).alias("path"))
+
+    split = split_hot_groups(rows, ["key"], tagged("one task"), tagged("spread"))
+    return dict(rows_of(split.groupBy("path").count()))
 
 
-def test_keys_beyond_the_hot_list_are_joined_all_the_same(spark, as_if_huge):
-    keys = MAX_HOT_KEYS + 200
-    rows = spark.range(keys * 6).withColumn("key", F.col("id") % keys)
-    assert rows.where(hot_key_test(rows, ["key"])).count() == MAX_HOT_KEYS * 6
-    assert skew_join(rows, spark.range(keys).toDF("key"), ["key"]).count() == keys * 6
+def test_thousands_of_hot_groups_are_all_spread(spark, as_if_huge):
+    rows = spark.range(2500 * 6).withColumn("key", F.col("id") % 2500)
+    assert rows_by_path(rows) == {"spread": 2500 * 6}
+    assert skew_join(rows, spark.range(2500).toDF("key"), ["key"]).count() == 2500 * 6
+
+
+def test_millions_of_copies_in_a_tiny_file_are_a_hot_group(spark, tmp_path):
+    path = str(tmp_path / "copies")
+    spark.range(3_000_001, numPartitions=1).selectExpr("id DIV 3000000 AS key").write.parquet(path)
+    assert rows_by_path(spark.read.parquet(path)) == {"spread": 3_000_000, "one task": 1}
 
 
 def test_no_task_gets_the_whole_hot_key(spark, as_if_huge, skewed):
@@ -48,23 +69,32 @@ def test_no_task_gets_the_whole_hot_key(spark, as_if_huge, skewed):
 def test_masses_of_identical_rows_are_spread_as_well(spark, as_if_huge):
     copies = spark.range(32_000, numPartitions=32).select((F.col("id") * 0).alias("key"))
     with settings(spark, UNCOALESCED):
-        assert largest_partition(skew_join(copies, spark.range(9).toDF("key"), ["key"])) == 1_000
+        joined = skew_join(copies, spark.range(9).toDF("key"), ["key"])
+        assert largest_partition(joined) < 32_000 / 3
 
 
-def test_a_hot_key_with_many_partners_is_salted_instead(spark, as_if_huge):
+def test_wide_partners_of_a_hot_key_are_not_broadcast(spark, as_if_huge, skewed):
+    lookup = spark.range(50).selectExpr("7 + id * 0 AS key", "repeat(string(id), 100000) AS body")
+    with settings(spark, {HOT_ROWS_SETTING: 2000}):
+        plan = plan_of(skew_join(skewed, lookup, ["key"]))
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", plan)
+    assert broadcasts and not any("body" in columns for columns in broadcasts)
+
+
+def test_a_hot_key_with_many_partners_is_spread_too(spark, as_if_huge):
     rows = spark.range(200).selectExpr("id * 0 AS key", "id")
     lookup = spark.range(10_001).selectExpr("id * 0 AS key", "id AS partner")
     with settings(spark, UNCOALESCED):
         joined = skew_join(rows, lookup, ["key"])
-        assert "Broadcast" not in plan_of(joined)
+        assert "SortMergeJoin" in plan_of(joined)
         sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 200 * 10_001 and max(sizes) < sum(sizes) / 3
 
 
-@pytest.mark.parametrize("broadcast_partners", [0, 10])
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_hot_keys_do_not_change_a_join(spark, as_if_huge, monkeypatch, how, broadcast_partners):
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_PARTNERS", broadcast_partners)
+def test_hot_keys_do_not_change_a_join(spark, as_if_huge, monkeypatch, how, broadcast_keys):
+    monkeypatch.setattr(skew, "_BROADCAST_KEYS", broadcast_keys)
     keys = [1] * 20 + [2] * 20 + [None] * 20 + [3, 4]
     rows = local_table(spark, [(key, n % 9) for n, key in enumerate(keys)], "key long, n int")
     lookup = local_table(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key int, tag string")
@@ -95,3 +125,18 @@ def test_filtering_by_ids_tells_neighbouring_ids_apart(spark, at_any_size, keep)
 
 def test_consecutive_ids_pack_64_to_a_row(spark):
     assert_rows(pack_ids(spark.range(129), "id"), [(0, -1), (1, -1), (2, 1)])
+
+
+@pytest.mark.parametrize("ids", [[], [None], [5], [3, 900, 901, 999], [-LONG_MAX - 1, 0, LONG_MAX]])
+def test_ranges_around_ids_hold_them_and_skip_the_gaps(spark, ids):
+    rows = local_table(spark, zip({*range(1000), *ids}), "key long")
+    near = near_ids(local_table(spark, zip(ids), "key long"), "key")
+    assert_rows(rows.where(near), [(key,) for key in ids if key is not None])
+
+
+@pytest.mark.parametrize(("slots", "unique_rows"), [(2**27, 20_000 - 1), (1, 0)])
+def test_no_repeated_key_passes_for_unique(skewed, monkeypatch, slots, unique_rows):
+    monkeypatch.setattr(joins, "_FILTER_SLOTS", slots)
+    unique, others = split_off_repeats(skewed, ["key"])
+    assert unique.where("key = 7").isEmpty()
+    assert (unique.count(), others.count()) == (unique_rows, 30_000 - unique_rows)
