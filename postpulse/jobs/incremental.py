@@ -1,8 +1,8 @@
 """Keep stored tables current from the backlog of refetches, instead of reloading everything.
 
 The first call with an ``output_dir`` starts the stored tables from the raw ones. Every call then
-applies, in ``batches`` commits, what has landed since the last commit. The newest reading by fetch
-time wins, so batch borders, late rows and replays never change a result.
+applies, in ``batches`` commits, the files that no earlier call has applied. The newest reading by
+fetch time wins, so batch borders, late rows and replays never change a result.
 """
 
 from functools import partial
@@ -10,15 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.sinks.table_store import open_store
-from postpulse.sources.tables import (
-    read_accounts,
-    read_post_readings,
-    read_posts,
-    read_user_readings,
-    read_users,
-)
+from postpulse.sources.tables import read_accounts, read_posts, read_users
 from postpulse.streaming import current, merged, totals
-from postpulse.streaming.feeds import DEFAULT_BATCHES, work_off_backlog
+from postpulse.streaming.feeds import (
+    DEFAULT_BATCHES,
+    all_readings,
+    by_kind,
+    post_readings,
+    user_readings,
+    work_off_backlog,
+)
 
 
 def upsert_posts(
@@ -32,7 +33,7 @@ def upsert_posts(
     store = open_store(spark, output_dir, "current_posts")
     store.start(partial(current.start_posts, posts=read_posts(spark, data_dir)))
     upsert = partial(current.upsert, table=current.POSTS)
-    work_off_backlog([read_post_readings(spark, data_dir)], store, upsert, batches)
+    work_off_backlog(post_readings(spark, data_dir), store, upsert, batches)
     return store.snapshot().read(current.POSTS).drop("refetch_id")
 
 
@@ -47,7 +48,7 @@ def upsert_users(
     store = open_store(spark, output_dir, "current_users")
     store.start(partial(current.start_users, accounts=read_accounts(spark, data_dir)))
     upsert = partial(current.upsert, table=current.USERS)
-    work_off_backlog([read_user_readings(spark, data_dir)], store, upsert, batches)
+    work_off_backlog(user_readings(spark, data_dir), store, upsert, batches)
     return store.snapshot().read(current.USERS).drop("refetch_id")
 
 
@@ -61,8 +62,7 @@ def incremental_user_totals(
     """Adjust the stored post counts, like totals and averages, and return every known user's."""
     store = open_store(spark, output_dir, "user_totals")
     store.start(partial(totals.start_author_totals, posts=read_posts(spark, data_dir)))
-    backlog = [read_post_readings(spark, data_dir)]
-    work_off_backlog(backlog, store, totals.update_author_totals, batches)
+    work_off_backlog(post_readings(spark, data_dir), store, totals.update_author_totals, batches)
     return (
         read_users(spark, data_dir)
         .join(store.snapshot().read(totals.AUTHOR_TOTALS), "user_id", "left")
@@ -82,6 +82,5 @@ def refresh_merged(
     store = open_store(spark, output_dir, "current_merge")
     accounts, posts = read_accounts(spark, data_dir), read_posts(spark, data_dir)
     store.start(partial(merged.start_merged, accounts=accounts, posts=posts))
-    backlogs = [read_user_readings(spark, data_dir), read_post_readings(spark, data_dir)]
-    work_off_backlog(backlogs, store, merged.update_merged, batches)
+    work_off_backlog(all_readings(spark, data_dir), store, by_kind(merged.update_merged), batches)
     return merged.read_merged(store.snapshot())

@@ -8,13 +8,20 @@ Arrival order, batch borders, repeated rows and restarts never change a result.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.functions.outlier_rules import Z_THRESHOLD
-from postpulse.sinks.table_store import Transaction, open_store
-from postpulse.sources.tables import flatten, read_accounts, read_posts
+from postpulse.sinks.table_store import open_store
+from postpulse.sources.tables import read_accounts, read_posts
 from postpulse.streaming import alerts, current, hourly, records, top_posts, totals
-from postpulse.streaming.feeds import CATCH_UP, Pace, follow_stream, read_stream
+from postpulse.streaming.feeds import (
+    CATCH_UP,
+    Pace,
+    all_readings,
+    by_kind,
+    follow_stream,
+    post_readings,
+    read_stream,
+)
 
 
 def stream_ingest_posts(
@@ -32,7 +39,7 @@ def stream_top_posts(
 ) -> DataFrame:
     """Keep the ten most liked posts by their newest readings; a post that falls gives way."""
     store = open_store(spark, output_dir, "live_top_posts")
-    follow_stream(_post_readings(spark, data_dir, pace), store, top_posts.update_top_posts, pace)
+    follow_stream(post_readings(spark, data_dir, pace), store, top_posts.update_top_posts, pace)
     return store.snapshot().read(top_posts.TOP_POSTS)
 
 
@@ -40,16 +47,10 @@ def stream_city_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each city's refetched posts and likes current, as counters change and users move."""
-
-    def apply(transaction: Transaction, readings: DataFrame) -> None:
-        is_post = F.col("post_id").isNotNull()
-        totals.update_city_totals(transaction, readings.where(~is_post), readings.where(is_post))
-
     store = open_store(spark, output_dir, "live_city_likes")
     store.start(partial(current.start_users, accounts=read_accounts(spark, data_dir)))
-    users = flatten(read_stream(spark, data_dir, "user_refetches", pace))
-    posts = _post_readings(spark, data_dir, pace)
-    follow_stream(users.unionByName(posts, allowMissingColumns=True), store, apply, pace)
+    readings = all_readings(spark, data_dir, pace)
+    follow_stream(readings, store, by_kind(totals.update_city_totals), pace)
     return store.snapshot().read(totals.CITY_TOTALS).drop("liked_posts")
 
 
@@ -58,7 +59,7 @@ def stream_consistency_alerts(
 ) -> DataFrame:
     """Raise one alert for each reading whose likes or reactions exceed its views."""
     store = open_store(spark, output_dir, "consistency_alerts")
-    follow_stream(_post_readings(spark, data_dir, pace), store, alerts.raise_alerts, pace)
+    follow_stream(post_readings(spark, data_dir, pace), store, alerts.raise_alerts, pace)
     return store.snapshot().read(alerts.ALERTS)
 
 
@@ -74,7 +75,7 @@ def stream_outlier_scoring(
     store = open_store(spark, output_dir, "scored_readings")
     store.start(partial(alerts.store_baseline, posts=read_posts(spark, data_dir)))
     score = partial(alerts.score_readings, threshold=threshold)
-    follow_stream(_post_readings(spark, data_dir, pace), store, score, pace)
+    follow_stream(post_readings(spark, data_dir, pace), store, score, pace)
     return store.snapshot().read(alerts.OUTLIERS)
 
 
@@ -83,9 +84,5 @@ def stream_hourly_statistics(
 ) -> DataFrame:
     """Keep like statistics and failed checks per hour of fetch time, corrected by late readings."""
     store = open_store(spark, output_dir, "hourly_statistics")
-    follow_stream(_post_readings(spark, data_dir, pace), store, hourly.update_hours, pace)
+    follow_stream(post_readings(spark, data_dir, pace), store, hourly.update_hours, pace)
     return store.snapshot().read(hourly.HOURS).drop("value_count", "squares")
-
-
-def _post_readings(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return flatten(read_stream(spark, data_dir, "post_refetches", pace))

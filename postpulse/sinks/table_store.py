@@ -1,11 +1,9 @@
 """Parquet tables that take updates by key and change together or not at all.
 
 A table is a list of Parquet folders, oldest first, in which a later row replaces an earlier one
-with the same key. An update therefore writes only the rows that change. Folders become part of a
+with the same key. An update therefore writes only the rows that change. Files are sorted by key, so
+Parquet's statistics let a lookup skip the ranges that it doesn't touch. Folders become part of a
 table when a journal entry names them, so a stop at any moment leaves the last commit readable.
-
-The first folder holds the bulk of a table. Once that is large it is bucketed by key, and from then
-on neither updates nor reads shuffle it.
 """
 
 from collections import deque
@@ -13,16 +11,16 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any, NamedTuple
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.operators.joins import filter_by_ids
+from postpulse.operators.joins import filter_by_ids, near_ids
 from postpulse.operators.ranking import latest_per_key
 from postpulse.session import local_table
-from postpulse.sinks.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
 from postpulse.storage import (
     Journal,
     discard_own_folder,
@@ -35,18 +33,18 @@ from postpulse.storage import (
 DELETED = "deleted"
 
 _GENERATION = "generation"
-_BUCKET_BYTES = 128 * 2**20
 _MAX_FOLDERS = 8
 _COMMITS_KEPT_READABLE = 10
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Without an integer ``key``, rows can only be appended or all replaced."""
+    """A stored table. Rows replace each other by their integer ``key``, unless ``append_only``."""
 
     name: str
     schema: str
     key: str | None = None
+    append_only: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
@@ -54,30 +52,22 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
     @property
-    def file_schema(self) -> str:
-        """``schema`` with the columns that tell a key's stored versions apart."""
-        return f"{self.schema}, {DELETED} boolean, {_GENERATION} int"
-
-
-class Folder(NamedTuple):
-    """One part of a table. ``path`` is relative to the store, which can therefore be moved."""
-
-    path: str
-    size: int
-    buckets: int | None = None
+    def is_updated(self) -> bool:
+        """Whether stored rows can be replaced one by one."""
+        return self.key is not None and not self.append_only
 
 
 class Snapshot:
-    """The tables as of one commit, with the ``progress`` that the writer noted in it."""
+    """The tables as of one commit, with the ``progress`` that the writer noted in it.
+
+    ``folders`` are relative to ``root``, so a store can be moved.
+    """
 
     def __init__(self, spark: SparkSession, root: str, commit: Mapping[str, Any]) -> None:
         self.spark = spark
         self.root = root
         self.progress: dict[str, Any] = dict(commit.get("progress", {}))
-        self.folders: dict[str, list[Folder]] = {
-            name: [Folder(*each) for each in folders]
-            for name, folders in commit.get("tables", {}).items()
-        }
+        self.folders: dict[str, list[str]] = dict(commit.get("tables", {}))
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self.folders
@@ -85,41 +75,31 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
         folders = self.folders.get(table.name, [])
-        if table.key is None or len(folders) < 2:
+        if not table.is_updated or len(folders) < 2:
             return _live(self._scan(table, folders))
-        updates = self._scan(table, folders[1:])
-        untouched = self._filter(table, folders[:1], updates, keep=False)
+        bulk, updates = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        untouched = filter_by_ids(bulk, updates, table.key, keep=False)
         return _live(untouched.unionByName(_newest(table, updates)))
 
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        folders = self.folders.get(table.name, [])
-        versions = self._filter(table, folders, keys)
-        return _live(_newest(table, versions) if len(folders) > 1 else versions)
+        """The current rows whose key occurs in ``keys``, which is read more than once."""
+        return _live(_newest(table, self._versions(table, keys)))
 
     def history(self, table: Table, keys: DataFrame) -> DataFrame:
         """``look_up`` together with the replaced rows that are still stored, which is cheaper."""
-        return _live(self._filter(table, self.folders.get(table.name, []), keys))
+        return _live(self._versions(table, keys))
 
-    def _filter(
-        self, table: Table, folders: list[Folder], keys: DataFrame, *, keep: bool = True
-    ) -> DataFrame:
-        """The rows of ``folders`` whose key occurs in ``keys``, or those whose key doesn't."""
-        if not folders:
-            return self._scan(table, [])
-        if not folders[0].buckets:
-            return filter_by_ids(self._scan(table, folders), keys, table.key, keep=keep)
-        (path, _, buckets), key = folders[0], table.key
-        bulk = read_bucketed(self.spark, f"{self.root}/{path}", table.file_schema, key, buckets)
-        by_bucket = keys.select(key).distinct().repartition(buckets, key).hint("shuffle_hash")
-        rows = bulk.join(by_bucket, key, "left_semi" if keep else "left_anti")
-        return self._filter(table, folders[1:], keys, keep=keep).unionByName(rows)
-
-    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
+    def _versions(self, table: Table, keys: DataFrame) -> DataFrame:
+        rows = self._scan(table, self.folders.get(table.name, []))
+        if table not in self:
+            return rows
+        return filter_by_ids(rows.where(near_ids(keys, table.key)), keys, table.key)
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = f"{table.schema}, {DELETED} boolean, {_GENERATION} int"
         if not folders:
-            return local_table(self.spark, [], table.file_schema)
-        paths = [f"{self.root}/{folder.path}" for folder in folders]
-        return self.spark.read.schema(table.file_schema).parquet(*paths)
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{each}" for each in folders])
 
 
 class Transaction(Snapshot):
@@ -130,58 +110,34 @@ class Transaction(Snapshot):
         self.written: dict[str, Table] = {}
 
     def put(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, at most one per key, and return a scan of them.
+        """Add ``rows`` and return a scan of them.
 
-        A row replaces the stored one with its key, or removes it if its ``deleted`` column is
-        true. Columns beyond the table's appear only in the returned scan.
+        In an updated table, there is at most one per key. It replaces the stored row, or removes
+        it if its ``deleted`` column is true. Columns beyond the table's appear only in the scan.
         """
-        earlier = self.folders.get(table.name, [])
-        folder = self._write(table, rows, generation=len(earlier))
-        self.folders[table.name] = [*earlier, folder]
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder.path}")
+        earlier, location = self.folders.get(table.name, []), new_folder(f"{self.root}/{table.name}")
+        in_order = rows.sortWithinPartitions(table.key) if table.key else rows
+        in_order.withColumn(_GENERATION, F.lit(len(earlier))).write.parquet(location)
+        folder = location.removeprefix(f"{self.root}/")
+        self.written[folder], self.folders[table.name] = table, [*earlier, folder]
+        return self.spark.read.schema(rows.schema).parquet(location)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return a scan of them."""
+        """Make ``rows`` the whole table, each file a range of keys, and return a scan of them."""
         self.folders[table.name] = []
-        return self.put(table, rows)
-
-    def compact(self, table: Table) -> None:
-        """Once a table has too many folders, fold the newest ones into one.
+        return self.put(table, _by_key_range(table, rows))
 
-        A folder joins only if it is at most twice the size of all newer ones together, so each
-        row is rewritten a logarithmic number of times.
-        """
+    def fold(self, table: Table) -> None:
+        """Once a table has too many folders, rewrite the newest, but none much larger, as one."""
         folders = self.folders[table.name]
         if len(folders) <= _MAX_FOLDERS:
             return
-        sizes = [folder.size for folder in folders]
+        sizes = [footprint(self.spark, f"{self.root}/{folder}")["bytes"] for folder in folders]
         small = (n for n, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[n + 1 :]))
         start = next(small, len(folders) - 2)
-        rows = self._scan(table, folders[start:])
-        rows = _newest(table, rows) if table.key else rows
+        rows = _newest(table, self._scan(table, folders[start:]))
         self.folders[table.name] = folders[:start]
-        self.put(table, rows if start else _live(rows))
-
-    def bucket(self, table: Table) -> None:
-        """Bucket the bulk of a keyed table as soon as it fills one bucket for every core."""
-        bulk, *updates = self.folders[table.name]
-        buckets = min(bulk.size // _BUCKET_BYTES, MAX_BUCKETS)
-        if table.key and not bulk.buckets and buckets >= self.spark.sparkContext.defaultParallelism:
-            bucketed = self._write(table, self._scan(table, [bulk]), generation=0, buckets=buckets)
-            self.folders[table.name] = [bucketed, *updates]
-
-    def _write(
-        self, table: Table, rows: DataFrame, generation: int, buckets: int | None = None
-    ) -> Folder:
-        location = new_folder(f"{self.root}/{table.name}")
-        rows = rows.withColumn(_GENERATION, F.lit(generation))
-        if buckets:
-            write_bucketed(rows, location, table.key, buckets)
-        else:
-            rows.write.parquet(location)
-        path = location.removeprefix(f"{self.root}/")
-        self.written[path] = table
-        return Folder(path, footprint(self.spark, location)["bytes"], buckets)
+        self.put(table, _by_key_range(table, rows if start else _live(rows)))
 
 
 class TableStore:
@@ -213,17 +169,15 @@ class TableStore:
         transaction = Transaction(self.spark, self.root, self._journal.latest)
         with scratch_scope(self.spark):
             yield transaction
-        for table in set(transaction.written.values()):
-            transaction.compact(table)
-            transaction.bucket(table)
+            for table in set(transaction.written.values()):
+                transaction.fold(table)
         self._journal.append({"tables": transaction.folders, "progress": transaction.progress})
         self._discard_superseded(transaction)
 
     def _discard_superseded(self, committed: Transaction) -> None:
         """Delete folders that this object wrote and that no recent commit names any more."""
         self._own_folders.update(committed.written)
-        named = {folder.path for folders in committed.folders.values() for folder in folders}
-        self._recent_commits.append(named)
+        self._recent_commits.append(set(chain(*committed.folders.values())))
         for path in self._own_folders.difference(*self._recent_commits):
             discard_own_folder(self.spark, f"{self.root}/{path}")
             self._own_folders.remove(path)
@@ -234,8 +188,12 @@ def open_store(spark: SparkSession, output_dir: str | None, name: str) -> TableS
     return TableStore(spark, f"{output_folder(spark, output_dir)}/{name}")
 
 
+def _by_key_range(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(table.key) if table.key else rows
+
+
 def _newest(table: Table, versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, [table.key], [_GENERATION])
+    return latest_per_key(versions, [table.key], [_GENERATION]) if table.is_updated else versions
 
 
 def _live(versions: DataFrame) -> DataFrame:

@@ -15,12 +15,16 @@ ALERTS = Table(
     "alerts",
     f"refetch_id bigint, {POST_SCHEMA}, fetched_at timestamp, "
     "likes_over_views boolean, reactions_over_views boolean",
+    key="refetch_id",
+    append_only=True,
 )
 BASELINE = Table("baseline", "metric string, value_count bigint, mean double, stddev double")
 OUTLIERS = Table(
     "outliers",
     "refetch_id bigint, metric string, post_id bigint, user_id bigint, "
     "metric_value double, mean double, stddev double, z_score double",
+    key="refetch_id",
+    append_only=True,
 )
 
 
@@ -28,7 +32,7 @@ def raise_alerts(transaction: Transaction, readings: DataFrame) -> None:
     """Append one alert for each inconsistent reading that has none yet."""
     alerts = readings.where(counters.is_inconsistent()).withColumns(counters.consistency_flags())
     distinct = alerts.select(ALERTS.columns).distinct()
-    transaction.put(ALERTS, unseen(transaction, ALERTS, "refetch_id", distinct, readings))
+    transaction.put(ALERTS, unseen(transaction, ALERTS, distinct))
 
 
 def store_baseline(transaction: Transaction, posts: DataFrame) -> None:
@@ -51,4 +55,4 @@ def score_readings(
         .select(OUTLIERS.columns)
         .distinct()
     )
-    transaction.put(OUTLIERS, unseen(transaction, OUTLIERS, "refetch_id", outliers, readings))
+    transaction.put(OUTLIERS, unseen(transaction, OUTLIERS, outliers))

@@ -8,14 +8,22 @@ from postpulse.schemas import COUNTER_COLUMNS, POST_SCHEMA, READING_ORDER, USER_
 from postpulse.sinks.table_store import Table, Transaction
 
 _READING = "fetched_at timestamp, refetch_id bigint"
+_POST_STANDING = (*COUNTER_COLUMNS, "user_id")
 
 POSTS = Table("posts", f"{POST_SCHEMA}, {_READING}", key="post_id")
 USERS = Table("users", f"{USER_SCHEMA}, gender string, status string, {_READING}", key="user_id")
 
 
+def current_records(records: DataFrame, readings: DataFrame, table: Table) -> DataFrame:
+    """What ``table`` holds once all ``readings`` are merged into its first ``records``."""
+    versions = _never_refetched(records).select(table.columns).union(readings.select(table.columns))
+    standing = [column for column in _POST_STANDING if column in table.columns]
+    return latest_per_key(versions, [table.key], [*READING_ORDER, *standing])
+
+
 def start_posts(transaction: Transaction, posts: DataFrame) -> DataFrame:
     """Store each post once. Its rows carry no time, so the one with the highest counters wins."""
-    single = latest_per_key(posts, ["post_id"], [*COUNTER_COLUMNS, "user_id"])
+    single = latest_per_key(posts, ["post_id"], _POST_STANDING)
     return transaction.replace(POSTS, _never_refetched(single))
 
 
@@ -39,6 +47,8 @@ def merge_readings(transaction: Transaction, readings: DataFrame, table: Table)
 
     Tables that derive from this one are maintained from these changes alone.
     """
+    if readings.isEmpty():
+        return _changes(readings, readings, table).limit(0)
     return transaction.put(table, _changes(readings, transaction.history(table, readings), table))
 
 

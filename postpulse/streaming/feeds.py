@@ -1,27 +1,32 @@
-"""Two ways to feed a ``TableStore``: from a stream of landing files, or from a backlog table.
+"""Feed a ``TableStore`` from the files that land in a table, as they come or as a backlog.
 
-Either way each batch is one transaction, a restart continues after the last commit, and a batch's
-scratch tables are deleted when it ends, so a job can run indefinitely.
+Each batch is one transaction, and its scratch tables are deleted when it ends, so a job can run
+indefinitely. Spark's checkpoint remembers the consumed files. After a stop it offers again those
+that were committed here but not yet there, so whatever applies a batch must ignore rows that it has
+seen, as it must anyway for rows that are delivered twice.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import TABLES
 from postpulse.sinks.table_store import TableStore, Transaction
-from postpulse.sources.tables import table_path
-from postpulse.storage import is_file
+from postpulse.sources.tables import flatten, table_path
+from postpulse.storage import is_file, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 DEFAULT_BATCHES = 3
 
+# By default, Spark ignores a file whose modification time lies a week before the newest one's.
+_ANY_FILE_AGE = "100000d"
+
+type Apply = Callable[[Transaction, DataFrame], object]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,30 +45,77 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     if is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
-def follow_stream(
-    stream: DataFrame,
-    store: TableStore,
-    apply: Callable[[Transaction, DataFrame], None],
-    pace: Pace,
-) -> None:
-    """Apply each micro-batch in a transaction, until the stream ends or is stopped.
+def post_readings(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """The later readings of posts as a flat stream."""
+    return flatten(read_stream(spark, data_dir, "post_refetches", pace))
 
-    Spark replays a batch that was committed here but not yet in its checkpoint, so ``apply`` must
-    ignore rows that it has seen, as it must anyway for rows that are delivered twice.
-    """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+def user_readings(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """The later readings of accounts as a flat stream."""
+    return flatten(read_stream(spark, data_dir, "user_refetches", pace))
+
+
+def all_readings(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Both kinds of readings in one stream, for ``by_kind`` to take apart again."""
+    users, posts = user_readings(spark, data_dir, pace), post_readings(spark, data_dir, pace)
+    return users.unionByName(posts, allowMissingColumns=True)
+
+
+def by_kind(apply: Callable[[Transaction, DataFrame, DataFrame], object]) -> Apply:
+    """Give ``apply`` the user readings and the post readings of a batch of ``all_readings``."""
+    is_post = F.col("post_id").isNotNull()
+    return lambda transaction, batch: apply(transaction, batch.where(~is_post), batch.where(is_post))
+
+
+def follow_stream(stream: DataFrame, store: TableStore, apply: Apply, pace: Pace) -> None:
+    """Apply each micro-batch in a transaction, until the stream ends or is stopped."""
+
+    def commit(batch: DataFrame) -> None:
         with store.transaction() as transaction:
             apply(transaction, batch)
+
+    _consume(stream, store, commit, pace)
+
+
+def work_off_backlog(
+    stream: DataFrame, store: TableStore, apply: Apply, batches: int = DEFAULT_BATCHES
+) -> None:
+    """Cut the files not yet consumed into equal spans of ``landed_at``, and commit each span.
+
+    What counts as new is the file, so rows with an earlier time than those before them count too.
+    """
+    if batches < 1:
+        raise ValueError("a backlog needs at least one batch")
+
+    def commit_spans(new_files: DataFrame) -> None:
+        landed = F.zeroifnull(F.unix_micros("landed_at"))
+        first, last = new_files.agg(F.min(landed), F.max(landed)).first()
+        if first is None:
+            return
+        span = F.least(F.floor((landed - first) / (last + 1 - first) * batches), F.lit(batches - 1))
+        with scratch_scope(store.spark):
+            backlog = materialize(new_files.withColumn("span", span).sortWithinPartitions("span"))
+            for (number,) in sorted(backlog.select("span").distinct().collect()):
+                with store.transaction() as transaction:
+                    apply(transaction, backlog.where(F.col("span") == number).drop("span"))
+
+    _consume(stream, store, commit_spans, CATCH_UP)
+
+
+def _consume(
+    stream: DataFrame, store: TableStore, commit: Callable[[DataFrame], None], pace: Pace
+) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        commit(batch)
         log.info("committed batch %d to %s", batch_id, store.root)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(commit)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{store.root}/_checkpoint")
         .trigger(**trigger)
         .start()
@@ -72,56 +124,3 @@ def follow_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def work_off_backlog(
-    backlogs: Sequence[DataFrame],
-    store: TableStore,
-    apply: Callable[..., object],
-    batches: int = DEFAULT_BATCHES,
-) -> None:
-    """Cut what landed since the last commit into equal spans of ``landed_at`` and apply each.
-
-    ``apply`` gets the transaction and one DataFrame per backlog. Each backlog has its own mark,
-    as one may lag behind another. Rows from the very instant of a mark are offered again, since
-    more may have landed in that instant.
-    """
-    if batches < 1:
-        raise ValueError("a backlog needs at least one batch")
-    marks = store.snapshot().progress.get("landed_through", {})
-    pending = _pending_spans(backlogs, marks)
-    if not pending:
-        return
-    firsts, lasts = zip(*pending.values())
-    length = max(lasts) + 1 - min(firsts)
-    borders = sorted({min(firsts) + length * n // batches for n in range(batches + 1)})
-    for start, end in pairwise(borders):
-        parts = [backlog.limit(0) for backlog in backlogs]
-        for number, (first, last) in pending.items():
-            since, through = max(start, first), min(end - 1, last)
-            if since <= through:
-                in_span = F.col("landed_at").between(_instant(since), _instant(through))
-                parts[number] = backlogs[number].where(in_span)
-                marks = marks | {str(number): through}
-        with store.transaction() as transaction:
-            apply(transaction, *parts)
-            transaction.progress["landed_through"] = marks
-        log.info("committed rows landed before microsecond %d to %s", end, store.root)
-
-
-def _pending_spans(
-    backlogs: Sequence[DataFrame], marks: Mapping[str, int]
-) -> dict[int, tuple[int, int]]:
-    """By backlog number, the first and last microsecond at which rows landed since its mark."""
-    times = []
-    for number, backlog in enumerate(backlogs):
-        if str(number) in marks:
-            backlog = backlog.where(F.col("landed_at") >= _instant(marks[str(number)]))
-        times.append(backlog.select(F.lit(number).alias("backlog"), "landed_at"))
-    landed = F.unix_micros("landed_at")
-    spans = reduce(DataFrame.union, times).groupBy("backlog").agg(F.min(landed), F.max(landed))
-    return {number: (first, last) for number, first, last in spans.collect()}
-
-
-def _instant(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))

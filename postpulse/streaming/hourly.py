@@ -7,7 +7,7 @@ from postpulse.functions.counters import is_inconsistent
 from postpulse.sinks.table_store import Table, Transaction
 from postpulse.streaming.redelivery import unseen
 
-SEEN_READINGS = Table("seen_readings", "refetch_id bigint")
+SEEN_READINGS = Table("seen_readings", "refetch_id bigint", "refetch_id", append_only=True)
 HOURS = Table(
     "hours",
     "hour_start timestamp, reading_count bigint, inconsistent_count bigint, "
@@ -20,15 +20,13 @@ _SECONDS_PER_HOUR = 3600
 def update_hours(transaction: Transaction, readings: DataFrame) -> None:
     """Fold new readings into the statistics of their UTC hour, however long ago that was."""
     seconds = F.unix_seconds("fetched_at")
-    distinct = readings.select(
+    figures = readings.select(
         "refetch_id",
         "likes",
         F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_HOUR)).alias("hour_start"),
         is_inconsistent().alias("inconsistent"),
-    ).distinct()
-    fresh = transaction.put(
-        SEEN_READINGS, unseen(transaction, SEEN_READINGS, "refetch_id", distinct, readings)
     )
+    fresh = transaction.put(SEEN_READINGS, unseen(transaction, SEEN_READINGS, figures).distinct())
     additions = fresh.groupBy("hour_start").agg(
         F.count("*").alias("reading_count"),
         F.count_if("inconsistent").alias("inconsistent_count"),

@@ -87,6 +87,8 @@ def update_merged(
 
 def _affected_posts(snapshot: Snapshot, restated: DataFrame, changes: DataFrame) -> DataFrame:
     """All current posts of the ``restated`` users, and the changed posts of all others."""
+    if restated.isEmpty():
+        return changes.select(*POST_COLUMNS)
     whole = filter_by_ids(snapshot.read(POSTS).select(*POST_COLUMNS), restated, "user_id")
     single = filter_by_ids(changes.select(*POST_COLUMNS), restated, "user_id", keep=False)
     return whole.union(single)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from postpulse.operators.ranking import first_per_group
+from postpulse.operators.ranking import latest_per_rare_repeat
 from postpulse.schemas import POST_RECORD, POST_SCHEMA
 from postpulse.session import side_by_side
 from postpulse.sinks.table_store import Table, Transaction
@@ -11,7 +11,7 @@ from postpulse.sources.tables import flatten
 from postpulse.storage import materialize
 from postpulse.streaming.redelivery import unseen
 
-SEEN_RESPONSES = Table("seen_responses", "response_id bigint")
+SEEN_RESPONSES = Table("seen_responses", "response_id bigint", "response_id", append_only=True)
 POST_RECORDS = Table("post_records", f"response_id bigint, record_no int, {POST_SCHEMA}")
 QUARANTINE = Table(
     "quarantine",
@@ -22,9 +22,8 @@ QUARANTINE = Table(
 
 def append_post_records(transaction: Transaction, responses: DataFrame) -> None:
     """Validate each new successful response; append its records and quarantine its rejects."""
-    answers = pages.successful(responses, "posts")
-    single = first_per_group(answers, ["fetched_at"], ["response_id"])
-    fresh = unseen(transaction, SEEN_RESPONSES, "response_id", single, answers)
+    answers = unseen(transaction, SEEN_RESPONSES, pages.successful(responses, "posts"))
+    fresh = latest_per_rare_repeat(answers, ["response_id"], ["fetched_at"])
     checked = materialize(pages.check_records(fresh, "posts", POST_RECORD))
     records = flatten(pages.accepted(checked, "response_id", "record_no"))
     side_by_side(

@@ -5,20 +5,15 @@ their ids. The ids are remembered in Parquet on shared storage instead of in exe
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from postpulse.operators.joins import filter_by_ids
 from postpulse.sinks.table_store import Snapshot, Table
+from postpulse.storage import materialize
 
 
-def unseen(
-    snapshot: Snapshot, table: Table, id_column: str, rows: DataFrame, batch: DataFrame
-) -> DataFrame:
-    """The ``rows``, derived from ``batch``, whose id isn't in ``table`` yet.
-
-    Ids rise as rows land, so bounding them by the batch's range skips most of the stored files.
-    """
+def unseen(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose key isn't in ``table`` yet."""
     if table not in snapshot:
         return rows
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    nearby = snapshot.read(table).where(F.col(id_column).between(lowest, highest))
-    return rows.join(nearby, id_column, "left_anti")
+    seen = snapshot.history(table, materialize(rows.select(table.key)))
+    return filter_by_ids(rows, seen, table.key, keep=False)

@@ -1,5 +1,6 @@
 """Stored tables reach the same state however rows arrive and wherever a run is stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -10,7 +11,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postpulse.jobs import incremental, streams
-from postpulse.sinks import table_store
 from postpulse.sinks.table_store import TableStore
 from postpulse.sources.tables import read_post_readings
 from postpulse.storage import Journal
@@ -67,8 +67,6 @@ def test_stops_and_redeliveries_change_nothing(spark, tmp_path, job):
     def deliver(third):
         for name in ("post_refetches", "user_refetches", "page_responses"):
             rows = tables[name]
-            if job in BACKLOGS and name != "page_responses":
-                rows = sorted(rows, key=lambda row: row[-1])
             start, end = (len(rows) * n // 3 for n in (third, third + 1))
             land(tmp_path, name, rows[start:end] + rows[:start:5])
 
@@ -131,12 +129,18 @@ def test_the_number_of_batches_does_not_matter(spark, tmp_path, batches):
     assert_up_to_date(incremental.upsert_posts, spark, tmp_path, batches=batches)
 
 
-def test_bucketed_tables_reach_the_same_state(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_store, "_BUCKET_BYTES", 1)
-    monkeypatch.setattr(table_store, "MAX_BUCKETS", spark.sparkContext.defaultParallelism)
-    for name, rows in awkward.tables().items():
-        land(tmp_path, name, rows)
-    assert_up_to_date(incremental.refresh_merged, spark, tmp_path, batches=2)
+@pytest.mark.parametrize("job", BACKLOGS, ids=lambda job: job.__name__)
+def test_a_backdated_file_is_applied_by_the_next_call(spark, tmp_path, job):
+    land(tmp_path, "raw_users", [(1, "N", "N", None, None, None)])
+    land(tmp_path, "raw_posts", [])
+    land(tmp_path, "user_refetches", [user_reading(10, 1, "Arles")])
+    land(tmp_path, "post_refetches", [post_reading(10, 5, 1, likes=1, fetched=1)])
+    job(spark, str(tmp_path), str(tmp_path / "out"))
+    land(tmp_path, "user_refetches", [user_reading(9, 2, "Bergen")])
+    land(tmp_path, "post_refetches", [post_reading(9, 5, 1, likes=77, fetched=2)])
+    for file in tmp_path.glob("*_refetches.parquet/0001.parquet"):
+        os.utime(file, (1000, 1000))
+    assert_up_to_date(job, spark, tmp_path)
 
 
 def test_a_replay_writes_no_rows(spark, awkward_dir, tmp_path):

@@ -2,15 +2,15 @@
 
 import os
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.dataset as ds
 import pytest
 
-from postpulse.operators.skew import fits_broadcast
-from postpulse.session import local_table, once, run_concurrently, side_by_side
-from postpulse.sinks import table_store
+from postpulse.session import freeing_shuffles, local_table, once, run_concurrently, side_by_side
 from postpulse.sinks.table_store import Table, TableStore
 from postpulse.storage import (
     CHECKPOINT_SETTING,
@@ -21,7 +21,7 @@ from postpulse.storage import (
     scratch_scope,
     shared_folder,
 )
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, settings
 
 SCORES = Table("scores", "id bigint, score int", key="id")
 EVENTS = Table("events", "id bigint")
@@ -34,7 +34,8 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_masses_of_identical_rows_do_not_pass_for_a_small_table(spark):
     copies = spark.range(15_000_000).selectExpr("id * 0 AS user_id", "id * 0 AS post_id")
-    assert not fits_broadcast(materialize(copies))
+    joined = spark.range(10**12).toDF("user_id").join(materialize(copies), "user_id")
+    assert "Broadcast" not in plan_of(joined)
 
 
 def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
@@ -52,6 +53,16 @@ def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
     assert outside.exists() and not outer.exists()
 
 
+def test_shuffles_are_freed_only_within_the_block(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with pytest.raises(InterruptedError), freeing_shuffles(spark):
+        with freeing_shuffles(spark):
+            assert spark.conf.get(setting) == "true"
+        assert spark.conf.get(setting) == "true"
+        raise InterruptedError
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_fingerprint_notices_a_rewrite_of_the_same_size(spark, tmp_path):
     file = tmp_path / "day=1" / "rows"
     file.parent.mkdir()
@@ -132,23 +143,22 @@ def test_many_updates_behave_like_a_dict_and_leave_few_folders(spark, tmp_path):
     assert len(list(Path(tmp_path, SCORES.name).iterdir())) < 24
 
 
-def test_a_large_table_is_bucketed_and_then_never_shuffled(spark, tmp_path, monkeypatch):
-    cores = spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(table_store, "_BUCKET_BYTES", 200_000 // cores)
-    root = str(tmp_path / "it's here")
-    scores = spark.range(100_000).selectExpr("id", "0 AS score")
-    TableStore(spark, root).start(lambda first: first.put(SCORES, scores))
-    with TableStore(spark, root).transaction() as transaction:
+def test_a_lookup_reads_only_the_key_ranges_that_it_touches(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "it's here"))
+    scores = spark.range(100_000).selectExpr("id", "0 AS score").repartition(8)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        store.start(lambda first: first.replace(SCORES, scores))
+    with store.transaction() as transaction:
         rows = [(1, 5, False), (2, None, True), (-1, 6, False)]
         transaction.put(SCORES, local_table(spark, rows, f"{SCORES.schema}, deleted boolean"))
 
-    snapshot = TableStore(spark, root).snapshot()
-    whole, some = snapshot.read(SCORES), snapshot.look_up(SCORES, spark.range(-2, 50_000))
-    for result, end in ((whole, 100_000), (some, 50_000)):
-        # Spark reads by bucket only where that spares it a shuffle.
-        assert "Bucketed: true" in plan_of(result)
+    whole, some = store.snapshot().read(SCORES), store.snapshot().look_up(SCORES, spark.range(-2, 9))
+    for result, end in ((whole, 100_000), (some, 9)):
         assert_rows(result, [(-1, 6), (0, 0), (1, 5), *((n, 0) for n in range(3, end))])
-    assert not spark.catalog.listTables()
+    assert re.search(r"PushedFilters: .*OrEqual\(id,-2\), LessThanOrEqual\(id,8\)", plan_of(some))
+    files = ds.dataset(Path(store.root, SCORES.name)).get_fragments()
+    touched = [part for file in files for part in file.split_by_row_group(ds.field("id") <= 8)]
+    assert sum(part.count_rows() for part in touched) < 100_000 / 5
 
 
 def test_folders_of_earlier_runs_are_never_deleted(spark, tmp_path):
