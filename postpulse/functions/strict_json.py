@@ -12,6 +12,14 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 _END_MARK = uuid.uuid4().hex
 
+# Spark's parser refuses a whole document for one number or string beyond its limits.
+_MAX_STRING_LENGTH = 20_000_000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING_OR_SURPLUS_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(\d{100})\d++'
+_THROUGH_OVERLONG_STRING = (
+    rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_MAX_STRING_LENGTH}}}+")*+)"{_CHARACTER}++"'
+)
+
 
 def parse_document(text: Column) -> Column:
     """Parse ``text`` for use with ``get``.
@@ -19,8 +27,16 @@ def parse_document(text: Column) -> Column:
     Spark's parser ignores whatever follows the first JSON value. The text is therefore parsed
     as the head of an array that ends in a random mark: only if the mark comes second was the
     text exactly one value.
+
+    A text that fails is parsed again with its numbers cut to a hundred digits and its overlong
+    strings replaced by ``false``. Those values then fit no field, but spoil nothing around them.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def parse(json: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), json, F.lit(f',"{_END_MARK}"]')))
+
+    tamed = F.regexp_replace(text, _STRING_OR_SURPLUS_DIGITS, "$1$2")
+    return F.coalesce(parse(text), parse(F.regexp_replace(tamed, _THROUGH_OVERLONG_STRING, "$1false")))
 
 
 def get(document: Column, path: Column | str, ddl: str = "variant") -> Column:

@@ -12,6 +12,7 @@ from postpulse.schemas import LISTING_KEY, PAGE_KEY, PAGE_SIZE
 from postpulse.sources.retry import OK, SERVER_ERRORS, THROTTLED, RetryPolicy
 
 _PAGES_PER_STRETCH = 100_000
+_MAX_STRETCHES = 10_000_000
 
 
 def page_states(described: DataFrame) -> DataFrame:
@@ -111,9 +112,13 @@ def _planned_pages(totals: DataFrame, page_size: int) -> DataFrame:
     """Offset 0 and every further multiple of ``page_size`` below the listing's ``total``.
 
     A listing is first cut into stretches, which are spread over tasks before they are expanded.
+    A total of more than a trillion pages can only be a fault of the source, and is reported as one.
     """
     stretch = page_size * _PAGES_PER_STRETCH
-    last = F.greatest("total", F.lit(1)) - 1
+    complaint = "listing %s of %s declares %s records, more than any crawl could fetch"
+    refusal = F.raise_error(F.format_string(complaint, *LISTING_KEY, "total"))
+    is_absurd = F.col("total") > stretch * _MAX_STRETCHES
+    last = F.when(is_absurd, refusal).otherwise(F.greatest("total", F.lit(1)) - 1)
     end = F.least(F.col("start") + stretch - 1, last)
     return (
         totals.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stretch))))

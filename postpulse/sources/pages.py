@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from postpulse.functions import strict_json
-from postpulse.operators.ranking import latest_per_key
+from postpulse.operators.ranking import latest_per_rare_repeat
 from postpulse.schemas import PAGE_KEY, RECORDS
 from postpulse.sources.retry import OK
 
@@ -95,7 +95,7 @@ def check_answers(
     responses: DataFrame, resource: str, schema: StructType | None = None
 ) -> DataFrame:
     """``check_records`` for each page's last successful response, by default as users or posts."""
-    answers = latest_per_key(successful(responses, resource), PAGE_KEY, ["response_id"])
+    answers = latest_per_rare_repeat(successful(responses, resource), PAGE_KEY, ["response_id"])
     return check_records(answers, resource, schema or RECORDS[resource])
 
 

@@ -1,6 +1,7 @@
 """Strict validation of landed pages. All bodies here, the damaged ones too, are made up."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from postpulse.jobs import ingest
 from postpulse.plans import crawl_audit
@@ -75,6 +76,21 @@ def test_bad_pages_are_quarantined_whole(spark):
     assert set(rows_of(pages.describe_responses(landed).select("record_count"))) == {(None,)}
 
 
+def test_a_value_beyond_the_parsers_limits_spoils_nothing_around_it(spark):
+    digits, endless = "7" * 1200, "x\\n" * 10_500_000
+    elements = [
+        f'{{"id":{digits}}}',
+        f'{{"id":2,"firstName":"\\"{digits}","rank":0.{digits}}}',
+        f'{{"id":3,"note":"{endless}"}}',
+    ]
+    bodies = [f'{{"users":[{",".join(elements)}]}}', f'{{"users":[{{"id":0{digits}}}]}}']
+    landed = responses(spark, [(n, 200, body) for n, body in enumerate(bodies)], "users")
+    assert_rows(
+        pages.check_answers(landed, "users").select("record.id", "record.firstName", "reason"),
+        [(None, None, "wrong_type"), (2, f'"{digits}', None), (3, None, None), (None, None, "bad_page")],
+    )
+
+
 def test_text_is_decoded_and_never_coerced(spark):
     body = r"""{"users":[
         {"id":1,"firstName":" é😀\"\n","lastName":"","address":{"city":"null"}},
@@ -144,6 +160,13 @@ def test_a_vast_listing_is_planned_whole_and_by_many_tasks(spark):
     assert gaps.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_an_absurd_total_is_refused_by_the_name_of_its_listing(spark):
+    landed = responses(spark, [(0, 200, f'{{"posts":[],"total":{LONG_MAX}}}')])
+    gaps = crawl_audit.missing_pages(crawl_audit.page_states(pages.describe_responses(landed)))
+    with pytest.raises(SparkRuntimeException, match=f"listing 1 of posts declares {LONG_MAX}"):
+        gaps.count()
+
+
 def test_retry_outcomes(spark):
     histories = {
         (200, 503): (1, 200, "ok", 0),

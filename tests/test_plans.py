@@ -1,9 +1,11 @@
 """Physical plans keep the shape that large inputs depend on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from postpulse import storage
 from postpulse.jobs import ingest, tables
 from postpulse.jobs import reports as report_jobs
 from postpulse.operators.joins import filter_by_ids
@@ -47,12 +49,14 @@ def test_cities_are_cut_to_their_contenders_before_the_shuffle(users_and_posts,
     assert "WindowGroupLimit Exchange" in " ".join(operators(leaders))
 
 
-def test_the_merge_broadcasts_all_users_if_few_and_else_only_hot_ones(users_and_posts, request):
+def test_the_merge_broadcasts_few_users_and_else_joins_the_posts_once(users_and_posts, request):
     assert "Exchange" not in operators(merge.merge_users_posts(*users_and_posts))
     request.getfixturevalue("as_if_huge")
-    # Finding the authors and finding the idle users each split into an ordinary and a hot join.
-    found = operators(merge.merge_users_posts(*users_and_posts))
-    assert found.count("SortMergeJoin") == found.count("BroadcastHashJoin") == 2
+    with patch.object(storage, "_store", wraps=storage._store) as store:
+        merged = merge.merge_users_posts(*users_and_posts)
+    plans = "".join(map(plan_of, [*(call.args[0] for call in store.call_args_list), merged]))
+    keys_only, whole = re.findall(r"(?s)/raw_posts\.parquet.*?ReadSchema: (\S+)", plans)
+    assert keys_only == "struct<user_id:bigint>" and "likes" in whole
 
 
 def test_millions_of_ids_filter_a_table_without_shuffling_it(spark, users_and_posts):
@@ -69,7 +73,9 @@ def test_only_outliers_are_shuffled_to_meet_their_authors(users_and_posts, as_if
 
 def test_page_bodies_are_parsed_once_and_without_python(spark, sample_dir):
     plan = plan_of(ingest.listing_completeness(spark, sample_dir))
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    # The second call is the fallback for a body that the first one refuses.
+    (parsing,) = [line for line in plan.splitlines() if "parseJson" in line]
+    assert parsing.count("parseJson") == 2 and "coalesce" in parsing and "Python" not in plan
 
 
 def test_the_retry_audit_reads_no_bodies(spark, sample_dir):
