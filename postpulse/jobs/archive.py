@@ -9,7 +9,7 @@ from postpulse.sources.client import PageClient
 from postpulse.sources.page_files import PageFiles
 from postpulse.sources.paged_scan import scan_resource
 from postpulse.sources.tables import flatten, read_table
-from postpulse.storage import output_folder
+from postpulse.storage import absolute, output_folder
 
 _ID_COLUMNS = {"users": "user_id", "posts": "post_id"}
 
@@ -32,7 +32,7 @@ def read_archive(
     spark: SparkSession, data_dir: str, *, resource: str = "users", page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Read archived pages as one flat table, retrying passing faults; fail if a record is lost."""
-    client = PageClient(PageFiles(data_dir), page_size=page_size)
+    client = PageClient(PageFiles(absolute(spark, data_dir)), page_size=page_size)
     records = flatten(scan_resource(spark, client, resource))
     offset, *fields = records.columns
     return records.select(*fields, offset).withColumnRenamed("id", _ID_COLUMNS[resource])

@@ -1,7 +1,7 @@
 """Fetch from the paged service. These are the only jobs that need a network.
 
-Requests are sent from Spark tasks, at most ``workers`` at a time. Every answer lands in
-``data_dir``, so a job that is called again asks only for the pages that it still lacks.
+Requests are sent from Spark tasks, at most ``workers`` at a time. Every answer lands, so a job
+that is called again with the same ``data_dir`` asks only for the pages that it still lacks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,17 +10,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.outlier_rules import QUARTILE_RANK_ERROR
+from postpulse.jobs.runs import engagement_run
 from postpulse.jobs.tables import FEMALE_USERS
 from postpulse.operators.joins import filter_by_ids
 from postpulse.plans.crawl_audit import completeness
 from postpulse.schemas import (
     ACCOUNT_RECORD,
+    PAGE_KEY,
     PAGE_SIZE,
     POST_RECORD,
     POST_TEXT_RECORD,
+    RECORDS,
     USER_ID_RECORD,
 )
 from postpulse.session import local_table
+from postpulse.sinks.files import write_parquet
 from postpulse.sources import pages
 from postpulse.sources.client import PageClient
 from postpulse.sources.crawl import crawl
@@ -28,11 +33,52 @@ from postpulse.sources.http_service import HttpService
 from postpulse.sources.paged_scan import IncompleteReadError, scan_resource
 from postpulse.sources.retry import STANDARD_RETRY, RetryPolicy
 from postpulse.sources.tables import flatten, read_table, table_path
-from postpulse.storage import materialize
+from postpulse.storage import materialize, new_folder, output_folder, scratch_scope
 
 _POSTS_OF_ONE_USER = "users/{listing_id}/{resource}"
 
 
+def service_to_reports(
+    spark: SparkSession,
+    service: HttpService | str,
+    output_dir: str | None = None,
+    *,
+    listings: DataFrame | None = None,
+    conditions: Mapping[str, str] | None = None,
+    workers: int | None = None,
+    retry: RetryPolicy = STANDARD_RETRY,
+    strict: bool = False,
+    relative_error: float = QUARTILE_RANK_ERROR,
+    single_file: bool = False,
+) -> DataFrame:
+    """Crawl the users and posts of a service, given as the input, and publish all 19 datasets.
+
+    Each resource is one listing, unless ``listings`` names others. Every call crawls afresh into a
+    new folder under ``output_dir/landed``, and then does what ``engagement_run`` does. The pages
+    that got no successful answer are listed in ``quarantine/failed_pages``. If ``strict``, such a
+    page fails the job, and so does a bad page or record.
+    """
+    output_dir = output_folder(spark, output_dir)
+    source = HttpService.from_environment(service) if isinstance(service, str) else service
+    client = PageClient(source, filters=dict(conditions or {}), retry=retry, workers=workers)
+    wanted = _one_listing_each(spark, list(RECORDS)) if listings is None else listings
+    landed = new_folder(f"{output_dir}/landed")
+    with scratch_scope(spark):
+        states = crawl(wanted, client, table_path(landed, "page_responses"))
+        failures = states.where(~F.col("answered")).select(*PAGE_KEY, "last_status")
+        failed = write_parquet(failures, f"{output_dir}/quarantine/failed_pages")
+    if strict and (page := failed.first()):
+        raise IncompleteReadError(f"a page failed: {page.asDict()}")
+    return engagement_run(
+        spark,
+        landed,
+        output_dir,
+        strict=strict,
+        relative_error=relative_error,
+        single_file=single_file,
+    )
+
+
 def fetch_resources(
     spark: SparkSession,
     data_dir: str,
@@ -52,8 +98,7 @@ def fetch_resources(
     """
     records = {"users": ACCOUNT_RECORD, "posts": POST_RECORD}
     client = PageClient(service, records, dict(conditions or {}), page_size, retry, workers)
-    wanted = [(listing_id, resource) for resource in resources]
-    listings = local_table(spark, wanted, "listing_id bigint, resource string")
+    listings = _one_listing_each(spark, resources, listing_id)
     return completeness(crawl(listings, client, table_path(data_dir, "page_responses")))
 
 
@@ -86,3 +131,10 @@ def fetch_posts_of_users(
     checked = materialize(pages.check_answers(landed, "posts", POST_TEXT_RECORD))
     pages.require_valid(checked)
     return flatten(pages.accepted(checked)).withColumnRenamed("id", "post_id")
+
+
+def _one_listing_each(
+    spark: SparkSession, resources: Sequence[str], listing_id: int = 0
+) -> DataFrame:
+    wanted = [(listing_id, resource) for resource in resources]
+    return local_table(spark, wanted, "listing_id bigint, resource string")

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,72 +18,70 @@ from postpulse.storage import exists, materialize
 log = logging.getLogger(__name__)
 
 _SCHEMA = TABLES["page_responses"]
-_MAX_INSTALMENTS = 50
 
 
 def crawl(
-    listings: DataFrame,
-    client: PageClient,
-    landing: str,
-    *,
-    max_sweeps: int = 5,
-    pages_per_commit: int = 1_000_000,
+    listings: DataFrame, client: PageClient, landing: str, *, pages_per_commit: int = 1_000_000
 ) -> DataFrame:
     """Fetch the pages that ``listings`` (``listing_id``, ``resource``) still lack.
 
     Every attempt is appended to the Parquet folder ``landing``, failures included. The first sweep
     requests all pages known to be missing, and the first page of each listing whose total is
-    unknown. Later sweeps request the pages that newly declared totals reveal. What has failed, or
-    keeps growing past ``max_sweeps``, is left for the next crawl. A sweep of more than
-    ``pages_per_commit`` lands in instalments, so a stop loses only the current one.
+    unknown. Later sweeps request the pages that newly declared totals reveal, until there are no
+    more. What has failed is left for the next crawl. A sweep of more than ``pages_per_commit``
+    lands in instalments, so a stop loses only the current one.
 
     Returns the ``page_states`` of all pages ever requested for these listings.
     """
     spark = listings.sparkSession
     listings = listings.select(*LISTING_KEY).distinct()
     if exists(spark, landing):
-        earlier, next_id = _describe_landed(spark, landing)
+        earlier = materialize(describe_responses(_landed(spark, landing)))
         known = skew_join(earlier, listings, LISTING_KEY, "left_semi")
+        next_id = _next_id(spark, landing)
         wanted = _still_lacking(listings, known, client.page_size)
     else:
         nothing = local_table(spark, [], _SCHEMA)
         nothing.write.parquet(landing)
         known, next_id, wanted = describe_responses(nothing), 0, _first_pages(listings)
 
-    for sweep in range(1, max_sweeps + 1):
+    while True:
         wanted = materialize(wanted.select(*PAGE_KEY))
         if not (page_count := wanted.count()):
-            break
-        log.info("sweep %d requests %d pages for %s", sweep, page_count, landing)
-        instalments = _instalments(wanted, math.ceil(page_count / pages_per_commit))
-        tasks = client.task_count(spark, page_count // len(instalments))
-        for pages in instalments:
+            return page_states(known)
+        log.info("requesting %d pages for %s", page_count, landing)
+        instalments = math.ceil(page_count / pages_per_commit)
+        tasks = client.task_count(spark, page_count // instalments)
+        sweep_start = next_id
+        for pages in _instalments(wanted, instalments):
             stretches = pages.repartitionByRange(tasks, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
             client.fetch(stretches, next_id).write.mode("append").parquet(landing)
-            fresh, next_id = _describe_landed(spark, landing, next_id)
-            known = known.unionByName(fresh)
+            next_id = _next_id(spark, landing, next_id)
+        fresh = describe_responses(_landed(spark, landing, sweep_start))
+        known = materialize(known.unionByName(fresh))
         gaps = missing_pages(page_states(known), client.page_size)
         wanted = gaps.where(F.col("reason") == "not_requested")
-    return page_states(known)
 
 
-def _instalments(pages: DataFrame, wanted_count: int) -> list[DataFrame]:
-    """Deal all ``pages`` into about equal parts; not too many, as each reads the whole list."""
-    count = min(wanted_count, _MAX_INSTALMENTS)
-    part = F.pmod(F.xxhash64(*PAGE_KEY), count)
-    return [pages.where(part == number) for number in range(count)] if count > 1 else [pages]
+def _instalments(pages: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Deal all ``pages`` into about equal parts, stored in order so that each reads only its own."""
+    if count == 1:
+        yield pages
+        return
+    dealt = materialize(pages.withColumn("part", F.pmod(F.xxhash64(*PAGE_KEY), count)).sort("part"))
+    for number in range(count):
+        yield dealt.where(F.col("part") == number)
 
 
-def _describe_landed(
-    spark: SparkSession, landing: str, first_id: int | None = None
-) -> tuple[DataFrame, int]:
-    """Parse the responses from ``first_id`` on, once; also returns the next free response id."""
+def _landed(spark: SparkSession, landing: str, first_id: int | None = None) -> DataFrame:
     landed = spark.read.schema(_SCHEMA).parquet(landing)
-    if first_id is not None:
-        landed = landed.where(F.col("response_id") >= first_id)
-    described = materialize(describe_responses(landed))
+    return landed if first_id is None else landed.where(F.col("response_id") >= first_id)
+
+
+def _next_id(spark: SparkSession, landing: str, first_id: int | None = None) -> int:
+    """The next free response id, which is known to be at least ``first_id``."""
     next_id = F.coalesce(F.max("response_id") + 1, F.lit(first_id or 0))
-    return described, described.agg(next_id).first()[0]
+    return _landed(spark, landing, first_id).agg(next_id).first()[0]
 
 
 def _still_lacking(listings: DataFrame, known: DataFrame, page_size: int) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from http import HTTPStatus
 from http.client import HTTPException
 from typing import Any, Self
 from urllib.error import HTTPError
@@ -18,12 +19,15 @@ class ServiceError(RuntimeError):
     """The service refused a call."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class HttpService:
     """Answers page requests with ``GET <base_url>/<path>?limit=&skip=&select=``.
 
     ``path`` may use ``{resource}`` and ``{listing_id}``. With ``users/{listing_id}/{resource}``,
     for instance, each listing is one user's posts. Filters go to ``<path>/filter``.
+
+    When the service refuses an expired token, a task trades its ``refresh_token`` for a new one at
+    ``refresh_path`` and asks once more.
     """
 
     base_url: str
@@ -31,6 +35,8 @@ class HttpService:
     token: str | None = field(default=None, repr=False)
     timeout: float = 30.0
     opener: Callable[..., Any] = field(default=urlopen, repr=False)
+    refresh_token: str | None = field(default=None, repr=False)
+    refresh_path: str = "auth/refresh"
 
     @classmethod
     def from_environment(cls, base_url: str) -> Self:
@@ -42,7 +48,10 @@ class HttpService:
         return service.log_in(username, os.environ.get("POSTPULSE_PASSWORD", ""))
 
     def __call__(self, request: PageRequest) -> Answer:
-        return self._send(Request(self.url(request)))
+        answer = self._send(Request(self.url(request)))
+        if answer.status == HTTPStatus.UNAUTHORIZED and self._renew_token():
+            return self._send(Request(self.url(request)))
+        return answer
 
     def url(self, request: PageRequest) -> str:
         """The address of a page."""
@@ -53,11 +62,9 @@ class HttpService:
         return f"{self._address(path)}{suffix}?{'&'.join([*filters, urlencode(query, safe=',')])}"
 
     def log_in(self, username: str, password: str, path: str = "auth/login") -> Self:
-        """The same service with a bearer token. The password never reaches a task."""
-        token = self.post(path, {"username": username, "password": password}).get("accessToken")
-        if not token:
-            raise ServiceError("the service's answer to the login holds no access token")
-        return replace(self, token=token)
+        """The same service with its tokens. The password never reaches a task."""
+        token, refresh_token = self._obtain(path, {"username": username, "password": password})
+        return replace(self, token=token, refresh_token=refresh_token)
 
     def post(
         self, path: str, payload: Mapping[str, Any], retry: RetryPolicy = STANDARD_RETRY
@@ -70,6 +77,24 @@ class HttpService:
             raise ServiceError(f"{path} ended with status {answer.status}")
         return json.loads(answer.body)
 
+    def _renew_token(self) -> bool:
+        """Whether a new token could be had."""
+        if not self.refresh_token:
+            return False
+        try:
+            tokens = self._obtain(self.refresh_path, {"refreshToken": self.refresh_token})
+        except (ServiceError, json.JSONDecodeError):
+            return False
+        self.token, self.refresh_token = tokens
+        return True
+
+    def _obtain(self, path: str, credentials: Mapping[str, str]) -> tuple[str, str | None]:
+        """The access token and the refresh token that hold after showing ``credentials``."""
+        reply = replace(self, token=None).post(path, credentials)
+        if not reply.get("accessToken"):
+            raise ServiceError(f"the answer to {path} holds no access token")
+        return reply["accessToken"], reply.get("refreshToken") or self.refresh_token
+
     def _address(self, path: str) -> str:
         return f"{self.base_url.rstrip('/')}/{path}"
 

@@ -24,7 +24,7 @@ _TRANSIENT_ERRNOS = (errno.EAGAIN, errno.EBUSY, errno.EINTR, errno.EIO, errno.ES
 
 @dataclass
 class PageFiles:
-    """The page source for what ``write_pages`` has stored under ``folder``."""
+    """The page source for what ``write_pages`` has stored under the absolute ``folder``."""
 
     folder: str
     _layouts: dict[str, dict[str, int]] = field(default_factory=dict, init=False, repr=False)
@@ -58,6 +58,13 @@ class PageFiles:
         return Answer(OK, self._open_file[file][line].decode())
 
 
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for an absolute location, given as Spark would name it."""
+    if urlsplit(location).scheme in ("", "file"):
+        return fs.LocalFileSystem(), str(Path(location.removeprefix("file:")).resolve())
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 def _is_transient(error: OSError) -> bool:
     if isinstance(error, TimeoutError | ConnectionError) or error.errno in _TRANSIENT_ERRNOS:
         return True
@@ -66,12 +73,8 @@ def _is_transient(error: OSError) -> bool:
 
 
 def _read_folder(location: str) -> bytes:
-    """The data files of a folder, given as Spark would name it, joined in name order."""
-    scheme = urlsplit(location).scheme
-    if scheme in ("", "file"):
-        filesystem, path = fs.LocalFileSystem(), str(Path(location.removeprefix("file:")).resolve())
-    else:
-        filesystem, path = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    """The data files of a folder, joined in name order."""
+    filesystem, path = arrow_location(location)
     entries = filesystem.get_file_info(fs.FileSelector(path))
     content = []
     for file in sorted(entry.path for entry in entries if entry.base_name.startswith("part-")):

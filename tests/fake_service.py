@@ -2,6 +2,7 @@
 
 import io
 import json
+import math
 import sys
 from collections import Counter
 from urllib.error import HTTPError
@@ -17,14 +18,15 @@ class FakeService:
     """Serves ``listings``, lists of records by URL path.
 
     ``failures`` gives, by page offset, the statuses to answer with before the page succeeds.
-    ``surplus`` is added to the declared total.
+    ``surplus`` is added to the declared total. A ``token`` expires after ``token_uses`` requests.
     """
 
-    def __init__(self, listings, failures=None, token=None, surplus=0):
+    def __init__(self, listings, failures=None, token=None, surplus=0, token_uses=math.inf):
         self.listings = listings
         self.failures = failures or {}
         self.token = token
         self.surplus = surplus
+        self.token_uses = self.uses_left = token_uses
         self.calls = Counter()
 
     def __call__(self, request, timeout):
@@ -36,15 +38,26 @@ class FakeService:
             raise HTTPError(request.full_url, status, "refused", None, content)
         return addinfourl(content, None, request.full_url, status)
 
+    def _tokens(self):
+        return {"accessToken": self.token, "refreshToken": f"renews {self.token}"}
+
     def _answer(self, request):
         url = urlsplit(request.full_url)
         if url.path == "/auth/login":
             accepted = json.loads(request.data)["password"] == "made-up"
-            return (200, {"accessToken": self.token}) if accepted else (400, {})
+            return (200, self._tokens()) if accepted else (400, {})
+        if url.path == "/auth/refresh":
+            if json.loads(request.data)["refreshToken"] != self._tokens()["refreshToken"]:
+                return 403, {}
+            self.token, self.uses_left = f"{self.token}+", self.token_uses
+            return 200, self._tokens()
         if request.data:
             return 201, {"id": 1, **json.loads(request.data)}
         if self.token and request.get_header("Authorization") != f"Bearer {self.token}":
             return 401, {}
+        if not self.uses_left:
+            return 401, {}
+        self.uses_left -= 1
 
         query = parse_qs(url.query)
         skip, limit = int(query["skip"][0]), int(query["limit"][0])

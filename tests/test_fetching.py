@@ -78,6 +78,18 @@ def test_logging_in_adds_a_token_that_is_never_printed():
     assert "made-up" not in repr(signed_in)
 
 
+def test_a_crawl_outlives_its_token(spark, tmp_path):
+    signed_in = service(token="made-up-token", token_uses=2).log_in("someone", "made-up")
+    states = crawl(listings(spark, (0, "users")), client(signed_in), str(tmp_path / "landed"))
+    assert_rows(completeness(states), [(0, "users", 251, 9, 251, True)])
+
+
+def test_a_refused_renewal_leaves_the_page_failed():
+    expired = service(token="made-up-token", token_uses=0).log_in("someone", "made-up")
+    assert expired(FIRST_PAGE).status == 401
+    assert replace(expired, refresh_token="revoked")(FIRST_PAGE).status == 401
+
+
 def test_credentials_come_from_the_environment(monkeypatch):
     monkeypatch.setattr(HttpService, "log_in", lambda self, *login: replace(self, token=login))
     variables = {"USERNAME": "someone", "PASSWORD": "made-up", "TOKEN": "made-up-token"}
@@ -135,6 +147,33 @@ def test_a_crawl_lands_every_attempt_and_the_next_one_fills_the_gaps(spark, tmp_
     assert_rows(ingest.ingest_users(spark, str(tmp_path)).select("user_id"), zip(range(251)))
 
 
+def test_a_crawl_follows_a_listing_that_keeps_growing(spark, tmp_path):
+    def growing(request):
+        page = {"users": USERS[request.offset :][:30], "total": min(request.offset + 31, 220)}
+        return Answer(200, json.dumps(page))
+
+    states = crawl(listings(spark, (0, "users")), client(growing), str(tmp_path / "landed"))
+    assert_rows(states.select("page_offset"), zip(range(0, 220, 30)))
+
+
+def test_one_call_goes_from_the_service_to_all_reports(spark, tmp_path):
+    def run(failures, **options):
+        posts = [{"id": n, "userId": n % 5, "reactions": {"likes": 2}} for n in range(70)]
+        opener = FakeService({"/users": USERS[:40], "/posts": posts}, failures)
+        source = HttpService("https://service.invalid", opener=opener)
+        summary = fetch.service_to_reports(spark, source, str(tmp_path), retry=NO_WAITS, **options)
+        return {name: tuple(figures) for name, *figures in rows_of(summary)}
+
+    with pytest.raises(IncompleteReadError, match="'posts', 'page_offset': 60, 'last_status': 404"):
+        run({60: [404]}, strict=True)
+    assert not (tmp_path / "posts").exists()
+    assert run({60: [404]})["posts"] == (60, 120)
+    failed = spark.read.parquet(str(tmp_path / "quarantine/failed_pages"))
+    assert_rows(failed, [(0, "posts", 60, 404)])
+    figures = run({30: [503]}, strict=True, single_file=True)
+    assert len(figures) == 19 and figures["users_posts_merged"] == (70 + 35, 140)
+
+
 def test_fetched_resources_feed_the_other_jobs(spark, tmp_path):
     source = service(failures={30: [429]})
     found = fetch.fetch_resources(
@@ -217,6 +256,13 @@ def test_an_archive_gives_the_table_back(spark, awkward_dir, tmp_path, resource,
     assert_matches_sql(restored.drop("page_offset"), statement, awkward_dir)
 
 
+def test_tasks_read_an_archive_from_the_file_system_that_spark_wrote_it_to(spark, monkeypatch):
+    monkeypatch.setattr(archive, "PageFiles", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        archive.read_archive(spark, "/data/pages")
+    archive.PageFiles.assert_called_once_with("file:/data/pages")
+
+
 @pytest.mark.parametrize(
     ("fault", "transient"),
     [
