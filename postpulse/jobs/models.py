@@ -27,7 +27,7 @@ def user_engagement_clusters(spark: SparkSession, data_dir: str, *, segments: in
 
 
 def learned_author_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank authors by how strongly volume, like ratios and like growth suggest manipulation."""
+    """Rank all users by how strongly volume, like ratios and like growth suggest manipulation."""
     users, posts = read_users_and_posts(spark, data_dir)
     signals = models.author_signals(users, posts, read_post_readings(spark, data_dir))
     return models.score_authors(signals)

@@ -1,24 +1,17 @@
-"""K-means that escapes poor local optima without repeating its passes over the data.
-
-Restarts are what makes k-means reliable, and on a large table each would cost dozens of scans.
-So Spark first sums the points into a few thousand grid cells, where many restarts cost nothing.
-The best centres found there need only a few of Lloyd's passes over all rows to settle.
-"""
+"""K-means whose result is settled, fills every cluster, and is a column expression."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import combinations
 from operator import add
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.storage import materialize
-
-_MAX_CELLS = 4096
-_CELL_WIDTHS = (2**-16, 2**-8, 2**-5, 2**-3, 0.25, 0.5, 1, 2, 4)
-_RESTARTS = 30
-_PASSES_PER_RESTART = 100
+from postpulse.session import side_by_side
+from postpulse.storage import materialize, scratch_scope
 
 type Centres = list[list[float]]
 
@@ -28,22 +21,53 @@ def cluster(
     point: Sequence[Column],
     k: int,
     *,
+    restarts: int = 8,
     tolerance: float = 0.01,
     max_passes: int = 100,
-    seed: int = 0,
 ) -> Column:
     """Group the standardized ``point`` of ``rows``; returns its cluster number, from 0.
 
-    At most the share ``tolerance`` of rows lie nearer to another cluster's mean than to their own,
-    and no cluster is empty unless there are fewer than ``k`` distinct points.
+    The best of several ``restarts`` over all rows is refined until at most the share ``tolerance``
+    of rows lie nearer to another cluster's mean than to their own. No cluster is empty unless there
+    are fewer than ``k`` distinct points.
     """
-    points = materialize(rows.select([value.alias(f"x{n}") for n, value in enumerate(point)]))
-    axes = [F.col(name) for name in points.columns]
-    cells = _grid_cells(points)
-    if not len(cells):
-        return F.lit(0)
+    spark = rows.sparkSession
+    with scratch_scope(spark):
+        points = materialize(rows.select([value.alias(f"x{n}") for n, value in enumerate(point)]))
+        if k == 1 or points.isEmpty():
+            return F.lit(0)
+        runs = [partial(_fit, points, k, run) for run in range(restarts)]
+        _, centres = min(side_by_side(spark, *runs))
+        return _nearest(point, _settle(points, centres, k, tolerance, max_passes))["cluster"]
+
+
+def _fit(points: DataFrame, k: int, run: int) -> tuple[float, Centres]:
+    """The sum of squared distances and the centres of one run.
+
+    Every other run fits several times too many clusters, so that small, far groups get one, and
+    then joins those whose union costs least.
+    """
+    vectors = points.select(array_to_vector(F.array(points.columns)).alias("features"))
+    fineness = 2 + run // 2 if run % 2 else 1
+    model = KMeans(k=k * fineness, seed=run, tol=0.01).fit(vectors)
+    cost = model.summary.trainingCost
+    clusters = [each for each in zip(model.summary.clusterSizes, model.clusterCenters()) if each[0]]
+    while len(clusters) > k:
+        added, first, second = min(
+            (m * n / (m + n) * ((one - other) ** 2).sum(), i, j)
+            for (i, (m, one)), (j, (n, other)) in combinations(enumerate(clusters), 2)
+        )
+        (n, other), (m, one) = clusters.pop(second), clusters.pop(first)
+        clusters.append((m + n, (m * one + n * other) / (m + n)))
+        cost += added
+    return cost, [centre.tolist() for _, centre in clusters]
 
-    centres = _best_start(cells[:, 1:], cells[:, 0], k, np.random.default_rng(seed))
+
+def _settle(
+    points: DataFrame, centres: Centres, k: int, tolerance: float, max_passes: int
+) -> Centres:
+    """Go on with Lloyd's passes until hardly a point moves, refilling clusters that run empty."""
+    axes = [F.col(name) for name in points.columns]
     previous_centres, previous = None, F.lit(None)
     for _ in range(max_passes):
         nearest = _nearest(axes, centres)
@@ -59,7 +83,7 @@ def cluster(
         )
         _, sizes, moves, means = zip(*clusters)
         if previous_centres and sum(moves) <= tolerance * sum(sizes):
-            return _nearest(point, previous_centres)["cluster"]
+            return previous_centres
         stray = _farthest_point(points, nearest, len(means)) if len(means) < k else None
         previous_centres, centres = (None, [*means, stray]) if stray else (centres, list(means))
         previous = nearest["cluster"]
@@ -80,40 +104,3 @@ def _farthest_point(points: DataFrame, nearest: Column, clusters: int) -> list[f
     """A point to found one more cluster with; None if every distinct point has its own."""
     distinct = points.distinct().orderBy(nearest["distance"].desc()).take(clusters + 1)
     return list(distinct[0]) if len(distinct) > clusters else None
-
-
-def _grid_cells(points: DataFrame) -> np.ndarray:
-    """Weight and mean point of each cell, on the finest grid that has few enough of them."""
-    grids = [F.xxhash64(*[F.floor(F.col(x) / w) for x in points.columns]) for w in _CELL_WIDTHS]
-    sizes = points.agg(*map(F.approx_count_distinct, grids)).first()
-    grid = next((g for g, size in zip(grids, sizes) if size <= 0.8 * _MAX_CELLS), grids[-1])
-    cells = points.groupBy(grid.alias("cell")).agg(
-        F.count("*").alias("weight"), *map(F.avg, points.columns)
-    )
-    return np.array(cells.orderBy(F.desc("weight"), "cell").drop("cell").take(_MAX_CELLS))
-
-
-def _best_start(
-    cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> Centres:
-    """The centres with the least weighted error among several k-means++ runs on the cells."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, odds = np.empty((0, cells.shape[1])), weights
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, rng.choice(cells, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        labels = None
-        for _ in range(_PASSES_PER_RESTART):
-            before, labels = labels, distances(centres).argmin(axis=1)
-            if np.array_equal(before, labels):
-                break
-            shares = (labels == np.unique(labels)[:, None]) * weights
-            centres = shares @ cells / shares.sum(axis=1, keepdims=True)
-        return centres
-
-    runs = (run() for _ in range(_RESTARTS))
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1)).tolist()

@@ -1,6 +1,6 @@
 """Outliers, segments and scores from models that are fitted to the data itself.
 
-Counters are heavy-tailed, so every model works on ln(1 + value).
+Counters are heavy-tailed, so every model works on their logarithms.
 """
 
 from dataclasses import replace
@@ -21,13 +21,22 @@ from postpulse.storage import materialize
 # In three dimensions, this squared distance is as rare as three standard deviations are in one.
 DISTANCE_CUTOFF = 14.16
 
-SIGNALS = ("posting_volume", "like_rate", "approval", "largest_burst", "largest_purge")
+# Signals are logarithms of ratios. Each has a least spread, below which a difference means nothing.
+SIGNALS = {
+    "posting_volume": 0.1,
+    "like_rate": 0.1,
+    "approval": 0.1,
+    "largest_excess": 0.1,
+    "largest_burst": 0.2,
+    "largest_purge": 0.4,
+}
 
 _REFITS = 2
 # The 99th percentile of the chi-squared distribution, with one degree of freedom per signal.
 _ORDINARY_DISTANCE = 15.09
-# Signals are logarithms of ratios, and a difference of a few percent in one never means anything.
-_LEAST_SPREAD = 0.1
+# Every author starts with this many average posts, and every counter with this count.
+_PRIOR_POSTS = 5
+_PRIOR_COUNT = 3.0
 
 
 def unexpected_likes(posts: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
@@ -73,38 +82,37 @@ def engagement_segments(users: DataFrame, posts: DataFrame, k: int = 5) -> DataF
 
 
 def author_signals(users: DataFrame, posts: DataFrame, readings: DataFrame) -> DataFrame:
-    """The ``SIGNALS`` of every known user who has a post with sound counters.
-
-    ``like_rate`` and ``approval`` are a typical post's log ratios of likes to views and to
-    dislikes. ``largest_burst`` and ``largest_purge`` are the steepest rise and fall of a post's
-    like rate between two readings: bought likes come without views, and go when they are found out.
-    Null, negative and stuck counters are faults of the source, not of the author, and are left out.
+    """The ``SIGNALS`` of every known user, from each post's first load and all its refetches.
+
+    ``like_rate`` and ``approval`` tell by how much the log ratios of likes to views and to dislikes
+    exceed those of all posts. They are shrunk toward 0, so that one lucky post says little.
+    ``largest_excess`` is the most by which any one post exceeds the author's usual ratios in both.
+    ``largest_burst`` and ``largest_purge`` are the steepest rise and fall of a post's likes between
+    two readings, beyond what its views explain: bought likes come without views, and go when they
+    are found out. Null, negative and stuck counters are faults of the source and are left out.
     """
-    sound = are_sound(*COUNTER_COLUMNS)
-    like_rate = _log_count("likes") - _log_count("views")
-    standing = (
-        posts.where(sound)
-        .groupBy("user_id")
+    ratios = {"like_rate": "views", "approval": "dislikes"}
+    by_post = materialize(
+        _steps(posts, readings)
+        .groupBy("post_id", "user_id")
         .agg(
-            F.log1p(F.count("*")).alias("posting_volume"),
-            F.avg(like_rate).alias("like_rate"),
-            F.avg(_log_count("likes") - _log_count("dislikes")).alias("approval"),
+            *[F.avg(_damped("likes") - _damped(base)).alias(name) for name, base in ratios.items()],
+            F.max("step").alias("largest_burst"),
+            F.max(-F.col("step")).alias("largest_purge"),
         )
     )
-    rates = readings.where(sound).select(
-        "post_id", "user_id", *READING_ORDER, like_rate.alias("rate")
-    )
-    step = F.col("rate") - F.col("previous")
-    growth = (
-        with_previous(rates, "rate", READING_ORDER, ["post_id"])
-        .groupBy("user_id")
-        .agg(F.max(step).alias("largest_burst"), F.max(-step).alias("largest_purge"))
-    )
-    return (
-        standing.join(users, "user_id", "left_semi")
-        .join(growth, "user_id", "left")
-        .withColumns({name: F.greatest(name, F.lit(0.0)) for name in growth.columns[1:]})
+    overall = by_post.agg(*[F.zeroifnull(F.avg(name)) for name in ratios]).first()
+    surplus = {name: F.col(name) - mean for name, mean in zip(ratios, overall)}
+    lesser = F.least(*surplus.values())
+    authors = by_post.groupBy("user_id").agg(
+        F.log1p(F.count("*")).alias("posting_volume"),
+        *[_shrunk_mean(amount).alias(name) for name, amount in surplus.items()],
+        (F.max(lesser) - _shrunk_mean(lesser)).alias("largest_excess"),
+        F.max("largest_burst").alias("largest_burst"),
+        F.max("largest_purge").alias("largest_purge"),
     )
+    extremes = {name: F.greatest(name, F.lit(0.0)) for name in SIGNALS if name.startswith("largest")}
+    return users.select("user_id").join(authors, "user_id", "left").fillna(0.0).withColumns(extremes)
 
 
 def score_authors(signals: DataFrame) -> DataFrame:
@@ -133,15 +141,40 @@ def score_authors(signals: DataFrame) -> DataFrame:
 
 def _ordinary_authors(signals: DataFrame, point: list[Column]) -> Gaussian | None:
     """Fit all authors, then refit without the far ones, so that suspects can't hide each other."""
-    model, kept = None, signals
+    model, kept, floor = None, signals, np.diag(list(SIGNALS.values())) ** 2
     for _ in range(1 + _REFITS):
         cloud = fit_gaussian(kept, point)
         if cloud is None:
             break
-        model = replace(cloud, covariance=cloud.covariance + np.eye(len(point)) * _LEAST_SPREAD**2)
+        model = replace(cloud, covariance=cloud.covariance + floor)
         kept = signals.where(model.squared_distance(model.offsets(point)) <= _ORDINARY_DISTANCE)
     return model
 
 
+def _steps(posts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every sound reading, the first load included, with the ``step`` in likes since the last one.
+
+    The step is the log ratio of the likes to the nearest count that needs no explanation: anything
+    from the likes before to as many more as the views have grown.
+    """
+    versions = (
+        posts.unionByName(readings, allowMissingColumns=True)
+        .where(are_sound(*COUNTER_COLUMNS))
+        .select("post_id", "user_id", *READING_ORDER, F.struct(*COUNTER_COLUMNS).alias("counters"))
+    )
+    paired = with_previous(versions, "counters", [*READING_ORDER, "counters", "user_id"], ["post_id"])
+    likes, views = (_damped(f"counters.{c}") - _damped(f"previous.{c}") for c in ("likes", "views"))
+    explained = F.greatest(F.least(likes, views), F.lit(0.0))
+    return paired.select("post_id", "user_id", "counters.*", (likes - explained).alias("step"))
+
+
+def _shrunk_mean(amount: Column) -> Column:
+    return F.sum(amount) / (F.count("*") + _PRIOR_POSTS)
+
+
+def _damped(column: str) -> Column:
+    return F.log(F.col(column) + _PRIOR_COUNT)
+
+
 def _log_count(column: str) -> Column:
     return F.log(F.col(column) + 1.0)

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -128,18 +129,49 @@ def test_planted_manipulators_lead_the_ranking(spark, tmp_path):
         for hour, growth in enumerate([1, rng.uniform(1, 5)]):
             later = reactions | {"likes": int(likes * growth * jump**hour)}
             at, seen = START + timedelta(hours=hour), int(views * growth)
-            readings.append((len(readings), len(posts), user_id, seen, later, at, at))
+            readings.append((len(readings), len(posts) - 1, user_id, seen, later, at, at))
     faults = [(-1, 5, 10, {"likes": INT_MAX, "dislikes": 0}), (-2, 6, -1, None)]
     land(tmp_path, "raw_users", [(user_id, *[None] * 5) for user_id in range(401)])
     land(tmp_path, "raw_posts", posts + faults)
     land(tmp_path, "post_refetches", readings * 2)
 
     scores = learned_author_anomaly_scores(spark, str(tmp_path))
-    assert_rows(scores.select("suspicion_rank"), zip(range(1, 401)))
+    assert_rows(scores.select("suspicion_rank"), zip(range(1, 402)))
     leaders = scores.where("suspicion_rank <= 4")
     assert_rows(leaders.select("user_id", "main_signal"), planted.items())
 
 
+def test_bursts_since_the_first_load_and_on_new_posts_beat_a_lucky_post(spark, tmp_path):
+    def counters(views, likes):
+        return views, {"likes": likes, "dislikes": 10}
+
+    rng, later = random.Random(5), START + timedelta(hours=1)
+    posts = [(n, 10 + n % 90, *counters(1000, rng.randint(70, 130))) for n in range(10, 500)]
+    posts += [(1, 1, *counters(1000, 95)), (3, 3, *counters(1000, 900))]
+    readings = [
+        (1, 1, 1, *counters(1001, 900_000), START, START),
+        (2, 2, 2, *counters(100, 10), START, START),
+        (3, 2, 2, *counters(101, 900_000), later, later),
+    ]
+    land(tmp_path, "raw_users", [(user_id, *[None] * 5) for user_id in range(100)])
+    land(tmp_path, "raw_posts", posts)
+    land(tmp_path, "post_refetches", readings)
+    scores = learned_author_anomaly_scores(spark, str(tmp_path)).orderBy("suspicion_rank")
+    ranking = [user_id for (user_id,) in rows_of(scores.select("user_id"))]
+    assert sorted(ranking) == list(range(100)) and set(ranking[:2]) == {1, 2}
+
+
+def test_the_ranking_agrees_with_held_out_verdicts_of_moderators(spark, sample_dir):
+    data_dir = Path(sample_dir).with_name("sf0.01")
+    reviews = spark.read.parquet(str(data_dir / "account_reviews.parquet")).where("held_out")
+    scored = learned_author_anomaly_scores(spark, str(data_dir)).join(reviews, "user_id")
+    guilty, clean = (
+        np.array(rows_of(scored.where(verdict).select("anomaly_score")))
+        for verdict in ("manipulated", "NOT manipulated")
+    )
+    assert (guilty > clean.T).mean() > 0.8
+
+
 def test_learning_copes_with_awkward_rows_and_with_none(spark, as_if_huge, awkward_dir, empty_dir):
     scores = rows_of(learned_author_anomaly_scores(spark, awkward_dir).select("anomaly_score"))
     assert scores and np.isfinite(scores).all()
