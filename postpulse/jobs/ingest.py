@@ -7,7 +7,7 @@ from postpulse.operators.ranking import latest_per_key
 from postpulse.plans import crawl_audit
 from postpulse.schemas import ACCOUNT_RECORD, PAGE_KEY, PAGE_SIZE, RECORDS
 from postpulse.session import side_by_side
-from postpulse.sinks.files import write_delimited, write_parquet
+from postpulse.sinks.files import publish, write_parquet
 from postpulse.sources import pages
 from postpulse.sources.retry import RetryPolicy
 from postpulse.sources.tables import (
@@ -18,7 +18,7 @@ from postpulse.sources.tables import (
     table_path,
     with_table_names,
 )
-from postpulse.storage import materialize, output_folder
+from postpulse.storage import materialize, output_folder, scratch_scope
 
 
 def ingest_users(
@@ -82,8 +82,9 @@ def missing_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Store the list of pages that the next crawl must fetch to complete its listings."""
-    gaps = crawl_audit.missing_pages(materialize(_page_states(spark, data_dir)), page_size)
-    return write_parquet(gaps, f"{output_folder(spark, output_dir)}/missing_pages")
+    with scratch_scope(spark):
+        gaps = crawl_audit.missing_pages(materialize(_page_states(spark, data_dir)), page_size)
+        return write_parquet(gaps, f"{output_folder(spark, output_dir)}/missing_pages")
 
 
 def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +112,15 @@ def _page_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None, resource: str, strict: bool
 ) -> DataFrame:
-    checked = materialize(pages.check_answers(_responses(spark, data_dir), resource))
-    if strict:
-        pages.require_valid(checked)
     as_table = flatten_users if resource == "users" else flatten_posts
-    table, folder = as_table(pages.accepted(checked)), output_folder(spark, output_dir)
-    side_by_side(
-        spark,
-        lambda: write_delimited(table, f"{folder}/{resource}"),
-        lambda: write_parquet(pages.rejected(checked), f"{folder}/quarantine/{resource}"),
-    )
+    folder = output_folder(spark, output_dir)
+    with scratch_scope(spark):
+        checked = materialize(pages.check_answers(_responses(spark, data_dir), resource))
+        if strict:
+            pages.require_valid(checked)
+        table, _ = side_by_side(
+            spark,
+            lambda: publish(as_table(pages.accepted(checked)), resource, folder),
+            lambda: write_parquet(pages.rejected(checked), f"{folder}/quarantine/{resource}"),
+        )
     return table

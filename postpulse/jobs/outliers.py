@@ -12,113 +12,97 @@ from postpulse.functions.outlier_rules import IQR_FACTOR, QUARTILE_RANK_ERROR, Z
 from postpulse.operators import outliers
 from postpulse.plans import anomalies, metrics
 from postpulse.plans.merge import posts_of, user_totals
-from postpulse.sinks.files import publish
+from postpulse.sinks.files import published
 from postpulse.sources.tables import read_post_readings, read_posts, read_users_and_posts
 from postpulse.storage import materialize
 
 
+@published
 def likes_per_user_iqr(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     *,
     factor: float = IQR_FACTOR,
     relative_error: float = QUARTILE_RANK_ERROR,
 ) -> DataFrame:
     """Publish the users whose total likes lie outside the IQR bounds."""
     metric = metrics.likes_per_known_author(*read_users_and_posts(spark, data_dir))
-    report = metric.iqr_report(factor, relative_error=relative_error)
-    return publish(report, "likes_per_user_iqr", output_dir)
+    return metric.iqr_report(factor, relative_error=relative_error)
 
 
+@published
 def likes_per_user_z_score(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    threshold: float = Z_THRESHOLD,
+    spark: SparkSession, data_dir: str, *, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """Publish the users whose total likes lie far from the mean."""
     metric = metrics.likes_per_known_author(*read_users_and_posts(spark, data_dir))
-    return publish(metric.z_score_report(threshold), "likes_per_user_z_score", output_dir)
+    return metric.z_score_report(threshold)
 
 
+@published
 def likes_per_post_iqr(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     *,
     factor: float = IQR_FACTOR,
     relative_error: float = QUARTILE_RANK_ERROR,
 ) -> DataFrame:
     """Publish known users' posts whose likes lie outside the IQR bounds."""
     metric = metrics.likes_per_post(_known_users_posts(spark, data_dir))
-    report = metric.iqr_report(factor, relative_error=relative_error)
-    return publish(report, "likes_per_post_iqr", output_dir)
+    return metric.iqr_report(factor, relative_error=relative_error)
 
 
+@published
 def likes_per_post_z_score(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    threshold: float = Z_THRESHOLD,
+    spark: SparkSession, data_dir: str, *, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """Publish known users' posts whose likes lie far from the mean."""
     metric = metrics.likes_per_post(_known_users_posts(spark, data_dir))
-    return publish(metric.z_score_report(threshold), "likes_per_post_z_score", output_dir)
+    return metric.z_score_report(threshold)
 
 
+@published
 def likes_per_view_iqr(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     *,
     factor: float = IQR_FACTOR,
     relative_error: float = QUARTILE_RANK_ERROR,
 ) -> DataFrame:
     """Publish the posts whose likes per view lie outside the IQR bounds."""
     metric = metrics.likes_per_view(read_posts(spark, data_dir))
-    report = metric.iqr_report(factor, relative_error=relative_error)
-    return publish(report, "likes_per_view_iqr", output_dir)
+    return metric.iqr_report(factor, relative_error=relative_error)
 
 
+@published
 def likes_per_view_z_score(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    threshold: float = Z_THRESHOLD,
+    spark: SparkSession, data_dir: str, *, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """Publish the posts whose likes per view lie far from the mean."""
     metric = metrics.likes_per_view(read_posts(spark, data_dir))
-    return publish(metric.z_score_report(threshold), "likes_per_view_z_score", output_dir)
+    return metric.z_score_report(threshold)
 
 
+@published
 def likes_per_reaction_iqr(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     *,
     factor: float = IQR_FACTOR,
     relative_error: float = QUARTILE_RANK_ERROR,
 ) -> DataFrame:
     """Publish the posts whose likes per reaction lie outside the IQR bounds."""
     metric = metrics.likes_per_reaction(read_posts(spark, data_dir))
-    report = metric.iqr_report(factor, relative_error=relative_error)
-    return publish(report, "likes_per_reaction_iqr", output_dir)
+    return metric.iqr_report(factor, relative_error=relative_error)
 
 
+@published
 def likes_per_reaction_z_score(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    threshold: float = Z_THRESHOLD,
+    spark: SparkSession, data_dir: str, *, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """Publish the posts whose likes per reaction lie far from the mean."""
     metric = metrics.likes_per_reaction(read_posts(spark, data_dir))
-    return publish(metric.z_score_report(threshold), "likes_per_reaction_z_score", output_dir)
+    return metric.z_score_report(threshold)
 
 
 def iqr_outliers_exact(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.plans import quality
 from postpulse.plans.merge import orphans, posts_of
-from postpulse.sinks.files import publish
+from postpulse.sinks.files import published
 from postpulse.sources.tables import (
     read_post_readings,
     read_post_texts,
@@ -15,20 +15,16 @@ from postpulse.sources.tables import (
 )
 
 
-def more_likes_than_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+@published
+def more_likes_than_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish known users' posts that have more likes than views."""
-    posts = quality.likes_over_views(posts_of(*read_users_and_posts(spark, data_dir)))
-    return publish(posts, "more_likes_than_views", output_dir)
+    return quality.likes_over_views(posts_of(*read_users_and_posts(spark, data_dir)))
 
 
-def more_reactions_than_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+@published
+def more_reactions_than_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the posts, by any author, whose likes and dislikes together exceed their views."""
-    posts = quality.reactions_over_views(read_posts(spark, data_dir))
-    return publish(posts, "more_reactions_than_views", output_dir)
+    return quality.reactions_over_views(read_posts(spark, data_dir))
 
 
 def inconsistent_posts_with_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,16 @@ COUNTER_FAULTS = f"WITH {TABLES} " + " UNION ALL ".join(
     for counter in ("views", "likes", "dislikes")
 )
 
+_BLANKS = r"[\x09-\x0D\x{85}\pZ]+"
+
 STRAY_CITY_SPELLINGS = f"""
 WITH {TABLES}
 SELECT city, user_count, first(city) OVER (name ORDER BY user_count DESC, city) AS usual_spelling,
     (sum(user_count) OVER name)::BIGINT AS users_of_all_spellings
 FROM (SELECT city, count(*) AS user_count FROM users GROUP BY city)
-WINDOW name AS (PARTITION BY lower(nfc_normalize(trim(city, ' '))))
+WINDOW name AS (
+    PARTITION BY lower(nfc_normalize(regexp_replace(city, '^{_BLANKS}|{_BLANKS}$', '', 'g')))
+)
 QUALIFY city <> usual_spelling
 """
 

@@ -8,49 +8,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.ranking import top_ranks_per_group
 from postpulse.plans import reports
+from postpulse.plans.editions import changed_entries
 from postpulse.plans.merge import user_totals, users_without_posts
 from postpulse.plans.segments import activity_by_filter
-from postpulse.sinks.files import publish, write_parquet
-from postpulse.sources.tables import read_accounts, read_posts, read_table, read_users_and_posts
-from postpulse.storage import output_folder
-
-
-def top_10_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+from postpulse.schemas import POST_COLUMNS
+from postpulse.sinks.files import published, write_parquet
+from postpulse.sources.tables import (
+    read_accounts,
+    read_post_readings,
+    read_posts,
+    read_table,
+    read_user_readings,
+    read_users_and_posts,
+)
+from postpulse.storage import materialize, materialize_result, output_folder
+from postpulse.streaming.current import POSTS, USERS, current_records
+
+
+@published
+def top_10_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten post rows with the most likes."""
-    top = reports.most_liked_posts(read_posts(spark, data_dir))
-    return publish(top, "top_10_posts", output_dir)
+    return reports.most_liked_posts(read_posts(spark, data_dir))
 
 
-def top_liked_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@published
+def top_liked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten users whose posts have the most likes in total."""
-    top = reports.most_liked_users(_totals(spark, data_dir))
-    return publish(top, "top_liked_users", output_dir)
+    return reports.most_liked_users(_totals(spark, data_dir))
 
 
-def created_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@published
+def created_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how many posts each user has written."""
-    return publish(reports.post_counts(_totals(spark, data_dir)), "created_posts", output_dir)
+    return reports.post_counts(_totals(spark, data_dir))
 
 
-def avg_likes_per_post(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+@published
+def avg_likes_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each user's average number of likes per post."""
-    averages = reports.average_likes(_totals(spark, data_dir))
-    return publish(averages, "avg_likes_per_post", output_dir)
+    return reports.average_likes(_totals(spark, data_dir))
 
 
-def avg_likes_by_id_sum(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+@published
+def avg_likes_by_id_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish likes divided by the sum of post ids, to compare with older exports that did so."""
-    averages = reports.average_likes_by_id_sum(*read_users_and_posts(spark, data_dir))
-    return publish(averages, "avg_likes_by_id_sum", output_dir)
+    return reports.average_likes_by_id_sum(*read_users_and_posts(spark, data_dir))
 
 
-def inactive_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@published
+def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the number of users who have written no post."""
-    return publish(reports.inactive_count(_totals(spark, data_dir)), "inactive_users", output_dir)
+    return reports.inactive_count(_totals(spark, data_dir))
 
 
 def inactive_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,18 +66,16 @@ def inactive_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_without_posts(*read_users_and_posts(spark, data_dir))
 
 
-def top_3_cities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@published
+def top_3_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three best city leaders, which ranks cities by their single most liked user."""
-    top = reports.leading_city_users(_totals(spark, data_dir))
-    return publish(top, "top_3_cities", output_dir)
+    return reports.leading_city_users(_totals(spark, data_dir))
 
 
-def top_3_cities_by_total(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+@published
+def top_3_cities_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three cities whose residents have the most likes together."""
-    top = reports.most_liked_cities(_totals(spark, data_dir))
-    return publish(top, "top_3_cities_by_total", output_dir)
+    return reports.most_liked_cities(_totals(spark, data_dir))
 
 
 def top_user_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +113,18 @@ def segment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_filter(accounts, posts, read_table(spark, data_dir, "user_filters"))
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what enters and leaves the top tens and outlier reports once all refetches count."""
+
+    def compare() -> DataFrame:
+        first_users, first_posts = read_accounts(spark, data_dir), read_posts(spark, data_dir)
+        users = current_records(first_users, read_user_readings(spark, data_dir), USERS)
+        posts = current_records(first_posts, read_post_readings(spark, data_dir), POSTS)
+        later = materialize(users.select("user_id", "city")), materialize(posts.select(*POST_COLUMNS))
+        return changed_entries((first_users, first_posts), later)
+
+    return materialize_result(spark, compare)
+
+
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_totals(*read_users_and_posts(spark, data_dir))

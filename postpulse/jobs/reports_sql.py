@@ -1,6 +1,7 @@
 """What the jobs in ``reports`` return with their default arguments."""
 
-from postpulse.jobs.common_sql import TABLES
+from postpulse.jobs import outliers_sql
+from postpulse.jobs.common_sql import CURRENT_RECORDS, TABLES
 
 TOP_10_POSTS = f"""
 WITH {TABLES}
@@ -103,3 +104,33 @@ FROM (SELECT DISTINCT filter_id FROM user_filters)
 LEFT JOIN members USING (filter_id) LEFT JOIN totals USING (user_id)
 GROUP BY filter_id
 """
+
+_ENTRIES = " UNION ".join(
+    f"SELECT '{report}' AS report, {entry} AS entry_id FROM ({statement})"
+    for report, entry, statement in [
+        ("top_10_posts", "post_id", TOP_10_POSTS),
+        ("top_liked_users", "user_id", TOP_LIKED_USERS),
+        ("likes_per_user_iqr", "user_id", outliers_sql.EXACT_LIKES_PER_USER_IQR),
+        ("likes_per_user_z_score", "user_id", outliers_sql.LIKES_PER_USER_Z_SCORE),
+        ("likes_per_post_iqr", "post_id", outliers_sql.EXACT_LIKES_PER_POST_IQR),
+        ("likes_per_post_z_score", "post_id", outliers_sql.LIKES_PER_POST_Z_SCORE),
+        ("likes_per_view_iqr", "post_id", outliers_sql.EXACT_LIKES_PER_VIEW_IQR),
+        ("likes_per_view_z_score", "post_id", outliers_sql.LIKES_PER_VIEW_Z_SCORE),
+        ("likes_per_reaction_iqr", "post_id", outliers_sql.EXACT_LIKES_PER_REACTION_IQR),
+        ("likes_per_reaction_z_score", "post_id", outliers_sql.LIKES_PER_REACTION_Z_SCORE),
+    ]
+)
+
+# In the later edition, the current records stand in for the typed tables.
+REPORT_CHANGES = f"""
+WITH new_users AS MATERIALIZED (WITH {CURRENT_RECORDS} FROM current_users),
+new_posts AS MATERIALIZED (WITH {CURRENT_RECORDS} FROM current_posts),
+earlier AS MATERIALIZED ({_ENTRIES}),
+later AS MATERIALIZED (
+    WITH raw_users AS (SELECT user_id AS id, *, struct_pack(city, state) AS address FROM new_users),
+    raw_posts AS (SELECT post_id AS id, *, struct_pack(likes, dislikes) AS reactions FROM new_posts)
+    {_ENTRIES}
+)
+SELECT *, 'entered' AS change FROM (FROM later EXCEPT FROM earlier)
+UNION ALL SELECT *, 'left' FROM (FROM earlier EXCEPT FROM later)
+"""

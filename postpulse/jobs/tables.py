@@ -10,7 +10,7 @@ from postpulse.operators.selection import matching, page_window
 from postpulse.plans.crawl_audit import post_pages
 from postpulse.plans.merge import merge_users_posts, posts_of
 from postpulse.schemas import PAGE_SIZE, POST_COLUMNS
-from postpulse.sinks.files import publish
+from postpulse.sinks.files import publish, published
 from postpulse.sources.tables import (
     read_post_texts,
     read_posts,
@@ -23,26 +23,28 @@ FEMALE_USERS = MappingProxyType({"gender": "female"})
 ACTIVE_FEMALE_USERS = MappingProxyType({"gender": "female", "status": "active"})
 
 
-def scan_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
+) -> DataFrame:
     """Publish the users with their address flattened into city and state."""
     users = read_users(spark, data_dir)
-    publish(users, "users", output_dir)
+    publish(users, "users", output_dir, single_file=single_file)
     return users
 
 
-def scan_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
+) -> DataFrame:
     """Publish the posts with their reactions flattened into likes and dislikes."""
     posts = read_posts(spark, data_dir)
-    publish(posts, "posts", output_dir)
+    publish(posts, "posts", output_dir, single_file=single_file)
     return posts
 
 
-def users_posts_merged(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+@published
+def users_posts_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every user with each of their posts, keeping the users who have none."""
-    merged = merge_users_posts(*read_users_and_posts(spark, data_dir))
-    return publish(merged, "users_posts_merged", output_dir)
+    return merge_users_posts(*read_users_and_posts(spark, data_dir))
 
 
 def csv_round_trip(

@@ -18,6 +18,8 @@ from postpulse.schemas import COUNTER_COLUMNS, POST_COLUMNS, READING_ORDER
 from postpulse.session import side_by_side
 from postpulse.storage import materialize
 
+_OUTER_BLANKS = r"(?U)\A\s+|(?<!\s)\s++\z"
+
 
 def likes_over_views(posts: DataFrame) -> DataFrame:
     """Posts with more likes than views, by ``user_id``."""
@@ -115,7 +117,7 @@ def stray_city_spellings(users: DataFrame) -> DataFrame:
     spellings = (
         users.groupBy("city")
         .agg(F.count("*").alias("user_count"))
-        .withColumn("name", F.collate(F.trim("city"), "UNICODE_CI"))
+        .withColumn("name", F.collate(F.regexp_replace("city", _OUTER_BLANKS, ""), "UNICODE_CI"))
     )
     names = spellings.groupBy("name").agg(
         F.min(F.struct(-F.col("user_count"), "city"))["city"].alias("usual_spelling"),

@@ -1,11 +1,15 @@
 """Write results as headed, ``|``-separated text or as Parquet, replacing earlier output."""
 
+import inspect
 import uuid
+from collections.abc import Callable
+from functools import update_wrapper
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from postpulse.storage import count_matches, is_file, output_folder
+from postpulse.storage import count_matches, is_file, output_folder, scratch_scope
 
 # Quotes are doubled, and white space and line ends are left alone, so any text comes back intact.
 _TEXT_FORMAT = {
@@ -62,6 +66,30 @@ def publish(
     return read_delimited(rows.sparkSession, path, rows.schema)
 
 
+def published(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``report(spark, data_dir, **settings)`` a job that publishes it under its own name.
+
+    The job also takes ``output_dir`` and ``single_file``, and leaves no scratch table behind.
+    """
+
+    def job(
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        *,
+        single_file: bool = False,
+        **settings: Any,
+    ) -> DataFrame:
+        with scratch_scope(spark):
+            rows = report(spark, data_dir, **settings)
+            return publish(rows, report.__name__, output_dir, single_file=single_file)
+
+    *common, _ = inspect.signature(job).parameters.values()
+    _, _, *own = inspect.signature(report).parameters.values()
+    job.__signature__ = inspect.signature(job).replace(parameters=[*common, *own])
+    return update_wrapper(job, report)
+
+
 def _require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
     """Refuse to let Spark overwrite anything but earlier output of the same kind."""
     entries = count_matches(spark, f"{path}/*")

@@ -3,7 +3,7 @@
 import pytest
 
 from postpulse.cli import main
-from tests.support import text_lines
+from tests.support import settings, text_lines
 
 
 @pytest.fixture
@@ -17,6 +17,13 @@ def test_a_publishing_job_writes_and_previews(run, tmp_path, capsys):
     assert "only showing top 2 rows" in capsys.readouterr().out
 
 
+def test_a_report_can_be_one_sorted_file(spark, run, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        run("likes_per_post_iqr", "--set", "single_file=true", "--set", "factor=1")
+    ((_, *lines),) = text_lines(tmp_path / "likes_per_post_iqr")
+    assert lines and lines == sorted(lines, key=lambda line: int(line.split("|")[0]))
+
+
 def test_the_result_of_any_other_job_is_published_too(run, tmp_path):
     run("page_scan", "--set", "skip=0", "--set", "limit=4")
     assert len(text_lines(tmp_path / "page_scan")[0]) == 5

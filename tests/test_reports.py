@@ -7,6 +7,7 @@ import pytest
 
 from postpulse.cli import JOBS
 from postpulse.jobs import reports, tables
+from postpulse.storage import count_matches, shared_folder
 from tests.awkward import LONG_MAX
 from tests.support import assert_rows, land, rows_of, text_lines
 
@@ -101,3 +102,20 @@ def test_lists_are_written_by_author_even_where_it_is_not_shown(spark, tmp_path,
     authors = [int(row.get("user_id") or author(int(row["post_id"]))) for row in rows]
     assert len(authors) > 5 and authors == sorted(authors)
     assert ("user_id" in rows[0]) == ("per_reaction" not in name)
+
+
+def test_any_outer_white_space_makes_a_stray_spelling(spark, tmp_path):
+    strays = ["\tOslo", "Oslo\n", " Oslo ", "Oslo　"]
+    cities = ["Oslo", "Oslo", "Os lo", *strays]
+    users = [(n, "N", "N", {"city": city, "state": "S"}, None, None) for n, city in enumerate(cities)]
+    land(tmp_path, "raw_users", users)
+    found = JOBS["stray_city_spellings"](spark, str(tmp_path))
+    assert_rows(found, [(city, 1, "Oslo", 6) for city in strays])
+
+
+@pytest.mark.parametrize("job", ["users_posts_merged", "likes_per_user_iqr", "missing_pages"])
+def test_a_publishing_job_leaves_no_scratch_table(spark, awkward_dir, tmp_path, job):
+    scratch = f"{shared_folder(spark)}/scratch/*"
+    before = count_matches(spark, scratch)
+    assert rows_of(JOBS[job](spark, awkward_dir, str(tmp_path)))
+    assert count_matches(spark, scratch) == before
