@@ -4,8 +4,12 @@ Every stage takes the documents that the one before it kept, and returns those t
 all their columns unchanged. The last also repeats documents and numbers the copies in ``epoch``.
 In every stage, rows without a ``doc_id`` go, rows that share one count as one document, a null text
 is empty, and no documents give no rows.
+
+Usage: spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_TABLE
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from postpulse.llm.jobs import SOURCE_WEIGHTS
 from postpulse.llm.language_id import identify_languages, train_language_model
 from postpulse.llm.mixing import document_sizes, plan_mix, take_mix
 from postpulse.llm.near_dedup import find_near_copies
-from postpulse.storage import materialize, materialize_result
+from postpulse.sinks.files import write_parquet
+from postpulse.storage import materialize, materialize_result, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -82,3 +87,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return select_documents(docs, rejected, keep=False)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with scratch_scope(session):
+        write_parquet(run(session, sys.argv[1]), sys.argv[2])
