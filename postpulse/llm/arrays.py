@@ -19,7 +19,7 @@ def offsets_of(lengths: Sequence[int]) -> np.ndarray:
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All indices of the stretches that have these ``starts`` and ``lengths``, one after another."""
+    """All indices of the stretches with these ``starts`` and ``lengths``, one after another."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 

@@ -61,7 +61,7 @@ def format_chats(
 
     Returns per window the ``conv_id``; ``first_turn``, the place from 0 of its first new turn; the
     number of repeated ``context_turns`` before that; the formatted ``text`` with the code point
-    ranges of its targets in ``loss_spans``; and the same as ``token_ids`` and ``loss_mask``. The two
+    ranges of its targets in ``loss_spans``; and the same as ``token_ids`` and ``loss_mask``. The
     turn markers get the two ids after the vocabulary's. A turn too long for the budget is never
     cut: it gets a window of its own, marked ``over_budget``.
 
@@ -71,7 +71,8 @@ def format_chats(
     """
     if budget < 1 or not 0 <= history_turns < section_turns:
         raise ValueError("the budget must be positive, and the history shorter than a section")
-    template = turns.sparkSession.sparkContext.broadcast(_Template(read_vocabulary(vocabulary_path)))
+    vocabulary = read_vocabulary(vocabulary_path)
+    template = turns.sparkSession.sparkContext.broadcast(_Template(vocabulary))
 
     def windows(batches: Batches) -> Iterator[tuple]:
         rows = rows_of(batches, "text")

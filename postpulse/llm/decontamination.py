@@ -2,7 +2,7 @@
 
 A seed is a run of a few words. A Bloom filter of the benchmark's seeds reduces each document,
 where it is read, to the stretches that any item could match. A join on seeds pairs those excerpts
-with items, and each pair is covered with tiles: the longest common runs of words that don't overlap.
+with items, and each pair is covered with tiles: its longest common runs of words, none twice.
 See Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching".
 """
 
@@ -118,7 +118,7 @@ def _maximal_matches(
     doc_free: list[bool],
     search: int,
 ) -> Iterator[tuple[int, int, int]]:
-    """The negated length and both starts of each unmarked common run of ``search`` or more words."""
+    """The negated length and both starts of each unmarked common run of at least ``search``."""
 
     def match(i: int, d: int) -> bool:
         inside = 0 <= i < len(item) and 0 <= d < len(doc)
@@ -152,7 +152,7 @@ def _karp_rabin(words: Sequence[int], free: list[bool], length: int) -> Iterator
 
 
 def _excerpts(rows: DataFrame, min_match: int, seed_filter: np.ndarray | None) -> DataFrame:
-    """The ``seeds`` that pass the filter, and the hashed ``words`` under them with their ``places``."""
+    """The ``seeds`` that pass the filter, the hashed ``words`` under them, and their ``places``."""
     shared = rows.sparkSession.sparkContext.broadcast(seed_filter)
 
     def excerpt(texts: pa.Array) -> list[pa.Array]:
@@ -178,7 +178,7 @@ def _excerpts(rows: DataFrame, min_match: int, seed_filter: np.ndarray | None) -
 
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
-    """A Bloom filter of the items' seeds. If it is overfull it passes more, but never misses one."""
+    """A Bloom filter of the items' seeds. Overfull, it passes more, but never misses one."""
     seeds = items.select(F.explode("seeds").alias("seed"))
     cells = np.zeros(min(4 << seeds.count().bit_length(), _MAX_FILTER_WORDS), np.uint64)
     bits = " | ".join(f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in _FILTER_BIT_SHIFTS)

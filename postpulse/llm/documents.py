@@ -1,4 +1,4 @@
-"""What all operators do with a table of documents: a ``doc_id``, a ``text`` and any other columns."""
+"""What all operators do with documents: rows of a ``doc_id``, a ``text`` and any other columns."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 

@@ -7,7 +7,7 @@ WITH compared AS (
     FROM documents
 )
 SELECT doc_id,
-       first_value(doc_id) OVER (PARTITION BY squeezed ORDER BY code_points DESC, doc_id) AS keep_id,
+       first(doc_id) OVER (PARTITION BY squeezed ORDER BY code_points DESC, doc_id) AS keep_id,
        count(*) OVER (PARTITION BY squeezed) AS group_size,
        doc_id = keep_id AS kept,
        sha256(squeezed) AS text_sha256

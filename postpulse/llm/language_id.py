@@ -2,7 +2,7 @@
 
 A language gives each piece a probability. The probability of a word is the sum over all the ways
 to spell it in pieces, which the forward algorithm computes on the word's lattice, so no tokenizer's
-choice of one spelling can favour a language. Training is expectation maximization on those lattices.
+choice of one spelling favours a language. Training is expectation maximization on those lattices.
 """
 
 from collections.abc import Iterable, Iterator

@@ -68,7 +68,7 @@ class Sketcher:
         return sets
 
     def sketch(self, texts: pa.Array) -> tuple:
-        """Each text's number of shingles, a digest of their set, its band keys and its odd sketch."""
+        """Each text's number of shingles, a digest of their set, its band keys and its sketch."""
         sets = self.shingles(texts)
         sizes = np.array([len(each) for each in sets])
         samples = _min_hashes(np.concatenate(sets), sizes)

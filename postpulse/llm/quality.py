@@ -65,7 +65,9 @@ class Ftrl:
         shrunk = np.sign(sums) * np.maximum(np.abs(sums) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def updated(self, state: np.ndarray, values: np.ndarray, label: int, weight: float) -> np.ndarray:
+    def updated(
+        self, state: np.ndarray, values: np.ndarray, label: int, weight: float
+    ) -> np.ndarray:
         """The ``state`` of an example's slots after learning from it."""
         weights = self.weights(state)
         gradient = weight * (sigmoid((weights * values).sum()) - label) * values

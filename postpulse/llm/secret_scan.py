@@ -120,10 +120,10 @@ def learn_formats(
 def scan_secrets(docs: DataFrame, formats: Formats, *, min_log_odds: float = 12.0) -> DataFrame:
     """``doc_id`` and ``secrets`` for every row of ``docs``, from its whole text.
 
-    Each secret has a ``kind`` and a ``start`` and exclusive ``end`` in code points. They are ordered
-    by start, and then as ``PATTERNS`` is. Matches of one pattern are leftmost and never overlap;
-    those of different patterns may. A candidate that touches none of them is a ``LEARNED`` secret
-    if the ``formats`` give it ``min_log_odds``.
+    Each secret has a ``kind`` and a ``start`` and exclusive ``end`` in code points. They are
+    ordered by start, and then as ``PATTERNS`` is. Matches of one pattern are leftmost and never
+    overlap; those of different patterns may. A candidate that touches none of them is a ``LEARNED``
+    secret if the ``formats`` give it ``min_log_odds``.
 
     A null or empty text has no secrets. Ids pass through as they are, even null or repeated ones,
     and other columns are ignored.
@@ -167,7 +167,7 @@ def _pattern_matches(texts: pa.Array, offsets: np.ndarray) -> np.ndarray:
 def _candidates(
     data: np.ndarray, offsets: np.ndarray, matches: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the long runs of key characters that overlap none of the ``matches``."""
+    """Starts and ends of the long runs of key characters that overlap none of the ``matches``."""
     inside = _IS_KEY_CHARACTER[data]
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
@@ -181,7 +181,7 @@ def _candidates(
 
 
 def _labelled_candidates(texts: pa.Array) -> Iterator[tuple[bool, str, pa.Array]]:
-    """Whether they are secret, their kind and the strings, for each kind of example in ``texts``."""
+    """Whether they are secret, their kind and the strings, for each kind of example."""
     data, offsets = flat_bytes(texts)
 
     def strings(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -189,7 +189,8 @@ def _labelled_candidates(texts: pa.Array) -> Iterator[tuple[bool, str, pa.Array]
 
     matches = _pattern_matches(texts, offsets)
     for number, pattern in enumerate(PATTERNS):
-        parts = pc.split_pattern_regex(strings(*matches[1:, matches[0] == number]), "[.=]").flatten()
+        values = strings(*matches[1:, matches[0] == number])
+        parts = pc.split_pattern_regex(values, "[.=]").flatten()
         is_long = pc.greater_equal(pc.binary_length(parts), _MIN_CANDIDATE_LENGTH)
         yield True, pattern.kind, parts.filter(is_long)
     others = strings(*_candidates(data, offsets, matches)).unique()

@@ -3,7 +3,7 @@
 Most of a toxic document is ordinary prose, and so would be a dictionary of its most frequent
 strings. The toxic Zstandard dictionary is therefore trained on the windows that set toxic examples
 apart, and the ordinary one on the commonest windows of the others. Every window of a text is
-compressed with both. Compression also matches parts of a window, so new forms of a known word count.
+compressed with both. Parts of a window match as well, so new forms of a known word count.
 
 Examples held back from the dictionaries calibrate how much a window must save to raise an alarm,
 and what the alarms in a text's worst passage say about its label.
@@ -210,10 +210,13 @@ def _choose_windows(counts: DataFrame, limit: int) -> tuple[tuple[str, ...], tup
     suspects = suspects.orderBy(F.desc("evidence"), "window").take(limit)
     rare = by_window.where(toxic + ordinary < _RARE_COUNT).groupBy(toxic + ordinary).count()
     levels, expected = _chance_outcomes(dict(rare.collect()), share)
-    while suspects and expected[levels >= suspects[-1].evidence].sum() > _CHANCE_SHARE * len(suspects):
-        suspects.pop()
-    common = by_window.where(~typical & (ordinary > 1)).orderBy(ordinary.desc(), "window").take(limit)
-    return tuple(row.window for row in suspects[::-1]), tuple(row.window for row in common[::-1])
+    by_chance = [expected[levels >= suspect.evidence].sum() for suspect in suspects]
+    trusted = max((n for n, few in enumerate(by_chance, 1) if few <= _CHANCE_SHARE * n), default=0)
+    common = by_window.where(~typical & (ordinary > 1)).orderBy(ordinary.desc(), "window")
+    return (
+        tuple(row.window for row in reversed(suspects[:trusted])),
+        tuple(row.window for row in reversed(common.take(limit))),
+    )
 
 
 def _evidence[Count](toxic: Count, ordinary: Count, share: float) -> Count:

@@ -41,7 +41,7 @@ ODD_ROWS = [
     (-16, LONG_TEXT),
     (-17, f"{LONG_TEXT} and a tail"),
     (-18, "x" * 70_000),
-    (-19, "no break\x00\x1f\x85  É"),
+    (-19, "no\u00a0break\x00\x1f\x85\u2003 É"),
 ]
 
 

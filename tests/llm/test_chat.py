@@ -114,7 +114,9 @@ def test_escaping_is_reversible_and_leaves_no_marker(text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.integers(1, 30), min_size=1), st.integers(1, 60), st.integers(0, 3), st.booleans())
+@given(
+    st.lists(st.integers(1, 30), min_size=1), st.integers(1, 60), st.integers(0, 3), st.booleans()
+)
 def test_spans_cover_all_turns_and_are_as_full_as_the_budget_allows(sizes, budget, history, system):
     spans = list(choose_spans(sizes, budget, history, has_system=system))
     assert [turn for _, new in spans for turn in new] == list(range(len(sizes)))

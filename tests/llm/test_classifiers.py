@@ -57,7 +57,8 @@ def toxicity_model(spark):
 
 
 def test_quality_carries_over_to_unseen_words_with_few_weights(quality_model):
-    good, bad = quality_model.probabilities(pa.array(["slowly we walk home " * 9, "ПРИВЕТ?! " * 30]))
+    texts = pa.array(["slowly we walk home " * 9, "ПРИВЕТ?! " * 30])
+    good, bad = quality_model.probabilities(texts)
     assert good > 0.9 and bad < 0.1
     assert 0 < np.count_nonzero(quality_model.weights) < 5000
 

@@ -22,7 +22,7 @@ def naive_tiles(item, doc, min_match):
         return next(n for n, (one, other) in pairs if one is None or one != other)
 
     while True:
-        starts = [(i, d) for i, one in enumerate(item) for d, other in enumerate(doc) if one == other]
+        starts = [(i, d) for i in range(len(item)) for d in range(len(doc)) if item[i] == doc[d]]
         i, d = max(starts, key=lambda start: run(*start), default=(0, 0))
         if (length := run(i, d)) < min_match:
             return sorted(tiles)

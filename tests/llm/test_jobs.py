@@ -67,7 +67,8 @@ def test_held_out_labels_have_no_influence(spark, sample_dir, tmp_path, job, fol
 
     # The held-out labels are falsified on purpose.
     for name, lies in [("documents", {"lang": "xx"}), ("labels", {"quality": 0, "toxic": 1})]:
-        rows = [row | lies if is_held_out(row["doc_id"]) else row for row in table(sample_dir, name)]
+        rows = table(sample_dir, name)
+        rows = [row | lies if is_held_out(row["doc_id"]) else row for row in rows]
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
     honest = rows_of(job(spark, sample_dir))
     assert all(held_out == is_held_out(doc_id) for doc_id, held_out, *_ in honest)

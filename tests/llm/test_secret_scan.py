@@ -16,13 +16,14 @@ from postpulse.session import local_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_rows, rows_of
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
 FRAGMENTS = [
-    *("PassWord", "api_key", "APIKEY", "token", "toKen", "ſecret", " = ", ":", '"', "'"),
+    *("PassWord", "api_key", "APIKEY", "token", "to\u212aen", "\u017fecret", " = ", ":", '"', "'"),
     *("AKIA", "MADEUP12", "0123456789ab", "abc", "x.y=", " ", "\n", "é😀", "=", "token="),
 ]
 
@@ -81,7 +82,8 @@ def test_learned_formats_find_keys_that_no_pattern_announces(spark):
 
 def test_state_merging_recovers_a_prefix_and_a_loop():
     rng = np.random.default_rng(3)
-    strings = [b"ab" + bytes(rng.choice([*b"ac"], n - 1).tolist()) for n in rng.geometric(0.5, 4000)]
+    tails = (rng.choice([*b"ac"], n - 1).tolist() for n in rng.geometric(0.5, 4000))
+    strings = [b"ab" + bytes(tail) for tail in tails]
     automaton = infer_automaton(strings, b"abc", significance=0.001)
     # Two states for the prefix, one for the loop, and one for everything unforeseen.
     assert len(automaton.successors) == 4
