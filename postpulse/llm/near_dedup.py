@@ -5,8 +5,9 @@ A tile first sees only sketches. The texts then follow for those members that th
 possible partner. A tile reports one link per member at most, never pairs.
 
 A large bucket is first compared only within its blocks, which differ from band to band. That is
-enough to connect a mass of near copies. Only the members that remain outside their bucket's largest
-component are then compared with all the others.
+enough to connect a mass of near copies. Next, the members drop out that share too few shingles with
+other components to reach the threshold, such as those that only boilerplate has brought together.
+Only who is then still outside the bucket's largest component is compared with all that remain.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.arrays import changes, flat_bytes, groups, offsets_of, ranges
+from postpulse.llm.arrays import changes, flat_bytes, groups, list_array, offsets_of, ranges
 from postpulse.llm.components import connected_components
 from postpulse.llm.documents import Batches, map_batches, map_texts, texts_by_id
 from postpulse.llm.odd_sketch import Sketcher, distances
@@ -77,12 +78,13 @@ def _components(
     blocks = members.withColumns(
         dict.fromkeys(("block", *_TILE[1:]), block) | {"component_id": F.col("doc_id")}
     )
-    links = _links_in_tiles(blocks, texts, sketcher)
+    links = _links_in_tiles(blocks, sketched, texts, sketcher)
     divided = members.where(F.col("size") > block_size)
     if divided.count():
         known = connected_components(links)
-        tiles = _tiles_for_outsiders(divided, known, block_size)
-        links = known.union(_links_in_tiles(tiles, texts, sketcher))
+        hopeful = _with_chances(filter_by_ids(texts, divided, "doc_id"), known, sketcher)
+        tiles = _tiles_for_outsiders(divided.drop("size").join(hopeful, "doc_id"), block_size)
+        links = known.union(_links_in_tiles(tiles, sketched, texts, sketcher))
     return connected_components(links.union(twins))
 
 
@@ -101,8 +103,7 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
     """One row per document and ``band`` in which it isn't alone, with the bucket's ``size``."""
     keys = sketched.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     shared = materialize(keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = materialize(_join_sized_groups(keys, shared, "bucket"))
-    return members.join(sketched.select("doc_id", "bands", "sketch"), "doc_id", "left")
+    return materialize(_join_sized_groups(keys, shared, "bucket"))
 
 
 def _join_sized_groups(rows: DataFrame, sized: DataFrame, key: str) -> DataFrame:
@@ -114,13 +115,36 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "bucket"), blocks)
 
 
-def _tiles_for_outsiders(members: DataFrame, known: DataFrame, block_size: int) -> DataFrame:
-    """Tiles that pair the members outside each bucket's largest component with all its members."""
-    members = (
-        members.drop("size")
-        .join(known, "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+def _with_chances(texts: DataFrame, known: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """``doc_id`` and ``component_id`` of the ``texts`` that might link with another component's.
+
+    That takes at least the share ``similarity`` of their shingles to occur in other components.
+    """
+
+    def shingle(batch: pa.Array) -> list[pa.Array]:
+        sets = sketcher.shingles(batch)
+        return [list_array(np.concatenate(sets).view(np.int64), list(map(len, sets)))]
+
+    sets = materialize(map_texts(texts.join(known, "doc_id", "left"), shingle, "set array<long>"))
+    shingles = sets.select(
+        "doc_id",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.floor(F.size("set") * sketcher.similarity).alias("needed"),
+        F.explode("set").alias("shingle"),
     )
+    shared = F.min("component_id") < F.max("component_id")
+    counted = shingles.groupBy("shingle").agg(F.count("*").alias("size"), shared.alias("shared"))
+    return materialize(
+        _join_sized_groups(shingles, materialize(counted.where("shared")), "shingle")
+        .groupBy("doc_id", "component_id", "needed")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .select("doc_id", "component_id")
+    )
+
+
+def _tiles_for_outsiders(members: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that pair the members outside each bucket's largest component with all its members."""
     largest = F.max(F.struct("count", "component_id"))
     buckets = materialize(
         members.groupBy("bucket", "component_id")
@@ -146,9 +170,11 @@ def _tiles_for_outsiders(members: DataFrame, known: DataFrame, block_size: int)
     )
 
 
-def _links_in_tiles(tiles: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
+def _links_in_tiles(
+    tiles: DataFrame, sketched: DataFrame, texts: DataFrame, sketcher: Sketcher
+) -> DataFrame:
     """Links, the greater id first, that connect the components which each tile finds similar."""
-    tiles = tiles.select(*_TILE, *_MEMBER)
+    tiles = tiles.join(sketched, "doc_id").select(*_TILE, *_MEMBER)
     screened = materialize(map_batches(_by_tile(tiles), partial(_screen, sketcher), tiles.schema))
     with_texts = screened.join(filter_by_ids(texts, screened, "doc_id"), "doc_id")
     confirm = partial(_confirm, sketcher)

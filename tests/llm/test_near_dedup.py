@@ -80,16 +80,19 @@ def test_no_link_is_lost_between_the_blocks_of_a_bucket(spark, as_if_huge):
     assert_rows(result, brute_force(rows, 0.85))
 
 
-def test_a_mass_of_near_copies_needs_no_comparison_across_blocks(spark, monkeypatch):
-    text, tile_rows, compare = prose(random.Random(1), 80), [], near_dedup._links_in_tiles
+def test_masses_of_near_copies_or_boilerplate_need_no_comparison_across_blocks(spark, monkeypatch):
+    rng, tile_rows, compare = random.Random(1), [], near_dedup._links_in_tiles
 
     def counting(tiles, *others):
         tile_rows.append(tiles.count())
         return compare(tiles, *others)
 
     monkeypatch.setattr(near_dedup, "_links_in_tiles", counting)
-    docs = documents(spark, [(n, f"{text} page {n}") for n in range(600)])
-    assert_rows(find_near_copies(docs, block_size=32).select("component_id").distinct(), [(0,)])
+    text, footer = prose(rng, 80), prose(rng, 80)
+    copies = [(n, f"{text} page {n}") for n in range(600)]
+    pages = [(n, f"{prose(rng, 25)} {footer}") for n in range(600, 1200)]
+    result = find_near_copies(documents(spark, copies + pages), block_size=32)
+    assert_rows(result.where("kept").select("doc_id"), zip([0, *range(600, 1200)]))
     assert tile_rows[0] and not tile_rows[1]
 
 
