@@ -36,7 +36,8 @@ def parse_document(text: Column) -> Column:
         return F.try_parse_json(F.concat(F.lit("["), json, F.lit(f',"{_END_MARK}"]')))
 
     tamed = F.regexp_replace(text, _STRING_OR_SURPLUS_DIGITS, "$1$2")
-    return F.coalesce(parse(text), parse(F.regexp_replace(tamed, _THROUGH_OVERLONG_STRING, "$1false")))
+    tamed = F.regexp_replace(tamed, _THROUGH_OVERLONG_STRING, "$1false")
+    return F.coalesce(parse(text), parse(tamed))
 
 
 def get(document: Column, path: Column | str, ddl: str = "variant") -> Column:

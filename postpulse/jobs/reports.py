@@ -120,8 +120,8 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         first_users, first_posts = read_accounts(spark, data_dir), read_posts(spark, data_dir)
         users = current_records(first_users, read_user_readings(spark, data_dir), USERS)
         posts = current_records(first_posts, read_post_readings(spark, data_dir), POSTS)
-        later = materialize(users.select("user_id", "city")), materialize(posts.select(*POST_COLUMNS))
-        return changed_entries((first_users, first_posts), later)
+        users, posts = users.select("user_id", "city"), posts.select(*POST_COLUMNS)
+        return changed_entries((first_users, first_posts), (materialize(users), materialize(posts)))
 
     return materialize_result(spark, compare)
 

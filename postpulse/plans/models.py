@@ -111,8 +111,9 @@ def author_signals(users: DataFrame, posts: DataFrame, readings: DataFrame) -> D
         F.max("largest_burst").alias("largest_burst"),
         F.max("largest_purge").alias("largest_purge"),
     )
-    extremes = {name: F.greatest(name, F.lit(0.0)) for name in SIGNALS if name.startswith("largest")}
-    return users.select("user_id").join(authors, "user_id", "left").fillna(0.0).withColumns(extremes)
+    extremes = [name for name in SIGNALS if name.startswith("largest")]
+    everyone = users.select("user_id").join(authors, "user_id", "left").fillna(0.0, list(SIGNALS))
+    return everyone.withColumns({name: F.greatest(name, F.lit(0.0)) for name in extremes})
 
 
 def score_authors(signals: DataFrame) -> DataFrame:
@@ -162,7 +163,8 @@ def _steps(posts: DataFrame, readings: DataFrame) -> DataFrame:
         .where(are_sound(*COUNTER_COLUMNS))
         .select("post_id", "user_id", *READING_ORDER, F.struct(*COUNTER_COLUMNS).alias("counters"))
     )
-    paired = with_previous(versions, "counters", [*READING_ORDER, "counters", "user_id"], ["post_id"])
+    order = [*READING_ORDER, "counters", "user_id"]
+    paired = with_previous(versions, "counters", order, ["post_id"])
     likes, views = (_damped(f"counters.{c}") - _damped(f"previous.{c}") for c in ("likes", "views"))
     explained = F.greatest(F.least(likes, views), F.lit(0.0))
     return paired.select("post_id", "user_id", "counters.*", (likes - explained).alias("step"))

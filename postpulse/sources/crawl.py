@@ -64,7 +64,7 @@ def crawl(
 
 
 def _instalments(pages: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Deal all ``pages`` into about equal parts, stored in order so that each reads only its own."""
+    """Deal all ``pages`` into about equal parts, stored in order so that none reads the others."""
     if count == 1:
         yield pages
         return

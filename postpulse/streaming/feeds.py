@@ -68,7 +68,7 @@ def all_readings(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> D
 def by_kind(apply: Callable[[Transaction, DataFrame, DataFrame], object]) -> Apply:
     """Give ``apply`` the user readings and the post readings of a batch of ``all_readings``."""
     is_post = F.col("post_id").isNotNull()
-    return lambda transaction, batch: apply(transaction, batch.where(~is_post), batch.where(is_post))
+    return lambda transaction, rows: apply(transaction, rows.where(~is_post), rows.where(is_post))
 
 
 def follow_stream(stream: DataFrame, store: TableStore, apply: Apply, pace: Pace) -> None:

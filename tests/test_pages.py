@@ -87,7 +87,8 @@ def test_a_value_beyond_the_parsers_limits_spoils_nothing_around_it(spark):
     landed = responses(spark, [(n, 200, body) for n, body in enumerate(bodies)], "users")
     assert_rows(
         pages.check_answers(landed, "users").select("record.id", "record.firstName", "reason"),
-        [(None, None, "wrong_type"), (2, f'"{digits}', None), (3, None, None), (None, None, "bad_page")],
+        [(2, f'"{digits}', None), (3, None, None)]
+        + [(None, None, reason) for reason in ("wrong_type", "bad_page")],
     )
 
 

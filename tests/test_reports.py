@@ -105,9 +105,9 @@ def test_lists_are_written_by_author_even_where_it_is_not_shown(spark, tmp_path,
 
 
 def test_any_outer_white_space_makes_a_stray_spelling(spark, tmp_path):
-    strays = ["\tOslo", "Oslo\n", " Oslo ", "Oslo　"]
+    strays = ["\tOslo", "Oslo\n", "\u00a0Oslo ", "Oslo\u3000"]
     cities = ["Oslo", "Oslo", "Os lo", *strays]
-    users = [(n, "N", "N", {"city": city, "state": "S"}, None, None) for n, city in enumerate(cities)]
+    users = [(n, "N", "N", {"city": city}, None, None) for n, city in enumerate(cities)]
     land(tmp_path, "raw_users", users)
     found = JOBS["stray_city_spellings"](spark, str(tmp_path))
     assert_rows(found, [(city, 1, "Oslo", 6) for city in strays])

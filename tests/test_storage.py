@@ -152,7 +152,8 @@ def test_a_lookup_reads_only_the_key_ranges_that_it_touches(spark, tmp_path):
         rows = [(1, 5, False), (2, None, True), (-1, 6, False)]
         transaction.put(SCORES, local_table(spark, rows, f"{SCORES.schema}, deleted boolean"))
 
-    whole, some = store.snapshot().read(SCORES), store.snapshot().look_up(SCORES, spark.range(-2, 9))
+    snapshot = store.snapshot()
+    whole, some = snapshot.read(SCORES), snapshot.look_up(SCORES, spark.range(-2, 9))
     for result, end in ((whole, 100_000), (some, 9)):
         assert_rows(result, [(-1, 6), (0, 0), (1, 5), *((n, 0) for n in range(3, end))])
     assert re.search(r"PushedFilters: .*OrEqual\(id,-2\), LessThanOrEqual\(id,8\)", plan_of(some))
