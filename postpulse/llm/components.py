@@ -1,6 +1,6 @@
 """Connected components of the links between documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.storage import materialize
@@ -9,25 +9,46 @@ from postpulse.storage import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id that it reaches, wherever the two differ.
 
-    Each link has two columns, the greater id first. In every pass a document keeps only the link
-    to its smallest neighbour, its parent, and skips to that one's parent; its other links move to
-    the parents of their ends. Chains halve each time, until every component is a star. The parents
-    are a stored table, which lets Spark split the joins of a star that holds most of the links.
+    ``links`` has two columns of ids. In every pass a document keeps only the link to its smallest
+    neighbour, its parent, and skips to that one's parent; its other links move to the parents of
+    their ends. Chains halve each time, until every component is a star. Both sides of each join
+    are stored, which lets Spark split the partition of a star that holds most of the links.
     """
-    links = links.toDF("high", "low")
-    while True:
-        parents = materialize(links.groupBy("high").agg(F.min("low")))
+    graph = _graph(links, *map(F.col, links.columns))
+    while graph.where("unsettled").count():
+        parents = _parents(graph)
         to_parent = F.col("low") == F.col("high_parent")
-        ends = (
+        graph = _graph(
+            graph.select("high", "low")
+            .dropna()
+            .join(parents.toDF("high", "high_parent"), "high")
+            .join(parents.toDF("low", "low_parent"), "low", "left"),
             F.when(to_parent, F.col("high")).otherwise(F.col("high_parent")),
             F.coalesce("low_parent", "low"),
         )
-        links = materialize(
-            links.join(parents.toDF("high", "high_parent"), "high")
-            .join(parents.toDF("low", "low_parent"), "low", "left")
-            .where(ends[0] != ends[1])
-            .groupBy(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-            .agg(F.bool_or(~to_parent | F.col("low_parent").isNotNull()).alias("moved"))
-        )
-        if not links.where("moved").count():
-            return links.drop("moved").toDF("doc_id", "component_id")
+    return _parents(graph).toDF("doc_id", "component_id")
+
+
+def _graph(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    """Store each distinct link, and for each document a summary row whose ``low`` is null.
+
+    One shuffle thus also finds every ``parent``, and the documents that keep a component
+    ``unsettled``: those with two smaller neighbours, or with a smaller and a greater one.
+    """
+    high, low, nothing = F.greatest(one, other), F.least(one, other), F.lit(None).cast("bigint")
+    entries = [
+        F.struct(*map(Column.alias, values, ("high", "low", "smaller")))
+        for values in ((high, low, nothing), (high, nothing, low), (low, nothing, nothing))
+    ]
+    has_several = F.min("smaller") != F.max("smaller")
+    lies_between = F.count("smaller").between(1, F.count("*") - 1)
+    return materialize(
+        rows.where(one != other)
+        .select(F.inline(F.array(entries)))
+        .groupBy("high", "low")
+        .agg(F.min("smaller").alias("parent"), (has_several | lies_between).alias("unsettled"))
+    )
+
+
+def _parents(graph: DataFrame) -> DataFrame:
+    return graph.where(F.col("parent").isNotNull()).select("high", "parent")
