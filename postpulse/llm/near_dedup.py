@@ -7,7 +7,7 @@ possible partner. A tile reports one link per member at most, never pairs.
 A large bucket is first compared only within its blocks, which differ from band to band. That is
 enough to connect a mass of near copies. Next, the members drop out that share too few shingles with
 other components to reach the threshold, such as those that only boilerplate has brought together.
-Only who is then still outside the bucket's largest component is compared with all that remain.
+Only those still outside the bucket's largest component are then compared with all that remain.
 """
 
 from collections.abc import Iterator
@@ -31,6 +31,8 @@ from postpulse.storage import materialize, materialize_result
 
 _TILE = ("bucket", "first_block", "second_block")
 _MEMBER = ("band", "block", "doc_id", "component_id", "bands", "sketch")
+# A longer text counts as several documents, so that a block of long texts fits in memory too.
+_SHINGLES_PER_WEIGHT = 2000
 
 
 def find_near_copies(
@@ -101,8 +103,10 @@ def _links_between_equal_sets(sketched: DataFrame) -> DataFrame:
 
 def _bucket_members(sketched: DataFrame) -> DataFrame:
     """One row per document and ``band`` in which it isn't alone, with the bucket's ``size``."""
-    keys = sketched.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    shared = materialize(keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
+    keys = sketched.select("doc_id", weight, F.posexplode("bands").alias("band", "bucket"))
+    buckets = keys.groupBy("bucket").agg(F.sum("weight").alias("size"), F.count("*").alias("count"))
+    shared = materialize(buckets.where("count > 1").drop("count"))
     return materialize(_join_sized_groups(keys, shared, "bucket"))
 
 
@@ -145,16 +149,16 @@ def _with_chances(texts: DataFrame, known: DataFrame, sketcher: Sketcher) -> Dat
 
 def _tiles_for_outsiders(members: DataFrame, block_size: int) -> DataFrame:
     """Tiles that pair the members outside each bucket's largest component with all its members."""
-    largest = F.max(F.struct("count", "component_id"))
+    largest = F.max(F.struct("weight", "component_id"))
     buckets = materialize(
         members.groupBy("bucket", "component_id")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
         .agg(
-            F.sum("count").alias("size"),
+            F.sum("weight").alias("size"),
             largest["component_id"].alias("largest_id"),
-            F.ceil(largest["count"] / block_size).alias("inner_blocks"),
-            F.ceil((F.sum("count") - largest["count"]) / block_size).alias("outer_blocks"),
+            F.ceil(largest["weight"] / block_size).alias("inner_blocks"),
+            F.ceil((F.sum("weight") - largest["weight"]) / block_size).alias("outer_blocks"),
         )
         .where("outer_blocks > 0")
     )
@@ -195,7 +199,7 @@ def _candidates(sketcher: Sketcher, tile: pa.RecordBatch) -> tuple[np.ndarray, n
         wanted &= block[:, None] != block
     left, right = np.nonzero(wanted)
     bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in bands.T[: tile["band"][0].as_py()]:
+    for earlier in bands.T[: tile["band"].to_numpy().min()]:
         if not len(left):
             break
         not_met = earlier[left] != earlier[right]
