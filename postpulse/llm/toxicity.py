@@ -35,6 +35,7 @@ _SHORT_PASSAGE_ALLOWANCE = 50
 _MIN_LIFT = 10
 _CHANCE_SHARE = 0.05
 _RARE_COUNT = 100
+_MAX_ENTRY_LENGTH = 100
 
 # Zstandard stores a tiny input as it is, and seeks no match in an input's last bytes.
 _PADDING = bytes(24)
@@ -112,8 +113,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    A dictionary holds up to ``dictionary_windows`` windows of ``window_words`` words, without case
-    and punctuation. Wider windows can learn phrases, but blur single words.
+    A dictionary holds up to ``dictionary_windows`` windows of ``window_words`` words and at most
+    100 characters, without case and punctuation. Wider windows learn phrases, but blur words.
 
     Other labels are ignored, a repeated label counts once, and a document with both counts for
     both. Where the examples set no window apart, every text scores about the share of toxic
@@ -184,6 +185,7 @@ def _count_contexts(examples: DataFrame, width: int) -> DataFrame:
     found = map_texts(examples, in_context, "found array<struct<window: string, context: long>>")
     return materialize(
         found.select("label", "held_back", F.inline("found"))
+        .where(F.length("window") <= _MAX_ENTRY_LENGTH)
         .groupBy("window", "context", "label")
         .agg(F.bool_and("held_back").alias("held_back"))
         .groupBy("window", "label", "held_back")
