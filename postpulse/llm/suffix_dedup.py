@@ -3,57 +3,44 @@
 Two suffixes start with the same window exactly when a radix sort through ``window`` bytes leaves
 them in one group, so nothing is ever ordered beyond that depth.
 
-The first and most significant digit of a suffix is its anchor: the least hash among the short
-substrings of its window. Spark's shuffle does that pass. Equal windows have equal anchors and meet
-in one bucket, and since neighbouring suffixes mostly share an anchor too, they travel as one piece
-of text instead of one window each. The further passes run in the bucket, on the bytes themselves.
-Hashes thus only route; no match rests on one.
+The most significant digits of a suffix come from its window's anchor. Spark's shuffles do those
+passes, which bring equal windows into one bucket. The further passes run in the bucket, on the
+bytes themselves. Hashes thus only route; no match rests on one.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.arrays import (
-    GOLDEN_RATIO,
-    binary_array,
-    changes,
-    flat_bytes,
-    list_array,
-    ranges,
-    scramble,
-    slices,
-)
+from postpulse.llm.arrays import binary_array, changes, flat_bytes, list_array, ranges, slices
 from postpulse.llm.documents import SLICE_BYTES, Batches, map_batches, texts_by_id
-from postpulse.operators.joins import pack_ids
+from postpulse.llm.pieces import (
+    BLOCK_BYTES,
+    anchors_at,
+    eight_bytes,
+    maximal_runs,
+    spans_of,
+    without_copies,
+)
+from postpulse.llm.suffix_buckets import chunks_of, deal, plan_routing, unpack
 from postpulse.session import freeing_shuffles
 from postpulse.storage import materialize
 
-_CHUNK_BYTES = 2**16
-_BLOCK_BYTES = 24 * 2**20
-# With one bit for each, the list of crowded buckets never exceeds 32 MB.
-_MAX_BUCKETS = 2**28
-
-_PIECE_COLUMNS = ("doc_id", "start", "data")
-
-type Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
+_SPAN_COLUMNS = "doc_id long, start long, end long"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, *, bucket_windows: int = 2**20
+    docs: DataFrame, window: int = 50, *, bucket_windows: int = 2**20, fan_out: int = 4096
 ) -> DataFrame:
     """Cut every byte covered by ``window`` bytes that also occur in a document with a smaller id.
 
     Texts are compared as UTF-8 bytes, as they are in the input, and a match never crosses the end
-    of a document. A task sorts about ``bucket_windows`` suffixes at a time.
+    of a document. A task sorts about ``bucket_windows`` suffixes at a time, and each shuffle on the
+    way there splits them into at most ``fan_out`` parts.
 
     Returns ``doc_id``, ``n_bytes``, ``removed`` (maximal byte ranges, ends exclusive), ``kept``
     (the other bytes) and ``text`` (``kept`` decoded; a character cut in two becomes U+FFFD).
@@ -62,15 +49,15 @@ def remove_repeated_passages(
     document. Null and repeated ids are treated as in ``one_row_per_id``, other columns are
     ignored, and no documents give no rows.
     """
-    if window < 1:
-        raise ValueError("a window holds at least one byte")
+    if window < 1 or fan_out < 2:
+        raise ValueError("a window holds at least one byte, and a shuffle makes at least two parts")
     texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
+    chunks = chunks_of(texts, window)
+    packets = deal(chunks, plan_routing(chunks, window, bucket_windows), fan_out)
+    spans = map_batches(packets, partial(_sort_buckets, window), _SPAN_COLUMNS)
     with freeing_shuffles(docs.sparkSession):
-        repeats = materialize(
-            _repeated_spans(_chunks(texts, window), window, bucket_windows)
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        )
+        all_spans = F.collect_list(F.struct("start", "end"))
+        repeats = materialize(spans.groupBy("doc_id").agg(all_spans.alias("spans")))
     return map_batches(
         texts.join(repeats, "doc_id", "left"),
         _cut_out,
@@ -78,236 +65,51 @@ def remove_repeated_passages(
     ).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _chunks(texts: DataFrame, window: int) -> DataFrame:
-    """The texts as overlapping pieces of bounded size, which hold every window exactly once."""
-    last_start = F.length("data") - window
-    start = F.explode(F.sequence(F.lit(0), last_start, F.lit(_CHUNK_BYTES)))
-    chunk = F.substring("data", F.col("start") + 1, _CHUNK_BYTES + window - 1)
-    return (
-        texts.where(last_start >= 0)
-        .withColumn("start", start)
-        .select("doc_id", F.col("start").cast("bigint"), chunk.alias("data"))
-    )
-
-
-def _repeated_spans(chunks: DataFrame, window: int, bucket_windows: int) -> DataFrame:
-    """Byte ranges, possibly overlapping, that together cover just the repeated windows."""
-    routing = chunks.sparkSession.sparkContext.broadcast(_route(chunks, window, bucket_windows))
-
-    def pack(batches: Batches) -> Iterator[zip]:
-        for pieces, copied in routing.value.blocks(batches):
-            yield zip(*_packets(pieces, copied, routing.value.buckets))
-
-    packets = map_batches(chunks, pack, "bucket long, spans binary, data binary")
-    return map_batches(
-        packets.repartition("bucket").sortWithinPartitions("bucket"),
-        lambda batches: _sort_buckets(batches, window),
-        "doc_id long, start long, end long",
-    )
-
-
-@dataclass(frozen=True)
-class _Routing:
-    """Which bucket each suffix goes to.
-
-    A phrase that occurs in countless contexts would overfill its anchor's bucket. So the suffixes
-    bound for a bucket that is set in a ``crowded`` bitmap are dealt again by a longer anchor, and
-    at last by their whole window.
-    """
-
-    window: int
-    buckets: int
-    crowded: tuple[np.ndarray, ...] = ()
-
-    def blocks(self, chunks: Batches) -> Iterator[tuple[pa.RecordBatch, Spans]]:
-        """Pieces with their ``bucket``, a block at a time, and the spans of the block's copies."""
-        held = []
-        size = 0
-        for batch in slices(chunks, "data", 2 * _CHUNK_BYTES):
-            for pieces in self._deal(batch):
-                held.append(pieces)
-                size += pieces["data"].nbytes
-            if size >= _BLOCK_BYTES:
-                yield _without_copies(held)
-                held, size = [], 0
-        if held:
-            yield _without_copies(held)
-
-    def _deal(self, pieces: pa.RecordBatch, level: int = 0) -> Iterator[pa.RecordBatch]:
-        pieces, anchors = _cut_at_anchors(pieces, self.window, _anchor_lengths(self.window)[level])
-        bucket = scramble(anchors) % self.buckets
-        pieces = pieces.append_column("bucket", pa.array(bucket.view(np.int64)))
-        if level < len(self.crowded):
-            again = (self.crowded[level][bucket >> 6] >> (bucket & 63) & 1).astype(bool)
-            if again.any():
-                yield from self._deal(pieces.filter(again), level + 1)
-                pieces = pieces.filter(~again)
-        yield pieces
-
-
-def _route(chunks: DataFrame, window: int, bucket_windows: int) -> _Routing:
-    """Count what each bucket would get, and divert from those that get over twice their share."""
-    (size,) = chunks.agg(F.zeroifnull(F.sum(F.length("data")))).first()
-    routing = _Routing(window, min(size // bucket_windows + 1, _MAX_BUCKETS))
-    capacity = 2 * max(bucket_windows, size // routing.buckets)
-    for _ in _anchor_lengths(window)[1:]:
-        crowded = _bucket_loads(chunks, routing).where(F.col("windows") > capacity)
-        blocks, bits = pack_ids(crowded, "bucket").toArrow().columns
-        if not len(blocks):
-            break
-        bitmap = np.zeros(routing.buckets // 64 + 1, np.uint64)
-        bitmap[blocks.to_numpy()] = bits.to_numpy().view(np.uint64)
-        routing = replace(routing, crowded=(*routing.crowded, bitmap))
-    return routing
-
-
-def _bucket_loads(chunks: DataFrame, routing: _Routing) -> DataFrame:
-    shared = chunks.sparkSession.sparkContext.broadcast(routing)
-
-    def count(batches: Batches) -> Iterator[list]:
-        for pieces, _ in shared.value.blocks(batches):
-            windows = pc.subtract(pc.binary_length(pieces["data"]), shared.value.window - 1)
-            loads = pa.table({"bucket": pieces["bucket"], "windows": windows})
-            sums = loads.group_by("bucket", use_threads=False).aggregate([("windows", "sum")])
-            yield [column.combine_chunks() for column in sums.columns]
-
-    loads = map_batches(chunks, count, "bucket long, windows long")
-    return loads.groupBy("bucket").agg(F.sum("windows").alias("windows"))
-
-
-def _anchor_lengths(window: int) -> list[int]:
-    return sorted({max(window * thirds // 3, 1) for thirds in (1, 2, 3)})
-
-
-def _cut_at_anchors(
-    pieces: pa.RecordBatch, window: int, length: int
-) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Shorter pieces whose windows all have the same anchor of ``length`` bytes, and that anchor."""
-    data, offsets = flat_bytes(pieces["data"])
-    anchors = _substring_hashes(_eight_bytes(data).astype(np.uint64), length)
-    reach, choices = 1, window - length + 1
-    while reach < choices:
-        step = min(reach, choices - reach)
-        anchors = np.minimum(anchors[:-step], anchors[step:])
-        reach += step
-    begins = changes(anchors)
-    begins[offsets[:-1]] = True
-    first = np.flatnonzero(begins)
-    parent = np.searchsorted(offsets, first, "right") - 1
-    end = np.minimum(np.append(first[1:], len(anchors)) + window - 1, offsets[parent + 1])
-    # What is shorter than a window began in the last bytes of its parent.
-    first, end, parent = (column[end - first >= window] for column in (first, end, parent))
-    columns = [
-        pieces["doc_id"].take(parent),
-        pieces["start"].to_numpy()[parent] + first - offsets[parent],
-        binary_array(data[ranges(first, end - first)], end - first),
-    ]
-    return pa.record_batch(columns, _PIECE_COLUMNS), anchors[first]
-
-
-def _eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on, as a number that sorts as they do."""
-    return np.ndarray(len(data), ">u8", np.append(data, np.zeros(7, np.uint8)), strides=(1,))
-
-
-def _substring_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each substring of ``length``, from ``_eight_bytes`` along the last axis."""
-    count = words.shape[-1] - length + 1
-    hashes = np.zeros((*words.shape[:-1], count), np.uint64)
-    for at in range(0, length, 8):
-        hashes ^= hashes >> 32
-        hashes ^= words[..., at : at + count] >> 8 * max(at + 8 - length, 0)
-        hashes *= GOLDEN_RATIO
-    return hashes
-
-
-def _without_copies(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, Spans]:
-    """Take out the pieces that an earlier document has as a whole: they need no sorting.
-
-    However many documents share a passage, a block thus sends it on only once.
-    """
-    pieces = pa.concat_batches(parts)
-    codes, doc_id = pieces["data"].dictionary_encode().indices.to_numpy(), pieces[0].to_numpy()
-    earliest = np.full(len(pieces), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, codes, doc_id)
-    is_copy = doc_id > earliest[codes]
-    return pieces.filter(~is_copy), _joined(*_spans_of(pieces.filter(is_copy)))
-
-
-def _packets(pieces: pa.RecordBatch, copied: Spans, buckets: int) -> Iterator[tuple]:
-    """One compressed row per bucket. The ``copied`` spans pass through any bucket, without data."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-
-    def pack(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
-        # Small numbers, stored byte plane by byte plane, are mostly long runs of zeros.
-        numbers = np.concatenate([doc_id[:1], np.diff(doc_id), start, end - start])
-        return compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
-
-    pieces = pieces.sort_by("bucket")
-    bucket, spans = pieces["bucket"].to_numpy(), _spans_of(pieces)
-    data, offsets = flat_bytes(pieces["data"])
-    for first, end in pairwise([*np.flatnonzero(changes(bucket)), len(bucket)]):
-        places = pack(*(column[first:end] for column in spans))
-        yield int(bucket[first]), places, compress(data[offsets[first] : offsets[end]])
-    if len(copied[0]):
-        yield int(copied[0][0]) % buckets, pack(*copied), None
-
-
-def _unpack(spans: bytes) -> Spans:
-    planes = np.frombuffer(zstandard.decompress(spans), np.uint8).reshape(8, -1)
-    steps, start, length = planes.T.copy().view(np.int64).reshape(3, -1)
-    return np.cumsum(steps), start, start + length
-
-
-def _sort_buckets(batches: Batches, window: int) -> Iterator[Spans]:
-    """The repeated spans of each bucket, from packets in bucket order."""
-    held, size, current = [], 0, None
-    for packet in (row for batch in slices(batches, "data", SLICE_BYTES) for row in batch.to_pylist()):
-        doc_id, start, end = _unpack(packet["spans"])
-        if packet["data"] is None:
-            yield doc_id, start, end
+def _sort_buckets(window: int, packets: Batches) -> Iterator[np.ndarray]:
+    """Spans, possibly overlapping, that together cover just the repeated windows."""
+    held, size = [], 0
+    for cargo in unpack(packets):
+        if isinstance(cargo, np.ndarray):
+            yield cargo
             continue
-        if held and packet["bucket"] != current:
-            yield from _repeats_among(held, window)
-            held, size = [], 0
-        elif size >= _BLOCK_BYTES:
+        if held and cargo["bucket"][0] != held[0]["bucket"][0]:
+            yield from _sort_bucket(held, window)
+            size = 0
+        elif size >= BLOCK_BYTES:
             # Every block may have sent the same passage, and one copy is enough to hold.
-            pieces, copied = _without_copies(held)
+            pieces, copied = without_copies(held)
             yield copied
             held, size = [pieces], 0
-        data = zstandard.decompress(packet["data"])
-        held.append(pa.record_batch([doc_id, start, binary_array(data, end - start)], _PIECE_COLUMNS))
-        size, current = size + len(data), packet["bucket"]
+        held.append(cargo)
+        size += cargo["data"].get_total_buffer_size()
     if held:
-        yield from _repeats_among(held, window)
+        yield from _sort_bucket(held, window)
 
 
-def _repeats_among(parts: list[pa.RecordBatch], window: int) -> Iterator[Spans]:
+def _sort_bucket(parts: list[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
     """Radix sort a bucket's suffixes, most significant digit first, through ``window`` bytes."""
-    pieces, copied = _without_copies(parts)
+    pieces, copied = without_copies(parts)
     yield copied
     data, offsets = flat_bytes(pieces["data"])
-    doc_id, start, _ = _spans_of(pieces)
-    words = _eight_bytes(data)
+    doc_id, start, _ = spans_of(pieces)
+    words = eight_bytes(data)
 
-    first_windows = sliding_window_view(words, window)[offsets[:-1]].astype(np.uint64)
-    anchors = _substring_hashes(first_windows, _anchor_lengths(window)[0]).min(axis=1)
-    piece, group, _ = _radix_pass(anchors, doc_id)
+    # Finding the anchors again is cheaper than shuffling them.
+    piece, group, _ = _radix_pass(anchors_at(offsets[:-1], words, window), doc_id)
     counts = np.diff(offsets)[piece] - window + 1
-    suffix, piece, group = ranges(offsets[piece], counts), piece.repeat(counts), group.repeat(counts)
-
-    depth = 0
+    suffix = ranges(offsets[piece], counts)
+    piece, group, depth = piece.repeat(counts), group.repeat(counts), 0
     while depth < window:
         if not len(suffix):
             return
         # A digit has as many bytes as fit into one word beside the number of the group.
-        width = min((64 - len(suffix).bit_length()) // 8, window - depth)
-        digit = words[suffix + depth] >> 64 - 8 * width
-        order, group, is_repeat = _radix_pass(group << 8 * width | digit, doc_id[piece])
+        width = min((64 - int(group.max() + 1).bit_length()) // 8, window - depth)
+        digit = words[suffix + depth] >> (64 - 8 * width)
+        order, group, is_repeat = _radix_pass((group << 8 * width) | digit, doc_id[piece])
         suffix, piece, depth = suffix[order], piece[order], depth + width
     suffix, piece = suffix[is_repeat], piece[is_repeat]
     place = start[piece] + suffix - offsets[piece]
-    yield _joined(doc_id[piece], place, place + window)
+    yield maximal_runs(doc_id[piece], place, place + window)
 
 
 def _radix_pass(keys: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -324,29 +126,12 @@ def _radix_pass(keys: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, ...]:
     return order[shared], group[shared].view(np.uint64), (doc_id > earliest[group])[shared]
 
 
-def _spans_of(pieces: pa.RecordBatch) -> Spans:
-    start = pieces["start"].to_numpy()
-    return pieces["doc_id"].to_numpy(), start, start + pc.binary_length(pieces["data"]).to_numpy()
-
-
-def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> Spans:
-    """The same bytes as maximal runs, in order of owner and start."""
-    if not len(owner):
-        return owner, start, end
-    # With starts and ends sorted separately, a run ends where no span is open before the next.
-    order, end = np.lexsort((start, owner)), end[np.lexsort((end, owner))]
-    owner, start = owner[order], start[order]
-    begins = changes(owner)
-    begins[1:] |= start[1:] > end[:-1]
-    return owner[begins], start[begins], end[np.append(begins[1:], True)]
-
-
 def _cut_out(batches: Batches) -> Iterator[tuple]:
     for batch in slices(batches, "data", SLICE_BYTES):
         data, offsets = flat_bytes(batch["data"])
         spans, sizes = batch["spans"], np.diff(offsets)
         row = np.repeat(np.arange(len(batch)), spans.value_lengths().fill_null(0).to_numpy())
-        row, start, end = _joined(row, *(field.to_numpy() for field in spans.flatten().flatten()))
+        row, start, end = maximal_runs(row, *map(np.asarray, spans.flatten().flatten()))
         runs = pa.StructArray.from_arrays([start, end], ["start", "end"])
         kept = np.delete(data, ranges(offsets[row] + start, end - start))
         lost = np.bincount(row, end - start, len(batch)).astype(np.int64)

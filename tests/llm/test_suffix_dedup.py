@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.llm import suffix_dedup
+from postpulse.llm.suffix_buckets import Routing, bucket_loads, chunks_of, plan_routing
 from postpulse.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
 from tests.support import assert_rows
@@ -47,29 +47,37 @@ def test_planted_passages_and_odd_rows(spark):
 
 
 @pytest.mark.parametrize("window", [1, 9, 17])
-def test_other_windows_with_crowded_buckets(spark, window):
+def test_other_windows_with_crowded_buckets_and_several_shuffles(spark, window):
     rng = random.Random(window)
     texts = ["".join(rng.choices("ab\0", [9, 2, 1], k=rng.randrange(150))) for _ in range(80)]
-    assert_like_brute_force(spark, list(enumerate(texts)), window, bucket_windows=60)
+    assert_like_brute_force(spark, list(enumerate(texts)), window, bucket_windows=60, fan_out=5)
 
 
 def test_a_phrase_in_countless_contexts_is_spread_over_buckets(spark):
     rng = random.Random(2)
-    rows = [(n, f"{prose(rng, 3)} all rights reserved by the makers of this {n}") for n in range(3000)]
+    phrase = "all rights reserved by the makers of this"
+    rows = [(n, f"{prose(rng, 3)} {phrase} {n}") for n in range(3000)]
     texts = documents(spark, rows).select("doc_id", F.col("text").cast("binary").alias("data"))
-    chunks = suffix_dedup._chunks(texts, 50)
-    routing = suffix_dedup._route(chunks, 50, bucket_windows=1000)
-    undivided = suffix_dedup._Routing(50, routing.buckets)
+    chunks = chunks_of(texts, 50)
+    routing = plan_routing(chunks, 50, bucket_windows=1000)
+    undivided = Routing(50, routing.buckets)
     before, after = (
-        suffix_dedup._bucket_loads(chunks, each).agg(F.max("windows")).first()[0]
+        bucket_loads(chunks, each).agg(F.max("windows")).first()[0]
         for each in (undivided, routing)
     )
     assert before > 10_000 and after < 3000
 
 
+def test_few_candidates_among_many_suffixes_are_kept_apart(spark):
+    rng = random.Random(3)
+    rows = [(n, rng.randbytes(2000).hex()) for n in range(200)]
+    rows += [(200 + n, rows[n][1][99:][:length] + "-" * n) for n, length in enumerate([50, 49, 48])]
+    assert_like_brute_force(spark, rows, 50)
+
+
 def test_the_remaining_text_is_readable(spark):
     docs = documents(spark, [(1, "abcé"), (2, "<abcè>")])
-    assert_rows(remove_repeated_passages(docs, 4).select("text"), [("abcé",), ("<�>",)])
+    assert_rows(remove_repeated_passages(docs, 4).select("text"), [("abcé",), ("<\ufffd>",)])
 
 
 def test_no_documents(spark):
