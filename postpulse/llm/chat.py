@@ -9,26 +9,28 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import accumulate, batched, groupby
-from operator import itemgetter
+from itertools import accumulate, batched
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from postpulse.llm.documents import Batches, map_batches, rows_of, whole_text
+from postpulse.llm.documents import whole_text
 from postpulse.llm.vocabulary import SPLIT_PATTERN, read_vocabulary
 from postpulse.operators.ordering import number_rows
+from postpulse.shipping import ship_package
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 # Merging bytes takes quadratic time in the length of a word, so no word is longer than this.
 _ENCODED_AT_ONCE = re.compile(r".{1,2000}(?= \S|\Z)|.{2000}", re.DOTALL)
-_WINDOWS_PER_BATCH = 256
+_SECTIONS_PER_BATCH = 32
 _WINDOW_COLUMNS = (
     "first_turn long, context_turns int, text string,"
     " loss_spans array<struct<start: int, end: int>>,"
@@ -74,27 +76,31 @@ def format_chats(
     vocabulary = read_vocabulary(vocabulary_path)
     template = turns.sparkSession.sparkContext.broadcast(_Template(vocabulary))
 
-    def windows(batches: Batches) -> Iterator[tuple]:
-        rows = rows_of(batches, "text")
-        for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
-            members = list(members)
-            formatted = [template.value.format(row["role"], row["text"]) for row in members]
-            for context, new in choose_spans(
-                [len(turn.token_ids) for turn in formatted],
-                budget,
-                history_turns,
-                has_system=members[0]["place"] == 0 and members[0]["role"] == "system",
-                start=sum(row["place"] < section * section_turns for row in members),
-            ):
-                text, spans, ids, mask = _assemble(formatted, context, new)
-                place = members[new[0]]["place"]
-                yield conv_id, place, len(context), text, spans, ids, mask, len(ids) > budget
-
-    return map_batches(
-        _sections(turns, history_turns, section_turns),
-        lambda batches: (zip(*rows) for rows in batched(windows(batches), _WINDOWS_PER_BATCH)),
-        StructType([turns.schema["conv_id"], *StructType.fromDDL(_WINDOW_COLUMNS)]),
-    )
+    def windows_of(section: list[dict]) -> Iterator[tuple]:
+        formatted = [template.value.format(turn["role"], turn["text"]) for turn in section]
+        for context, new in choose_spans(
+            [len(turn.token_ids) for turn in formatted],
+            budget,
+            history_turns,
+            has_system=section[0]["place"] == 0 and section[0]["role"] == "system",
+            start=sum(turn["is_context"] for turn in section),
+        ):
+            text, spans, ids, mask = _assemble(formatted, context, new)
+            yield section[new[0]]["place"], len(context), text, spans, ids, mask, len(ids) > budget
+
+    windows_type = ArrayType(StructType.fromDDL(_WINDOW_COLUMNS))
+
+    # Unlike a map over partitions, a column function lets Spark remember how rows are partitioned.
+    @F.arrow_udf(windows_type)
+    def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sections in batches:
+            for some in batched(sections, _SECTIONS_PER_BATCH):
+                found = [list(windows_of(section.as_py())) for section in some]
+                yield pa.array(found, to_arrow_type(windows_type))
+
+    ship_package(turns.sparkSession)
+    sections = _sections(turns, history_turns, section_turns)
+    return sections.select("conv_id", F.inline_outer(windows("turns")))
 
 
 def choose_spans(
@@ -130,7 +136,7 @@ def read_turns(window_text: str) -> list[tuple[str, str]]:
 
 
 def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
-    """Each turn with its ``place``, in its own ``section`` and in those that need it as context."""
+    """The ``turns`` of each section of a conversation, after those that it needs as context."""
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     rows = turns.select(
         "conv_id",
@@ -143,11 +149,11 @@ def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataF
     is_system = (place == 0) & (F.col("role") == "system")
     reach = F.when(is_system, last_place).otherwise(F.least(place + history_turns, last_place))
     section = F.explode(F.sequence(F.floor(place / section_turns), F.floor(reach / section_turns)))
-    return (
-        numbered.select("conv_id", section.alias("section"), place.alias("place"), "role", "text")
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "place")
-    )
+    is_context = place < F.col("section") * section_turns
+    turn = F.struct(place.alias("place"), is_context.alias("is_context"), "role", "text")
+    # Unless a conversation is hot, the rows are partitioned by conversation already.
+    by_section = numbered.withColumn("section", section).groupBy("conv_id", "section")
+    return by_section.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 class _Template:
