@@ -58,9 +58,15 @@ def find_near_copies(
         texts = texts_by_id(docs)
         columns = "n_shingles long, set_digest binary, bands array<long>, sketch binary"
         sketched = materialize(map_texts(texts, sketcher.sketch, columns))
-        components = _components(sketched.where("n_shingles > 0"), texts, sketcher, block_size)
-        component_id = F.coalesce("component_id", "doc_id")
-        return sketched.join(components, "doc_id", "left").select(
+        twins = _twins(sketched.where("n_shingles > 0"))
+        firsts = filter_by_ids(sketched.where("n_shingles > 0"), twins, "doc_id", keep=False)
+        components = _components(firsts, texts, sketcher, block_size)
+        everyone = sketched.select("doc_id", "n_shingles").join(twins, "doc_id", "left")
+        by_first = everyone.withColumn("first_id", F.coalesce("first_id", "doc_id"))
+        component_id = F.coalesce("component_id", "first_id")
+        # Spark splits this join's partition where one text has a mass of twins.
+        grouped = by_first.join(components.toDF("first_id", "component_id"), "first_id", "left")
+        return grouped.select(
             "doc_id",
             "n_shingles",
             component_id.alias("component_id"),
@@ -74,8 +80,7 @@ def find_near_copies(
 def _components(
     sketched: DataFrame, texts: DataFrame, sketcher: Sketcher, block_size: int
 ) -> DataFrame:
-    twins = _links_between_equal_sets(sketched)
-    members = _bucket_members(filter_by_ids(sketched, twins, "doc_id", keep=False))
+    members = _bucket_members(sketched)
     block = _block_among(F.ceil(F.col("size") / block_size))
     blocks = members.withColumns(
         dict.fromkeys(("block", *_TILE[1:]), block) | {"component_id": F.col("doc_id")}
@@ -87,11 +92,11 @@ def _components(
         hopeful = _with_chances(filter_by_ids(texts, divided, "doc_id"), known, sketcher)
         tiles = _tiles_for_outsiders(divided.drop("size").join(hopeful, "doc_id"), block_size)
         links = known.union(_links_in_tiles(tiles, sketched, texts, sketcher))
-    return connected_components(links.union(twins))
+    return connected_components(links)
 
 
-def _links_between_equal_sets(sketched: DataFrame) -> DataFrame:
-    """Link each document to the first one with the same shingles, which then stands for it."""
+def _twins(sketched: DataFrame) -> DataFrame:
+    """The documents whose shingles an earlier one has too, with the ``first_id`` of those."""
     firsts = materialize(
         sketched.groupBy("set_digest")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
@@ -181,8 +186,7 @@ def _links_in_tiles(
     tiles = tiles.join(sketched, "doc_id").select(*_TILE, *_MEMBER)
     screened = materialize(map_batches(_by_tile(tiles), partial(_screen, sketcher), tiles.schema))
     with_texts = screened.join(filter_by_ids(texts, screened, "doc_id"), "doc_id")
-    confirm = partial(_confirm, sketcher)
-    return materialize(map_batches(_by_tile(with_texts), confirm, "high long, low long"))
+    return map_batches(_by_tile(with_texts), partial(_confirm, sketcher), "high long, low long")
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
