@@ -108,6 +108,24 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     return map_batches(readable, derive, StructType([*carried, *StructType.fromDDL(columns)]))
 
 
+def text_function(
+    spark: SparkSession, compute: Callable[[pa.Array], Sequence], columns: str
+) -> Column:
+    """What ``map_texts`` would derive, as a struct. No column but ``text`` leaves the JVM."""
+    ship_package(spark)
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    @F.arrow_udf(schema)
+    def derive(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": some}) for some in texts)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            yield pa.record_batch(list(compute(batch["text"])), arrow_schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
+
+    return derive(F.make_valid_utf8(whole_text()))
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Each row inside one struct, where its column names can't clash with working columns."""
     return docs.select("doc_id", F.struct("*").alias("row"))

@@ -13,11 +13,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import changes, flat_bytes, list_array, ranges, slices
-from postpulse.llm.documents import Batches, map_batches, map_texts
+from postpulse.llm.documents import Batches, map_batches, map_texts, text_function
 from postpulse.llm.training import labelled_sample
 from postpulse.llm.vocabulary import read_vocabulary
 from postpulse.llm.words import split_words
@@ -175,9 +175,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``UNDETERMINED`` with score 0, and so is every text if nothing was learned. Ids pass through as
     they are, even null or repeated ones, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows, columns = docs.select("doc_id", "text"), "lang_pred string, score double"
-    return map_texts(rows, lambda texts: shared.value.predict(texts), columns)
+    predicted = docs.select("doc_id", language_of_text(docs.sparkSession, model).alias("language"))
+    return predicted.select("doc_id", "language.*")
+
+
+def language_of_text(spark: SparkSession, model: LanguageModel) -> Column:
+    """``identify_languages`` as one struct column, by which rows can be filtered without a join."""
+    shared = spark.sparkContext.broadcast(model)
+    columns = "lang_pred string, score double"
+    return text_function(spark, lambda texts: shared.value.predict(texts), columns)
 
 
 def _letters(words: pa.Array) -> pa.Array:
