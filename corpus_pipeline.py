@@ -17,11 +17,11 @@ from postpulse.llm.decontamination import find_benchmark_overlaps
 from postpulse.llm.documents import one_row_per_id, read_corpus_table, select_documents
 from postpulse.llm.exact_dedup import find_exact_copies
 from postpulse.llm.jobs import SOURCE_WEIGHTS
-from postpulse.llm.language_id import identify_languages, train_language_model
+from postpulse.llm.language_id import language_of_text, train_language_model
 from postpulse.llm.mixing import document_sizes, plan_mix, take_mix
 from postpulse.llm.near_dedup import find_near_copies
 from postpulse.sinks.files import write_parquet
-from postpulse.storage import materialize, materialize_result, scratch_scope
+from postpulse.storage import materialize_result, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -32,8 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without a letter go too, and so do all texts if no document names its language.
     """
     docs = one_row_per_id(docs)
-    predictions = identify_languages(docs, train_language_model(docs))
-    return _without(docs, materialize(predictions.where(F.col("score") < MIN_LANGUAGE_SCORE)))
+    language = language_of_text(spark, train_language_model(docs))
+    return docs.where(language["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
