@@ -13,24 +13,21 @@ from itertools import accumulate, batched
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from postpulse.llm.documents import whole_text
+from postpulse.llm.documents import Batches, map_batches, whole_text
 from postpulse.llm.vocabulary import SPLIT_PATTERN, read_vocabulary
 from postpulse.operators.ordering import number_rows
-from postpulse.shipping import ship_package
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 # Merging bytes takes quadratic time in the length of a word, so no word is longer than this.
 _ENCODED_AT_ONCE = re.compile(r".{1,2000}(?= \S|\Z)|.{2000}", re.DOTALL)
-_SECTIONS_PER_BATCH = 32
+_WINDOWS_PER_BATCH = 256
 _WINDOW_COLUMNS = (
     "first_turn long, context_turns int, text string,"
     " loss_spans array<struct<start: int, end: int>>,"
@@ -88,19 +85,13 @@ def format_chats(
             text, spans, ids, mask = _assemble(formatted, context, new)
             yield section[new[0]]["place"], len(context), text, spans, ids, mask, len(ids) > budget
 
-    windows_type = ArrayType(StructType.fromDDL(_WINDOW_COLUMNS))
+    def windows(batches: Batches) -> Iterator[zip]:
+        sections = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        rows = ((each["conv_id"], *one) for each in sections for one in windows_of(each["turns"]))
+        return (zip(*some) for some in batched(rows, _WINDOWS_PER_BATCH))
 
-    # Unlike a map over partitions, a column function lets Spark remember how rows are partitioned.
-    @F.arrow_udf(windows_type)
-    def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sections in batches:
-            for some in batched(sections, _SECTIONS_PER_BATCH):
-                found = [list(windows_of(section.as_py())) for section in some]
-                yield pa.array(found, to_arrow_type(windows_type))
-
-    ship_package(turns.sparkSession)
-    sections = _sections(turns, history_turns, section_turns)
-    return sections.select("conv_id", F.inline_outer(windows("turns")))
+    schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
+    return map_batches(_sections(turns, history_turns, section_turns), windows, schema)
 
 
 def choose_spans(
