@@ -39,12 +39,16 @@ _COMMITS_KEPT_READABLE = 10
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows replace each other by their integer ``key``, unless ``append_only``."""
+    """A stored table. Rows replace each other by their integer ``key``, unless ``append_only``.
+
+    A table that isn't ``looked_up`` by key is spared the sorting.
+    """
 
     name: str
     schema: str
     key: str | None = None
     append_only: bool = False
+    looked_up: bool = True
 
     @cached_property
     def columns(self) -> list[str]:
@@ -117,7 +121,7 @@ class Transaction(Snapshot):
         """
         earlier = self.folders.get(table.name, [])
         location = new_folder(f"{self.root}/{table.name}")
-        in_order = rows.sortWithinPartitions(table.key) if table.key else rows
+        in_order = rows.sortWithinPartitions(table.key) if table.key and table.looked_up else rows
         in_order.withColumn(_GENERATION, F.lit(len(earlier))).write.parquet(location)
         folder = location.removeprefix(f"{self.root}/")
         self.written[folder], self.folders[table.name] = table, [*earlier, folder]
@@ -190,7 +194,7 @@ def open_store(spark: SparkSession, output_dir: str | None, name: str) -> TableS
 
 
 def _by_key_range(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange(table.key) if table.key else rows
+    return rows.repartitionByRange(table.key) if table.key and table.looked_up else rows
 
 
 def _newest(table: Table, versions: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ WITH_POST = Table(
     "merged_with_post",
     f"{USER_SCHEMA}, post_id bigint, views int, likes int, dislikes int",
     key="post_id",
+    looked_up=False,
 )
-WITHOUT_POST = Table("merged_without_post", USER_SCHEMA, key="user_id")
+WITHOUT_POST = Table("merged_without_post", USER_SCHEMA, key="user_id", looked_up=False)
 
 
 def read_merged(snapshot: Snapshot) -> DataFrame:
