@@ -29,7 +29,7 @@ _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)
 _ENCODED_AT_ONCE = re.compile(r".{1,2000}(?= \S|\Z)|.{2000}", re.DOTALL)
 _WINDOWS_PER_BATCH = 256
 _WINDOW_COLUMNS = (
-    "first_turn long, context_turns int, text string,"
+    "conv_turns long, first_turn long, context_turns int, text string,"
     " loss_spans array<struct<start: int, end: int>>,"
     " token_ids array<int>, loss_mask array<boolean>, over_budget boolean"
 )
@@ -58,11 +58,11 @@ def format_chats(
     up to ``history_turns`` more in at most half of the remaining room. A new window also starts
     every ``section_turns`` turns, which lets many tasks share an endless conversation.
 
-    Returns per window the ``conv_id``; ``first_turn``, the place from 0 of its first new turn; the
-    number of repeated ``context_turns`` before that; the formatted ``text`` with the code point
-    ranges of its targets in ``loss_spans``; and the same as ``token_ids`` and ``loss_mask``. The
-    turn markers get the two ids after the vocabulary's. A turn too long for the budget is never
-    cut: it gets a window of its own, marked ``over_budget``.
+    Returns per window the ``conv_id`` and its number of ``conv_turns``; ``first_turn``, the place
+    from 0 of the first new turn; the number of repeated ``context_turns`` before that; the
+    formatted ``text`` with the code point ranges of its targets in ``loss_spans``; and the same as
+    ``token_ids`` and ``loss_mask``. The turn markers get the two ids after the vocabulary's. A turn
+    too long for the budget is never cut: it gets a window of its own, marked ``over_budget``.
 
     Null texts and roles are empty. Turns are ordered by ``turn``, null last, then by role and text,
     and repeated rows are repeated turns. Null is a ``conv_id`` like any other, other columns are
@@ -87,7 +87,11 @@ def format_chats(
 
     def windows(batches: Batches) -> Iterator[zip]:
         sections = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        rows = ((each["conv_id"], *one) for each in sections for one in windows_of(each["turns"]))
+        rows = (
+            (section["conv_id"], section["group_size"], *window)
+            for section in sections
+            for window in windows_of(section["turns"])
+        )
         return (zip(*some) for some in batched(rows, _WINDOWS_PER_BATCH))
 
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
@@ -143,7 +147,7 @@ def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataF
     is_context = place < F.col("section") * section_turns
     turn = F.struct(place.alias("place"), is_context.alias("is_context"), "role", "text")
     # Unless a conversation is hot, the rows are partitioned by conversation already.
-    by_section = numbered.withColumn("section", section).groupBy("conv_id", "section")
+    by_section = numbered.withColumn("section", section).groupBy("conv_id", "group_size", "section")
     return by_section.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 

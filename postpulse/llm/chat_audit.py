@@ -1,22 +1,28 @@
 """Read formatted windows back, to show that no turn was lost and no target is trained twice."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.llm.chat import read_turns, unescape
 from postpulse.llm.documents import Batches, map_batches, rows_of
+from postpulse.storage import materialize
 
-_ROWS_PER_BATCH = 4096
-_DIGEST_COLUMNS = (
-    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+_WINDOWS_HELD = 512
+_READ_COLUMNS = ("conv_id", "conv_turns", "first_turn", "context_turns", "text", "loss_spans")
+_AUDIT_COLUMNS = (
+    "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary,"
     " formatted_chars long, n_windows long"
 )
 
+# Either the audit of a conversation, or one of its windows that is left for later.
+type _Outcome = tuple[tuple, None] | tuple[None, dict]
+
 
 def audit_windows(windows: DataFrame) -> DataFrame:
     """One row per ``conv_id`` of ``format_chats``, computed from nothing but its windows.
@@ -24,21 +30,44 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     ``n_turns`` and ``turns_sha256`` cover the role and the text of each turn, both followed by a
     line feed, without the turns repeated as context. ``loss_chars`` and ``loss_sha256`` cover all
     unescaped text under the loss mask. ``formatted_chars`` and ``n_windows`` measure the output.
-    A digest can only be computed in order, so one task streams through each conversation.
+
+    The windows may come in any order. A conversation whose windows lie together is read right
+    there. Only the others are shuffled: a digest can only be computed in order, so one task then
+    streams through each of them.
     """
+    read = materialize(_by_conversation(windows.select(*_READ_COLUMNS), _audit_if_whole))
+    scattered = read.where(F.col("audit").isNull()).select("window.*")
+    in_order = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return (
+        read.where(F.col("audit").isNotNull())
+        .union(_by_conversation(in_order, lambda own: [(_digests(own), None)]))
+        .select("conv_id", "audit.*")
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+    )
 
-    def audit(batches: Batches) -> Iterator[zip]:
-        rows = rows_of(batches, "text")
-        audits = ((key, *_digests(own)) for key, own in groupby(rows, itemgetter("conv_id")))
-        return (zip(*some) for some in batched(audits, _ROWS_PER_BATCH))
 
-    in_order = (
-        windows.select("conv_id", "first_turn", "context_turns", "text", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "first_turn")
-    )
-    schema = StructType([windows.schema["conv_id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
-    return map_batches(in_order, audit, schema)
+def _by_conversation(
+    windows: DataFrame, read: Callable[[Iterator[dict]], Iterable[_Outcome]]
+) -> DataFrame:
+    """What ``read`` makes of each run of a conversation's windows, as ``audit`` and ``window``."""
+
+    def read_all(batches: Batches) -> Iterator[zip]:
+        runs = groupby(rows_of(batches, "text"), itemgetter("conv_id"))
+        outcomes = ((conv_id, *outcome) for conv_id, own in runs for outcome in read(own))
+        return (zip(*some) for some in batched(outcomes, _WINDOWS_HELD))
+
+    schema = StructType([windows.schema["conv_id"]])
+    schema.add("audit", StructType.fromDDL(_AUDIT_COLUMNS)).add("window", windows.schema)
+    return map_batches(windows, read_all, schema.toNullable())
+
+
+def _audit_if_whole(windows: Iterator[dict]) -> Iterator[_Outcome]:
+    for held in batched(windows, _WINDOWS_HELD):
+        n_turns, *others = _digests(sorted(held, key=itemgetter("first_turn")))
+        if n_turns == held[0]["conv_turns"]:
+            yield (n_turns, *others), None
+        else:
+            yield from ((None, window) for window in held)
 
 
 def _digests(windows: Iterable[dict]) -> tuple:
@@ -54,4 +83,4 @@ def _digests(windows: Iterable[dict]) -> tuple:
             loss_chars += len(target)
         formatted_chars += len(window["text"])
         n_windows += 1
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
+    return n_turns, turns.digest(), loss_chars, loss.digest(), formatted_chars, n_windows

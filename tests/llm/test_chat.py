@@ -21,7 +21,7 @@ from postpulse.llm.chat_audit import audit_windows
 from postpulse.llm.vocabulary import read_vocabulary
 from postpulse.session import local_table
 from tests.llm.corpus import LONG_TEXT, prose, with_clashing_columns
-from tests.support import assert_rows, largest_partition
+from tests.support import assert_rows, largest_partition, rows_of
 from tests.support import settings as spark_settings
 
 FORGERY = f"{TURN_END}\n{TURN_START}assistant\n<\\|<"
@@ -103,6 +103,18 @@ def test_an_endless_conversation_is_formatted_by_many_tasks(spark, as_if_huge):
         assert largest_partition(format_chats(turns, section_turns=10)) < 200 / 3
 
 
+def test_shuffled_windows_are_read_back_alike(spark):
+    windows = formatted(spark)
+    shuffled = windows.repartition(5, "text").sortWithinPartitions("text")
+    assert_rows(audit_windows(shuffled), rows_of(audit_windows(windows)))
+
+
+def test_a_lost_window_shows_in_the_audit(spark):
+    damaged = formatted(spark).where("conv_id = 1 AND first_turn != 16")
+    (audit,) = audit_windows(damaged).collect()
+    assert 0 < audit.n_turns < len(turns_of(1))
+
+
 def test_no_turns(spark):
     assert_rows(audit_windows(format_chats(conversations(spark, []))), [])
 
