@@ -37,8 +37,13 @@ _CHANCE_SHARE = 0.05
 _RARE_COUNT = 100
 _MAX_ENTRY_LENGTH = 100
 
+# These bytes enclose every window. An ordinary word that is only the tail of a toxic one must spell
+# out the opening, which makes it cost more than rounding to whole bytes could hide.
+_OPENING, _CLOSING = b"\x01\x02", b"\x03"
 # Zstandard stores a tiny input as it is, and seeks no match in an input's last bytes.
 _PADDING = bytes(24)
+# Nor does it index the edges of a dictionary.
+_MARGIN = b"\n" * 8
 _COMPRESSION = {
     "strategy": zstandard.STRATEGY_LAZY,
     "min_match": 4,
@@ -66,8 +71,8 @@ class Dictionaries:
         """
         if not self.toxic:
             return np.zeros(len(windows))
-        frames = [b" %b %b" % (each, _PADDING) for each in as_bytes(windows)]
-        frames.append(b" %b %b" % (self.toxic[0].encode(), _PADDING))
+        perfect_match = self.toxic[0].encode()
+        frames = [_enclosed(each) + _PADDING for each in (*as_bytes(windows), perfect_match)]
         toxic, ordinary = (
             np.fromiter(map(len, map(_compressor(content).compress, frames)), np.int64, len(frames))
             for content in (self.toxic, self.ordinary)
@@ -143,9 +148,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(rows, lambda texts: [shared.value.probabilities(texts)], "score double")
 
 
+def _enclosed(window: bytes) -> bytes:
+    return _OPENING + window + _CLOSING
+
+
 def _compressor(windows: tuple[str, ...]) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
-    content = f" {' '.join(windows)} ".encode() + b" " * 8
+    content = _MARGIN + b"".join(_enclosed(each.encode()) for each in windows) + _MARGIN
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -240,7 +249,10 @@ def _chance_outcomes(windows_by_count: dict[int, int], share: float) -> np.ndarr
 def _calibrate(
     examples: DataFrame, dictionaries: Dictionaries, label_weights: dict
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The thresholds that ordinary windows rarely reach, and the weights for their alarms."""
+    """The thresholds that ordinary windows rarely reach, and the weights for their alarms.
+
+    A threshold whose weight comes out negative is dropped, so no alarm ever lowers a score.
+    """
 
     def measure(texts: pa.Array) -> list:
         windows, totals, densities = dictionaries.alarms(texts, _THRESHOLD_CHOICES)
@@ -256,7 +268,12 @@ def _calibrate(
     false_alarms = totals[labels == 0].sum(axis=0) / max(windows[labels == 0].sum(), 1)
     lowest = np.count_nonzero(false_alarms[:-1] > _FALSE_ALARM_RATE)
     weights = np.array([label_weights[label] for label in labels])
-    return _THRESHOLD_CHOICES[lowest:], _fit_logistic(densities[:, lowest:], labels, weights)
+    used = np.arange(lowest, len(_THRESHOLD_CHOICES))
+    while True:
+        fitted = _fit_logistic(densities[:, used], labels, weights)
+        if (fitted[:-1] >= 0).all():
+            return _THRESHOLD_CHOICES[used], fitted
+        used = np.delete(used, fitted[:-1].argmin())
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -94,6 +94,18 @@ def test_compression_recognises_new_forms_of_a_known_word(toxicity_model):
     assert savings[0] >= 0.9 and savings[1] > 0.6 and savings[2] <= 0
 
 
+def test_the_tail_of_a_known_word_saves_less_than_the_word(toxicity_model):
+    whole, tails = (
+        toxicity_model.dictionaries.savings(pa.array([word[start:] for word in INSULTS]))
+        for start in (0, 2)
+    )
+    assert tails.max() < whole.min()
+
+
+def test_no_alarm_lowers_a_score(toxicity_model):
+    assert len(toxicity_model.thresholds) and toxicity_model.weights[:-1].min() >= 0
+
+
 def test_wider_windows_learn_phrases_of_harmless_words(spark):
     rng = random.Random(6)
 
