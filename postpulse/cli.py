@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from types import ModuleType
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from postpulse.jobs import (
     archive,
@@ -24,6 +24,7 @@ from postpulse.jobs import (
     streams,
     tables,
 )
+from postpulse.session import session_builder
 from postpulse.sinks.files import publish
 from postpulse.sources.http_service import HttpService
 from postpulse.sources.retry import RetryPolicy
@@ -67,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postpulse").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"postpulse {args.job}").getOrCreate()
+    spark = session_builder(f"postpulse {args.job}").getOrCreate()
     with scratch_scope(spark):
         if "output_dir" in inspect.signature(job).parameters:
             result = job(spark, args.input, args.output, **settings)

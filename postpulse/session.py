@@ -16,10 +16,23 @@ from pyspark.sql.types import StructType
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A job plans many queries that are much alike. With these, PySpark doesn't trace the origin of
+# every column, and code that was generated for one query is found again for the next.
+_JOB_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 3000,
+}
+
 _cleanup_blocks: Counter[SparkSession] = Counter()
 _cleanup_lock = threading.Lock()
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder for the session of a process that runs nothing but this library's jobs."""
+    return SparkSession.builder.appName(name).config(map=_JOB_SETTINGS)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn a handful of rows, or none, into a typed DataFrame whose size Spark knows."""
     schema = StructType.fromDDL(ddl)

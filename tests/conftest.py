@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from postpulse.schemas import TABLES
+from postpulse.session import session_builder
 from postpulse.storage import CHECKPOINT_SETTING
 from tests import awkward
 from tests.support import AS_IF_HUGE, land, settings
@@ -15,8 +15,9 @@ from tests.support import AS_IF_HUGE, land, settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
+        session_builder("postpulse tests")
         # A failed task gets a second attempt, as it would on a cluster.
-        SparkSession.builder.master("local[*, 2]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -24,10 +25,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # A plan that Spark can't compile must fail, not quietly run interpreted.
         .config("spark.sql.codegen.fallback", "false")
-        # The tests run the same small plans again and again; these three save time on that.
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Hours and dates are defined in UTC, which an odd session time zone puts to the test.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
