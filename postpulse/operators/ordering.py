@@ -1,6 +1,6 @@
 """Row numbers and neighbours in an order, for tables and groups too large for one window."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,13 +26,19 @@ def sort_selection(rows: DataFrame, order: Order) -> DataFrame:
     return spread_sort(rows.hint("rebalance"), order)
 
 
-def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Order,
+    by: Sequence[str] = (),
+    then: Callable[[DataFrame], DataFrame] = lambda numbered: numbered,
+) -> DataFrame:
     """Add ``row_number``, from 1, and ``group_size``, over the table or per group of ``by``.
 
-    Ordinary groups use a window. The whole table and hot groups use a distributed sort.
+    Ordinary groups use a window. The whole table and hot groups use a distributed sort. ``then``
+    continues with each of the two kinds by itself, so it can reuse the window's partitioning.
     """
     if not by:
-        return _number_all(rows, order)
+        return then(_number_all(rows, order))
 
     def by_window(groups: DataFrame) -> DataFrame:
         ordered = Window.partitionBy(*by).orderBy(*order)
@@ -55,7 +61,9 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFr
             .drop("_first")
         )
 
-    return split_hot_groups(rows, by, by_window, by_sort)
+    return split_hot_groups(
+        rows, by, lambda groups: then(by_window(groups)), lambda groups: then(by_sort(groups))
+    )
 
 
 def with_previous(rows: DataFrame, column: str, order: Order, by: Sequence[str]) -> DataFrame:
