@@ -139,16 +139,22 @@ def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataF
         F.make_valid_utf8(role).alias("role"),
         F.make_valid_utf8(whole_text()).alias("text"),
     )
-    numbered = number_rows(rows, [F.asc_nulls_last("turn"), "role", "text"], ["conv_id"])
     place, last_place = F.col("row_number") - 1, F.col("group_size") - 1
     is_system = (place == 0) & (F.col("role") == "system")
     reach = F.when(is_system, last_place).otherwise(F.least(place + history_turns, last_place))
     section = F.explode(F.sequence(F.floor(place / section_turns), F.floor(reach / section_turns)))
     is_context = place < F.col("section") * section_turns
     turn = F.struct(place.alias("place"), is_context.alias("is_context"), "role", "text")
-    # Unless a conversation is hot, the rows are partitioned by conversation already.
-    by_section = numbered.withColumn("section", section).groupBy("conv_id", "group_size", "section")
-    return by_section.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+    # This shuffles only the hot conversations. Each of the others lies in one partition already.
+    def gather(numbered: DataFrame) -> DataFrame:
+        return (
+            numbered.withColumn("section", section)
+            .groupBy("conv_id", "group_size", "section")
+            .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        )
+
+    return number_rows(rows, [F.asc_nulls_last("turn"), "role", "text"], ["conv_id"], gather)
 
 
 class _Template:

@@ -1,6 +1,7 @@
 """Windows fit their budget and give every conversation back. All chat turns here are made up."""
 
 import random
+import re
 from hashlib import sha256
 from itertools import compress
 
@@ -19,6 +20,7 @@ from postpulse.llm.chat import (
 )
 from postpulse.llm.chat_audit import audit_windows
 from postpulse.llm.vocabulary import read_vocabulary
+from postpulse.operators.skew import HOT_ROWS_SETTING
 from postpulse.session import local_table
 from tests.llm.corpus import LONG_TEXT, prose, with_clashing_columns
 from tests.support import assert_rows, largest_partition, rows_of
@@ -103,6 +105,14 @@ def test_an_endless_conversation_is_formatted_by_many_tasks(spark, as_if_huge):
         assert largest_partition(format_chats(turns, section_turns=10)) < 200 / 3
 
 
+def test_a_hot_conversation_costs_the_others_no_second_shuffle(spark, capsys):
+    with spark_settings(spark, {HOT_ROWS_SETTING: 50}):
+        formatted(spark).explain()
+    plan = capsys.readouterr().out
+    first_shuffle = re.search(r"Exchange hashpartitioning\(conv_id#\w+, \d+\)", plan)
+    assert plan.index("Union") < plan.index("Exchange") == first_shuffle.start()
+
+
 def test_shuffled_windows_are_read_back_alike(spark):
     windows = formatted(spark)
     shuffled = windows.repartition(5, "text").sortWithinPartitions("text")
