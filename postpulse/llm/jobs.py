@@ -87,7 +87,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     by_pattern = F.filter("secrets", lambda span: span["kind"] != secret_scan.LEARNED)
-    return secret_scan.scan_secrets(docs, secret_scan.learn_formats(docs)).select(
+    formats = secret_scan.learn_formats(docs)
+    return secret_scan.scan_secrets(docs, formats, whole_matches=True).select(
         "doc_id",
         *[count(pattern.kind) for pattern in secret_scan.PATTERNS],
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

@@ -117,13 +117,16 @@ def learn_formats(
     return Formats(secret, ordinary)
 
 
-def scan_secrets(docs: DataFrame, formats: Formats, *, min_log_odds: float = 12.0) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, formats: Formats, *, min_log_odds: float = 12.0, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and ``secrets`` for every row of ``docs``, from its whole text.
 
     Each secret has a ``kind`` and a ``start`` and exclusive ``end`` in code points. They are
     ordered by start, and then as ``PATTERNS`` is. Matches of one pattern are leftmost and never
     overlap; those of different patterns may. A candidate that touches none of them is a ``LEARNED``
-    secret if the ``formats`` give it ``min_log_odds``.
+    secret if the ``formats`` give it ``min_log_odds``. With ``whole_matches``, the span of an
+    assigned value also covers the ``password=`` that announces it.
 
     A null or empty text has no secrets. Ids pass through as they are, even null or repeated ones,
     and other columns are ignored.
@@ -136,7 +139,7 @@ def scan_secrets(docs: DataFrame, formats: Formats, *, min_log_odds: float = 12.
         starts, ends = _candidates(data, offsets, matches)
         likely = shared.value.log_odds(data, starts, ends) >= min_log_odds
         learned = np.stack([np.full(len(starts), _KINDS.index(LEARNED)), starts, ends])[:, likely]
-        spans = np.hstack([matches, learned])
+        spans = np.hstack([matches[[0, 3 if whole_matches else 1, 2]], learned])
         kinds, starts, ends = spans[:, np.lexsort(spans[:2])]
         rows = np.searchsorted(offsets, starts, "right") - 1
         # A secret is ASCII, so only the text before it has more bytes than code points.
@@ -152,7 +155,10 @@ def scan_secrets(docs: DataFrame, formats: Formats, *, min_log_odds: float = 12.
 
 
 def _pattern_matches(texts: pa.Array, offsets: np.ndarray) -> np.ndarray:
-    """Three rows: each match's pattern number, and its start and end among the batch's bytes."""
+    """Four rows: each match's pattern number, its secret's start and end, and its own start.
+
+    Positions count among the batch's bytes.
+    """
     found = []
     for number, (_, regex, min_length) in enumerate(PATTERNS):
         # Arrow's linear-time engine picks the few texts that are worth searching for positions.
@@ -160,8 +166,9 @@ def _pattern_matches(texts: pa.Array, offsets: np.ndarray) -> np.ndarray:
             for match in re.finditer(regex, texts[row].as_buffer().to_pybytes()):
                 start, end = match.span(match.lastindex)
                 if end - start >= min_length:
-                    found.append((number, offsets[row] + start, offsets[row] + end))
-    return np.array(found, np.int64).reshape(-1, 3).T
+                    first = offsets[row]
+                    found.append((number, first + start, first + end, first + match.start()))
+    return np.array(found, np.int64).reshape(-1, 4).T
 
 
 def _candidates(
@@ -189,7 +196,7 @@ def _labelled_candidates(texts: pa.Array) -> Iterator[tuple[bool, str, pa.Array]
 
     matches = _pattern_matches(texts, offsets)
     for number, pattern in enumerate(PATTERNS):
-        values = strings(*matches[1:, matches[0] == number])
+        values = strings(*matches[1:3, matches[0] == number])
         parts = pc.split_pattern_regex(values, "[.=]").flatten()
         is_long = pc.greater_equal(pc.binary_length(parts), _MIN_CANDIDATE_LENGTH)
         yield True, pattern.kind, parts.filter(is_long)

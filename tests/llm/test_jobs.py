@@ -39,12 +39,31 @@ def test_repeated_passages(spark, sample_dir, texts):
 def test_secret_spans(spark, sample_dir, texts):
     expected = []
     for doc_id, text in texts:
-        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in pattern_spans(text))
+        spans = pattern_spans(text, whole_matches=True)
+        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         counts = map(listed.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest()))
     assert_rows(jobs.secret_spans(spark, sample_dir).drop("spans", "n_learned"), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "é😀 Token = 'madeup'": "assign:3:18",
+        f"secret:{'ab' * 12}": "assign:0:31,hex:7:31",
+        f"API_KEY=AKIA{'MADEUP12' * 2} passwd=short": "assign:0:28,access:8:28",
+        None: "",
+    }
+    documents = pa.table({"doc_id": range(len(cases)), "text": list(cases)})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    kinds = "assign", "access", "hex"
+    expected = [
+        (doc_id, *map(listed.count, kinds), sha256(listed.encode()).hexdigest(), listed, 0)
+        for doc_id, listed in enumerate(cases.values())
+    ]
+    assert_rows(jobs.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_just_the_documents_that_quote_an_item_are_contaminated(spark, sample_dir, texts):
     def letters(text):
         return "".join(filter(str.isalpha, text.casefold()))

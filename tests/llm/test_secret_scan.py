@@ -28,12 +28,13 @@ FRAGMENTS = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, {"kind": kind, "start": match.start(group), "end": match.end()})
+        (start, rank, {"kind": kind, "start": start, "end": match.end()})
         for rank, (kind, regex, group, least) in enumerate(RULES)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
+        for start in [match.start(0 if whole_matches else group)]
     ]
     return [span for *_, span in sorted(found)]
 
