@@ -1,7 +1,7 @@
 """Joins of a large, skewed table with a smaller one.
 
-Spark broadcasts the smaller side where its size allows that. Otherwise the join is shuffled, with
-the rows of each hot key salted over as many tasks as they fill.
+Spark broadcasts the smaller side where its size and its number of rows allow that. Otherwise the
+join is shuffled, with the rows of each hot key salted over as many tasks as they fill.
 """
 
 import re
@@ -17,6 +17,8 @@ from postpulse.storage import materialize
 
 _SALTS_PER_TASK = 4
 _ID_RANGES = 64
+# Spark goes by the size of compressed files, where an id may take a byte. Broadcast, it takes 40.
+_BROADCAST_ROWS = 1_000_000
 # As a bitmap, this many slots take at most 32 MB.
 _FILTER_SLOTS = 2**27
 
@@ -42,7 +44,11 @@ def skew_join(
         return join_groups(left, right, on, how) if nulls_match else left.join(right, list(on), how)
 
     plain = join(rows, lookup, keys)
-    hot = None if _broadcasts_right_side(plain) else hot_keys(rows, keys)
+    if _broadcasts_right_side(plain):
+        if _has_few_rows(lookup):
+            return plain
+        plain = join(rows, lookup.hint("merge"), keys)
+    hot = hot_keys(rows, keys)
     if hot is None:
         return plain
     return join(*_salted(hot.mark(rows), hot.mark(lookup)), [*keys, "_salt"]).drop("_salt")
@@ -61,11 +67,11 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, *, keep: bool = Tru
     """The rows whose integer ``key`` occurs in ``ids``, or with ``keep`` false those whose doesn't.
 
     Many ids are first packed into bitmaps. Ids that are issued in sequence shrink 64-fold, so
-    Spark can broadcast some hundred million of them and ``rows`` isn't shuffled at all.
+    Spark can broadcast up to 64 million of them and ``rows`` isn't shuffled at all.
     """
     ids = ids.select(key)
     plain = rows.join(ids, key, "left_semi" if keep else "left_anti").select(rows.columns)
-    if _broadcasts_right_side(plain):
+    if _broadcasts_right_side(plain) and _has_few_rows(ids):
         return plain
     blocks = materialize(pack_ids(ids, key))
     joined = skew_join(rows.withColumn("id_block", _block(key)), blocks, ["id_block"], "left")
@@ -120,6 +126,11 @@ def _broadcasts_right_side(joined: DataFrame) -> bool:
     return bool(last_join and re.match("BroadcastHashJoin .*BuildRight", last_join[0]))
 
 
+def _has_few_rows(side: DataFrame) -> bool:
+    """Whether a join's ``side`` that Spark takes for small is still so in the driver's memory."""
+    return side.count() <= _BROADCAST_ROWS
+
+
 def _salted(rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each marked row one ``_salt``, which a retried task reproduces, and each partner all."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -40,7 +40,7 @@ def engagement_datasets(
         return metrics.AllMetrics(per_user, authored(posts), posts).summarize(relative_error)
 
     suspects = once(lambda: materialize(anomalies.suspects(posts, summaries())))
-    authored_suspects = once(lambda: authored(suspects()))
+    authored_suspects = once(lambda: materialize(authored(suspects())))
 
     def outlier_reports(name: str, metric: Callable[[], metrics.Metric]) -> Datasets:
         return {

@@ -123,6 +123,27 @@ def test_filtering_by_ids_tells_neighbouring_ids_apart(spark, at_any_size, keep)
     assert_rows(filter_by_ids(rows, wanted, "key", keep=keep), expected)
 
 
+@pytest.fixture(scope="module")
+def compressed_ids(spark, tmp_path_factory):
+    """Two million ids in files so small that Spark would broadcast them."""
+    path = str(tmp_path_factory.mktemp("compressed") / "ids")
+    spark.range(2_000_000).toDF("key").write.parquet(path, compression="zstd")
+    return spark.read.parquet(path)
+
+
+@pytest.mark.parametrize(("keep", "expected"), [(True, [0, 1]), (False, [-2, -1])])
+def test_many_ids_in_small_files_are_packed_for_a_broadcast(spark, compressed_ids, keep, expected):
+    filtered = filter_by_ids(spark.range(-2, 2).toDF("key"), compressed_ids, "key", keep=keep)
+    assert "id_bits" in plan_of(filtered)
+    assert_rows(filtered, zip(expected))
+
+
+def test_many_rows_in_small_files_are_joined_without_a_broadcast(spark, compressed_ids):
+    joined = skew_join(spark.range(-2, 2).toDF("key"), compressed_ids, ["key"], "left_semi")
+    assert "Broadcast" not in plan_of(joined)
+    assert_rows(joined, [(0,), (1,)])
+
+
 def test_consecutive_ids_pack_64_to_a_row(spark):
     assert_rows(pack_ids(spark.range(129), "id"), [(0, -1), (1, -1), (2, 1)])
 
