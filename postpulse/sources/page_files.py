@@ -1,13 +1,15 @@
 """A paged resource kept as JSON files, for archives and for work without the service.
 
 Each line is one page. A file holds a fixed run of pages and lies in a numbered folder, so any page
-is found without listing or scanning the others.
+is found without listing or scanning the others. A file is streamed, never held whole.
 """
 
 import errno
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from http import HTTPStatus
+from io import BufferedReader
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -20,6 +22,17 @@ FILE_NUMBER = "file"
 LAYOUT = "_layout"
 
 _TRANSIENT_ERRNOS = (errno.EAGAIN, errno.EBUSY, errno.EINTR, errno.EIO, errno.ESTALE)
+_BUFFER_BYTES = 2**20
+
+
+@dataclass
+class _Cursor:
+    """How far ``file`` has been read: ``page`` is its line number ``line``, before the ``rest``."""
+
+    file: str
+    rest: Iterator[bytes]
+    line: int = -1
+    page: bytes = b""
 
 
 @dataclass
@@ -28,23 +41,27 @@ class PageFiles:
 
     folder: str
     _layouts: dict[str, dict[str, int]] = field(default_factory=dict, init=False, repr=False)
-    _open_file: dict[str, list[bytes]] = field(default_factory=dict, init=False, repr=False)
+    _cursor: _Cursor | None = field(default=None, init=False, repr=False)
 
     def __call__(self, request: PageRequest) -> Answer:
         """Read one page. Storage faults become the status that a service would answer with."""
         try:
             return self._read(request)
-        except (FileNotFoundError, IndexError):
+        except FileNotFoundError:
             return Answer(HTTPStatus.NOT_FOUND)
         except OSError as error:
             if _is_transient(error):
                 return Answer(HTTPStatus.SERVICE_UNAVAILABLE, str(error))
             return Answer(HTTPStatus.FORBIDDEN, str(error))
 
+    def __getstate__(self) -> dict:
+        """An open file can't be sent to a task, which opens its own."""
+        return vars(self) | {"_cursor": None}
+
     def _read(self, request: PageRequest) -> Answer:
         root = f"{self.folder}/{request.resource}"
         if root not in self._layouts:
-            self._layouts[root] = json.loads(_read_folder(f"{root}/{LAYOUT}"))
+            self._layouts[root] = json.loads(b"".join(_read_folder(f"{root}/{LAYOUT}")))
         layout = self._layouts[root]
         page, remainder = divmod(request.offset, layout["page_size"])
         if request.filters or remainder or request.limit != layout["page_size"]:
@@ -52,10 +69,16 @@ class PageFiles:
 
         number, line = divmod(page, layout["pages_per_file"])
         file = f"{root}/{FILE_NUMBER}={number}"
-        if file not in self._open_file:
-            # Tasks read pages in order, so only the last file is worth keeping.
-            self._open_file = {file: _read_folder(file).splitlines()}
-        return Answer(OK, self._open_file[file][line].decode())
+        # Tasks read pages in order, so a request goes on from the last one, unless that failed.
+        cursor, self._cursor = self._cursor, None
+        if cursor is None or cursor.file != file or cursor.line > line:
+            cursor = _Cursor(file, _read_folder(file))
+        while cursor.line < line:
+            cursor.line, cursor.page = cursor.line + 1, next(cursor.rest, b"")
+            if not cursor.page:
+                return Answer(HTTPStatus.NOT_FOUND)
+        self._cursor = cursor
+        return Answer(OK, cursor.page.rstrip(b"\r\n").decode())
 
 
 def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -72,12 +95,10 @@ def _is_transient(error: OSError) -> bool:
     return type(error) is OSError and error.errno is None
 
 
-def _read_folder(location: str) -> bytes:
-    """The data files of a folder, joined in name order."""
+def _read_folder(location: str) -> Iterator[bytes]:
+    """The lines of a folder's data files, in name order."""
     filesystem, path = arrow_location(location)
     entries = filesystem.get_file_info(fs.FileSelector(path))
-    content = []
     for file in sorted(entry.path for entry in entries if entry.base_name.startswith("part-")):
-        with filesystem.open_input_stream(file) as stream:
-            content.append(stream.read())
-    return b"".join(content)
+        with BufferedReader(filesystem.open_input_stream(file), _BUFFER_BYTES) as stream:
+            yield from stream

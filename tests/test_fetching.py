@@ -2,6 +2,8 @@
 
 import errno
 import json
+import pickle
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import DEFAULT, Mock
 
@@ -280,3 +282,52 @@ def test_page_files_tell_passing_storage_faults_from_lasting_ones(monkeypatch, f
     monkeypatch.setattr(page_files, "_read_folder", fail)
     answer = PageFiles("anywhere")(FIRST_PAGE)
     assert answer.status != 200 and answer.is_transient == transient
+
+
+@pytest.fixture(scope="module")
+def long_file(spark, tmp_path_factory):
+    """A folder whose 1000 pages, 30 MB together, lie in one file."""
+    folder = str(tmp_path_factory.mktemp("pages"))
+    records = spark.range(30_000).selectExpr("id", "repeat('x', 1000) AS firstName")
+    write_pages(records, folder, "users", pages_per_file=2000)
+    return folder
+
+
+def first_id_at(files, offset):
+    return json.loads(files(FIRST_PAGE._replace(offset=offset)).body)["users"][0]["id"]
+
+
+def test_a_page_file_is_read_once_and_never_held_whole(long_file, monkeypatch):
+    monkeypatch.setattr(page_files, "_read_folder", Mock(wraps=page_files._read_folder))
+    files = PageFiles(long_file)
+    tracemalloc.start()
+    try:
+        assert all(first_id_at(files, offset) == offset for offset in range(0, 30_000, 30))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5_000_000
+    assert page_files._read_folder.call_count == 2
+
+
+def test_stored_pages_can_be_read_in_any_order_and_by_a_copy(long_file):
+    files, offsets = PageFiles(long_file), [600, 600, 30, 29_970, 0, 60]
+    assert [first_id_at(files, offset) for offset in offsets] == offsets
+    assert first_id_at(pickle.loads(pickle.dumps(files)), 90) == 90
+    assert files(FIRST_PAGE._replace(offset=30_000)).status == 404
+
+
+def test_a_page_can_be_retried_after_a_fault_in_the_middle_of_its_file(long_file, monkeypatch):
+    read_folder, faults = page_files._read_folder, [TimeoutError()]
+
+    def flaky(location):
+        for number, line in enumerate(read_folder(location)):
+            if number == 1 and faults:
+                raise faults.pop()
+            yield line
+
+    monkeypatch.setattr(page_files, "_read_folder", flaky)
+    files = PageFiles(long_file)
+    assert first_id_at(files, 0) == 0
+    assert files(FIRST_PAGE._replace(offset=30)).is_transient
+    assert first_id_at(files, 30) == 30
