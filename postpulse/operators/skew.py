@@ -4,6 +4,7 @@ Hot keys only decide how work is divided. Every row is processed, and the result
 whichever keys are found.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from postpulse.storage import materialize
 
 HOT_ROWS_SETTING = "spark.postpulse.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
+TASK_ROWS_SETTING = "spark.postpulse.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # A hot key takes 16 bytes whatever its type, so this many take 32 MB.
@@ -76,5 +79,17 @@ def split_hot_groups(
     )
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each group into one partition, with as many partitions as keep every task small.
+
+    A fixed number of partitions lets a task's hash tables grow with the input. The ``rows`` are
+    counted first, so they should come from a stored table.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    tasks = max(math.ceil(rows.count() / task_rows), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def _hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))

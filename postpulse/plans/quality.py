@@ -12,7 +12,7 @@ from postpulse.functions.counters import (
 from postpulse.operators.joins import filter_by_ids, pack_ids, skew_join
 from postpulse.operators.ordering import sort_selection
 from postpulse.operators.ranking import latest_per_key
-from postpulse.operators.skew import split_hot_groups
+from postpulse.operators.skew import split_hot_groups, spread_groups
 from postpulse.plans.merge import author_totals
 from postpulse.schemas import COUNTER_COLUMNS, POST_COLUMNS, READING_ORDER
 from postpulse.session import side_by_side
@@ -79,7 +79,7 @@ def repeats(posts: DataFrame) -> DataFrame:
 
     # Most ids occur once and gain nothing from pre-aggregation; one shuffle serves both steps.
     tallies = split_hot_groups(
-        posts, ["post_id"], ordinary=lambda rows: tally(rows.repartition("post_id")), hot=tally
+        posts, ["post_id"], ordinary=lambda rows: tally(spread_groups(rows, ["post_id"])), hot=tally
     )
     return tallies.where(F.col("row_count") > 1)
 

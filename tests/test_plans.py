@@ -9,10 +9,11 @@ from postpulse import storage
 from postpulse.jobs import ingest, tables
 from postpulse.jobs import reports as report_jobs
 from postpulse.operators.joins import filter_by_ids
+from postpulse.operators.skew import TASK_ROWS_SETTING
 from postpulse.operators.statistics import Summary
-from postpulse.plans import merge, metrics, reports
+from postpulse.plans import merge, metrics, quality, reports
 from postpulse.sources.tables import read_users_and_posts
-from tests.support import plan_of
+from tests.support import assert_rows, largest_partition, plan_of, settings
 
 
 @pytest.fixture
@@ -85,3 +86,13 @@ def test_the_retry_audit_reads_no_bodies(spark, sample_dir):
 @pytest.mark.parametrize("job", [tables.page_plan, report_jobs.user_likes_leaderboard])
 def test_overall_orders_use_no_single_task(spark, sample_dir, as_if_huge, job):
     assert "SinglePartition" not in plan_of(job(spark, sample_dir))
+
+
+@pytest.mark.parametrize("ids", [5_000, 20_000])
+def test_more_posts_are_searched_for_repeats_by_more_tasks_not_larger_ones(spark, ids):
+    counters = "1 AS views", "3 AS likes", "id % 2 AS dislikes"
+    posts = spark.range(2 * ids).selectExpr("id div 2 AS post_id", "7 AS user_id", *counters)
+    with settings(spark, {TASK_ROWS_SETTING: 1000}):
+        repeats = quality.repeats(posts)
+        assert largest_partition(repeats) < 600
+        assert_rows(repeats, [(post_id, 2, 2, 3) for post_id in range(ids)])
