@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.joins import join_groups, skew_join
-from postpulse.operators.skew import split_hot_groups
+from postpulse.operators.skew import split_hot_groups, spread_groups
 from postpulse.storage import materialize
 
 type Order = Sequence[Column | str]
@@ -71,7 +71,7 @@ def with_previous(rows: DataFrame, column: str, order: Order, by: Sequence[str])
 
     def by_window(groups: DataFrame) -> DataFrame:
         previous = F.lag(column).over(Window.partitionBy(*by).orderBy(*order))
-        return groups.repartition(*by).distinct().withColumn("previous", previous)
+        return spread_groups(groups, by).distinct().withColumn("previous", previous)
 
     def by_sort(groups: DataFrame) -> DataFrame:
         numbered = _number_all(groups.distinct(), [*by, *order])

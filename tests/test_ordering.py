@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.operators.ordering import number_rows, spread_sort, with_previous
 from postpulse.operators.ranking import top_k, top_ranks_per_group, with_dense_ranks
 from postpulse.operators.selection import page_window
+from postpulse.operators.skew import TASK_ROWS_SETTING
 from postpulse.session import local_table
 from tests.support import assert_rows, largest_partition, rows_of, settings
 
@@ -65,6 +66,15 @@ def test_previous_values_skip_copies_and_stay_in_their_group(rows, at_any_size):
     assert_rows(with_previous(rows.union(rows), "score", ["n"], ["team"]), expected)
 
 
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_more_rows_meet_their_previous_ones_in_more_tasks_not_larger_ones(spark, count):
+    pairs = spark.range(count).selectExpr("id div 2 AS team", "id AS n")
+    with settings(spark, {TASK_ROWS_SETTING: 1000}):
+        paired = with_previous(pairs, "n", ["n"], ["team"])
+        assert largest_partition(paired) < 1200
+        assert_rows(paired, [(n // 2, n, n - 1 if n % 2 else None) for n in range(count)])
+
+
 def test_top_ranks_keep_ties_and_put_null_last(rows, at_any_size):
     ranked = [(*row, dense_rank(row[2], team_of(row[0]))) for row in ROWS]
     result = top_ranks_per_group(rows, "score", ["team"], 2, "rank")
