@@ -71,7 +71,7 @@ def likes_per_user(totals: DataFrame) -> Metric:
 
 def likes_per_known_author(users: DataFrame, posts: DataFrame) -> Metric:
     """``likes_per_user`` straight from the tables. Users without posts would have no value."""
-    totals = author_totals(posts).join(users, "user_id", "left_semi")
+    totals = author_totals(posts_of(users, posts))
     return likes_per_user(materialize(totals.select("user_id", "total_likes").dropna()))
 
 

@@ -15,6 +15,7 @@ from postpulse.operators.fitting import Gaussian, fit_gaussian, fit_line
 from postpulse.operators.kmeans import cluster
 from postpulse.operators.ordering import number_rows, with_previous
 from postpulse.operators.statistics import moments
+from postpulse.plans.merge import posts_of
 from postpulse.schemas import COUNTER_COLUMNS, READING_ORDER
 from postpulse.storage import materialize
 
@@ -64,15 +65,14 @@ def unusual_combinations(posts: DataFrame, cutoff: float = DISTANCE_CUTOFF) -> D
 
 def engagement_segments(users: DataFrame, posts: DataFrame, k: int = 5) -> DataFrame:
     """Cluster known authors by their number of posts and their posts' mean counters."""
-    authors = (
-        posts.where(are_counts(*COUNTER_COLUMNS))
+    profiles = materialize(
+        posts_of(users, posts.where(are_counts(*COUNTER_COLUMNS)))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("post_count"),
             *[F.avg(counter).alias(f"mean_{counter}") for counter in COUNTER_COLUMNS],
         )
     )
-    profiles = materialize(authors.join(users, "user_id", "left_semi"))
     features = {name: _log_count(name) for name in profiles.columns[1:]}
     point = [
         F.zeroifnull(z_score(features[name], summary.mean, summary.stddev))

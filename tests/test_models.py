@@ -4,18 +4,20 @@ import random
 from datetime import timedelta
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse import storage
 from postpulse.jobs.common_sql import TABLES
 from postpulse.jobs.models import learned_author_anomaly_scores, user_engagement_clusters
 from postpulse.operators.kmeans import cluster
-from postpulse.plans.models import unexpected_likes, unusual_combinations
+from postpulse.plans.models import engagement_segments, unexpected_likes, unusual_combinations
 from postpulse.session import local_table
 from tests.awkward import INT_MAX, START
-from tests.support import assert_matches_sql, assert_rows, land, rows_of
+from tests.support import assert_matches_sql, assert_rows, land, plan_of, rows_of
 
 
 def posts_with(spark, counters):
@@ -95,6 +97,19 @@ def test_segments_are_settled_and_near_the_best_grouping(spark, request, folder)
     assert error_of(points, labels) <= 1.05 * best_known_error(points)
 
 
+def test_segments_look_up_millions_of_users_without_broadcasting_each_id(spark, tmp_path):
+    path = str(tmp_path / "many_users")
+    spark.range(2_000_000).toDF("user_id").write.parquet(path, compression="zstd")
+    posts = posts_with(spark, [(10, 2, 1), (30, 4, 1)])
+    posts = posts.union(posts.withColumn("user_id", F.lit(-1)))
+    with patch.object(storage, "_store", wraps=storage._store) as store:
+        segments = engagement_segments(spark.read.parquet(path), posts, k=1)
+    plans = [plan_of(call.args[0]) for call in store.call_args_list]
+    (reading_users,) = [plan for plan in plans if "many_users" in plan]
+    assert "BroadcastExchange" not in reading_users
+    assert_rows(segments, [(1, 2, 20.0, 3.0, 1.0, 0)])
+
+
 def cluster_values(spark, values, k):
     rows = local_table(spark, enumerate(values), "n int, x double")
     labelled = rows.select("n", cluster(rows, [F.col("x"), F.lit(0.0)], k))
