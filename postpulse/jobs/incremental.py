@@ -82,5 +82,6 @@ def refresh_merged(
     store = open_store(spark, output_dir, "current_merge")
     accounts, posts = read_accounts(spark, data_dir), read_posts(spark, data_dir)
     store.start(partial(merged.start_merged, accounts=accounts, posts=posts))
-    work_off_backlog(all_readings(spark, data_dir), store, by_kind(merged.update_merged), batches)
+    update = by_kind(merged.update_merged)
+    work_off_backlog(all_readings(spark, data_dir), store, update, batches, read_once=current.POSTS)
     return merged.read_merged(store.snapshot())

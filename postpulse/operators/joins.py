@@ -63,18 +63,27 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, *, keep: bool = True) -> DataFrame:
+def filter_by_ids(
+    rows: DataFrame,
+    ids: DataFrame,
+    key: str,
+    *,
+    keep: bool = True,
+    hot_keys: Callable[[DataFrame, Sequence[str]], HotKeys | None] = find_hot_keys,
+) -> DataFrame:
     """The rows whose integer ``key`` occurs in ``ids``, or with ``keep`` false those whose doesn't.
 
     Many ids are first packed into bitmaps. Ids that are issued in sequence shrink 64-fold, so
-    Spark can broadcast up to 64 million of them and ``rows`` isn't shuffled at all.
+    Spark can broadcast up to 64 million of them and ``rows`` isn't shuffled at all. Beyond
+    that, the bitmaps meet the rows in a ``skew_join``, which looks for ``hot_keys`` first.
     """
     ids = ids.select(key)
     plain = rows.join(ids, key, "left_semi" if keep else "left_anti").select(rows.columns)
     if _broadcasts_right_side(plain) and _has_few_rows(ids):
         return plain
     blocks = materialize(pack_ids(ids, key))
-    joined = skew_join(rows.withColumn("id_block", _block(key)), blocks, ["id_block"], "left")
+    in_blocks = rows.withColumn("id_block", _block(key))
+    joined = skew_join(in_blocks, blocks, ["id_block"], "left", hot_keys=hot_keys)
     found = F.bit_get("id_bits", _bit(key)).eqNullSafe(1)
     return joined.where(found if keep else ~found).select(rows.columns)
 

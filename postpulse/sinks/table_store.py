@@ -20,11 +20,13 @@ from pyspark.sql.types import StructType
 
 from postpulse.operators.joins import filter_by_ids, near_ids
 from postpulse.operators.ranking import latest_per_key
+from postpulse.operators.skew import find_hot_keys
 from postpulse.session import local_table
 from postpulse.storage import (
     Journal,
     discard_own_folder,
     footprint,
+    materialize,
     new_folder,
     output_folder,
     scratch_scope,
@@ -61,17 +63,36 @@ class Table:
         return self.key is not None and not self.append_only
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """A scratch copy of all ``versions`` of some keys in the ``folders`` of a table."""
+
+    folders: list[str]
+    versions: DataFrame
+
+    def stands_in_for_oldest(self, folders: list[str]) -> bool:
+        """Whether ``folders`` begin with the copied ones, which a fold may have rewritten since."""
+        return bool(self.folders) and folders[: len(self.folders)] == self.folders
+
+
 class Snapshot:
     """The tables as of one commit, with the ``progress`` that the writer noted in it.
 
     ``folders`` are relative to ``root``, so a store can be moved.
     """
 
-    def __init__(self, spark: SparkSession, root: str, commit: Mapping[str, Any]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        commit: Mapping[str, Any],
+        excerpt: Excerpt | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.progress: dict[str, Any] = dict(commit.get("progress", {}))
         self.folders: dict[str, list[str]] = dict(commit.get("tables", {}))
+        self._excerpt = excerpt
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self.folders
@@ -82,9 +103,22 @@ class Snapshot:
         if not table.is_updated or len(folders) < 2:
             return _live(self._scan(table, folders))
         bulk, updates = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-        untouched = filter_by_ids(bulk, updates, table.key, keep=False)
+        untouched = _filter_by_keys(table, bulk, updates, keep=False)
         return _live(untouched.unionByName(_newest(table, updates)))
 
+    def search(self, table: Table, ids: DataFrame, column: str, *, skip: DataFrame) -> DataFrame:
+        """The current rows of an updated table whose integer ``column`` occurs in ``ids``.
+
+        Only the rows found are checked for a later version, not the whole table. The same join
+        leaves out the keys in ``skip``, by taking them for replaced.
+        """
+        folders = self.folders.get(table.name, [])
+        found = filter_by_ids(self._scan(table, folders), ids, column)
+        updates = self._scan(table, folders[1:]).select(table.key, _GENERATION)
+        rivals = updates.union(skip.select(table.key, F.lit(len(folders)))).toDF("_key", "_since")
+        replaced = (F.col(table.key) == F.col("_key")) & (F.col(_GENERATION) < F.col("_since"))
+        return _live(found.join(rivals.hint("merge"), replaced, "left_anti"))
+
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``, which is read more than once."""
         return _live(_newest(table, self._versions(table, keys)))
@@ -93,11 +127,19 @@ class Snapshot:
         """``look_up`` together with the replaced rows that are still stored, which is cheaper."""
         return _live(self._versions(table, keys))
 
+    def excerpt(self, table: Table, keys: DataFrame) -> Excerpt:
+        """Read the versions of ``keys`` once, for several transactions that each look some up."""
+        return Excerpt(self.folders.get(table.name, []), materialize(self._versions(table, keys)))
+
     def _versions(self, table: Table, keys: DataFrame) -> DataFrame:
-        rows = self._scan(table, self.folders.get(table.name, []))
         if table not in self:
-            return rows
-        return filter_by_ids(rows.where(near_ids(keys, table.key)), keys, table.key)
+            return self._scan(table, [])
+        folders, excerpt = self.folders[table.name], self._excerpt
+        if excerpt and excerpt.stands_in_for_oldest(folders):
+            rows = excerpt.versions.union(self._scan(table, folders[len(excerpt.folders) :]))
+        else:
+            rows = self._scan(table, folders)
+        return _filter_by_keys(table, rows.where(near_ids(keys, table.key)), keys)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = f"{table.schema}, {DELETED} boolean, {_GENERATION} int"
@@ -109,8 +151,14 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that takes writes and reads its own."""
 
-    def __init__(self, spark: SparkSession, root: str, commit: Mapping[str, Any]) -> None:
-        super().__init__(spark, root, commit)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        commit: Mapping[str, Any],
+        excerpt: Excerpt | None = None,
+    ) -> None:
+        super().__init__(spark, root, commit, excerpt)
         self.written: dict[str, Table] = {}
 
     def put(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -166,12 +214,13 @@ class TableStore:
                 fill(transaction)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self, excerpt: Excerpt | None = None) -> Iterator[Transaction]:
         """Commit everything written in the block at once, or nothing if it raises.
 
-        Scratch tables made in the block are deleted when it ends.
+        Scratch tables made in the block are deleted when it ends. With an ``excerpt``, lookups in
+        its table read that and the folders added since, so they must ask only for its keys.
         """
-        transaction = Transaction(self.spark, self.root, self._journal.latest)
+        transaction = Transaction(self.spark, self.root, self._journal.latest, excerpt)
         with scratch_scope(self.spark):
             yield transaction
             for table in set(transaction.written.values()):
@@ -197,6 +246,14 @@ def _by_key_range(table: Table, rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(table.key) if table.key and table.looked_up else rows
 
 
+def _filter_by_keys(
+    table: Table, versions: DataFrame, keys: DataFrame, *, keep: bool = True
+) -> DataFrame:
+    """An updated table has a key at most once per folder, so it isn't scanned for hot ones."""
+    hot_keys = (lambda *_: None) if table.is_updated else find_hot_keys
+    return filter_by_ids(versions, keys, table.key, keep=keep, hot_keys=hot_keys)
+
+
 def _newest(table: Table, versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, [table.key], [_GENERATION]) if table.is_updated else versions
 

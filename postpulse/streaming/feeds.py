@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import TABLES
-from postpulse.sinks.table_store import TableStore, Transaction
+from postpulse.sinks.table_store import Table, TableStore, Transaction
 from postpulse.sources.tables import flatten, table_path
 from postpulse.storage import is_file, materialize, scratch_scope
 
@@ -82,11 +82,18 @@ def follow_stream(stream: DataFrame, store: TableStore, apply: Apply, pace: Pace
 
 
 def work_off_backlog(
-    stream: DataFrame, store: TableStore, apply: Apply, batches: int = DEFAULT_BATCHES
+    stream: DataFrame,
+    store: TableStore,
+    apply: Apply,
+    batches: int = DEFAULT_BATCHES,
+    *,
+    read_once: Table | None = None,
 ) -> None:
     """Cut the files not yet consumed into equal spans of ``landed_at``, and commit each span.
 
     What counts as new is the file, so rows with an earlier time than those before them count too.
+    ``read_once`` names a table in which ``apply`` looks up only the keys of the rows it is given.
+    All spans then share one read of that table.
     """
     if batches < 1:
         raise ValueError("a backlog needs at least one batch")
@@ -99,8 +106,12 @@ def work_off_backlog(
         span = F.least(F.floor((landed - first) / (last + 1 - first) * batches), F.lit(batches - 1))
         with scratch_scope(store.spark):
             backlog = materialize(new_files.withColumn("span", span).sortWithinPartitions("span"))
-            for (number,) in sorted(backlog.select("span").distinct().collect()):
-                with store.transaction() as transaction:
+            numbers = sorted(backlog.select("span").distinct().collect())
+            excerpt = None
+            if read_once and len(numbers) > 1:
+                excerpt = store.snapshot().excerpt(read_once, backlog)
+            for (number,) in numbers:
+                with store.transaction(excerpt) as transaction:
                     apply(transaction, backlog.where(F.col("span") == number).drop("span"))
 
     _consume(stream, store, commit_spans, CATCH_UP)

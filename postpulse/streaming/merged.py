@@ -7,7 +7,7 @@ without one by the user. Posts of unknown authors wait in the posts table until
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import filter_by_ids, skew_join
+from postpulse.operators.joins import skew_join
 from postpulse.plans.merge import users_without_posts
 from postpulse.schemas import POST_COLUMNS, USER_COLUMNS, USER_SCHEMA
 from postpulse.session import side_by_side
@@ -65,8 +65,10 @@ def update_merged(
         lambda: merge_readings(transaction, post_readings, POSTS).where(differs(*POST_COLUMNS)),
     )
     arrivals = post_changes.where(differs("user_id"))
-    restated = user_changes.select("user_id").union(arrivals.select("previous.user_id").dropna())
-    involved = restated.union(post_changes.select("user_id"))
+    in_full = user_changes.select("user_id").union(arrivals.select("previous.user_id").dropna())
+    in_part = post_changes.select("user_id", F.lit(False).alias("in_full"))
+    involved = materialize(in_full.withColumn("in_full", F.lit(True)).union(in_part))
+    restated = involved.where("in_full")
     authors, posts = side_by_side(
         transaction.spark,
         lambda: materialize(transaction.look_up(USERS, involved).select(*USER_COLUMNS)),
@@ -88,8 +90,8 @@ def update_merged(
 
 def _affected_posts(snapshot: Snapshot, restated: DataFrame, changes: DataFrame) -> DataFrame:
     """All current posts of the ``restated`` users, and the changed posts of all others."""
+    changed = changes.select(*POST_COLUMNS)
     if restated.isEmpty():
-        return changes.select(*POST_COLUMNS)
-    whole = filter_by_ids(snapshot.read(POSTS).select(*POST_COLUMNS), restated, "user_id")
-    single = filter_by_ids(changes.select(*POST_COLUMNS), restated, "user_id", keep=False)
-    return whole.union(single)
+        return changed
+    unchanged = snapshot.search(POSTS, restated, "user_id", skip=changed)
+    return unchanged.select(*POST_COLUMNS).union(changed)

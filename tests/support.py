@@ -8,12 +8,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +74,20 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """A list that, after the block, holds every DataFrame written as Parquet in it."""
+    written, write = [], DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as recorder:
+        yield written
+    written.extend(call.args[0]._df for call in recorder.call_args_list)
+
+
+def readers_of(folder: str, results: Iterable[DataFrame]) -> list[DataFrame]:
+    """The ``results`` that are computed from a file in ``folder``."""
+    return [each for each in results if any(f"/{folder}/" in file for file in each.inputFiles())]
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``data_dir``."""
     connection = duckdb.connect()

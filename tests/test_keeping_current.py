@@ -18,7 +18,14 @@ from postpulse.streaming import current, records
 from postpulse.streaming.feeds import Pace
 from tests import awkward
 from tests.awkward import START
-from tests.support import assert_matches_sql, assert_rows, land, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    land,
+    readers_of,
+    recorded_writes,
+    rows_of,
+)
 
 STREAMS = [
     streams.stream_ingest_posts,
@@ -143,6 +150,59 @@ def test_a_backdated_file_is_applied_by_the_next_call(spark, tmp_path, job):
     assert_up_to_date(job, spark, tmp_path)
 
 
+def first_post(post_id, user_id, likes):
+    return post_id, user_id, 100, {"likes": likes, "dislikes": 0}
+
+
+@pytest.mark.parametrize(
+    ("job", "store"),
+    [
+        (incremental.refresh_merged, "current_merge"),
+    ],
+)
+def test_the_batches_of_a_backlog_share_one_read_of_the_stored_posts(
+    spark, as_if_huge, tmp_path, job, store
+):
+    land(tmp_path, "raw_users", [(1, "N", "N", None, None, None)])
+    land(tmp_path, "raw_posts", [first_post(n, 1, likes=n) for n in range(20)])
+    land(tmp_path, "user_refetches", [])
+    land(tmp_path, "post_refetches", [])
+    job(spark, str(tmp_path), str(tmp_path / "out"))
+    (first_load,) = TableStore(spark, str(tmp_path / "out" / store)).snapshot().folders["posts"]
+    land(tmp_path, "post_refetches", [post_reading(n, 5, 1, likes=50 + n) for n in (1, 2)])
+    with recorded_writes() as written:
+        assert_up_to_date(job, spark, tmp_path)
+    assert len(readers_of(first_load, written)) == 1
+
+
+@pytest.fixture
+def odd_backlog(tmp_path):
+    """Null and repeated ids, a late reading, and a post that changes its author twice."""
+    land(tmp_path, "raw_users", [(n, None, "", None, None, None) for n in (1, 2, 3)])
+    posts = [(10, 1, 1), (10, 1, 1), (10, 2, 0), (11, 2, None), (12, None, 4), (None, 3, 8)]
+    land(tmp_path, "raw_posts", [first_post(*post) for post in posts])
+    land(tmp_path, "user_refetches", [user_reading(2, 2, "Arles"), user_reading(3, 2, None)] * 2)
+    readings = [
+        post_reading(1, 10, user_id=2, likes=5),
+        post_reading(2, 10, user_id=3, likes=None),
+        post_reading(3, 10, user_id=1, likes=99, fetched=0),
+    ]
+    land(tmp_path, "post_refetches", readings * 2)
+    return str(tmp_path)
+
+
+def test_the_merge_keeps_odd_rows_through_a_backlog(spark, odd_backlog):
+    assert_rows(
+        incremental.refresh_merged(spark, odd_backlog),
+        [
+            (1, None, "", None, None, None, None, None, None),
+            (2, "N", "N", None, None, 11, 100, None, 0),
+            (3, None, "", None, None, None, 100, 8, 0),
+            (3, None, "", None, None, 10, 100, None, 0),
+        ],
+    )
+
+
 def test_a_replay_writes_no_rows(spark, awkward_dir, tmp_path):
     incremental.upsert_posts(spark, awkward_dir, str(tmp_path))
     readings = read_post_readings(spark, awkward_dir)

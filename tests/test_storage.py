@@ -21,7 +21,7 @@ from postpulse.storage import (
     scratch_scope,
     shared_folder,
 )
-from tests.support import assert_rows, plan_of, settings
+from tests.support import assert_rows, plan_of, readers_of, recorded_writes, settings
 
 SCORES = Table("scores", "id bigint, score int", key="id")
 EVENTS = Table("events", "id bigint")
@@ -162,6 +162,48 @@ def test_a_lookup_reads_only_the_key_ranges_that_it_touches(spark, tmp_path):
     assert sum(part.count_rows() for part in touched) < 100_000 / 5
 
 
+def put_scores(store, rows):
+    with store.transaction() as transaction:
+        changes = local_table(store.spark, rows, f"{SCORES.schema}, deleted boolean")
+        transaction.put(SCORES, changes.coalesce(1))
+
+
+def test_unique_keys_are_not_scanned_for_hot_ones(spark, as_if_huge, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    put_scores(store, [(1, 0, False), (2, 0, False)])
+    put_scores(store, [(2, 5, False)])
+    snapshot = store.snapshot()
+    with recorded_writes() as written:
+        assert_rows(snapshot.read(SCORES), [(1, 0), (2, 5)])
+        assert_rows(snapshot.look_up(SCORES, spark.range(2, 9)), [(2, 5)])
+    assert not readers_of(snapshot.folders[SCORES.name][0], written)
+
+
+def test_a_search_finds_current_rows_only(spark, at_any_size, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    wanted = local_table(spark, [(7,), (7,), (None,)], "score int")
+    skipped = spark.range(8, 10)
+    assert_rows(store.snapshot().search(SCORES, wanted, "score", skip=skipped), [])
+    put_scores(store, [(key, 7, None) for key in (None, 1, 2, 3, 4, 8)] + [(5, 0, None)])
+    put_scores(store, [(2, 0, False), (3, 7, True), (4, 0, False), (5, 7, False)])
+    put_scores(store, [(4, 7, False), (6, None, False), (9, 7, False)])
+    found = store.snapshot().search(SCORES, wanted, "score", skip=skipped)
+    assert_rows(found, [(None, 7), (1, 7), (4, 7), (5, 7)])
+
+
+def test_lookups_through_an_excerpt_see_later_writes_and_survive_a_fold(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for commit in range(7):
+        put_scores(store, [(1, commit, False), (2, commit, commit == 6), (3, commit, False)])
+    keys = spark.range(1, 3)
+    excerpt = store.snapshot().excerpt(SCORES, keys)
+    for commit in range(7, 11):
+        with store.transaction(excerpt) as transaction:
+            assert_rows(transaction.look_up(SCORES, keys), [(1, commit - 1)])
+        put_scores(store, [(1, commit, False)])
+    assert len(store.snapshot().folders[SCORES.name]) < 7
+
+
 def test_folders_of_earlier_runs_are_never_deleted(spark, tmp_path):
     TableStore(spark, str(tmp_path)).start(lambda first: first.put(EVENTS, spark.range(1)))
     store = TableStore(spark, str(tmp_path))
