incremental_user_totals: look up stored posts once per backlog

Symptom: Every batch of incremental_user_totals scanned and shuffled all stored posts to find the few that it replaces.
Evidence: On 4 million posts it read 45.1 M rows in 113 stages and shuffled 622 MB: 13.6 M rows in the three batches' lookups and 12.5 M in their hot-key samples.
Fix: The batches share one lookup of the backlog's posts; each still commits its own totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 970 s, shuffle 3.02 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.18 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4444 -> 3480 s, shuffle 36.90 -> 26.56 GB, spill 0.00 -> 0.00 GB, read 27.04 -> 18.88 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1044 -> 1036 s, shuffle 2.87 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -62,7 +62,8 @@ def incremental_user_totals(
     """Adjust the stored post counts, like totals and averages, and return every known user's."""
     store = open_store(spark, output_dir, "user_totals")
     store.start(partial(totals.start_author_totals, posts=read_posts(spark, data_dir)))
-    work_off_backlog(post_readings(spark, data_dir), store, totals.update_author_totals, batches)
+    readings = post_readings(spark, data_dir)
+    work_off_backlog(readings, store, totals.update_author_totals, batches, read_once=current.POSTS)
     return (
         read_users(spark, data_dir)
         .join(store.snapshot().read(totals.AUTHOR_TOTALS), "user_id", "left")

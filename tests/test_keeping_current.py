@@ -158,6 +158,7 @@ def first_post(post_id, user_id, likes):
     ("job", "store"),
     [
         (incremental.refresh_merged, "current_merge"),
+        (incremental.incremental_user_totals, "user_totals"),
     ],
 )
 def test_the_batches_of_a_backlog_share_one_read_of_the_stored_posts(
@@ -203,6 +204,11 @@ def test_the_merge_keeps_odd_rows_through_a_backlog(spark, odd_backlog):
     )
 
 
+def test_the_totals_count_odd_rows_once_through_a_backlog(spark, odd_backlog):
+    totals = incremental.incremental_user_totals(spark, odd_backlog)
+    assert_rows(totals, [(1, 0, None, None), (2, 1, None, None), (3, 2, 8, 4.0)])
+
+
 def test_a_replay_writes_no_rows(spark, awkward_dir, tmp_path):
     incremental.upsert_posts(spark, awkward_dir, str(tmp_path))
     readings = read_post_readings(spark, awkward_dir)
