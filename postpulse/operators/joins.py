report_changes: take report entries straight from shared results

Symptom: report_changes redid work for each edition: it sorted eight reports whose order it ignores, stored and reread their entries, packed the user ids twice and scanned all posts again for the top ten.
Evidence: On 4 million posts it read 76.7 M rows in 55 scans and 99 stages and shuffled 262 MB; listing the entries alone took 54 stages and 20.9 M rows.
Fix: Entries go unsorted into the comparison, the user ids are packed once, and the top ten come from the stored outliers whenever at least ten are high ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1129 -> 904 s, shuffle 2.67 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 5.46 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3708 -> 2862 s, shuffle 16.69 -> 14.34 GB, spill 0.00 -> 0.00 GB, read 41.26 -> 32.98 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 972 -> 851 s, shuffle 2.55 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 5.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -69,6 +69,7 @@ def filter_by_ids(
     key: str,
     *,
     keep: bool = True,
+    packed: Callable[[], DataFrame] | None = None,
     hot_keys: Callable[[DataFrame, Sequence[str]], HotKeys | None] = find_hot_keys,
 ) -> DataFrame:
     """The rows whose integer ``key`` occurs in ``ids``, or with ``keep`` false those whose doesn't.
@@ -76,12 +77,13 @@ def filter_by_ids(
     Many ids are first packed into bitmaps. Ids that are issued in sequence shrink 64-fold, so
     Spark can broadcast up to 64 million of them and ``rows`` isn't shuffled at all. Beyond
     that, the bitmaps meet the rows in a ``skew_join``, which looks for ``hot_keys`` first.
+    Filters by the same ids can share the bitmaps: ``packed`` then gives their stored ``pack_ids``.
     """
     ids = ids.select(key)
     plain = rows.join(ids, key, "left_semi" if keep else "left_anti").select(rows.columns)
     if _broadcasts_right_side(plain) and _has_few_rows(ids):
         return plain
-    blocks = materialize(pack_ids(ids, key))
+    blocks = packed() if packed else materialize(pack_ids(ids, key))
     in_blocks = rows.withColumn("id_block", _block(key))
     joined = skew_join(in_blocks, blocks, ["id_block"], "left", hot_keys=hot_keys)
     found = F.bit_get("id_bits", _bit(key)).eqNullSafe(1)

@@ -28,6 +28,18 @@ def suspects(posts: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
     return posts.where(reduce(or_, tests, counters.is_inconsistent()))
 
 
+def top_contenders(posts: DataFrame, suspects: DataFrame, likes: Summary, k: int = 10) -> DataFrame:
+    """Posts that include the ``k`` most liked: just the ``suspects`` if enough are high outliers.
+
+    A post with as many likes as a high outlier is one too, so no other post can then reach the top.
+    """
+    if not likes.count:
+        return posts
+    value = F.col("likes")
+    high = suspects.where((value > likes.q3) & may_be_outlier(value, likes))
+    return high if len(high.take(k)) == k else posts
+
+
 def flag_posts(
     posts: DataFrame, factor: float = IQR_FACTOR, threshold: float = Z_THRESHOLD
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.joins import pack_ids
 from postpulse.operators.statistics import Summary
 from postpulse.plans import anomalies, merge, metrics, quality, reports
 from postpulse.session import once
@@ -15,7 +16,13 @@ type Datasets = dict[str, Callable[[], DataFrame]]
 
 
 def engagement_datasets(
-    users: DataFrame, posts: DataFrame, relative_error: float, *, repeated_users: bool = False
+    users: DataFrame,
+    posts: DataFrame,
+    relative_error: float,
+    *,
+    repeated_users: bool = False,
+    ordered_outliers: bool = True,
+    top_from_suspects: bool = False,
 ) -> Datasets:
     """A function that builds each dataset, by dataset name.
 
@@ -23,6 +30,9 @@ def engagement_datasets(
     per user, the statistics of all four metrics, and the posts that fail any test. Each is
     computed once and only when a dataset needs it, so a resumed run pays just for what it still
     has to write. With ``repeated_users``, a user's posts count once for each record of the user.
+
+    Without ``ordered_outliers``, the outlier reports aren't sorted. ``top_from_suspects`` spares
+    the top posts a scan of their own, which pays if the outlier reports are built as well.
     """
     if repeated_users:
         by_city = once(lambda: materialize(merge.totals_of_repeated_users(users, posts)))
@@ -32,7 +42,8 @@ def engagement_datasets(
     else:
         residents = users.select("user_id", "city")
         by_city = totals = once(lambda: materialize(merge.user_totals(residents, posts)))
-        authored = partial(merge.posts_of, users)
+        packed_users = once(lambda: materialize(pack_ids(users, "user_id")))
+        authored = partial(merge.posts_of, users, packed_users=packed_users)
 
     @once
     def summaries() -> dict[str, Summary]:
@@ -42,17 +53,26 @@ def engagement_datasets(
     suspects = once(lambda: materialize(anomalies.suspects(posts, summaries())))
     authored_suspects = once(lambda: materialize(authored(suspects())))
 
+    def top_contenders() -> DataFrame:
+        if not top_from_suspects:
+            return posts
+        return anomalies.top_contenders(posts, suspects(), summaries()["likes_per_post"])
+
     def outlier_reports(name: str, metric: Callable[[], metrics.Metric]) -> Datasets:
         return {
-            f"{name}_iqr": lambda: metric().iqr_report(summary=summaries()[name]),
-            f"{name}_z_score": lambda: metric().z_score_report(summary=summaries()[name]),
+            f"{name}_iqr": lambda: metric().iqr_report(
+                summary=summaries()[name], ordered=ordered_outliers
+            ),
+            f"{name}_z_score": lambda: metric().z_score_report(
+                summary=summaries()[name], ordered=ordered_outliers
+            ),
         }
 
     return {
         "users": lambda: users,
         "posts": lambda: posts,
         "users_posts_merged": lambda: merge.merge_users_posts(users, posts),
-        "top_10_posts": lambda: reports.most_liked_posts(posts),
+        "top_10_posts": lambda: reports.most_liked_posts(top_contenders()),
         "top_liked_users": lambda: reports.most_liked_users(totals()),
         "created_posts": lambda: reports.post_counts(totals()),
         "avg_likes_per_post": lambda: reports.average_likes(totals()),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from postpulse.plans.datasets import engagement_datasets
 from postpulse.plans.metrics import METRIC_NAMES
 from postpulse.session import side_by_side
-from postpulse.storage import materialize
 
 COMPARED_REPORTS = (
     "top_10_posts",
@@ -39,11 +38,13 @@ def changed_entries(earlier: Edition, later: Edition) -> DataFrame:
 
 def _entries(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The posts of each report, or its users if it lists no posts."""
-    datasets = engagement_datasets(users, posts, relative_error=0)
+    datasets = engagement_datasets(
+        users, posts, relative_error=0, ordered_outliers=False, top_from_suspects=True
+    )
 
     def entries_of(report: str) -> DataFrame:
         rows = datasets[report]()
         entry = F.col("post_id" if "post_id" in rows.columns else "user_id")
         return rows.select(F.lit(report).alias("report"), entry.alias("entry_id"))
 
-    return materialize(reduce(DataFrame.union, map(entries_of, COMPARED_REPORTS)))
+    return reduce(DataFrame.union, map(entries_of, COMPARED_REPORTS))

@@ -1,5 +1,7 @@
 """How users and posts relate: who wrote what, who wrote nothing, and what nobody wrote."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,11 @@ def users_without_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
     return filter_by_ids(users, posts, "user_id", keep=False)
 
 
-def posts_of(users: DataFrame, posts: DataFrame) -> DataFrame:
+def posts_of(
+    users: DataFrame, posts: DataFrame, *, packed_users: Callable[[], DataFrame] | None = None
+) -> DataFrame:
     """The posts written by any of ``users``, as often as ``posts`` has them."""
-    return filter_by_ids(posts, users, "user_id")
+    return filter_by_ids(posts, users, "user_id", packed=packed_users)
 
 
 def posts_of_repeated_users(users: DataFrame, posts: DataFrame) -> DataFrame:

@@ -45,19 +45,28 @@ class Metric:
         *,
         relative_error: float = QUARTILE_RANK_ERROR,
         summary: Summary | None = None,
+        ordered: bool = True,
     ) -> DataFrame:
-        """The interquartile-range outliers, by ``user_id``."""
+        """The interquartile-range outliers, by ``user_id`` if ``ordered``."""
         outliers = iqr_outliers(
             self.rows, self.column, factor, relative_error=relative_error, summary=summary
         )
-        return sort_selection(outliers, self._ids).drop(*self.hidden)
+        return self._report(outliers, ordered)
 
     def z_score_report(
-        self, threshold: float = Z_THRESHOLD, *, summary: Summary | None = None
+        self,
+        threshold: float = Z_THRESHOLD,
+        *,
+        summary: Summary | None = None,
+        ordered: bool = True,
     ) -> DataFrame:
-        """The z-score outliers, by ``user_id``."""
+        """The z-score outliers, by ``user_id`` if ``ordered``."""
         outliers = z_score_outliers(self.rows, self.column, threshold, summary=summary)
-        return sort_selection(outliers, self._ids).drop(*self.hidden)
+        return self._report(outliers, ordered)
+
+    def _report(self, outliers: DataFrame, ordered: bool) -> DataFrame:
+        rows = sort_selection(outliers, self._ids) if ordered else outliers
+        return rows.drop(*self.hidden)
 
     @property
     def _ids(self) -> list[str]:
